@@ -1,0 +1,55 @@
+"""Live loyalty points."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.measures import from_hundredths, total
+from tillroll.loyalty.points import EVERYDAY
+from tillroll.loyalty.sales import as_member, with_menu
+from tillroll.sources.feeds import CATCH_UP, Pace, follow
+from tillroll.sources.files import Location
+from tillroll.sources.outputs import output_folder
+from tillroll.sources.store import KeyedTable, Store, Transaction
+from tillroll.sources.tables import Source, open_tables
+
+LOYALTY_POINTS = KeyedTable(
+    "loyalty_points",
+    keys=("customer_id",),
+    columns="customer_id string, items_bought bigint, total_points decimal(18,2), "
+    "member_points decimal(18,2)",
+)
+
+
+def stream_loyalty_points(
+    spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep every customer's points, and the part of them that was earned as a member.
+
+    A sale is scored once, by the menu and the members as they were when the job started.
+    """
+    tables = open_tables(spark, source)
+    sales = tables.stream("restaurant_sales", pace.files_per_batch).dropna(subset="customer_id")
+    scored = with_menu(sales, tables["menu"]).select(
+        "customer_id", "order_date", EVERYDAY.hundredths().alias("points")
+    )
+    store = Store(spark, output_folder(spark, output, "loyalty-points"))
+    follow(scored, store, partial(_add_points, members=tables["members"]), pace)
+    return store.read(LOYALTY_POINTS)
+
+
+def _add_points(transaction: Transaction, sales: DataFrame, members: DataFrame) -> None:
+    """Sales are summed per day first, so a shared card meets ``members`` as a few rows."""
+    increments = (
+        sales.groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("items"), F.sum("points").alias("points"))
+        .join(members, "customer_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("items").alias("items_bought"),
+            from_hundredths(total("points")).alias("total_points"),
+            from_hundredths(total("points", as_member())).alias("member_points"),
+        )
+    )
+    transaction.upsert(LOYALTY_POINTS, transaction.added_to_stored(LOYALTY_POINTS, increments))
