@@ -1,6 +1,5 @@
-"""Live order status, courier success rates and working shifts."""
+"""Order status and courier success rates under the live feed of dispatch corrections."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +8,13 @@ from pyspark.sql import functions as F
 from tillroll.couriers.fleet import success_rate_percent
 from tillroll.functions.fulfilment import dispatch_status, is_delivered
 from tillroll.functions.measures import total
-from tillroll.functions.times import from_seconds, to_seconds
 from tillroll.incremental.dispatches import STARTING_BATCH, merge_updates, start_from
-from tillroll.operators.intervals import with_run_start
-from tillroll.orders.records import typed_dispatches
 from tillroll.sources.feeds import CATCH_UP, Pace, follow
 from tillroll.sources.files import Location
 from tillroll.sources.outputs import output_folder
 from tillroll.sources.store import KeyedTable, Store, Transaction
 from tillroll.sources.tables import Source, open_tables
 
-# The longest break between two pickups of one shift.
-MAX_BREAK = timedelta(minutes=90)
-
 DISPATCH_STATE = KeyedTable(
     "dispatch_state",
     keys=("order_id",),
@@ -34,12 +27,6 @@ COURIER_SUCCESS = KeyedTable(
     columns="runner_id bigint, total_orders bigint, successful_deliveries bigint, "
     "success_rate_percent decimal(5,2)",
 )
-COURIER_SHIFTS = KeyedTable(
-    "courier_shifts",
-    keys=("first_pickup", "runner_id"),
-    columns="runner_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, "
-    "pickups bigint",
-)
 
 _COUNTED_UPDATES = KeyedTable("counted_updates", keys=("update_id",), columns="update_id bigint")
 
@@ -75,21 +62,6 @@ def stream_courier_success(
     return store.read(COURIER_SUCCESS)
 
 
-def stream_courier_shifts(
-    spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Group each courier's pickups into shifts that end at a break of over 90 minutes.
-
-    A late pickup can lengthen a shift or unite two. Spark's session windows could follow that
-    only by writing out every shift again in each batch.
-    """
-    dispatches = open_tables(spark, source).stream("runner_orders", pace.files_per_batch)
-    pickups = typed_dispatches(dispatches).select("runner_id", "pickup_at").dropna()
-    store = Store(spark, output_folder(spark, output, "courier-shifts"))
-    follow(pickups, store, _extend_shifts, pace)
-    return store.read(COURIER_SHIFTS)
-
-
 def _track_status(transaction: Transaction, updates: DataFrame) -> None:
     marked = transaction.mark_new(_COUNTED_UPDATES, updates.distinct())
     fresh = marked.where("is_new").drop("is_new").withColumn("update_count", F.lit(1))
@@ -122,46 +94,3 @@ def _add_to_success(transaction: Transaction, signed_dispatches: DataFrame) -> N
     counts = transaction.added_to_stored(COURIER_SUCCESS, increments)
     rates = counts.select("*", success_rate_percent())
     transaction.upsert(COURIER_SUCCESS, rates, remove=F.col("total_orders") == 0)
-
-
-def _extend_shifts(transaction: Transaction, pickups: DataFrame) -> None:
-    # Pickups within a slot as long as the break always share a shift. Reducing them first leaves
-    # a few spans per courier and day, even for an account that a whole fleet shares.
-    slot = F.floor(to_seconds("pickup_at") / MAX_BREAK.total_seconds()).alias("slot")
-    spans = transaction.cache(
-        pickups.groupBy("runner_id", slot)
-        .agg(
-            F.min("pickup_at").alias("first_pickup"),
-            F.max("pickup_at").alias("last_pickup"),
-            F.count("*").alias("pickups"),
-        )
-        .drop("slot")
-    )
-    earliest = spans.agg(to_seconds(F.min("first_pickup"))).first()[0] or 0
-    in_reach = F.col("last_pickup") >= from_seconds(F.lit(earliest)) - MAX_BREAK
-    stored = (
-        transaction.store.read(COURIER_SHIFTS, in_reach)
-        .join(spans, "runner_id", "left_semi")
-        .withColumn("is_stored", F.lit(True))
-    )
-    pieces = with_run_start(
-        stored.unionByName(spans.withColumn("is_stored", F.lit(False))),
-        key="runner_id",
-        start="first_pickup",
-        end="last_pickup",
-        max_gap=MAX_BREAK,
-        output="shift_start",
-    )
-    changed = (
-        transaction.cache(pieces)
-        .groupBy("runner_id", F.col("shift_start").alias("first_pickup"))
-        .agg(
-            F.max("last_pickup").alias("last_pickup"),
-            F.sum("pickups").alias("pickups"),
-            F.every("is_stored").alias("is_stored"),
-        )
-        .where(~F.col("is_stored"))
-    )
-    absorbed = pieces.where(F.col("is_stored") & (F.col("first_pickup") != F.col("shift_start")))
-    shifts = changed.unionByName(absorbed.drop("shift_start"))
-    transaction.upsert(COURIER_SHIFTS, shifts, remove=F.col("is_stored"))

@@ -1,15 +1,11 @@
-"""Live order volume, topping use and delivered revenue."""
-
-from functools import partial
+"""Live revenue from delivered pizzas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.fulfilment import is_delivered
-from tillroll.functions.times import date_of, hour_start
-from tillroll.ingredients.recipes import portions
+from tillroll.functions.times import date_of
 from tillroll.operators.skew import join_keyed
-from tillroll.orders.records import typed_lines
 from tillroll.pricing.tariff import STANDARD_TARIFF
 from tillroll.sources.feeds import CATCH_UP, Pace, follow
 from tillroll.sources.files import Location
@@ -17,27 +13,12 @@ from tillroll.sources.outputs import output_folder
 from tillroll.sources.store import KeyedTable, Store, Transaction
 from tillroll.sources.tables import Source, open_tables
 
-HOURLY_VOLUME = KeyedTable(
-    "hourly_volume",
-    keys=("hour_start",),
-    columns="hour_start timestamp_ntz, pizzas bigint, order_count bigint",
-)
-TOPPING_USAGE = KeyedTable(
-    "topping_usage",
-    keys=("period_start", "topping_id"),
-    columns="period_start timestamp_ntz, topping_id bigint, portions bigint",
-)
 DELIVERED_REVENUE = KeyedTable(
     "delivered_revenue",
     keys=("order_date",),
     columns="order_date date, delivered_pizzas bigint, revenue bigint",
 )
 
-_COUNTED_ORDERS = KeyedTable(
-    "counted_orders",
-    keys=("hour_start", "order_id"),
-    columns="hour_start timestamp_ntz, order_id bigint",
-)
 _DELIVERED_ORDERS = KeyedTable("delivered_orders", keys=("order_id",), columns="order_id bigint")
 _WAITING_LINES = KeyedTable(
     "waiting_lines",
@@ -46,41 +27,6 @@ _WAITING_LINES = KeyedTable(
 )
 
 
-def stream_hourly_volume(
-    spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep the number of pizzas and the exact number of orders per clock hour."""
-    lines = (
-        open_tables(spark, source)
-        .stream("customer_orders", pace.files_per_batch)
-        .dropna(subset="order_time")
-        .select(hour_start("order_time").alias("hour_start"), "order_id")
-    )
-    store = Store(spark, output_folder(spark, output, "hourly-volume"))
-    follow(lines, store, _count_lines, pace)
-    return store.read(HOURLY_VOLUME)
-
-
-def stream_topping_usage(
-    spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep the portions of each topping ordered in the hour from every quarter hour on.
-
-    The aggregation's state is one counter per period and topping, however many orders there are.
-    """
-    tables = open_tables(spark, source)
-    lines = typed_lines(tables.stream("customer_orders", pace.files_per_batch))
-    usage = (
-        join_keyed(portions(lines, tables), tables["pizza_toppings"], "topping_id")
-        .groupBy(F.window("order_time", "60 minutes", "15 minutes"), "topping_id")
-        .agg(F.count("*").alias("portions"))
-        .withColumn("period_start", F.col("window.start"))
-    )
-    store = Store(spark, output_folder(spark, output, "topping-usage"))
-    follow(usage, store, lambda transaction, rows: transaction.upsert(TOPPING_USAGE, rows), pace)
-    return store.read(TOPPING_USAGE)
-
-
 def stream_delivered_revenue(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -103,15 +49,6 @@ def stream_delivered_revenue(
     return store.read(DELIVERED_REVENUE)
 
 
-def _count_lines(transaction: Transaction, lines: DataFrame) -> None:
-    increments = (
-        transaction.mark_new(_COUNTED_ORDERS, lines.groupBy("hour_start", "order_id").count())
-        .groupBy("hour_start")
-        .agg(F.sum("count").alias("pizzas"), F.count_if("is_new").alias("order_count"))
-    )
-    transaction.upsert(HOURLY_VOLUME, transaction.added_to_stored(HOURLY_VOLUME, increments))
-
-
 def _settle_lines(transaction: Transaction, events: DataFrame) -> None:
     """Book the lines, new or waiting, of every order in this batch that is delivered by now."""
     arrivals = transaction.cache(
