@@ -5,13 +5,14 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.definitions import sql_definition
+from tillroll.definitions import sql_definition, with_shared_views
 from tillroll.sources.schemas import TABLES
 
 _SPARK_TYPE_NAMES = {
@@ -22,6 +23,11 @@ _SPARK_TYPE_NAMES = {
 }
 
 
+def job_name(job: Callable) -> str:
+    """A job's name as a test id."""
+    return job.__name__
+
+
 def arrow_table(name: str, rows: Sequence[Sequence]) -> pa.Table:
     """Rows of a source table; dates, times and prices may be given as text."""
     schema = to_arrow_schema(TABLES[name].schema)
@@ -56,12 +62,17 @@ def connect(location: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each source table in ``location``."""
     connection = duckdb.connect()
     for name in TABLES:
-        single = Path(location) / f"{name}.parquet"
-        files = single if single.is_file() else Path(location) / name / "*.parquet"
-        connection.read_parquet(str(files)).create_view(name)
+        files = [*Path(location).glob(f"{name}.parquet"), *Path(location).glob(f"{name}/*.parquet")]
+        if files:
+            connection.read_parquet(list(map(str, files))).create_view(name)
     return connection
 
 
+def select(location: str, statement: str) -> pd.DataFrame:
+    """Run SQL over the source tables in ``location`` and the shared views."""
+    return connect(location).sql(with_shared_views(statement)).df()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as tuples, in a canonical order."""
     return in_order(result.collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import exact_mean, ratio
+from tillroll.functions.measures import exact_mean, from_hundredths, ratio, to_hundredths
 from tillroll.functions.times import date_of
 from tillroll.orders.records import delivered_lines, deliveries
 from tillroll.sources.tables import Source, Tables, open_tables
@@ -39,7 +39,7 @@ def duration_range(spark: SparkSession, source: Source) -> DataFrame:
 
 def delivery_speed(spark: SparkSession, source: Source) -> DataFrame:
     """The speed of every delivery in km/h, by courier; null where it cannot be worked out."""
-    speed = ratio(F.col("km") * 60, "minutes")
+    speed = from_hundredths(ratio(to_hundredths("km") * 60, "minutes", scale=0))
     return (
         deliveries(open_tables(spark, source))
         .orderBy("runner_id", "order_id")

@@ -29,8 +29,11 @@ def sql_definition(job: Callable) -> str | None:
     """A self-contained statement of ``job`` with its default arguments, if it has one."""
     package, _, _ = job.__module__.rpartition(".")
     statement = _read(package, job.__name__)
-    if statement is None:
-        return None
+    return statement and with_shared_views(statement)
+
+
+def with_shared_views(statement: str) -> str:
+    """A ``SELECT`` statement with the shared views that it needs put in front of it."""
     views: list[str] = []
     for view in reversed(SHARED_VIEWS):
         if re.search(rf"\b{view}\b", " ".join([statement, *views])):

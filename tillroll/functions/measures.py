@@ -44,14 +44,14 @@ def from_hundredths(hundredths: ColumnOrName) -> Column:
 def ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2, precision: int = 18
 ) -> Column:
-    """A quotient by a whole number, rounded half away from zero; null when dividing by zero.
+    """An exact quotient, rounded half away from zero; null when dividing by zero.
 
-    The division is decimal, so 201 / 200 gives 1.01 where floating point gives 1.00.
+    Floating point would round 201 / 200 to 1.00. An integer division that keeps one more digit
+    than is wanted always rounds the right way.
     """
-    quotient = F.try_divide(
-        as_column(numerator).cast("decimal(23,4)"), as_column(denominator).cast("decimal(38,0)")
-    )
-    return quotient.cast(DecimalType(precision, scale))
+    shifted = as_column(numerator) * F.lit(10 ** (scale + 1)).cast("bigint")
+    digits = F.call_function("div", shifted, F.nullifzero(denominator))
+    return (digits * Decimal(1).scaleb(-scale - 1)).cast(DecimalType(precision, scale))
 
 
 def exact_mean(value: ColumnOrName, scale: int = 2, precision: int = 18) -> Column:

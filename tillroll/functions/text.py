@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
+SORTABLE = "struct<folded: string, text: string>"
+
 _BLANK = r"(?i)\A *+(null *+)?\z"
 
 
@@ -26,21 +28,18 @@ def clean_sentinel(text: ColumnOrName, fill_null: bool = False) -> Column:
     return F.coalesce(cleaned, F.lit("")) if fill_null else cleaned
 
 
-def alphabetical(text: ColumnOrName) -> list[Column]:
-    """Sort keys that order text without regard to case, then by code point.
+def sortable(text: ColumnOrName) -> Column:
+    """A struct that holds ``text`` and sorts without regard to case, then by code point.
 
     Spark's own order is binary and would put ``BBQ`` before ``Bacon``.
     """
-    return [F.lower(text).alias("folded"), as_column(text).alias("text")]
+    return F.struct(F.lower(text).alias("folded"), as_column(text).alias("text"))
 
 
-def ordered_list(text: ColumnOrName, separator: str = ", ", copies: Column | int = 1) -> Column:
-    """Aggregate: a group's non-null texts in alphabetical order, or null if there are none.
+def ordered_list(sortables: ColumnOrName, separator: str = ", ") -> Column:
+    """An array of :func:`sortable` texts as one text in alphabetical order, with its repeats.
 
-    Each text is written ``copies`` times. Count repeats first and pass the count, and the
-    aggregate holds one entry per distinct text however many rows the group had.
+    Nulls are skipped, and the result is null if nothing else is left.
     """
-    entry = F.struct(*alphabetical(text), F.lit(copies).cast("int").alias("copies"))
-    entries = F.sort_array(F.collect_list(F.when(as_column(text).isNotNull(), entry)))
-    texts = F.flatten(F.transform(entries, lambda item: F.array_repeat(item.text, item.copies)))
-    return F.when(F.count(text) > 0, F.array_join(texts, separator))
+    texts = F.sort_array(sortables)["text"]
+    return F.when(F.array_max(sortables)["text"].isNotNull(), F.array_join(texts, separator))

@@ -4,17 +4,17 @@ Toppings are listed alphabetically, whatever their case. Ids without a name are
 pizza without a name has a null text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.functions.parsing import parse_ids
-from tillroll.functions.text import alphabetical, ordered_list
+from tillroll.functions.text import ordered_list, sortable
 from tillroll.ingredients.changes import requested_changes
 from tillroll.ingredients.recipes import order_exclusions, portions, typed_recipes
 from tillroll.operators.lists import with_dictionary
 from tillroll.operators.skew import colocate, join_keyed, sorted_by
 from tillroll.orders.records import typed_lines
+from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
 # The wording of the labels.
@@ -22,56 +22,46 @@ EXCLUDE_HEADING = " - Exclude "
 EXTRA_HEADING = " - Extra "
 INGREDIENTS_HEADING = ": "
 SEPARATOR = ", "
+TIMES = "x"
 
 
 def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza with its own changes: ``Name - Exclude a, b - Extra c``."""
     tables = open_tables(spark, source)
-    changes = F.concat(parse_ids("exclusions"), parse_ids("extras"))
-    lines = _with_topping_names(_named_lines(tables), changes, tables)
-    # Sorting first shuffles the short id lists instead of the finished labels.
-    named = typed_lines(sorted_by(lines, "order_id")).withColumns(
-        {"excluded": _sorted_names("exclusion_ids"), "added": _sorted_names("extra_ids")}
-    )
-    return named.select("order_id", _label(_joined("excluded"), _joined("added")))
+    return _labels(typed_lines(_named_lines(tables)), tables)
 
 
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """A label for every pizza that shows the changes of its whole order."""
+    """A label for every pizza that shows the changes of its whole order.
+
+    Only what the label spells out is gathered per order, never the order's lines themselves.
+    """
     tables = open_tables(spark, source)
     lines = _named_lines(tables)
-    name, is_extra, copies = F.col("topping_name"), F.col("is_extra"), F.col("count")
+    topping, is_extra = F.col("topping_id"), F.col("is_extra")
     changes = (
         requested_changes(lines, tables)
-        .groupBy("order_id", "is_extra", "topping_name")
-        .count()
         .groupBy("order_id")
         .agg(
-            ordered_list(F.when(~is_extra, name), SEPARATOR, copies).alias("excluded"),
-            ordered_list(F.when(is_extra, name), SEPARATOR, copies).alias("added"),
+            F.collect_list(F.when(~is_extra, topping)).alias("exclusion_ids"),
+            F.collect_list(F.when(is_extra, topping)).alias("extra_ids"),
         )
     )
-    labelled = join_keyed(lines, changes, "order_id", "left")
-    label = _label(F.col("excluded"), F.col("added"))
-    return sorted_by(labelled, "order_id").select("order_id", label)
+    return _labels(join_keyed(lines, changes, "order_id", "left"), tables)
 
 
 def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that goes on each pizza, with multiple portions marked: ``Name: 2xa, b``."""
     tables = open_tables(spark, source)
-    lines = join_keyed(typed_lines(_named_lines(tables)), typed_recipes(tables), "pizza_id")
+    pizzas = tables["pizza_names"].join(typed_recipes(tables), "pizza_id")
+    standard = _with_ingredients(pizzas, F.col("recipe_ids"), tables, "standard")
+    lines = join_keyed(typed_lines(tables["customer_orders"]), standard, "pizza_id")
+    # Only a changed pizza needs a text of its own; the others take that of their recipe.
+    is_changed = F.size("exclusion_ids") + F.size("extra_ids") > 0
     kept = F.filter("recipe_ids", lambda topping: ~F.array_contains("exclusion_ids", topping))
-    used = lines.withColumn("used_ids", F.concat(kept, "extra_ids"))
-    named = _with_topping_names(used, F.col("used_ids"), tables).withColumn(
-        "names", _sorted_names("used_ids")
-    )
-
-    def with_quantity(name: Column) -> Column:
-        quantity = F.size("names") - F.size(F.array_remove("names", name))
-        return F.concat_ws("x", F.nullif(quantity, F.lit(1)), name)
-
-    ingredients = F.array_join(F.transform(F.array_distinct("names"), with_quantity), SEPARATOR)
-    return named.select("order_id", _description(ingredients))
+    used = F.when(is_changed, F.concat(kept, "extra_ids"))
+    described = _with_ingredients(lines, used, tables, "custom")
+    return described.select("order_id", _description(F.coalesce("custom", "standard")))
 
 
 def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,53 +72,87 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     known = join_keyed(_named_lines(tables), tables["pizza_recipes"], "pizza_id", "left_semi")
-    lines = typed_lines(colocate(known, "order_id"))
-    exclusions = order_exclusions(lines, tables)
-    pooled = join_keyed(lines.drop("exclusion_ids"), exclusions, "order_id", "left")
-    used = portions(pooled, tables, exclude_extras=True)
-    marker = F.when(F.count("*") == 2, "2x").otherwise("")
-    entries = (
-        join_keyed(used, tables["pizza_toppings"], "topping_id")
-        .groupBy("order_id", "topping_name")
-        .agg(F.concat(marker, "topping_name").alias("entry"))
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*alphabetical("entry"))))["text"].alias("entries"))
-    )
-    pizzas = lines.groupBy("order_id", "pizza_name").agg(F.count("*").cast("int").alias("copies"))
-    repeated = F.transform(
-        F.array_compact("entries"), lambda entry: F.array_repeat(entry, F.col("copies"))
+    pizzas = known.groupBy("order_id", "pizza_name").count()
+    orders = pizzas.join(_order_toppings(known, tables), "order_id")
+    doubles = F.transform(
+        _names("double_ids"), lambda name: sortable(F.concat(F.lit(f"2{TIMES}"), name["text"]))
     )
+    entries = F.array_repeat(F.concat(_names("other_ids"), doubles), F.col("count").cast("int"))
     descriptions = (
-        pizzas.join(entries, "order_id")
-        .withColumn("entries", F.flatten(repeated))
-        .select(_description(_joined("entries")))
+        _with_topping_names(orders, F.concat("double_ids", "other_ids"), tables)
+        .withColumn("entries", F.flatten(entries))
+        .select(_description(ordered_list("entries", SEPARATOR)))
+        .withColumn("folded", F.lower("order_description"))
     )
-    return sorted_by(descriptions, F.lower("order_description"))
+    # A sort runs its input twice, once to sample it, and these texts are costly to make.
+    return sorted_by(materialize(descriptions, "ingredient-lists"), "folded").drop("folded")
 
 
 def _named_lines(tables: Tables) -> DataFrame:
     return join_keyed(tables["customer_orders"], tables["pizza_names"], "pizza_id")
 
 
-def _with_topping_names(lines: DataFrame, ids: Column, tables: Tables) -> DataFrame:
+def _order_toppings(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Per order, the toppings with exactly two portions and the others, one id for each name."""
+    together = typed_lines(colocate(lines, "order_id"))
+    exclusions = order_exclusions(typed_lines(lines), tables)
+    pooled = join_keyed(together.drop("exclusion_ids"), exclusions, "order_id", "left")
+    namesakes = tables["pizza_toppings"].select(
+        "topping_id", F.min("topping_id").over(Window.partitionBy("topping_name")).alias("name_id")
+    )
+    name, is_double = F.col("name_id"), F.col("count") == 2
+    return (
+        join_keyed(portions(pooled, tables, exclude_extras=True), namesakes, "topping_id")
+        .groupBy("order_id", "name_id")
+        .count()
+        .groupBy("order_id")
+        .agg(
+            F.collect_list(F.when(is_double, name)).alias("double_ids"),
+            F.collect_list(F.when(~is_double, name)).alias("other_ids"),
+        )
+    )
+
+
+def _with_topping_names(rows: DataFrame, ids: Column, tables: Tables) -> DataFrame:
+    """Make :func:`_names` available for each row's ``ids``."""
     toppings = tables["pizza_toppings"]
-    return with_dictionary(lines, ids, toppings, "topping_id", "topping_name", "topping_names")
+    return with_dictionary(rows, ids, toppings, "topping_id", "topping_name", "topping_names")
 
 
-def _sorted_names(ids: ColumnOrName) -> Column:
-    """The names of a list's toppings in alphabetical order, with repeats."""
-    names = F.array_compact(F.transform(ids, lambda topping: F.col("topping_names")[topping]))
-    return F.sort_array(F.transform(names, lambda name: F.struct(*alphabetical(name))))["text"]
+def _names(ids: ColumnOrName) -> Column:
+    return F.transform(ids, lambda topping: F.col("topping_names")[topping])
 
 
-def _joined(texts: str) -> Column:
-    """An array as one text, or null if it is empty."""
-    return F.when(F.size(texts) > 0, F.array_join(texts, SEPARATOR))
+def _with_ingredients(rows: DataFrame, ids: Column, tables: Tables, output: str) -> DataFrame:
+    """Add the names of ``ids`` as one text, each once and with its quantity if above 1."""
 
+    def entry(name: Column, index: Column) -> Column:
+        quantity = F.size("names") - F.size(F.array_remove("names", name))
+        return (
+            F.when(F.get("names", index - 1) == name, None)
+            .when(F.get("names", index + 1) == name, F.concat(quantity, F.lit(TIMES), name))
+            .otherwise(name)
+        )
 
-def _label(excluded: Column, added: Column) -> Column:
-    parts = [F.concat(F.lit(EXCLUDE_HEADING), excluded), F.concat(F.lit(EXTRA_HEADING), added)]
-    return F.concat("pizza_name", F.concat_ws("", *parts)).alias("order_item")
+    return (
+        _with_topping_names(rows, ids, tables)
+        .withColumn("names", F.sort_array(_names(ids))["text"])
+        .select(*rows.columns, F.array_join(F.transform("names", entry), SEPARATOR).alias(output))
+    )
+
+
+def _labels(lines: DataFrame, tables: Tables) -> DataFrame:
+    listed = _with_topping_names(lines, F.concat("exclusion_ids", "extra_ids"), tables)
+    # Sorting first shuffles the short id lists instead of the finished labels.
+    named = sorted_by(listed, "order_id").withColumns(
+        {"excluded": _names("exclusion_ids"), "added": _names("extra_ids")}
+    )
+    changes = F.concat_ws(
+        "",
+        F.concat(F.lit(EXCLUDE_HEADING), ordered_list("excluded", SEPARATOR)),
+        F.concat(F.lit(EXTRA_HEADING), ordered_list("added", SEPARATOR)),
+    )
+    return named.select("order_id", F.concat("pizza_name", changes).alias("order_item"))
 
 
 def _description(ingredients: Column) -> Column:

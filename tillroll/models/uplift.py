@@ -20,6 +20,10 @@ from tillroll.operators.skew import join_keyed
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
+# A member is covered only if this many customers had a history like theirs. Without that, a card
+# that many people share would be compared with nothing but its own past.
+MIN_COMPARISON_CUSTOMERS = 3
+
 _STRATUM = ["month", "recent_visits", "recent_spend", "earlier_visits"]
 
 
@@ -37,8 +41,9 @@ def membership_causal_uplift(spark: SparkSession, source: Source, days: int = 30
         .agg(
             F.avg(F.when(~joined, change)).alias("usual_change"),
             F.try_divide(F.count_if(joined), F.count_if(~joined)).alias("odds"),
+            F.count_distinct(F.when(~joined, F.col("customer_id"))).alias("customers"),
         )
-        .where(F.col("odds") > 0),
+        .where((F.col("odds") > 0) & (F.col("customers") >= MIN_COMPARISON_CUSTOMERS)),
         "strata",
     )
     weight = F.when(joined, 1).otherwise(-F.col("odds"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
+from tillroll.functions.text import SORTABLE, sortable
 from tillroll.operators.skew import join_keyed
 
 # Spark searches a map from front to back, so only a short one is worth sending with the plan.
@@ -19,22 +20,21 @@ def explode_lookup(rows: DataFrame, ids: ColumnOrName, known: DataFrame, key: st
 def with_dictionary(
     rows: DataFrame, ids: Column, known: DataFrame, key: str, name: str, output: str
 ) -> DataFrame:
-    """Add a map from id to name that covers each row's ``ids``, leaving out unnamed ones.
+    """Add a map that covers each row's known ``ids``, from id to its :func:`sortable` name.
 
     Rows can then translate their own lists, with no need for a row id to regroup by. A short
     ``known`` table becomes one constant map; a longer one is joined to the distinct lists.
     """
-    named = known.where(F.col(name).isNotNull()).select(key, name)
-    entries = named.take(MAX_INLINE_NAMES + 1)
+    entries = known.select(key, name).take(MAX_INLINE_NAMES + 1)
     if len(entries) <= MAX_INLINE_NAMES:
         keys = F.lit([entry[key] for entry in entries]).cast("array<bigint>")
-        names = F.lit([entry[name] for entry in entries]).cast("array<string>")
-        return rows.withColumn(output, F.map_from_arrays(keys, names))
+        names = F.array(*[sortable(F.lit(entry[name])) for entry in entries])
+        return rows.withColumn(output, F.map_from_arrays(keys, names.cast(f"array<{SORTABLE}>")))
     listed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
     dictionaries = (
-        explode_lookup(listed.select("_ids").distinct(), "_ids", named, key)
+        explode_lookup(listed.select("_ids").distinct(), "_ids", known, key)
         .groupBy("_ids")
-        .agg(F.map_from_entries(F.collect_list(F.struct(key, name))).alias(output))
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, sortable(name)))).alias(output))
     )
     return join_keyed(listed, dictionaries, "_ids", "left").drop("_ids")
 

@@ -71,7 +71,11 @@ def with_standing(rows: DataFrame, value: str, descending: bool = False) -> Data
     Adds ``rank``, one plus the number of rows strictly ahead, and ``running_value``, the sum of
     ``value`` over the rows ahead or level. Both are null where the value is.
     """
-    levels = rows.groupBy(value).agg(F.count("*").alias("_tied"), F.sum(value).alias("_sum"))
+    levels = (
+        rows.dropna(subset=value)
+        .groupBy(value)
+        .agg(F.count("*").alias("_tied"), F.sum(value).alias("_sum"))
+    )
     position = -F.col(value) if descending else F.col(value)
     # A logarithmic scale needs no knowledge of the values and has a few thousand blocks at most.
     block = F.floor(F.asinh(position) * _BLOCKS_PER_MAGNITUDE)

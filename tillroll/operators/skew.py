@@ -11,14 +11,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName
-
 # A key is hot from about this many rows on.
 HOT_KEY_ROWS = 10_000
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# The share of the rows by which keys are weighed.
+PROBE_FRACTION = 0.01
 
-_PROBE_FRACTION = 0.01
 _SALT = "_salt"
 
 
@@ -40,10 +39,10 @@ def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
     heaviest = (
         facts.select(fingerprint.alias("fingerprint"))
-        .sample(_PROBE_FRACTION, seed=1)
+        .sample(PROBE_FRACTION, seed=1)
         .groupBy("fingerprint")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
+        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
@@ -87,6 +86,6 @@ def colocate(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.repartition(*keys) if hot_key_test(facts, keys) is None else facts
 
 
-def sorted_by(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Sort all rows, letting a long run of equal values span several partitions."""
-    return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*order, _SALT).drop(_SALT)
+    return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*columns, _SALT).drop(_SALT)

@@ -93,6 +93,8 @@ class Store:
             }
         finally:
             transaction.release()
+        if len(self._file("_commits").names()) != len(self.batches):
+            raise FileExistsError(f"another run has committed to {self.folder} meanwhile")
         name = f"{len(self.batches):08}-{quote(batch_id, safe='')}.json"
         self._file("_commits", name).create(json.dumps(parts))
         self._parts = parts

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -83,10 +84,10 @@ class FolderTables(Tables):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(TABLES[name].schema).parquet(path)
+        return _read_declared(reader, name, path)
 
     def _load(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))
+        return _read_declared(self.spark.read, name, self._path(name))
 
     def _path(self, name: str) -> str:
         """Where a table lies, once its stored schema has passed the check."""
@@ -187,6 +188,12 @@ def _reads_as(found: DataType, declared: DataType) -> bool:
     return found == declared
 
 
+def _read_declared(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    """Spark puts partition columns last, so the declared order has to be restored."""
+    schema = TABLES[name].schema
+    return reader.schema(schema).parquet(path).select(*schema.names)
+
+
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
     """Reading a Parquet footer takes a Spark job, so it is done once per version of a table."""

@@ -18,14 +18,14 @@ DELIVERED_REVENUE = KeyedTable(
     keys=("order_date",),
     columns="order_date date, delivered_pizzas bigint, revenue bigint",
 )
-
-_DELIVERED_ORDERS = KeyedTable("delivered_orders", keys=("order_id",), columns="order_id bigint")
-_WAITING_LINES = KeyedTable(
+WAITING_LINES = KeyedTable(
     "waiting_lines",
     keys=("order_id", "order_date"),
     columns="order_id bigint, order_date date, pizzas bigint, revenue bigint",
 )
 
+_DELIVERED_ORDERS = KeyedTable("delivered_orders", keys=("order_id",), columns="order_id bigint")
+
 
 def stream_delivered_revenue(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
@@ -59,7 +59,7 @@ def _settle_lines(transaction: Transaction, events: DataFrame) -> None:
     orders = arrivals.select("order_id")
     just_delivered = arrivals.where(~F.col("is_line")).select("order_id")
     delivered = transaction.lookup(_DELIVERED_ORDERS, orders).union(just_delivered)
-    waiting = transaction.lookup(_WAITING_LINES, orders).withColumn("was_waiting", F.lit(True))
+    waiting = transaction.lookup(WAITING_LINES, orders).withColumn("was_waiting", F.lit(True))
     lines = transaction.cache(
         waiting.unionByName(arrivals.where("is_line"), allowMissingColumns=True)
         .groupBy("order_id", "order_date")
@@ -79,4 +79,4 @@ def _settle_lines(transaction: Transaction, events: DataFrame) -> None:
     totals = transaction.added_to_stored(DELIVERED_REVENUE, increments)
     transaction.upsert(DELIVERED_REVENUE, totals)
     transaction.upsert(_DELIVERED_ORDERS, just_delivered)
-    transaction.upsert(_WAITING_LINES, lines.where(~settled | F.col("was_waiting")), remove=settled)
+    transaction.upsert(WAITING_LINES, lines.where(~settled | F.col("was_waiting")), remove=settled)
