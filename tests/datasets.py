@@ -24,7 +24,13 @@ WORKED_EXAMPLE = {
     ],
     "pizza_names": [(1, "Meatlovers"), (2, "Vegetarian"), (3, "Seasonal")],
     "pizza_recipes": [(1, "1, 2, 3"), (2, "3,4,5"), (3, "3")],
-    "pizza_toppings": [(1, "Bacon"), (2, "BBQ Sauce"), (3, "Cheese"), (4, "Olives"), (5, "Peppers")],
+    "pizza_toppings": [
+        (1, "Bacon"),
+        (2, "BBQ Sauce"),
+        (3, "Cheese"),
+        (4, "Olives"),
+        (5, "Peppers"),
+    ],
     "runners": [(1, "2021-01-01"), (2, "2021-01-07"), (3, "2021-01-08"), (4, "2020-12-31")],
     "customer_orders": [
         (1, 11, 1, "", "", "2021-01-04 18:00:50"),
@@ -51,9 +57,26 @@ LARGEST_ID = 2**63 - 1
 _BLANKS = [None, "", " ", "null", "NULL", " Null "]
 _TOKENS = [*"123456789", " 2", "3 ", "007", "1 0", "77", "", "none", "4;7", "-1", "+2", "4\n", "٣"]
 _HUGE_TOKENS = [str(LARGEST_ID), str(LARGEST_ID + 1)]
-_DISTANCES = ["6.4km", " 6.425 km ", "12", "0km", "-2.5", "999.99", "999.995", "6,4 km", "6KM", "n/a"]
+_DISTANCES = [
+    "6.4km",
+    " 6.425 km ",
+    "12",
+    "0km",
+    "-2.5",
+    "999.99",
+    "999.995",
+    "6,4 km",
+    "6KM",
+    "n/a",
+]
 _DURATIONS = ["23", "9mins", "about 41 minutes", "0", "1.5 hours", "3000", "forgot", *_HUGE_TOKENS]
-_BAD_TIMES = ["pending", "2021-02-30 19:05:00", "2021-03-14", "2021-03-14T10:00:00", "2021-3-4 1:2:3"]
+_BAD_TIMES = [
+    "pending",
+    "2021-02-30 19:05:00",
+    "2021-03-14",
+    "2021-03-14T10:00:00",
+    "2021-3-4 1:2:3",
+]
 _REASONS = ["Late", " late ", "LATE", "Éclair", 'a, "b" \\ c\r\nd', "\tnull", *"abcdefghij"]
 
 _AWKWARD_LOOKUPS = {
@@ -76,7 +99,13 @@ _AWKWARD_LOOKUPS = {
         ("never bought", "2021-01-05"),
         ("unpriced", "2021-01-02"),
     ],
-    "runners": [(1, "2021-01-01"), (2, "2020-12-24"), (3, None), (4, "2021-01-08"), (9, "2020-12-25")],
+    "runners": [
+        (1, "2021-01-01"),
+        (2, "2020-12-24"),
+        (3, None),
+        (4, "2021-01-08"),
+        (9, "2020-12-25"),
+    ],
     "pizza_names": [
         (1, "Meatlovers"),
         (2, "vegetarian"),
@@ -115,7 +144,7 @@ _AWKWARD_LOOKUPS = {
 
 
 def awkward_tables(seed: int, size: int = 300) -> dict[str, list[tuple]]:
-    """Random tables that are dense in nulls, repeats, ties, broken references and damaged text."""
+    """Random tables that are dense in nulls, repeats, ties, broken links and damaged text."""
     draw = random.Random(seed)
     # The orders span a night on which North American clocks went forward.
     times = [
@@ -126,7 +155,9 @@ def awkward_tables(seed: int, size: int = 300) -> dict[str, list[tuple]]:
         "restaurant_sales": _with_repeats(draw, _sales(draw, size)),
         "customer_orders": _with_repeats(draw, _lines(draw, times)),
         "runner_orders": [
-            (order, *_dispatch(draw, time)) for order, time in enumerate(times) if draw.random() < 0.9
+            (order, *_dispatch(draw, time))
+            for order, time in enumerate(times)
+            if draw.random() < 0.9
         ],
         "runner_order_updates": _with_repeats(draw, _updates(draw, times)),
     }

@@ -91,13 +91,14 @@ def assert_matches_definition(result: DataFrame, job: Callable, location: str) -
         (column, _SPARK_TYPE_NAMES.get(dtype, dtype))
         for column, dtype in zip(expected.columns, types, strict=True)
     ]
-    wanted = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in in_order(expected.fetchall())
-    ]
+    wanted = [tuple(map(_comparable, row)) for row in in_order(expected.fetchall())]
     assert rows_of(result) == wanted
 
 
+def _comparable(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""

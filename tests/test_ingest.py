@@ -78,9 +78,7 @@ def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
 
 def test_audit_makes_the_tables_available_to_sql(spark, worked_example):
     assert audit_source_tables(spark, worked_example).count() == 28
-    assert spark.sql("SELECT count(*) FROM restaurant_sales JOIN menu USING (product_id)").first() == (
-        13,
-    )
+    assert spark.sql("SELECT * FROM restaurant_sales JOIN menu USING (product_id)").count() == 13
 
 
 def test_audit_names_every_broken_key(spark, tmp_path):

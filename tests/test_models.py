@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import job_name, select, settings, write_tables
 from tillroll import open_tables
-from tillroll.models import tastes
+from tillroll.models import suggestions
 from tillroll.models.cancellation import predict_cancellation
 from tillroll.models.delivery_time import (
     PRIOR_TRIPS,
@@ -18,7 +18,8 @@ from tillroll.models.delivery_time import (
     predict_delivery_minutes,
 )
 from tillroll.models.demand import forecast_hourly_demand
-from tillroll.models.tastes import customer_segments, recommend_products
+from tillroll.models.suggestions import recommend_products
+from tillroll.models.tastes import customer_segments
 from tillroll.models.uplift import membership_causal_uplift
 from tillroll.sources.schemas import TABLES
 
@@ -161,12 +162,13 @@ def test_customers_who_buy_in_the_same_proportions_share_a_segment(spark, tmp_pa
 @pytest.fixture(params=["short menu", "long menu"])
 def either_menu_size(request, monkeypatch):
     if request.param == "long menu":
-        monkeypatch.setattr(tastes, "MAX_DENSE_PRODUCTS", 1)
+        monkeypatch.setattr(suggestions, "MAX_DENSE_PRODUCTS", 1)
 
 
 def checked_suggestions(spark, location, cutoff):
     """Each customer's suggestions, best-selling untried products, and later purchases."""
-    sales = select(location, "SELECT customer_id, order_date, product_id FROM priced_sales").dropna()
+    statement = "SELECT customer_id, order_date, product_id FROM priced_sales"
+    sales = select(location, statement).dropna()
     is_past = sales.order_date < pd.Timestamp(cutoff)
     buyers = sales[is_past].groupby("product_id").customer_id.nunique()
     best_sellers = buyers.sort_values(ascending=False, kind="stable").index
@@ -201,7 +203,7 @@ def test_customers_with_few_untried_products_get_them_all(spark, awkward):
 
 
 @pytest.mark.parametrize("extra_items", [0, 3], ids=["no effect", "thirty dollars"])
-def test_uplift_recovers_a_planted_effect_although_keen_customers_join(spark, tmp_path, extra_items):
+def test_uplift_finds_a_planted_effect_although_keen_customers_join(spark, tmp_path, extra_items):
     """Made-up customers visit at their own steady rate, and may join on any visit."""
     draw, sales, members = random.Random(6), [], []
     days = [date(2021, 1, 1) + timedelta(day) for day in range(150)]

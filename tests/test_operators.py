@@ -94,7 +94,9 @@ def test_top_by_count_puts_null_last_in_a_tie(spark):
 @pytest.mark.parametrize("descending", [False, True])
 def test_standing_across_many_magnitudes(spark, descending):
     draw = random.Random(1)
-    values = [draw.randint(-3, 9) * 10 ** draw.randrange(12) + draw.randrange(3) for _ in range(300)]
+    values = [
+        draw.randint(-3, 9) * 10 ** draw.randrange(12) + draw.randrange(3) for _ in range(300)
+    ]
     sign = -1 if descending else 1
     expected = [
         (
@@ -130,7 +132,8 @@ def test_nearest_to_milestone(spark, direction, inclusive, expected):
     days = [date(2021, 1, day) for day in (1, 3, 5, 5, 7, 9)]
     events = table(spark, account=[1] * 7 + [2], on=[*days, None, days[0]])
     opened = table(spark, account=[1, 2], opened=[date(2021, 1, 5), None])
-    arguments = (events, opened, milestones.Timeline("account", "on", "opened"), direction, inclusive)
+    timeline = milestones.Timeline("account", "on", "opened")
+    arguments = (events, opened, timeline, direction, inclusive)
     every = milestones.nearest_to_milestone(*arguments)
     first = milestones.nearest_to_milestone(*arguments, tie_break=["account"])
     assert [row.on.day for row in every.collect()] == expected

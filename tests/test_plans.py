@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import job_name, settings
+from tests.support import assert_matches_definition, job_name, rows_of, settings
 from tillroll.couriers import fleet, pickups, trips
+from tillroll.ingest.warehouse import load_warehouse
 from tillroll.ingredients import labels, recipes, usage
 from tillroll.loyalty import membership, points
 from tillroll.orders import outcomes, volume
@@ -70,7 +71,18 @@ def test_ingredient_lists_need_no_shuffle(plan_of):
     assert shuffles(plan_of(labels.ingredient_lists)) == 0
 
 
-def test_profit_shuffles_each_order_table_once_and_then_one_row_per_task(spark, plan_of):
+def test_profit_shuffles_each_order_table_once(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = plan_of(profit.delivered_profit)
-    assert "SortMergeJoin" in plan and shuffles(plan) == 3
+    assert "SortMergeJoin" in plan and len(re.findall(r"hashpartitioning\(order_id", plan)) == 2
+
+
+def test_bucketed_order_tables_join_without_a_shuffle(spark, awkward, tmp_path, capsys):
+    layout = load_warehouse(spark, awkward, tmp_path, database="bucketed", buckets=4)
+    assert rows_of(layout.dropna()) == [("customer_orders", 4), ("runner_orders", 4)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        for job in (pickups.prep_time_by_size, trips.distance_per_pizza, profit.delivered_profit):
+            result = job(spark, "catalog:bucketed")
+            result.explain()
+            assert "hashpartitioning(order_id" not in capsys.readouterr().out
+            assert_matches_definition(result, job, awkward)

@@ -8,10 +8,15 @@ from tests.datasets import WORKED_EXAMPLE
 from tests.support import append_file, assert_matches_definition, rows_of, write_tables
 from tillroll import SourceError
 from tillroll.cli import main
+from tillroll.couriers.pickups import prep_time_by_size
+from tillroll.loyalty.membership import member_ledger
+from tillroll.orders.volume import pizza_count
 from tillroll.plans import reports
 from tillroll.plans.jobs import JOBS
 from tillroll.plans.manifest import Entry, Manifest
 
+PUBLISHED_AS = {job: name for report in reports.REPORTS for name, job in report.results.items()}
+
 
 @pytest.mark.parametrize("report", reports.REPORTS, ids=lambda report: report.name)
 def test_a_report_replaces_its_results_and_returns_its_summary(spark, tmp_path, report):
@@ -40,7 +45,7 @@ def test_a_missing_table_fails_before_any_write(spark, tmp_path, job):
 
 def test_a_stopped_run_resumes_with_the_unfinished_results(spark, tmp_path, monkeypatch):
     source, output = write_tables(tmp_path / "source", WORKED_EXAMPLE), tmp_path / "output"
-    publish, finished, stop_at = reports.publish, [], ["r3_prep_time_by_size"]
+    publish, finished, stop_at = reports.publish, [], [PUBLISHED_AS[prep_time_by_size]]
 
     def watched_publish(rows, folder, name):
         published = publish(rows.limit(1) if name in stop_at else rows, folder, name)
@@ -56,12 +61,12 @@ def test_a_stopped_run_resumes_with_the_unfinished_results(spark, tmp_path, monk
 
     manifest = rows_of(reports.run_all_reports(spark, source, output))
     assert len(manifest) == len(finished) == len(set(finished)) == 38
-    assert ("r3_prep_time_by_size", "courier_report", 2) in manifest
-    assert ("d11_member_ledger", "loyalty_report", 13) in manifest
+    assert (PUBLISHED_AS[prep_time_by_size], "courier_report", 2) in manifest
+    assert (PUBLISHED_AS[member_ledger], "loyalty_report", 13) in manifest
 
-    shutil.rmtree(output / "m1_pizza_count")
+    shutil.rmtree(output / PUBLISHED_AS[pizza_count])
     assert rows_of(reports.run_all_reports(spark, source, output)) == manifest
-    assert finished[38:] == ["m1_pizza_count"]
+    assert finished[38:] == [PUBLISHED_AS[pizza_count]]
 
 
 def test_only_the_latest_run_can_be_resumed(spark, tmp_path):
@@ -74,7 +79,7 @@ def test_only_the_latest_run_can_be_resumed(spark, tmp_path):
     assert Manifest(spark, str(tmp_path), "monday").finished("result") is None
 
 
-def test_command_line_publishes_an_analysis_with_its_options(spark, worked_example, tmp_path, capsys):
+def test_command_line_passes_options_and_publishes(spark, worked_example, tmp_path, capsys):
     assert main(["top-item", "--input", worked_example, "--output", str(tmp_path), "--k", "2"]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "top_item"))) == [("gyoza", 4), ("udon", 5)]
     assert "udon" in capsys.readouterr().out

@@ -46,7 +46,8 @@ def test_percentiles_are_values_within_one_percent_of_their_position(spark, loca
     exact = select(
         location,
         """SELECT runner_id, list(minutes ORDER BY minutes) AS minutes FROM parsed_dispatches
-           WHERE is_delivered AND runner_id IS NOT NULL AND minutes IS NOT NULL GROUP BY runner_id""",
+           WHERE is_delivered AND runner_id IS NOT NULL AND minutes IS NOT NULL
+           GROUP BY runner_id""",
     ).set_index("runner_id")
     estimates = delivery_percentiles(spark, location).collect()
     assert sorted(row.runner_id for row in estimates) == sorted(exact.index)

@@ -95,6 +95,6 @@ def test_small_batches_leave_a_large_history_untouched(spark, tmp_path, monkeypa
 def test_increments_meet_their_stored_totals_under_a_null_key_too(spark, tmp_path):
     store = Store(spark, tmp_path)
     put(store, "first", {None: 1, 1: 2, 2: 3})
-    increments = amounts(spark, {None: 10, 2: 20, 3: 30})
-    store.apply("second", lambda batch: batch.upsert(STOCK, batch.added_to_stored(STOCK, increments)))
+    more = amounts(spark, {None: 10, 2: 20, 3: 30})
+    store.apply("second", lambda batch: batch.upsert(STOCK, batch.added_to_stored(STOCK, more)))
     assert stored(spark, tmp_path) == {None: 11, 1: 2, 2: 23, 3: 30}

@@ -13,7 +13,7 @@ from tillroll.sources.feeds import CATCH_UP, Pace
 from tillroll.sources.outputs import publish
 from tillroll.sources.tables import SourceError
 
-_OPTION_TYPES = {int: int, date: date.fromisoformat, Fraction: Fraction, str | None: str}
+_OPTION_TYPES = {int: int, str: str, str | None: str, date: date.fromisoformat, Fraction: Fraction}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

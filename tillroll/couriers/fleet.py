@@ -57,7 +57,7 @@ def courier_summary(
         .groupBy("runner_id")
         .agg(
             *_order_counts(),
-            F.sum("km").cast("decimal(18,2)").alias("total_km"),
+            F.sum("km").alias("total_km"),
             (F.max("minutes") - F.min("minutes")).alias("duration_range"),
         )
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.functions.text import is_blank
 
+MEASURE_TYPE = "decimal(5,2)"
+
 
 def _numbers_up_to(limit: int) -> str:
     """A pattern for the numbers from 0 to ``limit``, with any leading zeros."""
@@ -29,7 +31,7 @@ def _without(text: ColumnOrName, unwanted: str) -> Column:
     return F.replace(text, F.lit(unwanted))
 
 
-def parse_measure(text: ColumnOrName, unit: str = "km", dtype: str = "decimal(5,2)") -> Column:
+def parse_measure(text: ColumnOrName, unit: str = "km", dtype: str = MEASURE_TYPE) -> Column:
     """A number with an optional, case-sensitive unit: ``'6.425 km'`` gives 6.43."""
     return _without(_without(text, unit), " ").try_cast(dtype)
 

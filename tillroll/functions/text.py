@@ -36,10 +36,16 @@ def sortable(text: ColumnOrName) -> Column:
     return F.struct(F.lower(text).alias("folded"), as_column(text).alias("text"))
 
 
-def ordered_list(sortables: ColumnOrName, separator: str = ", ") -> Column:
+def ordered_list(
+    sortables: ColumnOrName, separator: str = ", ", copies: Column | None = None
+) -> Column:
     """An array of :func:`sortable` texts as one text in alphabetical order, with its repeats.
 
-    Nulls are skipped, and the result is null if nothing else is left.
+    Each is written ``copies`` times, if given. Nulls are skipped, and the result is null if nothing
+    else is left.
     """
     texts = F.sort_array(sortables)["text"]
+    if copies is not None:
+        repeated = F.transform(texts, lambda text: F.array_repeat(text, copies.cast("int")))
+        texts = F.when(copies == 1, texts).otherwise(F.flatten(repeated))
     return F.when(F.array_max(sortables)["text"].isNotNull(), F.array_join(texts, separator))

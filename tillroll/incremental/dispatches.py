@@ -5,6 +5,8 @@ remembers the update that made it, deletions included, so it does not matter in
 often updates arrive.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,6 @@ def merge_dispatch_updates(
     tables = open_tables(spark, source)
     feed = tables.stream("runner_order_updates", pace.files_per_batch)
     store = Store(spark, output_folder(spark, output, "dispatches"))
-    store.apply(STARTING_BATCH, lambda transaction: start_from(transaction, tables["runner_orders"]))
+    store.apply(STARTING_BATCH, partial(start_from, dispatches=tables["runner_orders"]))
     follow(feed, store, merge_updates, pace, in_steps_of=F.col("update_id"))
     return current_dispatches(store)

@@ -13,7 +13,7 @@ from tillroll.sources.schemas import BASE_TABLES
 from tillroll.sources.tables import Source, SourceError, Tables, open_tables
 
 # A table and column, and the table whose column of the same name it refers to.
-REFERENCES = (
+LINKS = (
     ("restaurant_sales", "product_id", "menu"),
     ("customer_orders", "order_id", "runner_orders"),
     ("customer_orders", "pizza_id", "pizza_names"),
@@ -26,7 +26,7 @@ REFERENCES = (
 def audit_source_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Validate the nine base tables, register them as views, and count what is missing in them.
 
-    A broken schema or key raises :class:`SourceError`. Nulls, blank text and references that find
+    A broken schema or key raises :class:`SourceError`. Nulls, blank text and links that find
     nothing are normal in this data, so they are only reported, in one row per column.
     """
     tables = open_tables(spark, source)
@@ -35,7 +35,7 @@ def audit_source_tables(spark: SparkSession, source: Source) -> DataFrame:
     for name in BASE_TABLES:
         tables[name].createOrReplaceTempView(name)
     profiles = _stacked(_profile(tables[name], name) for name in BASE_TABLES)
-    unmatched = _stacked(_unmatched(tables, *reference) for reference in REFERENCES)
+    unmatched = _stacked(_unmatched(tables, *link) for link in LINKS)
     return profiles.join(unmatched, ["table_name", "column_name"], "left")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.fulfilment import dispatch_status, is_delivered, is_picked_up
 from tillroll.functions.measures import or_zero
-from tillroll.functions.parsing import count_bad_tokens
+from tillroll.functions.parsing import MEASURE_TYPE, count_bad_tokens
 from tillroll.functions.text import blank_to_null, is_blank
 from tillroll.functions.times import minutes_between
 from tillroll.orders.records import order_headers, typed_dispatches, typed_lines
@@ -52,7 +52,9 @@ def clean_dispatches(
     cleaned = dispatches.select(
         "order_id",
         "runner_id",
-        *_PARSED_FROM,
+        "pickup_at",
+        F.col("km").cast(MEASURE_TYPE),
+        "minutes",
         blank_to_null("cancellation").alias("cancellation"),
         is_picked_up().alias("is_picked_up"),
         is_delivered().alias("is_delivered"),
@@ -77,7 +79,7 @@ def order_facts(spark: SparkSession, source: Source, output: Location | None = N
         "runner_id",
         F.coalesce("status", F.lit("undispatched")).alias("status"),
         minutes_between("ordered_at", "pickup_at").alias("pickup_minutes"),
-        "km",
+        F.col("km").cast(MEASURE_TYPE),
         "minutes",
     )
     return publish(facts, output_folder(spark, output, "order-facts"), "order_facts")

@@ -4,18 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.csv import MALFORMED_RECORD, read_csv
 from tillroll.sources.files import Location, SharedFile, child
-from tillroll.sources.outputs import materialize, output_folder, publish
-from tillroll.sources.schemas import TABLES
+from tillroll.sources.outputs import output_folder, publish
+from tillroll.sources.schemas import ORDER_TABLES, TABLES
 from tillroll.sources.tables import SourceError
 
-ORDER_TABLES = ("customer_orders", "runner_orders")
-
 
 def import_tables(
     spark: SparkSession, exports: Location, output: Location, names: Sequence[str]
@@ -54,8 +52,12 @@ def _export_location(spark: SparkSession, exports: Location, name: str) -> str:
 
 def _import_table(spark: SparkSession, location: str, output: Location, name: str) -> DataFrame:
     spec = TABLES[name]
-    # Spark judges a CSV record only by the columns that a query reads, so parse once, in full.
-    records = materialize(read_csv(spark, location, spec.schema), name)
+    records = read_csv(spark, location, spec.schema)
     unfit = reduce(or_, map(F.isnull, spec.required), F.isnotnull(MALFORMED_RECORD))
-    publish(records.where(unfit), output, f"{name}_quarantine")
-    return publish(records.where(~unfit).drop(MALFORMED_RECORD), output, name)
+    seen = Observation()
+    counted = records.observe(seen, F.count_if(unfit).alias("unfit"))
+    table = publish(counted.where(~unfit).drop(MALFORMED_RECORD), output, name)
+    # A clean export is parsed only once.
+    quarantined = records.where(unfit) if seen.get["unfit"] else records.limit(0)
+    publish(quarantined, output, f"{name}_quarantine")
+    return table

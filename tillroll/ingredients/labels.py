@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
+from tillroll.functions.parsing import parse_ids
 from tillroll.functions.text import ordered_list, sortable
 from tillroll.ingredients.changes import requested_changes
 from tillroll.ingredients.recipes import order_exclusions, portions, typed_recipes
@@ -28,34 +29,40 @@ TIMES = "x"
 def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza with its own changes: ``Name - Exclude a, b - Extra c``."""
     tables = open_tables(spark, source)
-    return _labels(typed_lines(_named_lines(tables)), tables)
+    return _labels(_named_lines(tables), parse_ids("exclusions"), parse_ids("extras"), tables)
 
 
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza that shows the changes of its whole order.
 
-    Only what the label spells out is gathered per order, never the order's lines themselves.
+    An order's changes travel as one count per topping, and are spelled out only in the label.
     """
     tables = open_tables(spark, source)
     lines = _named_lines(tables)
-    topping, is_extra = F.col("topping_id"), F.col("is_extra")
     changes = (
         requested_changes(lines, tables)
+        .groupBy("order_id", "is_extra", "topping_id")
+        .count()
+        .repartition("order_id")
+        .withColumn("tally", F.struct("topping_id", F.col("count").cast("int").alias("count")))
         .groupBy("order_id")
         .agg(
-            F.collect_list(F.when(~is_extra, topping)).alias("exclusion_ids"),
-            F.collect_list(F.when(is_extra, topping)).alias("extra_ids"),
+            F.collect_list(F.when(~F.col("is_extra"), F.col("tally"))).alias("excluded"),
+            F.collect_list(F.when(F.col("is_extra"), F.col("tally"))).alias("added"),
         )
     )
-    return _labels(join_keyed(lines, changes, "order_id", "left"), tables)
+    excluded, added = (
+        F.flatten(F.transform(tallies, lambda one: F.array_repeat(one["topping_id"], one["count"])))
+        for tallies in ("excluded", "added")
+    )
+    return _labels(join_keyed(lines, changes, "order_id", "left"), excluded, added, tables)
 
 
 def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that goes on each pizza, with multiple portions marked: ``Name: 2xa, b``."""
     tables = open_tables(spark, source)
-    pizzas = tables["pizza_names"].join(typed_recipes(tables), "pizza_id")
-    standard = _with_ingredients(pizzas, F.col("recipe_ids"), tables, "standard")
-    lines = join_keyed(typed_lines(tables["customer_orders"]), standard, "pizza_id")
+    standard = _with_ingredients(typed_recipes(tables), F.col("recipe_ids"), tables, "standard")
+    lines = join_keyed(typed_lines(_named_lines(tables)), standard, "pizza_id")
     # Only a changed pizza needs a text of its own; the others take that of their recipe.
     is_changed = F.size("exclusion_ids") + F.size("extra_ids") > 0
     kept = F.filter("recipe_ids", lambda topping: ~F.array_contains("exclusion_ids", topping))
@@ -77,11 +84,10 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     doubles = F.transform(
         _names("double_ids"), lambda name: sortable(F.concat(F.lit(f"2{TIMES}"), name["text"]))
     )
-    entries = F.array_repeat(F.concat(_names("other_ids"), doubles), F.col("count").cast("int"))
     descriptions = (
         _with_topping_names(orders, F.concat("double_ids", "other_ids"), tables)
-        .withColumn("entries", F.flatten(entries))
-        .select(_description(ordered_list("entries", SEPARATOR)))
+        .withColumn("entries", F.concat(_names("other_ids"), doubles))
+        .select(_description(ordered_list("entries", SEPARATOR, copies=F.col("count"))))
         .withColumn("folded", F.lower("order_description"))
     )
     # A sort runs its input twice, once to sample it, and these texts are costly to make.
@@ -141,11 +147,11 @@ def _with_ingredients(rows: DataFrame, ids: Column, tables: Tables, output: str)
     )
 
 
-def _labels(lines: DataFrame, tables: Tables) -> DataFrame:
-    listed = _with_topping_names(lines, F.concat("exclusion_ids", "extra_ids"), tables)
+def _labels(lines: DataFrame, excluded: Column, added: Column, tables: Tables) -> DataFrame:
+    listed = _with_topping_names(lines, F.concat(excluded, added), tables)
     # Sorting first shuffles the short id lists instead of the finished labels.
-    named = sorted_by(listed, "order_id").withColumns(
-        {"excluded": _names("exclusion_ids"), "added": _names("extra_ids")}
+    named = sorted_by(listed, "order_id").select(
+        "order_id", "pizza_name", _names(excluded).alias("excluded"), _names(added).alias("added")
     )
     changes = F.concat_ws(
         "",

@@ -6,8 +6,9 @@ WITH lines AS (
     LEFT JOIN parsed_recipes USING (pizza_id)
     WHERE is_picked_up
 ), used AS (
-    SELECT unnest(list_concat([id FOR id IN recipe_ids IF NOT list_contains(struck, id)], extra_ids))
-               AS topping_id
+    SELECT unnest(list_concat(
+               [id FOR id IN recipe_ids IF NOT list_contains(struck, id)], extra_ids
+           )) AS topping_id
     FROM lines
 )
 SELECT topping_name, count(*) AS total_count

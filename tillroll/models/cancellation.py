@@ -63,8 +63,11 @@ def _adjusted_for_record(scored: DataFrame, party: str) -> DataFrame:
     observed = F.count_if("cancelled") + PRIOR_CANCELLATIONS
     expected = F.sum(_probability()) + PRIOR_CANCELLATIONS
     records = scored.where("is_past").groupBy(party).agg(F.log(observed / expected).alias("record"))
-    adjusted = F.col("log_odds") + or_zero("record")
-    return join_keyed(scored, records, party, "left").withColumn("log_odds", adjusted).drop("record")
+    return (
+        join_keyed(scored, records, party, "left")
+        .withColumn("log_odds", F.col("log_odds") + or_zero("record"))
+        .drop("record")
+    )
 
 
 def _probability() -> Column:

@@ -1,27 +1,15 @@
-"""What restaurant customers like: taste segments, and products worth suggesting."""
+"""What restaurant customers like, and segments of customers who like the same."""
 
-from datetime import date
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillroll.models.fitting import HOLDOUT_START
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
-# A product-by-product matrix of this side takes 32 MB, which is safe to invert and broadcast.
-MAX_DENSE_PRODUCTS = 2_000
-# The ridge penalty of the product model, as a multiple of the mean diagonal of its matrix.
-_RIDGE = 3.0
-
 
 def customer_segments(
     spark: SparkSession, source: Source, segments: int = 6, seed: int = 1
@@ -32,71 +20,45 @@ def customer_segments(
     what its customers order and not how much.
     """
     tables = open_tables(spark, source)
-    products, size = _numbered_products(tables)
-    tastes = _tastes(tables["restaurant_sales"], products, strength=F.col("count"))
-    customers = tastes.select("customer_id", "items_bought", _as_vector(size).alias("features"))
+    products, size = numbered_products(tables)
+    tastes = customer_tastes(tables["restaurant_sales"], products, strength=F.col("count"))
+    customers = tastes.select("customer_id", "items_bought", taste_vector(size).alias("features"))
     if tastes.isEmpty():
         return customers.drop("features").withColumn("segment", F.lit(0))
     model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(customers)
     return model.transform(customers).drop("features")
 
 
-def recommend_products(
-    spark: SparkSession, source: Source, cutoff: date = HOLDOUT_START, k: int = 5
-) -> DataFrame:
-    """Suggest ``k`` products to each customer that others bought before ``cutoff`` but they did not.
-
-    Each product is predicted from a customer's other purchases by ridge regression (Steck,
-    "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). That takes one pass over the
-    customers, and the model's size depends on the menu alone.
-    """
-    tables = open_tables(spark, source)
-    products, size = _numbered_products(tables)
-    past = tables["restaurant_sales"].where(F.col("order_date") < cutoff)
-    tastes = _tastes(past, products, strength=F.log1p("count"))
-    if size <= MAX_DENSE_PRODUCTS and not tastes.isEmpty():
-        suggestions = _suggest_by_regression(tastes, size, k)
-    else:
-        suggestions = _suggest_by_co_purchase(tastes, k)
-    named = join_keyed(suggestions, products, "position")
-    return named.select("customer_id", "suggestion_rank", "product_id")
-
-
-def _numbered_products(tables: Tables) -> tuple[DataFrame, int]:
+def numbered_products(tables: Tables) -> tuple[DataFrame, int]:
     """Each product's ``position`` in a taste vector, and the length of such a vector."""
     position = F.row_number().over(Window.orderBy("product_id")) - 1
     return tables["menu"].select("product_id", position.alias("position")), tables["menu"].count()
 
 
-def _tastes(sales: DataFrame, products: DataFrame, strength: Column) -> DataFrame:
-    """Per customer, the ``positions`` of their products and ``weights`` of length 1.
+def customer_tastes(sales: DataFrame, products: DataFrame, strength: Column) -> DataFrame:
+    """Per customer, the ``positions`` of their products and ``weights`` scaled to length 1.
 
-    Purchases are counted first, so a row is no longer than the menu even for a shared card.
+    ``strength`` weighs a product by its ``count`` of purchases. These are counted first, so a row
+    is no longer than the menu even for a shared card.
     """
-    entries = F.col("entries")
-    return materialize(
+    weights = F.transform(F.col("entries.strength"), lambda value: value / F.col("length"))
+    tastes = (
         join_keyed(sales.dropna(subset="customer_id"), products, "product_id")
         .groupBy("customer_id", "position")
         .count()
+        .withColumn("entry", F.struct("position", strength.alias("strength")))
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("items_bought"),
-            F.sqrt(F.sum(F.pow(strength, 2))).alias("length"),
-            F.sort_array(F.collect_list(F.struct("position", strength.alias("strength")))).alias(
-                "entries"
-            ),
+            F.sqrt(F.sum(strength**2)).alias("length"),
+            F.sort_array(F.collect_list("entry")).alias("entries"),
         )
-        .select(
-            "customer_id",
-            "items_bought",
-            entries["position"].alias("positions"),
-            F.transform(entries["strength"], lambda value: value / F.col("length")).alias("weights"),
-        ),
-        "tastes",
+        .withColumns({"positions": F.col("entries.position"), "weights": weights})
     )
+    return materialize(tastes.drop("length", "entries"), "tastes")
 
 
-def _as_vector(size: int) -> Column:
+def taste_vector(size: int) -> Column:
     """A taste as a sparse ML vector. JSON is the only way to build one without leaving the JVM."""
     sparse = F.struct(
         F.lit(0).alias("type"),
@@ -106,56 +68,3 @@ def _as_vector(size: int) -> Column:
     )
     holder = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), holder)["vector"]
-
-
-def _suggest_by_regression(tastes: DataFrame, size: int, k: int) -> DataFrame:
-    vectors = MLUtils.convertVectorColumnsFromML(tastes.select(_as_vector(size).alias("taste")))
-    gram = RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
-    # The LU solver behind ``inv`` can deadlock in OpenBLAS once PySpark has forked its JVM.
-    inverse = np.linalg.pinv(gram + _RIDGE * gram.diagonal().mean() * np.eye(size), hermitian=True)
-    model = tastes.sparkSession.sparkContext.broadcast(
-        (-inverse / inverse.diagonal(), gram.diagonal() == 0)
-    )
-
-    @F.pandas_udf("array<int>")
-    def best_untried(positions: pd.Series, weights: pd.Series) -> pd.Series:
-        coefficients, never_sold = model.value
-        customers = np.repeat(np.arange(len(positions)), positions.map(len))
-        bought = np.zeros((len(positions), size))
-        bought[customers, np.concatenate(positions.values)] = np.concatenate(weights.values)
-        ruled_out = (bought > 0) | never_sold
-        scores = np.where(ruled_out, -np.inf, bought @ coefficients)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return pd.Series([row[:left] for row, left in zip(best, (~ruled_out).sum(axis=1))])
-
-    listed = F.posexplode(best_untried("positions", "weights")).alias("place", "position")
-    return tastes.select("customer_id", listed).withColumn("suggestion_rank", F.col("place") + 1)
-
-
-def _suggest_by_co_purchase(tastes: DataFrame, k: int) -> DataFrame:
-    """For a menu too long for a dense matrix: the same model at an infinite penalty, by joins.
-
-    Every customer is given a trace of an imaginary product. It links them to all that were ever
-    sold, so that there are enough suggestions even for someone with rare tastes.
-    """
-    everyone = F.struct(F.lit(-1).alias("positions"), F.lit(1e-6).alias("weights"))
-    entries = F.array_append(F.arrays_zip("positions", "weights"), everyone)
-    bought = tastes.select("*", F.inline(entries).alias("own", "weight"))
-    affinity = (
-        bought.select("own", "weight", F.inline(entries).alias("position", "other_weight"))
-        .where(F.col("position") >= 0)
-        .groupBy("own", "position")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("affinity"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "position")
-    return (
-        join_keyed(bought, affinity, "own")
-        .groupBy("customer_id", "position")
-        .agg(
-            F.sum(F.col("weight") * F.col("affinity")).alias("score"),
-            F.bool_or(F.col("own") == F.col("position")).alias("tried"),
-        )
-        .where(~F.col("tried"))
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
-        .where(F.col("suggestion_rank") <= k)
-    )

@@ -49,7 +49,12 @@ def pool_ids(rows: DataFrame, group: str, ids: str, known: DataFrame, key: str)
 
 
 def expand_components(
-    rows: DataFrame, standard: str, removed: str, added: str, output: str, remove_added: bool = False
+    rows: DataFrame,
+    standard: str,
+    removed: str,
+    added: str,
+    output: str,
+    remove_added: bool = False,
 ) -> DataFrame:
     """One row per component used: the ``standard`` ids but the ``removed``, plus the ``added``.
 

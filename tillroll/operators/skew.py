@@ -8,7 +8,7 @@ lost task is run again.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot from about this many rows on.
@@ -23,8 +23,8 @@ _SALT = "_salt"
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the estimated size is within the session's limit for broadcasting a table."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows.sparkSession)
 
 
 def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -33,7 +33,7 @@ def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     Keys are weighed on a sample, which costs one scan of the key columns. The sample only decides
     how rows are routed: a key that it misjudges is still joined in full.
     """
-    if facts.isStreaming or is_small(facts):
+    if facts.isStreaming or _input_bytes(facts) <= _broadcast_limit(facts.sparkSession):
         return None
     types = facts.schema
     fingerprint = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
@@ -89,3 +89,13 @@ def colocate(facts: DataFrame, *keys: str) -> DataFrame:
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Sort all rows, letting a long run of equal values span several partitions."""
     return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*columns, _SALT).drop(_SALT)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))

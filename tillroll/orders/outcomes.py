@@ -58,9 +58,12 @@ def changed_vs_unchanged(spark: SparkSession, source: Source) -> DataFrame:
 def both_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered pizzas with both exclusions and extras; null if nothing was delivered."""
     tables = open_tables(spark, source)
-    lines = only_delivered(_with_literal_flags(tables["customer_orders"]), tables)
-    both = F.when(F.col("has_exclusions") & F.col("has_extras"), 1).otherwise(0)
-    return lines.agg(F.sum(both).alias("has_both"))
+    orders = (
+        _with_literal_flags(tables["customer_orders"])
+        .groupBy("order_id")
+        .agg(F.count_if(F.col("has_exclusions") & F.col("has_extras")).alias("both"))
+    )
+    return orders.join(deliveries(tables), "order_id").agg(F.sum("both").alias("has_both"))
 
 
 def delivery_customer_profile(spark: SparkSession, source: Source) -> DataFrame:

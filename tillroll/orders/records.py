@@ -34,7 +34,8 @@ def typed_dispatches(dispatches: DataFrame) -> DataFrame:
     return dispatches.withColumns(
         {
             "pickup_at": parse_timestamp("pickup_time"),
-            "km": parse_measure("distance"),
+            # The widest decimal that Spark still sums as a long; a narrower total could overflow.
+            "km": parse_measure("distance").cast("decimal(8,2)"),
             "minutes": first_integer("duration"),
         }
     )

@@ -2,10 +2,10 @@
 
 from tillroll.couriers import fleet, pickups, trips
 from tillroll.incremental import customer_totals, dispatches
-from tillroll.ingest import audit, cleaning, exports
+from tillroll.ingest import audit, cleaning, exports, warehouse
 from tillroll.ingredients import changes, labels, recipes, usage
 from tillroll.loyalty import membership, points, products, spending
-from tillroll.models import cancellation, delivery_time, demand, tastes, uplift
+from tillroll.models import cancellation, delivery_time, demand, suggestions, tastes, uplift
 from tillroll.orders import audience, outcomes, volume
 from tillroll.plans import reports
 from tillroll.pricing import pay, profit
@@ -25,6 +25,7 @@ REPORTS = (
 PREPARATION = (
     exports.import_order_exports,
     audit.audit_source_tables,
+    warehouse.load_warehouse,
     cleaning.clean_order_lines,
     cleaning.clean_dispatches,
     cleaning.order_facts,
@@ -115,7 +116,7 @@ ESTIMATES = (
     delivery_time.predict_delivery_minutes,
     cancellation.predict_cancellation,
     demand.forecast_hourly_demand,
-    tastes.recommend_products,
+    suggestions.recommend_products,
     tastes.customer_segments,
     uplift.membership_causal_uplift,
 )

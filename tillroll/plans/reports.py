@@ -1,11 +1,12 @@
 """The five standard reports.
 
-A report checks its tables, publishes each of its results as a Parquet table below ``output``, and
-returns a summary. Running it again replaces those tables.
+A report checks its tables, publishes each of its results and a summary as Parquet tables below
+``output``, and returns the summary. Running it again replaces those tables.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -21,7 +22,7 @@ from tillroll.pricing import profit
 from tillroll.sources.files import Location
 from tillroll.sources.outputs import output_folder, publish
 from tillroll.sources.schemas import BASE_TABLES
-from tillroll.sources.tables import Source, open_tables
+from tillroll.sources.tables import Source, Tables, open_tables
 
 # Results are independent, so a few at a time keep the cluster busy through each other's tails.
 CONCURRENT_RESULTS = 4
@@ -32,22 +33,31 @@ _Outcome = TypeVar("_Outcome")
 
 @dataclass(frozen=True)
 class Report:
-    """The tables that a report reads, its results by published name, and its summary."""
+    """The tables that a report reads, its results by published name, and its summary.
+
+    ``shared`` are small intermediate tables that several results build on. They are cached during
+    a run, and Spark then uses the cache wherever it meets the same plan.
+    """
 
     name: str
     tables: tuple[str, ...]
     results: Mapping[str, Analysis]
     summary: Analysis
+    shared: tuple[Callable[[Tables], DataFrame], ...] = ()
 
     def run(self, spark: SparkSession, source: Source, output: Location | None) -> DataFrame:
-        """Publish all results and return the summary. A faulty table fails before any write."""
+        """Publish all results and the summary. A faulty table fails before any write."""
         tables = open_tables(spark, source)
         tables.require(self.tables)
         folder = output_folder(spark, output, self.name)
-        _concurrently(
-            spark, lambda name: publish(self.results[name](spark, tables), folder, name), self.results
-        )
-        return self.summary(spark, tables)
+        analyses = {f"{self.name}_summary": self.summary, **self.results}
+
+        def publish_one(name: str) -> DataFrame:
+            return publish(analyses[name](spark, tables), folder, name)
+
+        with _sharing([self], tables):
+            summary, *_ = _concurrently(spark, publish_one, analyses)
+        return summary
 
 
 LOYALTY = Report(
@@ -122,11 +132,14 @@ PRICING = Report(
         "p5_net_profit": profit.picked_up_profit,
     },
     summary=profit.profit_summary,
+    shared=(profit.takings,),
 )
 REPORTS = (LOYALTY, ORDER_METRICS, COURIERS, INGREDIENTS, PRICING)
 
 
-def loyalty_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+def loyalty_report(
+    spark: SparkSession, source: Source, output: Location | None = None
+) -> DataFrame:
     """Publish the twelve spending and loyalty results, and return a summary per customer."""
     return LOYALTY.run(spark, source, output)
 
@@ -138,7 +151,9 @@ def order_metrics_report(
     return ORDER_METRICS.run(spark, source, output)
 
 
-def courier_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+def courier_report(
+    spark: SparkSession, source: Source, output: Location | None = None
+) -> DataFrame:
     """Publish the seven sign-up, timing and success results, and return a summary per courier."""
     return COURIERS.run(spark, source, output)
 
@@ -150,7 +165,9 @@ def ingredient_report(
     return INGREDIENTS.run(spark, source, output)
 
 
-def pricing_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+def pricing_report(
+    spark: SparkSession, source: Source, output: Location | None = None
+) -> DataFrame:
     """Publish the three revenue and profit results, and return the totals on both bases."""
     return PRICING.run(spark, source, output)
 
@@ -177,10 +194,21 @@ def run_all_reports(
             manifest.record(entry)
         return entry
 
-    entries = _concurrently(spark, ensure_published, reports)
+    with _sharing(REPORTS, tables):
+        entries = _concurrently(spark, ensure_published, reports)
     return spark.createDataFrame(entries, "result_name string, report string, row_count bigint")
 
 
+@contextmanager
+def _sharing(reports: Iterable[Report], tables: Tables) -> Iterator[None]:
+    cached = [build(tables).persist() for report in reports for build in report.shared]
+    try:
+        yield
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
+
 def _concurrently(
     spark: SparkSession, work: Callable[[str], _Outcome], names: Iterable[str]
 ) -> list[_Outcome]:

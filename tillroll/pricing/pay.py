@@ -34,7 +34,7 @@ def courier_weekly_pay(
         .agg(
             F.count("*").alias("trips"),
             F.count_if(F.isnull("km")).alias("unmeasured_trips"),
-            total("km").cast("decimal(18,2)").alias("total_km"),
+            total("km").alias("total_km"),
         )
         .withColumn("pay", (F.col("total_km") * tariff.rate_per_km).cast("decimal(18,2)"))
     )

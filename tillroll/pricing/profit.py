@@ -20,8 +20,8 @@ from tillroll.sources.tables import Source, Tables, open_tables
 _UNROUNDED_MONEY = "decimal(20,4)"
 
 
-def order_takings(tables: Tables, basis: Column, tariff: Tariff) -> DataFrame:
-    """One row per dispatch that meets ``basis``, with its distance and its order's charges.
+def order_takings(tables: Tables, tariff: Tariff) -> DataFrame:
+    """One row per picked-up dispatch, with its distance and its order's charges.
 
     Lines are summed per order before they are shuffled, so the join is one to one.
     """
@@ -37,56 +37,63 @@ def order_takings(tables: Tables, basis: Column, tariff: Tariff) -> DataFrame:
             (F.count("price") * F.sum("surcharge")).alias("pooled_extras_revenue"),
         )
     )
-    dispatches = typed_dispatches(tables["runner_orders"].where(basis)).select(
+    dispatches = typed_dispatches(tables["runner_orders"].where(is_picked_up())).select(
         "order_id", "km", is_delivered().alias("is_delivered")
     )
     return dispatches.join(charges, "order_id", "left")
 
 
+def takings(tables: Tables, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """The totals of :func:`order_takings` for the delivered orders and for the others."""
+    amounts = ("pizza_revenue", "extras_revenue", "pooled_extras_revenue", "km")
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    return order_takings(tables, tariff).groupBy("is_delivered").agg(*sums)
+
+
 def picked_up_revenue(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Revenue from the pizzas that were picked up, with extras free."""
-    orders = order_takings(open_tables(spark, source), is_picked_up(), tariff)
-    return _revenue(orders, F.col("pizza_revenue"))
+    totals = takings(open_tables(spark, source), tariff)
+    return _revenue(totals, F.col("pizza_revenue"))
 
 
 def delivered_revenue(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Revenue from the pizzas that were delivered, with extras free."""
-    orders = order_takings(open_tables(spark, source), is_delivered(), tariff)
-    return _revenue(orders, F.col("pizza_revenue"))
+    totals = takings(open_tables(spark, source), tariff).where("is_delivered")
+    return _revenue(totals, F.col("pizza_revenue"))
 
 
 def picked_up_revenue_with_pooled_extras(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Picked-up revenue if every pizza is charged for all the extras of its order."""
-    orders = order_takings(open_tables(spark, source), is_picked_up(), tariff)
-    return _revenue(orders, F.col("pizza_revenue") + F.col("pooled_extras_revenue"))
+    totals = takings(open_tables(spark, source), tariff)
+    return _revenue(totals, F.col("pizza_revenue") + F.col("pooled_extras_revenue"))
 
 
 def delivered_revenue_with_extras(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Delivered revenue if every extra is charged once."""
-    orders = order_takings(open_tables(spark, source), is_delivered(), tariff)
-    return _revenue(orders, F.col("pizza_revenue") + F.col("extras_revenue"))
+    totals = takings(open_tables(spark, source), tariff).where("is_delivered")
+    return _revenue(totals, F.col("pizza_revenue") + F.col("extras_revenue"))
 
 
 def picked_up_profit(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Revenue, courier cost and profit of the orders that were picked up."""
-    return _profit(order_takings(open_tables(spark, source), is_picked_up(), tariff), tariff)
+    return _profit(takings(open_tables(spark, source), tariff), tariff)
 
 
 def delivered_profit(
     spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Revenue, courier cost and profit of the orders that were delivered."""
-    return _profit(order_takings(open_tables(spark, source), is_delivered(), tariff), tariff)
+    return _profit(takings(open_tables(spark, source), tariff).where("is_delivered"), tariff)
 
 
 def profit_by_period(
@@ -94,7 +101,8 @@ def profit_by_period(
 ) -> DataFrame:
     """Deliveries, revenue, courier cost and profit per day, per month and overall."""
     daily = (
-        order_takings(open_tables(spark, source), is_delivered(), tariff)
+        order_takings(open_tables(spark, source), tariff)
+        .where("is_delivered")
         .groupBy("order_date")
         .agg(
             F.count("*").alias("orders"),
@@ -128,18 +136,18 @@ def profit_summary(
         )
 
     bases = F.array(totals("picked_up", F.lit(True)), totals("delivered", F.col("is_delivered")))
-    orders = order_takings(open_tables(spark, source), is_picked_up(), tariff)
-    return orders.agg(bases.alias("bases")).select(F.inline("bases"))
+    totals = takings(open_tables(spark, source), tariff)
+    return totals.agg(bases.alias("bases")).select(F.inline("bases"))
 
 
-def _revenue(orders: DataFrame, charge: Column) -> DataFrame:
-    return orders.agg(F.sum(charge).alias("total_revenue"))
+def _revenue(totals: DataFrame, charge: Column) -> DataFrame:
+    return totals.agg(F.sum(charge).alias("total_revenue"))
 
 
-def _profit(orders: DataFrame, tariff: Tariff) -> DataFrame:
+def _profit(totals: DataFrame, tariff: Tariff) -> DataFrame:
     revenue = F.sum("pizza_revenue")
     cost, profit = _cost_and_profit(revenue, F.sum("km"), tariff)
-    return orders.agg(
+    return totals.agg(
         revenue.alias("total_revenue"), cost.alias("total_runner_cost"), profit.alias("net_profit")
     )
 

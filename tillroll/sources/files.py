@@ -19,9 +19,8 @@ class SharedFile:
     def __init__(self, spark: SparkSession, location: Location):
         self._spark = spark
         self._location = os.fspath(location)
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        self._system = self._path.getFileSystem(self._settings)
+        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -36,11 +35,10 @@ class SharedFile:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
+    def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder, without hidden drafts; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        names = (match.getPath().getName() for match in matches)
         return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self) -> str:
@@ -61,3 +59,7 @@ class SharedFile:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self._location} was written by another run")
+
+    def remove_at_exit(self) -> None:
+        """Have this removed when the application ends. Only for what this run has just made."""
+        self._system.deleteOnExit(self._path)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.files import Location, child
+from tillroll.sources.files import Location, SharedFile, child
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,9 +40,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and continue from there.
 
     Unlike a cache, this cuts the lineage, survives the loss of executors, and tells the optimizer
-    the true size of the result.
+    the true size of the result. The table is a new folder, and goes when the application ends.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
-    rows.write.parquet(location)
+    rows.write.mode("errorifexists").parquet(location)
+    SharedFile(spark, location).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(location)

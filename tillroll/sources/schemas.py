@@ -1,7 +1,7 @@
 """The declared shape of every source table.
 
 A table guarantees only its ``required`` columns and its ``key``. Any other value may be null, and
-any reference to another table may find nothing.
+any link to another table may find nothing.
 """
 
 from dataclasses import dataclass
@@ -76,3 +76,5 @@ CHANGE_FEEDS = {
 }
 
 TABLES = BASE_TABLES | CHANGE_FEEDS
+
+ORDER_TABLES = ("customer_orders", "runner_orders")

@@ -93,10 +93,11 @@ class Store:
             }
         finally:
             transaction.release()
-        if len(self._file("_commits").names()) != len(self.batches):
+        number = f"{len(self.batches):08}"
+        if self._file("_commits").names(f"{number}-*"):
             raise FileExistsError(f"another run has committed to {self.folder} meanwhile")
-        name = f"{len(self.batches):08}-{quote(batch_id, safe='')}.json"
-        self._file("_commits", name).create(json.dumps(parts))
+        commit = self._file("_commits", f"{number}-{quote(batch_id, safe='')}.json")
+        commit.create(json.dumps(parts))
         self._parts = parts
         self.batches.append(batch_id)
         return True

@@ -5,7 +5,8 @@ WITH pickups AS (
     WHERE runner_id IS NOT NULL AND pickup_at IS NOT NULL
     WINDOW in_order AS (PARTITION BY runner_id ORDER BY pickup_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY runner_id ORDER BY pickup_at) AS shift
+    SELECT *,
+           count(*) FILTER (after_break) OVER (PARTITION BY runner_id ORDER BY pickup_at) AS shift
     FROM pickups
 )
 SELECT runner_id, min(pickup_at) AS first_pickup, max(pickup_at) AS last_pickup, count(*) AS pickups
