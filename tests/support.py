@@ -48,7 +48,8 @@ def append_file(folder: Path | str, name: str, rows: Sequence[Sequence]) -> None
     table = Path(folder) / name
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(name, rows), table / f"part-{number:04}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{number:04}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:

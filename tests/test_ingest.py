@@ -10,6 +10,7 @@ from tillroll import SourceError
 from tillroll.ingest.audit import audit_source_tables
 from tillroll.ingest.cleaning import clean_dispatches, clean_order_lines, order_facts
 from tillroll.ingest.exports import import_order_exports, import_tables
+from tillroll.ingest.warehouse import load_warehouse
 from tillroll.orders.volume import pizza_count
 from tillroll.pricing.pay import courier_weekly_pay
 from tillroll.sources.csv import write_csv
@@ -70,6 +71,15 @@ def test_a_missing_export_fails_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "typed").exists()
 
 
+def test_no_job_writes_over_its_own_input(spark, tmp_path):
+    source = write_tables(tmp_path, WORKED_EXAMPLE)
+    with pytest.raises(ValueError, match="holds the input"):
+        import_order_exports(spark, source, f"file:{source}/")
+    with pytest.raises(FileExistsError):
+        load_warehouse(spark, source, source)
+    assert rows_of(pizza_count(spark, source)) == [(8,)]
+
+
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "pizza_names.csv").write_text("pizza_name,pizza_id\n7,1\n")
     with pytest.raises(Exception, match="CSV header does not conform"):

@@ -1,6 +1,8 @@
 """Streaming and incremental jobs under late, split and repeated input, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -16,6 +18,7 @@ from tillroll.sources.feeds import Pace
 from tillroll.sources.files import SharedFile
 from tillroll.sources.store import Store
 from tillroll.streaming.corrections import stream_courier_success
+from tillroll.streaming.kitchen import HOURLY_VOLUME, stream_hourly_volume
 from tillroll.streaming.revenue import WAITING_LINES, stream_delivered_revenue
 from tillroll.streaming.shifts import stream_courier_shifts
 
@@ -47,6 +50,9 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, tmp_path, monk
         if name in growing:
             random.Random(5).shuffle(rows)
         append_file(source, name, rows[::3] if name in growing else rows)
+    stop_at_commit(monkeypatch, after_writing=True)
+    with pytest.raises((RuntimeError, StreamingQueryException), match="power cut"):
+        job(spark, source, output)
     assert_matches_definition(job(spark, source, output), job, source)
 
     for name in growing:
@@ -106,7 +112,7 @@ def test_a_courier_who_loses_their_only_order_disappears(feed):
 
 def test_a_late_pickup_unites_two_shifts(feed):
     times = ["2021-01-01 22:30:00", "2021-01-02 01:30:00", "2021-01-02 03:00:01"]
-    apart = [dispatch(order, 1, time) for order, time in enumerate(times)]
+    apart = [dispatch(order, 1, pickup) for order, pickup in enumerate(times)]
     assert len(feed(stream_courier_shifts, runner_orders=apart)) == 3
     shifts = feed(stream_courier_shifts, runner_orders=[dispatch(9, 1, "2021-01-02 00:00:00")])
     assert [(str(first), str(last), pickups) for _, first, last, pickups in shifts] == [
@@ -123,3 +129,27 @@ def test_lines_wait_only_until_their_order_is_delivered(spark, tmp_path, feed):
     assert feed(job, runner_orders=[dispatch(7, 1)]) == [(None, 2, 24)]
     assert feed(job, customer_orders=[line]) == [(None, 3, 36)]
     assert Store(spark, tmp_path / "output").read(WAITING_LINES).isEmpty()
+
+
+def test_with_an_interval_a_job_keeps_following_new_files(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    line = (7, 1, 1, None, None, "2021-01-01 12:30:00")
+
+    def wait_for(pizzas):
+        deadline = time.monotonic() + 60
+        reached = f"pizzas = {pizzas} AND order_count = 1"
+        while Store(spark, output).read(HOURLY_VOLUME).where(reached).isEmpty():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    append_file(source, "customer_orders", [line])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_hourly_volume, spark, source, output, Pace("1 second"))
+        try:
+            wait_for(1)
+            append_file(source, "customer_orders", [line])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1

@@ -55,8 +55,10 @@ def test_a_batch_that_fails_halfway_changes_no_table(spark, tmp_path):
     with pytest.raises(PySparkException, match="disk full"):
         store.apply("second", lambda batch: change(batch, F.raise_error("disk full")))
     assert (stored(spark, tmp_path), stored(spark, tmp_path, SOLD)) == ({1: 5}, {})
+    assert Store(spark, tmp_path).retired_folders() == []
     assert store.apply("second", lambda batch: change(batch, F.lit(1)))
     assert (stored(spark, tmp_path), stored(spark, tmp_path, SOLD)) == ({1: 4}, {1: 1})
+    assert Store(spark, tmp_path).retired_folders()
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):

@@ -62,5 +62,5 @@ def refresh_customer_totals(
     sales = tables.stream("restaurant_sales", pace.files_per_batch)
     store = Store(spark, output_folder(spark, output, "customer-totals"))
     change = partial(add_sales, menu=tables["menu"])
-    follow(sales, store, change, pace, in_steps_of=F.unix_date("order_date"))
+    follow(sales, store, change, pace, backlog_order=F.unix_date("order_date"))
     return store.read(CUSTOMER_TOTALS)

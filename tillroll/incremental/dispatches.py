@@ -64,5 +64,5 @@ def merge_dispatch_updates(
     feed = tables.stream("runner_order_updates", pace.files_per_batch)
     store = Store(spark, output_folder(spark, output, "dispatches"))
     store.apply(STARTING_BATCH, partial(start_from, dispatches=tables["runner_orders"]))
-    follow(feed, store, merge_updates, pace, in_steps_of=F.col("update_id"))
+    follow(feed, store, merge_updates, pace, backlog_order=F.col("update_id"))
     return current_dispatches(store)

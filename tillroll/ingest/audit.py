@@ -32,8 +32,7 @@ def audit_source_tables(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     tables.require(BASE_TABLES)
     check_keys(tables)
-    for name in BASE_TABLES:
-        tables[name].createOrReplaceTempView(name)
+    tables.register_views()
     profiles = _stacked(_profile(tables[name], name) for name in BASE_TABLES)
     unmatched = _stacked(_unmatched(tables, *link) for link in LINKS)
     return profiles.join(unmatched, ["table_name", "column_name"], "left")

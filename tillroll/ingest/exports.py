@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.csv import MALFORMED_RECORD, read_csv
 from tillroll.sources.files import Location, SharedFile, child
-from tillroll.sources.outputs import output_folder, publish
+from tillroll.sources.outputs import output_folder, publish, require_apart
 from tillroll.sources.schemas import ORDER_TABLES, TABLES
 from tillroll.sources.tables import SourceError
 
@@ -23,6 +23,7 @@ def import_tables(
     ``output`` can then serve as the source of any job. Records that do not fit the schema or lack
     a required value go to ``<name>_quarantine`` instead.
     """
+    require_apart(spark, exports, output)
     locations = {name: _export_location(spark, exports, name) for name in names}
     return {name: _import_table(spark, found, output, name) for name, found in locations.items()}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.skew import hot_key_test
-from tillroll.sources.files import Location, child
+from tillroll.sources.files import Location, SharedFile, child
 from tillroll.sources.schemas import BASE_TABLES, ORDER_TABLES
 from tillroll.sources.tables import Source, open_tables
 
@@ -15,7 +15,7 @@ def load_warehouse(
     database: str = "tillroll",
     buckets: int = 256,
 ) -> DataFrame:
-    """Copy the base tables into a database, with both order tables bucketed by order.
+    """Copy the base tables into a new database, with both order tables bucketed by order.
 
     Joining lines to dispatches is the largest shuffle in most delivery analyses, and jobs that read
     ``catalog:<database>`` no longer need it. A bucket is read by one task, so choose enough of them
@@ -24,7 +24,9 @@ def load_warehouse(
     """
     tables = open_tables(spark, source)
     tables.require(BASE_TABLES)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    if SharedFile(spark, output).names():
+        raise FileExistsError(f"{output} is not empty")
+    spark.sql("CREATE DATABASE IDENTIFIER(?)", [database])
     layout = []
     for name in BASE_TABLES:
         rows = tables[name]
@@ -33,6 +35,6 @@ def load_warehouse(
             writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
         else:
             writer = rows.write
-        writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=child(output, name))
+        writer.saveAsTable(f"{database}.{name}", format="parquet", path=child(output, name))
         layout.append((name, buckets if bucketed else None))
     return spark.createDataFrame(layout, "table_name string, buckets int")

@@ -36,11 +36,10 @@ def predict_cancellation(
     numbers = [F.log("pizzas"), F.col("unassigned").cast("int")]
     factors = [hour_factor("hour"), weekday_factor("weekday")]
     scored = orders.withColumn("log_odds", fit_glm(cells, "binomial", numbers, factors, ridge=30))
+    past, new = scored.where("is_past"), scored.where(~F.col("is_past"))
     for party in ("runner_id", "customer_id"):
-        scored = _adjusted_for_record(scored, party)
-    return scored.where(~F.col("is_past")).select(
-        "order_id", "cancelled", _probability().alias("cancel_probability")
-    )
+        new = _adjusted_for_record(new, past, party)
+    return new.select("order_id", "cancelled", _probability().alias("cancel_probability"))
 
 
 def _orders(tables: Tables, cutoff: date) -> DataFrame:
@@ -59,12 +58,12 @@ def _orders(tables: Tables, cutoff: date) -> DataFrame:
     )
 
 
-def _adjusted_for_record(scored: DataFrame, party: str) -> DataFrame:
+def _adjusted_for_record(new: DataFrame, past: DataFrame, party: str) -> DataFrame:
     observed = F.count_if("cancelled") + PRIOR_CANCELLATIONS
     expected = F.sum(_probability()) + PRIOR_CANCELLATIONS
-    records = scored.where("is_past").groupBy(party).agg(F.log(observed / expected).alias("record"))
+    records = past.groupBy(party).agg(F.log(observed / expected).alias("record"))
     return (
-        join_keyed(scored, records, party, "left")
+        join_keyed(new, records, party, "left")
         .withColumn("log_odds", F.col("log_odds") + or_zero("record"))
         .drop("record")
     )

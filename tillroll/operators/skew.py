@@ -97,5 +97,5 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))

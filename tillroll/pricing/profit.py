@@ -124,7 +124,7 @@ def profit_summary(
 ) -> DataFrame:
     """Both bases side by side, which shows what cancellations after pickup cost."""
 
-    def totals(basis: str, covered: Column) -> Column:
+    def row(basis: str, covered: Column) -> Column:
         revenue = total("pizza_revenue", covered)
         cost, profit = _cost_and_profit(revenue, total("km", covered), tariff)
         return F.struct(
@@ -135,7 +135,7 @@ def profit_summary(
             profit.alias("net_profit"),
         )
 
-    bases = F.array(totals("picked_up", F.lit(True)), totals("delivered", F.col("is_delivered")))
+    bases = F.array(row("picked_up", F.lit(True)), row("delivered", F.col("is_delivered")))
     totals = takings(open_tables(spark, source), tariff)
     return totals.agg(bases.alias("bases")).select(F.inline("bases"))
 

@@ -13,6 +13,12 @@ DEFAULT_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a skewed
     # partition from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting where every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Otherwise a cached micro-batch keeps every shuffle partition, and writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A report or a stream cycles through more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

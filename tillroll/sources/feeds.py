@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.sources.files import child
 from tillroll.sources.store import Store, Transaction
 
-# Part of every step's batch id, so it must not change while a batch is half applied.
-STEPS = 3
+# This decides which rows each step holds, so it must not change while a backlog is half applied.
+BACKLOG_STEPS = 3
 
 BatchChange = Callable[[Transaction, DataFrame], object]
 
@@ -35,27 +35,26 @@ def follow(
     store: Store,
     change: BatchChange,
     pace: Pace = CATCH_UP,
-    in_steps_of: Column | None = None,
+    backlog_order: Column | None = None,
 ) -> None:
     """Apply every micro-batch of ``stream`` to ``store`` through ``change``.
 
     The stream's checkpoint lies in the store's folder. After a stop Spark offers the unfinished
     batch again under the same number, and the store knows whether it was committed.
 
-    With ``in_steps_of``, a whole number per row, each batch is committed in ascending ranges of
-    that number, so a stop in a long backlog costs only the step under way.
+    The first batch is the backlog that built up before the job existed. With ``backlog_order``, a
+    whole number per row, it is committed in ascending ranges of that number, so that a stop costs
+    only the step under way.
     """
 
     def apply(batch_id: str, rows: DataFrame) -> bool:
         return store.apply(batch_id, lambda transaction: change(transaction, rows))
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if in_steps_of is None:
-            applied = [apply(f"batch-{number}", rows)]
-        else:
-            steps = enumerate(_ranges(rows, in_steps_of, STEPS), start=1)
-            applied = [apply(f"batch-{number}-step-{step}", part) for step, part in steps]
-        if not any(applied):
+        if number == 0 and backlog_order is not None:
+            for step, part in enumerate(_ranges(rows, backlog_order, BACKLOG_STEPS), start=1):
+                apply(f"backlog-{step}", part)
+        elif not apply(f"batch-{number}", rows):
             # A stateful stream saves its state only as its rows are consumed.
             rows.write.format("noop").mode("append").save()
 

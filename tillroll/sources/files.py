@@ -22,6 +22,9 @@ class SharedFile:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -29,6 +29,12 @@ def output_folder(spark: SparkSession, output: Location | None, job: str) -> str
     return scratch_folder(spark, job) if output is None else child(output)
 
 
+def require_apart(spark: SparkSession, source: Location, output: Location) -> None:
+    """Stop a job whose tables are named like its input from replacing that input."""
+    if SharedFile(spark, source).uri() == SharedFile(spark, output).uri():
+        raise ValueError(f"{output} holds the input, so it cannot be the output as well")
+
+
 def publish(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write the Parquet table ``name`` below ``folder``, replacing it, and read it back."""
     location = child(folder, name)

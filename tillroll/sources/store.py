@@ -35,8 +35,8 @@ _REMOVED = "_removed"
 class KeyedTable:
     """A table with one row per value of ``keys``, in which null is a value like any other.
 
-    Files are ordered by the first key. If it rises over time, looking up a batch's rows skips the
-    files that hold older history.
+    Files are ordered by the first key. If that is a date or a number that rises over time, looking
+    up a batch's rows skips the files that hold older history.
     """
 
     name: str
@@ -93,23 +93,31 @@ class Store:
             }
         finally:
             transaction.release()
-        number = f"{len(self.batches):08}"
-        if self._file("_commits").names(f"{number}-*"):
+        if self._file("_commits").names(f"{self._next_number}-*"):
             raise FileExistsError(f"another run has committed to {self.folder} meanwhile")
-        commit = self._file("_commits", f"{number}-{quote(batch_id, safe='')}.json")
+        commit = self._file("_commits", f"{self._next_number}-{quote(batch_id, safe='')}.json")
         commit.create(json.dumps(parts))
         self._parts = parts
         self.batches.append(batch_id)
         return True
 
     def retired_folders(self) -> list[str]:
-        """Folders that the last commit does not use, for a retention job to remove.
+        """Folders that no commit will use again, for a retention job to remove.
 
         The store removes nothing itself, since a reader may still be on an earlier commit.
         """
         live = {part.folder for parts in self._parts.values() for part in parts}
-        found = [child(table, name) for table in self._parts for name in self._file(table).names()]
-        return [child(self.folder, folder) for folder in found if folder not in live]
+        return [
+            child(self.folder, table, name)
+            for table in self._parts
+            for name in self._file(table).names()
+            if name < self._next_number and child(table, name) not in live
+        ]
+
+    @property
+    def _next_number(self) -> str:
+        """The prefix of the next commit, and of the parts that are being written for it."""
+        return f"{len(self.batches):08}"
 
     def _extended(self, table: KeyedTable, rows: DataFrame) -> list[_Part]:
         """The table's parts with ``rows`` written as a new one.
@@ -129,7 +137,7 @@ class Store:
         return [*parts[:kept], self._write(table, folded.repartitionByRange(*table.keys))]
 
     def _write(self, table: KeyedTable, rows: DataFrame) -> _Part:
-        folder = child(table.name, f"{len(self.batches):08}-{uuid.uuid4().hex[:12]}")
+        folder = child(table.name, f"{self._next_number}-{uuid.uuid4().hex[:12]}")
         rows.sortWithinPartitions(*table.keys).write.parquet(child(self.folder, folder))
         return _Part(folder, self._file(folder).size())
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tillroll.sources.files import Location, SharedFile, child
-from tillroll.sources.schemas import TABLES
+from tillroll.sources.schemas import BASE_TABLES, TABLES
 
 CATALOG_PREFIX = "catalog:"
 
@@ -53,6 +53,11 @@ class Tables(ABC):
         if faults:
             raise SourceError("; ".join(faults))
 
+    def register_views(self, names: Iterable[str] = BASE_TABLES) -> None:
+        """Make the named tables available to ``spark.sql`` as temporary views."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
     def version(self, name: str) -> str:
         """A text that changes when the table does, and every time if that cannot be told."""
         return uuid.uuid4().hex

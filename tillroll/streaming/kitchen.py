@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import hour_start
+from tillroll.functions.times import date_of, hour_start
 from tillroll.ingredients.recipes import portions
 from tillroll.operators.skew import join_keyed
 from tillroll.orders.records import typed_lines
@@ -26,8 +26,8 @@ TOPPING_USAGE = KeyedTable(
 
 _COUNTED_ORDERS = KeyedTable(
     "counted_orders",
-    keys=("hour_start", "order_id"),
-    columns="hour_start timestamp_ntz, order_id bigint",
+    keys=("order_date", "hour_start", "order_id"),
+    columns="order_date date, hour_start timestamp_ntz, order_id bigint",
 )
 
 
@@ -67,8 +67,9 @@ def stream_topping_usage(
 
 
 def _count_lines(transaction: Transaction, lines: DataFrame) -> None:
+    orders = lines.groupBy(date_of("hour_start").alias("order_date"), "hour_start", "order_id")
     increments = (
-        transaction.mark_new(_COUNTED_ORDERS, lines.groupBy("hour_start", "order_id").count())
+        transaction.mark_new(_COUNTED_ORDERS, orders.count())
         .groupBy("hour_start")
         .agg(F.sum("count").alias("pizzas"), F.count_if("is_new").alias("order_count"))
     )

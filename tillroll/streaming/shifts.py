@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import from_seconds, to_seconds
+from tillroll.functions.times import date_of, to_seconds
 from tillroll.operators.intervals import with_run_start
 from tillroll.orders.records import typed_dispatches
 from tillroll.sources.feeds import CATCH_UP, Pace, follow
@@ -17,11 +17,12 @@ from tillroll.sources.tables import Source, open_tables
 # The longest break between two pickups of one shift.
 MAX_BREAK = timedelta(minutes=90)
 
+# Spark skips Parquet files by a date but not by a zone-less timestamp, hence ``last_day``.
 COURIER_SHIFTS = KeyedTable(
     "courier_shifts",
     keys=("first_pickup", "runner_id"),
     columns="runner_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, "
-    "pickups bigint",
+    "pickups bigint, last_day date",
 )
 
 
@@ -37,28 +38,17 @@ def stream_courier_shifts(
     pickups = typed_dispatches(dispatches).select("runner_id", "pickup_at").dropna()
     store = Store(spark, output_folder(spark, output, "courier-shifts"))
     follow(pickups, store, _extend_shifts, pace)
-    return store.read(COURIER_SHIFTS)
+    return store.read(COURIER_SHIFTS).drop("last_day")
 
 
 def _extend_shifts(transaction: Transaction, pickups: DataFrame) -> None:
-    # Pickups within a slot as long as the break always share a shift. Reducing them first leaves
-    # a few spans per courier and day, even for an account that a whole fleet shares.
-    slot = F.floor(to_seconds("pickup_at") / MAX_BREAK.total_seconds()).alias("slot")
-    spans = transaction.cache(
-        pickups.groupBy("runner_id", slot)
-        .agg(
-            F.min("pickup_at").alias("first_pickup"),
-            F.max("pickup_at").alias("last_pickup"),
-            F.count("*").alias("pickups"),
-        )
-        .drop("slot")
-    )
-    earliest = spans.agg(to_seconds(F.min("first_pickup"))).first()[0] or 0
-    in_reach = F.col("last_pickup") >= from_seconds(F.lit(earliest)) - MAX_BREAK
+    """Join a batch's pickups with each other and with the stored shifts within their reach."""
+    spans = transaction.cache(_spans(pickups))
+    reach = spans.agg(date_of(F.min("first_pickup") - MAX_BREAK)).first()[0]
     stored = (
-        transaction.store.read(COURIER_SHIFTS, in_reach)
+        transaction.store.read(COURIER_SHIFTS, F.col("last_day") >= F.lit(reach))
         .join(spans, "runner_id", "left_semi")
-        .withColumn("is_stored", F.lit(True))
+        .select(*spans.columns, F.lit(True).alias("is_stored"))
     )
     pieces = with_run_start(
         stored.unionByName(spans.withColumn("is_stored", F.lit(False))),
@@ -80,4 +70,23 @@ def _extend_shifts(transaction: Transaction, pickups: DataFrame) -> None:
     )
     absorbed = pieces.where(F.col("is_stored") & (F.col("first_pickup") != F.col("shift_start")))
     shifts = changed.unionByName(absorbed.drop("shift_start"))
-    transaction.upsert(COURIER_SHIFTS, shifts, remove=F.col("is_stored"))
+    dated = shifts.withColumn("last_day", date_of("last_pickup"))
+    transaction.upsert(COURIER_SHIFTS, dated, remove=F.col("is_stored"))
+
+
+def _spans(pickups: DataFrame) -> DataFrame:
+    """Each courier's pickups by time slot.
+
+    Pickups within a slot as long as the break always share a shift. This leaves a few rows per
+    courier and day to sort, even for an account that a whole fleet shares.
+    """
+    slot = F.floor(to_seconds("pickup_at") / MAX_BREAK.total_seconds())
+    return (
+        pickups.groupBy("runner_id", slot.alias("slot"))
+        .agg(
+            F.min("pickup_at").alias("first_pickup"),
+            F.max("pickup_at").alias("last_pickup"),
+            F.count("*").alias("pickups"),
+        )
+        .drop("slot")
+    )
