@@ -18,6 +18,7 @@ from tillroll.functions.times import (
 from tillroll.operators.ranking import running_totals
 from tillroll.operators.volumes import volume_by
 from tillroll.orders.records import deliveries, typed_dispatches
+from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, open_tables
 
 # A trip this long outlasts any four-digit year, so a longer one can end here without overflow.
@@ -95,7 +96,7 @@ def peak_concurrent_deliveries(spark: SparkSession, source: Source) -> DataFrame
     day = F.floor(F.col("second") / SECONDS_PER_DAY)
     busiest_first = F.struct(-F.col("under_way"), "second")
     return (
-        running_totals(seconds, "second", day, {"under_way": "change"})
+        running_totals(materialize(seconds, "trip-steps"), "second", day, {"under_way": "change"})
         .where(F.col("pickups") > 0)
         .groupBy(date_of(from_seconds("second")).alias("pickup_date"))
         .agg(

@@ -1,23 +1,21 @@
 """Distance, duration and speed of delivered orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import exact_mean, from_hundredths, ratio, to_hundredths
 from tillroll.functions.times import date_of
 from tillroll.orders.records import delivered_lines, deliveries
-from tillroll.sources.tables import Source, Tables, open_tables
+from tillroll.sources.tables import Source, open_tables
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 # An estimate lies within one part in this many of its true position.
 PERCENTILE_ACCURACY = 1_000
 
 
-def measured_trips(tables: Tables) -> DataFrame:
-    """Deliveries with a readable pickup time and a positive distance and duration."""
-    return deliveries(tables).where(
-        F.isnotnull("pickup_at") & (F.col("km") > 0) & (F.col("minutes") > 0)
-    )
+def is_measured() -> Column:
+    """Whether a delivery has a readable pickup time and a positive distance and duration."""
+    return F.isnotnull("pickup_at") & (F.col("km") > 0) & (F.col("minutes") > 0)
 
 
 def distance_per_pizza(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +49,15 @@ def courier_speed_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each courier's speed per month, and its change since the last month in which they rode."""
     speed = ratio(F.sum("km") * 60, F.sum(F.col("minutes").cast("decimal(28,0)")))
     previous = F.lag("speed").over(Window.partitionBy("runner_id").orderBy("pickup_month"))
+    # Unmeasured trips are dropped as a group, because filtering them would parse the text twice.
+    month = F.when(is_measured(), F.trunc(date_of("pickup_at"), "month"))
     return (
-        measured_trips(open_tables(spark, source))
+        deliveries(open_tables(spark, source))
         .dropna(subset="runner_id")
-        .groupBy("runner_id", F.trunc(date_of("pickup_at"), "month").alias("pickup_month"))
-        .agg(F.count("*").alias("trips"), speed.alias("speed"))
+        .withColumn("pickup_month", month)
+        .groupBy("runner_id", "pickup_month")
+        .agg(F.count("pickup_month").alias("trips"), speed.alias("speed"))
+        .where(F.col("trips") > 0)
         .withColumn("speed_change", (F.col("speed") - previous).cast("decimal(18,2)"))
     )
 

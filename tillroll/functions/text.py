@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
-SORTABLE = "struct<folded: string, text: string>"
-
 _BLANK = r"(?i)\A *+(null *+)?\z"
 
 

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.couriers.trips import measured_trips
+from tillroll.couriers.trips import is_measured
 from tillroll.functions.measures import or_zero
 from tillroll.functions.times import date_of
 from tillroll.models.fitting import HOLDOUT_START, fit_glm, hour_factor
 from tillroll.operators.effects import adjusted_means
 from tillroll.operators.skew import join_keyed
-from tillroll.orders.records import delivered_orders
+from tillroll.orders.records import delivered_orders, deliveries
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, open_tables
 
@@ -29,16 +29,10 @@ def predict_delivery_minutes(
     The prediction is a curve over distance, times a factor for the hour's traffic, times the
     courier's own pace. It is fitted on logarithms, where mistyped durations do little harm.
     """
-    trips = materialize(
-        measured_trips(open_tables(spark, source)).select(
-            "order_id",
-            "runner_id",
-            "km",
-            "minutes",
-            F.hour("pickup_at").alias("hour"),
-            (date_of("pickup_at") < cutoff).alias("is_past"),
-        ),
-        "trips",
+    trips = (
+        materialize(deliveries(open_tables(spark, source)), "trips")
+        .where(is_measured())
+        .withColumns({"hour": F.hour("pickup_at"), "is_past": date_of("pickup_at") < cutoff})
     )
     past = trips.where("is_past")
     cells = past.groupBy("km", "hour").agg(

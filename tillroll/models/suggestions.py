@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.fitting import HOLDOUT_START
-from tillroll.models.tastes import customer_tastes, numbered_products, taste_vector
+from tillroll.models.tastes import customer_tastes, numbered_products
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.tables import Source, open_tables
 
@@ -32,7 +32,7 @@ def recommend_products(
     tables = open_tables(spark, source)
     products, size = numbered_products(tables)
     past = tables["restaurant_sales"].where(F.col("order_date") < cutoff)
-    tastes = customer_tastes(past, products, strength=F.log1p("count"))
+    tastes = customer_tastes(past, products, size, strength=F.log1p("count"))
     if size <= MAX_DENSE_PRODUCTS and not tastes.isEmpty():
         suggestions = _suggest_by_regression(tastes, size, k)
     else:
@@ -42,7 +42,7 @@ def recommend_products(
 
 
 def _suggest_by_regression(tastes: DataFrame, size: int, k: int) -> DataFrame:
-    vectors = MLUtils.convertVectorColumnsFromML(tastes.select(taste_vector(size).alias("taste")))
+    vectors = MLUtils.convertVectorColumnsFromML(tastes.select("taste"))
     gram = RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
     # The LU solver behind ``inv`` can deadlock in OpenBLAS once PySpark has forked its JVM.
     inverse = np.linalg.pinv(gram + _RIDGE * gram.diagonal().mean() * np.eye(size), hermitian=True)

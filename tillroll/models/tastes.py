@@ -21,12 +21,13 @@ def customer_segments(
     """
     tables = open_tables(spark, source)
     products, size = numbered_products(tables)
-    tastes = customer_tastes(tables["restaurant_sales"], products, strength=F.col("count"))
-    customers = tastes.select("customer_id", "items_bought", taste_vector(size).alias("features"))
+    tastes = customer_tastes(tables["restaurant_sales"], products, size, strength=F.col("count"))
     if tastes.isEmpty():
-        return customers.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(customers)
-    return model.transform(customers).drop("features")
+        return tastes.select("customer_id", "items_bought", F.lit(0).alias("segment"))
+    kmeans = KMeans(
+        featuresCol="taste", predictionCol="segment", k=segments, seed=seed, maxIter=100
+    )
+    return kmeans.fit(tastes).transform(tastes).select("customer_id", "items_bought", "segment")
 
 
 def numbered_products(tables: Tables) -> tuple[DataFrame, int]:
@@ -35,8 +36,10 @@ def numbered_products(tables: Tables) -> tuple[DataFrame, int]:
     return tables["menu"].select("product_id", position.alias("position")), tables["menu"].count()
 
 
-def customer_tastes(sales: DataFrame, products: DataFrame, strength: Column) -> DataFrame:
-    """Per customer, the ``positions`` of their products and ``weights`` scaled to length 1.
+def customer_tastes(
+    sales: DataFrame, products: DataFrame, size: int, strength: Column
+) -> DataFrame:
+    """Each customer's ``taste`` of length 1, also as arrays of its ``positions`` and ``weights``.
 
     ``strength`` weighs a product by its ``count`` of purchases. These are counted first, so a row
     is no longer than the menu even for a shared card.
@@ -54,11 +57,12 @@ def customer_tastes(sales: DataFrame, products: DataFrame, strength: Column) ->
             F.sort_array(F.collect_list("entry")).alias("entries"),
         )
         .withColumns({"positions": F.col("entries.position"), "weights": weights})
+        .withColumn("taste", _sparse_vector(size))
     )
     return materialize(tastes.drop("length", "entries"), "tastes")
 
 
-def taste_vector(size: int) -> Column:
+def _sparse_vector(size: int) -> Column:
     """A taste as a sparse ML vector. JSON is the only way to build one without leaving the JVM."""
     sparse = F.struct(
         F.lit(0).alias("type"),

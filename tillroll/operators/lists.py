@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.functions.text import SORTABLE, sortable
+from tillroll.functions.text import sortable
 from tillroll.operators.skew import join_keyed
 
 # Spark searches a map from front to back, so only a short one is worth sending with the plan.
@@ -25,16 +25,17 @@ def with_dictionary(
     Rows can then translate their own lists, with no need for a row id to regroup by. A short
     ``known`` table becomes one constant map; a longer one is joined to the distinct lists.
     """
-    entries = known.select(key, name).take(MAX_INLINE_NAMES + 1)
+    entry = F.struct(key, sortable(name).alias("name"))
+    entries = known.select(F.to_json(entry)).take(MAX_INLINE_NAMES + 1)
     if len(entries) <= MAX_INLINE_NAMES:
-        keys = F.lit([entry[key] for entry in entries]).cast("array<bigint>")
-        names = F.array(*[sortable(F.lit(entry[name])) for entry in entries])
-        return rows.withColumn(output, F.map_from_arrays(keys, names.cast(f"array<{SORTABLE}>")))
+        text = F.lit(f"[{','.join(row[0] for row in entries)}]")
+        constant = F.from_json(text, known.select(F.array(entry)).schema[0].dataType)
+        return rows.withColumn(output, F.map_from_entries(constant))
     listed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
     dictionaries = (
         explode_lookup(listed.select("_ids").distinct(), "_ids", known, key)
         .groupBy("_ids")
-        .agg(F.map_from_entries(F.collect_list(F.struct(key, sortable(name)))).alias(output))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias(output))
     )
     return join_keyed(listed, dictionaries, "_ids", "left").drop("_ids")
 

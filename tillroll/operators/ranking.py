@@ -51,7 +51,7 @@ def running_totals(
     ``rows`` has one row per non-null ``position``, and ``totals`` maps each new column to the
     non-null column that it sums. ``block`` cuts the positions into a bounded number of ascending
     ranges, such as days. The blocks are summed in parallel, and only one subtotal per block is
-    carried from each to the next.
+    carried from each to the next. ``rows`` is read twice, so it should be cheap to compute.
     """
     blocks = rows.withColumn("_block", block)
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
