@@ -1,5 +1,8 @@
 """Every job that has a SQL definition returns exactly what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+
 import pytest
 
 from tests.support import assert_matches_definition, job_name, settings
@@ -10,30 +13,49 @@ from tillroll.plans.jobs import ANALYSES, JOBS, LIVE_JOBS
 DEFINED = [job for job in JOBS.values() if sql_definition(job)]
 
 
-def test_every_exact_job_has_a_definition():
-    assert set(ANALYSES) | set(LIVE_JOBS) <= set(DEFINED)
-
-
-@pytest.mark.parametrize("data", ["generated_small", "awkward", "empty"])
-@pytest.mark.parametrize("job", DEFINED, ids=job_name)
-def test_job_matches_its_definition(spark, request, job, data):
-    location = request.getfixturevalue(data)
-    assert_matches_definition(job(spark, location), job, location)
-
-
-@pytest.mark.parametrize("job", DEFINED, ids=job_name)
-def test_result_is_the_same_on_the_large_table_plans_and_in_any_session(
-    spark, awkward, monkeypatch, job
-):
-    """Nothing is broadcast or inlined, and every key with a handful of rows is salted."""
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(lists, "MAX_INLINE_NAMES", 0)
+@contextmanager
+def as_if_large(spark):
+    """Nothing is broadcast or inlined, three rows make a key hot, and the session is unusual."""
     unusual = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ansi.enabled": "false",
     }
-    with settings(spark, unusual):
-        assert_matches_definition(job(spark, awkward), job, awkward)
+    with settings(spark, unusual), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "PROBE_FRACTION", 1.0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 3)
+        patch.setattr(lists, "MAX_INLINE_NAMES", 0)
+        yield
+
+
+SITUATIONS = {
+    "generated": ("generated_small", nullcontext),
+    "awkward": ("awkward", nullcontext),
+    "empty": ("empty", nullcontext),
+    "as_if_large": ("awkward", as_if_large),
+}
+
+
+@pytest.fixture(scope="module", params=SITUATIONS)
+def comparisons(spark, request):
+    """The outcome of each selected job's comparison. They run side by side to save time."""
+    data, conditions = SITUATIONS[request.param]
+    location = request.getfixturevalue(data)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(job):
+        assert_matches_definition(job(spark, location), job, location)
+
+    with conditions(spark), ThreadPoolExecutor(6) as pool:
+        selected = {test.callspec.params["job"] for test in tests}
+        return {job: pool.submit(compare, job) for job in selected}
+
+
+@pytest.mark.parametrize("job", DEFINED, ids=job_name)
+def test_job_matches_its_definition(comparisons, job):
+    comparisons[job].result()
+
+
+def test_every_exact_job_has_a_definition():
+    assert set(ANALYSES) | set(LIVE_JOBS) <= set(DEFINED)

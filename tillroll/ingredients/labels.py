@@ -29,33 +29,24 @@ TIMES = "x"
 def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza with its own changes: ``Name - Exclude a, b - Extra c``."""
     tables = open_tables(spark, source)
-    return _labels(_named_lines(tables), parse_ids("exclusions"), parse_ids("extras"), tables)
+    excluded, added = parse_ids("exclusions"), parse_ids("extras")
+    lines = _with_topping_names(_named_lines(tables), F.concat(excluded, added), tables)
+    # Sorting first shuffles the short id lists instead of the finished labels.
+    return _labels(_with_wording(sorted_by(lines, "order_id"), excluded, added))
 
 
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """A label for every pizza that shows the changes of its whole order.
-
-    An order's changes travel as one count per topping, and are spelled out only in the label.
-    """
+    """A label for every pizza that shows the changes of its whole order."""
     tables = open_tables(spark, source)
     lines = _named_lines(tables)
-    changes = (
-        requested_changes(lines, tables)
-        .groupBy("order_id", "is_extra", "topping_id")
-        .count()
-        .repartition("order_id")
-        .withColumn("tally", F.struct("topping_id", F.col("count").cast("int").alias("count")))
-        .groupBy("order_id")
-        .agg(
-            F.collect_list(F.when(~F.col("is_extra"), F.col("tally"))).alias("excluded"),
-            F.collect_list(F.when(F.col("is_extra"), F.col("tally"))).alias("added"),
-        )
-    )
     excluded, added = (
         F.flatten(F.transform(tallies, lambda one: F.array_repeat(one["topping_id"], one["count"])))
-        for tallies in ("excluded", "added")
+        for tallies in ("exclusion_tallies", "extra_tallies")
     )
-    return _labels(join_keyed(lines, changes, "order_id", "left"), excluded, added, tables)
+    orders = _with_topping_names(_order_changes(lines, tables), F.concat(excluded, added), tables)
+    worded = _with_wording(orders, excluded, added).select("order_id", "wording")
+    labelled = join_keyed(lines, materialize(worded, "order-changes"), "order_id", "left")
+    return _labels(sorted_by(labelled, "order_id"))
 
 
 def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,6 +89,23 @@ def _named_lines(tables: Tables) -> DataFrame:
     return join_keyed(tables["customer_orders"], tables["pizza_names"], "pizza_id")
 
 
+def _order_changes(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Per order, a count for each topping excluded and added: a short row for any order."""
+    is_extra, tally = F.col("is_extra"), F.col("tally")
+    return (
+        requested_changes(lines, tables)
+        .groupBy("order_id", "is_extra", "topping_id")
+        .count()
+        .repartition("order_id")
+        .withColumn("tally", F.struct("topping_id", F.col("count").cast("int").alias("count")))
+        .groupBy("order_id")
+        .agg(
+            F.collect_list(F.when(~is_extra, tally)).alias("exclusion_tallies"),
+            F.collect_list(F.when(is_extra, tally)).alias("extra_tallies"),
+        )
+    )
+
+
 def _order_toppings(lines: DataFrame, tables: Tables) -> DataFrame:
     """Per order, the toppings with exactly two portions and the others, one id for each name."""
     together = typed_lines(colocate(lines, "order_id"))
@@ -147,18 +155,20 @@ def _with_ingredients(rows: DataFrame, ids: Column, tables: Tables, output: str)
     )
 
 
-def _labels(lines: DataFrame, excluded: Column, added: Column, tables: Tables) -> DataFrame:
-    listed = _with_topping_names(lines, F.concat(excluded, added), tables)
-    # Sorting first shuffles the short id lists instead of the finished labels.
-    named = sorted_by(listed, "order_id").select(
-        "order_id", "pizza_name", _names(excluded).alias("excluded"), _names(added).alias("added")
-    )
-    changes = F.concat_ws(
+def _with_wording(rows: DataFrame, excluded: Column, added: Column) -> DataFrame:
+    """Add the ``wording`` of two lists of ids, as it follows a pizza's name."""
+    wording = F.concat_ws(
         "",
         F.concat(F.lit(EXCLUDE_HEADING), ordered_list("excluded", SEPARATOR)),
         F.concat(F.lit(EXTRA_HEADING), ordered_list("added", SEPARATOR)),
     )
-    return named.select("order_id", F.concat("pizza_name", changes).alias("order_item"))
+    named = rows.withColumns({"excluded": _names(excluded), "added": _names(added)})
+    return named.withColumn("wording", wording)
+
+
+def _labels(lines: DataFrame) -> DataFrame:
+    label = F.concat("pizza_name", F.coalesce("wording", F.lit("")))
+    return lines.select("order_id", label.alias("order_item"))
 
 
 def _description(ingredients: Column) -> Column:
