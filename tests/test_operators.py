@@ -68,9 +68,6 @@ class TestSkew:
         with pytest.raises(ValueError, match="full"):
             skew.join_keyed(spark.range(1), spark.range(1), "id", "full")
 
-    def test_colocate_leaves_a_hot_key_in_place(self, spark):
-        assert largest_share(skew.colocate(skewed_facts(spark, 3), "key")) < 0.1
-
     def test_sort_spreads_a_run_of_equal_rows(self, spark):
         ordered = skew.sorted_by(skewed_facts(spark, 3), "key")
         keys = ordered.toArrow()["key"].to_pylist()

@@ -70,10 +70,10 @@ def test_all_faults_are_named_at_once(spark, tmp_path):
 
 def test_a_version_changes_only_with_its_table(spark, tmp_path):
     append_file(tmp_path, "runners", [(1, None)])
-    before = open_tables(spark, tmp_path).version("runners")
-    assert open_tables(spark, tmp_path).version("runners") == before
+    before = open_tables(spark, tmp_path).version(["runners"])
+    assert open_tables(spark, tmp_path).version(["runners"]) == before
     append_file(tmp_path, "runners", [(2, None)])
-    assert open_tables(spark, tmp_path).version("runners") != before
+    assert open_tables(spark, tmp_path).version(["runners"]) != before
 
 
 def test_a_shared_file_is_never_overwritten(spark, tmp_path):

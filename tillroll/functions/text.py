@@ -44,6 +44,9 @@ def ordered_list(
     """
     texts = F.sort_array(sortables)["text"]
     if copies is not None:
-        repeated = F.transform(texts, lambda text: F.array_repeat(text, copies.cast("int")))
-        texts = F.when(copies == 1, texts).otherwise(F.flatten(repeated))
+        further = (copies - 1).cast("int")
+        repeated = F.transform(
+            texts, lambda text: F.concat(text, F.repeat(F.concat(F.lit(separator), text), further))
+        )
+        texts = F.when(further == 0, texts).otherwise(repeated)
     return F.when(F.array_max(sortables)["text"].isNotNull(), F.array_join(texts, separator))

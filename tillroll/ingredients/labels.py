@@ -13,7 +13,7 @@ from tillroll.functions.text import ordered_list, sortable
 from tillroll.ingredients.changes import requested_changes
 from tillroll.ingredients.recipes import order_exclusions, portions, typed_recipes
 from tillroll.operators.lists import with_dictionary
-from tillroll.operators.skew import colocate, join_keyed, sorted_by
+from tillroll.operators.skew import join_keyed, sorted_by
 from tillroll.orders.records import typed_lines
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
@@ -108,9 +108,11 @@ def _order_changes(lines: DataFrame, tables: Tables) -> DataFrame:
 
 def _order_toppings(lines: DataFrame, tables: Tables) -> DataFrame:
     """Per order, the toppings with exactly two portions and the others, one id for each name."""
-    together = typed_lines(colocate(lines, "order_id"))
     exclusions = order_exclusions(typed_lines(lines), tables)
-    pooled = join_keyed(together.drop("exclusion_ids"), exclusions, "order_id", "left")
+    # This join partitions the lines by order, so the far more numerous portions are not shuffled.
+    pooled = join_keyed(lines, exclusions, "order_id", "left").withColumn(
+        "extra_ids", parse_ids("extras")
+    )
     namesakes = tables["pizza_toppings"].select(
         "topping_id", F.min("topping_id").over(Window.partitionBy("topping_name")).alias("name_id")
     )

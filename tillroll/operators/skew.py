@@ -1,4 +1,4 @@
-"""Joins, shuffles and sorts that never send all rows of a hot key to one task.
+"""Joins and sorts that never send all rows of a hot key to one task.
 
 Rows of a hot key are told apart by the input partition that they come from. Unlike a hash of
 their values this also splits identical rows, and unlike a random number it is the same when a
@@ -77,15 +77,6 @@ def join_keyed(
     )
 
 
-def colocate(facts: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle once by ``keys``, so that later groupings and joins within a key need no shuffle.
-
-    This pays before a step that multiplies rows. If a key is hot the rows are left in place, and
-    each later grouping reduces them before its own shuffle instead.
-    """
-    return facts.repartition(*keys) if hot_key_test(facts, keys) is None else facts
-
-
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Sort all rows, letting a long run of equal values span several partitions."""
     return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*columns, _SALT).drop(_SALT)

@@ -1,7 +1,6 @@
 """Typed lines, dispatches and orders, as every delivery analysis starts from them.
 
-These only add columns. Spark prunes whatever an analysis does not use, so text is parsed only
-where its value is needed, and always before a shuffle.
+Spark prunes the columns that an analysis does not use, so text is parsed only where it is needed.
 """
 
 from pyspark.sql import DataFrame
@@ -54,7 +53,7 @@ def only_delivered(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def order_headers(lines: DataFrame) -> DataFrame:
-    """One row per order: its customer, its time, and its lines with and without a pizza id.
+    """One row per order: its customer, its time, its lines, and those of them with a pizza id.
 
     Where lines disagree, the smallest customer id and the earliest time stand for the order.
     """

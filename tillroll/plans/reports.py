@@ -183,7 +183,7 @@ def run_all_reports(
     tables = open_tables(spark, source)
     tables.require(BASE_TABLES)
     folder = output_folder(spark, output, "all-reports")
-    manifest = Manifest(spark, folder, run_id or "\n".join(map(tables.version, BASE_TABLES)))
+    manifest = Manifest(spark, folder, run_id or tables.version(BASE_TABLES))
     reports = {name: report for report in REPORTS for name in report.results}
 
     def ensure_published(name: str) -> Entry:

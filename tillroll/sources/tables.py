@@ -58,8 +58,8 @@ class Tables(ABC):
         for name in names:
             self[name].createOrReplaceTempView(name)
 
-    def version(self, name: str) -> str:
-        """A text that changes when the table does, and every time if that cannot be told."""
+    def version(self, names: Iterable[str]) -> str:
+        """A text that changes when any named table does, and every time if that cannot be told."""
         return uuid.uuid4().hex
 
     @abstractmethod
@@ -78,10 +78,11 @@ class FolderTables(Tables):
         super().__init__(spark)
         self._location = os.fspath(location)
 
-    def version(self, name: str) -> str:
-        path = self._path(name)
-        stored = SharedFile(self.spark, path)
-        return f"{path} of {stored.size()} bytes at {stored.modified_at()}"
+    def version(self, names: Iterable[str]) -> str:
+        paths = [self._path(name) for name in names]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         path = self._path(name)
