@@ -63,6 +63,11 @@ class SharedFile:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self._location} was written by another run")
 
+    def remove(self) -> None:
+        """Remove this now, with all that is in it. Only for what this run has made."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have this removed when the application ends. Only for what this run has just made."""
         self._system.deleteOnExit(self._path)
