@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import recipe
+from tillroll.llm.archives import read_archives, write_archives
+from tillroll.llm.neighbours import PivotIndex, quantised
 from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.quality import resample_by_quality
 from tillroll.llm.recipe import read_table
+from tillroll.llm.repeats import remove_repeated_passages, remove_repeated_strings
 from tillroll.sources.files import Location
+from tillroll.sources.outputs import output_folder
 
 
 def packed_pieces(spark: SparkSession, folder: Location) -> DataFrame:
@@ -25,6 +29,55 @@ def quality_selection(spark: SparkSession, folder: Location) -> DataFrame:
     return resample_by_quality(docs, labels)
 
 
+def nearest_vectors(
+    spark: SparkSession, folder: Location, k: int = 20, query_every: int = 20, scale: float = 64
+) -> DataFrame:
+    """The ``k`` highest inner products of every embedding whose id ``query_every`` divides."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", scale).alias("vector"))
+    return PivotIndex(vectors).top_k(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def repeated_strings(spark: SparkSession, folder: Location, min_bytes: int = 50) -> DataFrame:
+    """Per document, the bytes lost to strings that an earlier one has, and what is left."""
+    return remove_repeated_strings(read_table(spark, folder, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: Location, window_words: int = 50) -> DataFrame:
+    """Per document, the words lost to passages that an earlier one has, and what is left."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), window_words).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archived_pages(
+    spark: SparkSession, folder: Location, output: Location | None = None
+) -> DataFrame:
+    """Archive all pages in ``output``, and describe each page's record as it is read back."""
+
+    def page_id(record_id: str) -> Column:
+        return F.substring_index(record_id, ":", -1).cast("long")
+
+    pages = read_table(spark, folder, "pages")
+    archives = write_archives(pages, output_folder(spark, output, "web-archives"))
+    return read_archives(archives).select(
+        page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
+
+
 def personal_data_report(spark: SparkSession, folder: Location) -> DataFrame:
     """Per document, the base spans counted by kind and as a checksum, and a list of all spans."""
 
@@ -54,3 +107,8 @@ def near_duplicates(spark: SparkSession, folder: Location) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = recipe.group_near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def _total_length(spans: str) -> Column:
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])

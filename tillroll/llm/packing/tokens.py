@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillroll.llm.support.tasks import Batches, map_batches
+from tillroll.llm.support.tasks import Batches, arrow_schema, map_batches
 from tillroll.llm.support.texts import chunks, encoded_texts
 from tillroll.sources.files import Location, SharedFile
 
@@ -19,9 +19,6 @@ ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
 
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-_ARROW_SCHEMA = pa.schema(
-    {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
-)
 
 # The settings of a tokenizer that drops white space, and so gives a word the same ids anywhere.
 _WORD_NORMALIZERS = [
@@ -123,4 +120,4 @@ def _cut_pieces(settings: Broadcast, max_tokens: int, end_id: int, batches: Batc
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                 pieces.append((doc_id, number, start, len(own) // ID_BYTES, own))
-        yield pa.record_batch(list(map(list, zip(*pieces))), schema=_ARROW_SCHEMA)
+        yield pa.record_batch(list(map(list, zip(*pieces))), schema=arrow_schema(_SCHEMA))

@@ -10,8 +10,13 @@ from tillroll.sources.files import SharedFile
 from tillroll.sources.outputs import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# By default Parquet looks at the size of its buffers only every 100 rows, and a row may be large.
-_WRITER_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+_WRITER_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(32 << 20),
+    # By default Parquet looks at its buffers only every 100 rows, and one row may be megabytes.
+    "parquet.page.size.row.check.min": "1",
+}
 
 _folders: WeakKeyDictionary[DataFrame, SharedFile] = WeakKeyDictionary()
 

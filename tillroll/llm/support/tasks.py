@@ -40,6 +40,12 @@ def map_group_pairs(
     return pairs.applyInArrow(lambda keys, one, other: step(keys[0].as_py(), one, other), schema)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema of plain columns."""
+    types = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    return pa.schema([(name, types[kind]) for name, kind in map(str.split, schema.split(","))])
+
+
 def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     """Into how many groups of at most ``per_group`` to cut ``total`` units of work."""
     worthwhile = math.ceil(total / (per_group * _SMALLEST_SHARE))

@@ -45,7 +45,8 @@ def chunks(batches: Batches) -> Batches:
 class Words:
     """The words of several texts in one buffer, each followed by a space.
 
-    Words are numbered through all texts; ``bounds`` holds the number of each text's first word.
+    Words are numbered through all texts. ``bounds`` holds the number of each text's first word,
+    and ``starts`` where each word begins in ``data``; both end with one more entry.
     """
 
     def __init__(self, texts: Iterable[bytes]):
@@ -57,7 +58,7 @@ class Words:
         self.counts = np.array(counts, np.int64)
         self.bounds = bounds_of(self.counts)
         spaces = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" "))
-        self._starts = np.concatenate([[0], spaces + 1])
+        self.starts = np.concatenate([[0], spaces + 1])
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``size`` words within one text."""
@@ -66,7 +67,7 @@ class Words:
 
     def spans(self, first: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of ``size`` words start and end in ``data``."""
-        return self._starts[first], self._starts[first + size] - 1
+        return self.starts[first], self.starts[first + size] - 1
 
     def phrases(self, first: np.ndarray, size: np.ndarray | int) -> Iterator[bytes]:
         """Runs of ``size`` words, each joined by spaces."""
