@@ -25,6 +25,10 @@ BUCKETS = 1 << 16
 PASSAGE_NGRAMS = 384
 
 _ENDING_BYTES = 2
+# Both models start with this count in every bucket, so what a small sample never saw counts little.
+_PRIOR_COUNT = 4
+# One in so many good documents is kept out of the target model, which favours those that it saw.
+_HOLD_OUT_EVERY = 4
 
 
 def resample_by_quality(
@@ -44,19 +48,25 @@ def resample_by_quality(
     The raw model and the weights cover all documents.
 
     The first ``k`` drawn are kept. By default ``k`` is the estimated number of good documents:
-    those above the weight that best tells the good labels from the bad. Without labels of both
+    those above the weight that best tells held-out good ones from bad ones. Without labels of both
     kinds that is all documents. A text without words has no ``log_weight`` and is never kept.
     Repeated rows are separate documents with the same noise, and ties go to the smaller id.
     """
     texts = encoded_texts(docs, id_column, text_column)
     sample = F.broadcast(_label_sample(labels, id_column, label_column, max_labels))
-    log_ratios = _fit_log_ratios(texts.join(sample, "doc_id", "left").fillna(False, "good"))
+    log_ratios = _fit_log_ratios(texts.join(sample, "doc_id", "left").fillna(False, "is_target"))
     weigh = partial(_log_weights, log_ratios)
     weights = store("weights", map_batches(texts, weigh, "doc_id long, log_weight double"))
     if k is None:
-        labelled = weights.dropna().join(sample, "doc_id").groupBy("doc_id", "good")
-        labelled = labelled.agg(F.max("log_weight").alias("log_weight")).toArrow()
-        cut = _best_cut(labelled["log_weight"].to_numpy(), labelled["good"].to_numpy())
+        held_out = (
+            weights.dropna()
+            .join(sample, "doc_id")
+            .where(~F.col("is_target"))
+            .groupBy("doc_id", "good")
+            .agg(F.max("log_weight").alias("log_weight"))
+            .toArrow()
+        )
+        cut = _best_cut(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy())
         k = weights.where(F.col("log_weight") > cut).count()
 
     keyed = weights.withColumn("key", F.col("log_weight") + gumbel_noise(F.col("doc_id"), seed))
@@ -78,7 +88,9 @@ def _label_sample(labels: DataFrame, id_column: str, label_column: str, most: in
         (F.col(label_column).cast("int") > 0).alias("good"),
     )
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.min("good").alias("good"))
-    return store("labels", verdicts.orderBy(F.xxhash64("doc_id")).limit(most))
+    lot = F.xxhash64("doc_id")
+    is_target = F.col("good") & (lot % _HOLD_OUT_EVERY != 0)
+    return store("labels", verdicts.orderBy(lot).limit(most).withColumn("is_target", is_target))
 
 
 def _ngrams(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,10 +111,10 @@ def _ngrams(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _count_ngrams(batches: Batches) -> Batches:
     raw, target = np.zeros((2, BUCKETS), np.int64)
     for chunk in chunks(batches):
-        good = chunk["good"].to_numpy(zero_copy_only=False)
+        is_target = chunk["is_target"].to_numpy(zero_copy_only=False)
         for rows, buckets in _ngrams(chunk):
             raw += np.bincount(buckets, minlength=BUCKETS)
-            target += np.bincount(buckets[good[rows]], minlength=BUCKETS)
+            target += np.bincount(buckets[is_target[rows]], minlength=BUCKETS)
     if raw.any():
         yield pa.record_batch({"bucket": np.arange(BUCKETS), "raw": raw, "target": target})
 
@@ -112,13 +124,10 @@ def _fit_log_ratios(texts: DataFrame) -> np.ndarray:
     partial_counts = map_batches(texts, _count_ngrams, "bucket long, raw long, target long")
     counts = partial_counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     buckets, raw_counts, target_counts = (column.to_numpy() for column in counts.columns)
-    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
-    raw[buckets] += raw_counts
-    raw /= raw.sum()
-    # The target model starts from the raw one, so what a small sample never saw counts little.
-    target[buckets] = target_counts
-    target += BUCKETS * raw
-    return np.log(target / target.sum() / raw)
+    raw, target = np.full((2, BUCKETS), _PRIOR_COUNT, float)
+    target[buckets] += target_counts
+    raw[buckets] += raw_counts * (target_counts.sum() / max(1, raw_counts.sum()))
+    return np.log(target / raw)
 
 
 def _log_weights(log_ratios: np.ndarray, batches: Batches) -> Batches:
