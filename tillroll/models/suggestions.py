@@ -2,93 +2,82 @@
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.loyalty.sales import priced_sales
 from tillroll.models.fitting import HOLDOUT_START
-from tillroll.models.tastes import customer_tastes, numbered_products
 from tillroll.operators.skew import join_keyed
+from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, open_tables
 
-# A product-by-product matrix of this side takes 32 MB, which is safe to invert and broadcast.
-MAX_DENSE_PRODUCTS = 2_000
-# The ridge penalty, as a multiple of the mean diagonal of that matrix.
-_RIDGE = 3.0
-
 
 def recommend_products(
-    spark: SparkSession, source: Source, cutoff: date = HOLDOUT_START, k: int = 5
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = HOLDOUT_START,
+    k: int = 5,
+    neighbours: int = 20,
 ) -> DataFrame:
     """Suggest ``k`` products to each customer that only others had bought before ``cutoff``.
 
-    Each product is predicted from a customer's other purchases by ridge regression (Steck,
-    "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). That takes one pass over the
-    customers, and the model's size depends on the menu alone.
+    The model is item-based collaborative filtering (Deshpande and Karypis, 2004): each product
+    that a customer bought votes for the ``neighbours`` products that share most buyers with it.
+    Where that leaves fewer than ``k`` untried ones, best-sellers fill the list.
     """
-    tables = open_tables(spark, source)
-    products, size = numbered_products(tables)
-    past = tables["restaurant_sales"].where(F.col("order_date") < cutoff)
-    tastes = customer_tastes(past, products, size, strength=F.log1p("count"))
-    if size <= MAX_DENSE_PRODUCTS and not tastes.isEmpty():
-        suggestions = _suggest_by_regression(tastes, size, k)
-    else:
-        suggestions = _suggest_by_co_purchase(tastes, k)
-    named = join_keyed(suggestions, products, "position")
-    return named.select("customer_id", "suggestion_rank", "product_id")
-
-
-def _suggest_by_regression(tastes: DataFrame, size: int, k: int) -> DataFrame:
-    vectors = MLUtils.convertVectorColumnsFromML(tastes.select("taste"))
-    gram = RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
-    # The LU solver behind ``inv`` can deadlock in OpenBLAS once PySpark has forked its JVM.
-    inverse = np.linalg.pinv(gram + _RIDGE * gram.diagonal().mean() * np.eye(size), hermitian=True)
-    model = tastes.sparkSession.sparkContext.broadcast(
-        (-inverse / inverse.diagonal(), gram.diagonal() == 0)
+    sales = priced_sales(open_tables(spark, source)).where(F.col("order_date") < cutoff)
+    baskets = materialize(_baskets(sales.dropna(subset="customer_id")), "baskets")
+    bought = baskets.select("*", F.inline("basket").alias("own", "own_weight"))
+    affinities = materialize(
+        bought.select("own", "own_weight", F.inline("basket"))
+        .groupBy("own", "product_id")
+        .agg(
+            F.sum(F.col("own_weight") * F.col("weight")).alias("affinity"),
+            F.count("*").alias("buyers"),
+        ),
+        "affinities",
     )
+    is_itself = F.col("own") == F.col("product_id")
+    nearest = _best(affinities.where(~is_itself), "own", "affinity", neighbours)
+    is_untried = ~F.array_contains("basket.product_id", F.col("product_id"))
+    votes = (
+        join_keyed(bought, nearest, "own")
+        .where(is_untried)
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum(F.col("own_weight") * F.col("affinity")).alias("score"))
+    )
+    chosen = materialize(_best(votes, "customer_id", "score", k).drop("place"), "suggestions")
 
-    @F.pandas_udf("array<int>")
-    def best_untried(positions: pd.Series, weights: pd.Series) -> pd.Series:
-        coefficients, never_sold = model.value
-        customers = np.repeat(np.arange(len(positions)), positions.map(len))
-        bought = np.zeros((len(positions), size))
-        bought[customers, np.concatenate(positions.values)] = np.concatenate(weights.values)
-        ruled_out = (bought > 0) | never_sold
-        scores = np.where(ruled_out, -np.inf, bought @ coefficients)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return pd.Series([row[:left] for row, left in zip(best, (~ruled_out).sum(axis=1))])
-
-    listed = F.posexplode(best_untried("positions", "weights")).alias("place", "position")
-    return tastes.select("customer_id", listed).withColumn("suggestion_rank", F.col("place") + 1)
-
+    by_buyers = F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id"))
+    best_sellers = affinities.where(is_itself).select("product_id", by_buyers.alias("place"))
+    served = chosen.groupBy("customer_id").count().where(F.col("count") == k)
+    short = baskets.join(served, "customer_id", "left_anti")
+    places = short.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("basket") + k)))
+    fillers = join_keyed(places, best_sellers, "place").where(is_untried)
+    candidates = (
+        chosen.union(fillers.select("customer_id", "product_id", -F.col("place")))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
+    )
+    return _best(candidates, "customer_id", "score", k).select(
+        "customer_id", F.col("place").alias("suggestion_rank"), "product_id"
+    )
 
-def _suggest_by_co_purchase(tastes: DataFrame, k: int) -> DataFrame:
-    """For a menu too long for a dense matrix: the same model at an infinite penalty, by joins.
 
-    Every customer is given a trace of an imaginary product. It links them to all that were ever
-    sold, so that there are enough suggestions even for someone with rare tastes.
-    """
-    everyone = F.struct(F.lit(-1).alias("positions"), F.lit(1e-6).alias("weights"))
-    entries = F.array_append(F.arrays_zip("positions", "weights"), everyone)
-    bought = tastes.select("*", F.inline(entries).alias("own", "weight"))
-    affinity = (
-        bought.select("own", "weight", F.inline(entries).alias("position", "other_weight"))
-        .where(F.col("position") >= 0)
-        .groupBy("own", "position")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("affinity"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "position")
+def _baskets(sales: DataFrame) -> DataFrame:
+    """Each customer's products, with weights of length 1. The menu bounds even a shared card's."""
+    strength = F.log1p("count")
+    length = F.sqrt(F.sum(strength**2).over(Window.partitionBy("customer_id")))
     return (
-        join_keyed(bought, affinity, "own")
-        .groupBy("customer_id", "position")
-        .agg(
-            F.sum(F.col("weight") * F.col("affinity")).alias("score"),
-            F.bool_or(F.col("own") == F.col("position")).alias("tried"),
-        )
-        .where(~F.col("tried"))
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
-        .where(F.col("suggestion_rank") <= k)
+        sales.groupBy("customer_id", "product_id")
+        .count()
+        .withColumn("weight", strength / length)
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("product_id", "weight")).alias("basket"))
     )
+
+
+def _best(rows: DataFrame, key: str, measure: str, count: int) -> DataFrame:
+    """The first ``count`` products per key, with their ``place``. Rounding keeps ties tied."""
+    order = Window.partitionBy(key).orderBy(F.col(measure).cast("float").desc(), "product_id")
+    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)

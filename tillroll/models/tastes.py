@@ -19,9 +19,7 @@ def customer_segments(
     A taste is a customer's purchase count per product, scaled to length 1, so a segment reflects
     what its customers order and not how much.
     """
-    tables = open_tables(spark, source)
-    products, size = numbered_products(tables)
-    tastes = customer_tastes(tables["restaurant_sales"], products, size, strength=F.col("count"))
+    tastes = materialize(_tastes(open_tables(spark, source)), "tastes")
     if tastes.isEmpty():
         return tastes.select("customer_id", "items_bought", F.lit(0).alias("segment"))
     kmeans = KMeans(
@@ -30,36 +28,24 @@ def customer_segments(
     return kmeans.fit(tastes).transform(tastes).select("customer_id", "items_bought", "segment")
 
 
-def numbered_products(tables: Tables) -> tuple[DataFrame, int]:
-    """Each product's ``position`` in a taste vector, and the length of such a vector."""
+def _tastes(tables: Tables) -> DataFrame:
+    """Each customer's ``taste`` of length 1. The menu bounds a row, even for a shared card."""
     position = F.row_number().over(Window.orderBy("product_id")) - 1
-    return tables["menu"].select("product_id", position.alias("position")), tables["menu"].count()
-
-
-def customer_tastes(
-    sales: DataFrame, products: DataFrame, size: int, strength: Column
-) -> DataFrame:
-    """Each customer's ``taste`` of length 1, also as arrays of its ``positions`` and ``weights``.
-
-    ``strength`` weighs a product by its ``count`` of purchases. These are counted first, so a row
-    is no longer than the menu even for a shared card.
-    """
-    weights = F.transform(F.col("entries.strength"), lambda value: value / F.col("length"))
-    tastes = (
-        join_keyed(sales.dropna(subset="customer_id"), products, "product_id")
+    products = tables["menu"].select("product_id", position.alias("position"))
+    weights = F.transform(F.col("entries.count"), lambda count: count / F.col("length"))
+    return (
+        join_keyed(tables["restaurant_sales"].dropna(subset="customer_id"), products, "product_id")
         .groupBy("customer_id", "position")
         .count()
-        .withColumn("entry", F.struct("position", strength.alias("strength")))
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("items_bought"),
-            F.sqrt(F.sum(strength**2)).alias("length"),
-            F.sort_array(F.collect_list("entry")).alias("entries"),
+            F.sqrt(F.sum(F.col("count") ** 2)).alias("length"),
+            F.sort_array(F.collect_list(F.struct("position", "count"))).alias("entries"),
         )
         .withColumns({"positions": F.col("entries.position"), "weights": weights})
-        .withColumn("taste", _sparse_vector(size))
+        .select("customer_id", "items_bought", _sparse_vector(tables["menu"].count()).alias("taste"))
     )
-    return materialize(tastes.drop("length", "entries"), "tastes")
 
 
 def _sparse_vector(size: int) -> Column:
