@@ -1,86 +1,128 @@
 """Ridge regression on two sets of group effects, either of which may be too large to collect."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.outputs import materialize
 
+# One task solves the equations of about this many combinations of a group and a nuisance.
+CELLS_PER_BLOCK = 1_000_000
+
+_BLOCK_TOLERANCE = 1e-13
+
 
 def adjusted_means(
-    rows: DataFrame,
-    group: str,
-    nuisance: str,
-    value: str,
-    penalty: float,
-    tolerance: float = 1e-7,
-    max_iterations: int = 200,
+    rows: DataFrame, group: str, nuisance: str, value: str, penalty: float, tolerance: float = 1e-7
 ) -> DataFrame:
     """Per ``group``, its ``count`` and its ``adjusted_mean`` of ``value``, net of ``nuisance``.
 
     Fits ``value = mean + group effect + nuisance effect`` by least squares, with a positive
     ``penalty`` on the squared effects. The nuisance effects are eliminated, and the equations for
     the group effects are solved by conjugate gradients, in which every vector is a stored table.
-    Each result is within ``tolerance`` of the exact solution, relative to the mean if that is
-    larger than 1.
+    Each step solves blocks of groups exactly, so only what links the blocks takes further steps.
+
+    It ends when every result is proven to be within ``tolerance`` of the exact solution, relative
+    to the mean if that is larger than 1, however many steps that takes.
     """
-    cells = materialize(
+    count, effect, residual, guess = map(F.col, ["count", "effect", "residual", "guess"])
+    sums = materialize(
         rows.groupBy(F.col(group).alias("group"), F.col(nuisance).alias("nuisance")).agg(
             F.count("*").alias("count"), F.sum(F.col(value).cast("double")).alias("sum")
         ),
-        "effect-cells",
+        "effect-sums",
     )
-    count, effect, residual, direction = map(F.col, ["count", "effect", "residual", "direction"])
-    mean = cells.agg(F.sum("sum") / F.sum(count)).first()[0] or 0.0
-    deviation = F.col("sum") - mean * count
-    state = materialize(
-        _with_nuisance_effects(cells, cells, penalty, of_data=deviation, of_ones=count)
-        .groupBy("group")
-        .agg(
+    size, mean = sums.agg(F.count("*"), F.zeroifnull(F.sum("sum") / F.sum(count))).first()
+    cells = materialize(_in_blocks(sums, mean, penalty, size), "effect-cells")
+    groups = materialize(
+        cells.groupBy("group", "block").agg(
+            F.count("*").alias("cells"),
             F.sum(count).alias("count"),
-            F.sum(deviation - count * F.col("of_data")).alias("residual"),
-            (penalty + F.sum(count - count * F.col("of_ones"))).alias("row_sum"),
+            F.sum("unexplained").alias("residual"),
+            (penalty + F.sum(count * penalty / F.col("load"))).alias("row_sum"),
         ),
         "effects",
-    ).withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    )
+    # A group that would fill a block by itself is left to the steps between the blocks.
+    heavy = groups.where(F.col("cells") > CELLS_PER_BLOCK).select("group")
+    light_cells = join_keyed(cells, heavy, "group", "left_anti")
 
-    scaled_residual = residual / (count + penalty)
+    state = groups.withColumns(dict.fromkeys(["effect", "direction", "response"], F.lit(0.0)))
     # The equations are diagonally dominant, so this bounds the error of every single effect.
-    error_bound = F.max(F.abs(residual) / F.col("row_sum"))
-    previous_norm = float("inf")
-    for _ in range(max_iterations):
-        norm, error = state.agg(F.sum(residual * scaled_residual), error_bound).first()
-        if error is None or error <= tolerance * max(1.0, abs(mean)):
-            adjusted = (mean + effect).alias("adjusted_mean")
-            return state.select(F.col("group").alias(group), "count", adjusted)
-        turned = state.withColumn("direction", scaled_residual + norm / previous_norm * direction)
-        state = materialize(_with_response(turned, cells, penalty), "effects")
-        step = norm / state.agg(F.sum(direction * F.col("response"))).first()[0]
-        state = state.withColumns(
-            {"effect": effect + step * direction, "residual": residual - step * F.col("response")}
-        ).drop("response")
-        previous_norm = norm
-    raise RuntimeError(f"the effects did not settle in {max_iterations} iterations")
-
-
-def _with_nuisance_effects(
-    cells: DataFrame, valued: DataFrame, penalty: float, **sums: Column
-) -> DataFrame:
-    """Add to ``cells`` the nuisance effects that best explain each of the ``sums`` per cell."""
-    effects = valued.groupBy("nuisance").agg(
-        *[(F.sum(sums[name]) / (F.sum("count") + penalty)).alias(name) for name in sums]
-    )
-    return join_keyed(cells, effects, "nuisance")
+    error_bound = F.zeroifnull(F.max(F.abs(residual) / F.col("row_sum")))
+    curvature = math.inf
+    while not state.agg(error_bound).first()[0] <= tolerance * max(1.0, abs(mean)):
+        state = materialize(_with_guess(state, light_cells, penalty), "effects")
+        state = materialize(_with_reaction(state, cells, penalty), "effects")
+        progress, own, shared = state.agg(
+            *[F.sum(guess * F.col(other)) for other in ("residual", "reaction", "response")]
+        ).first()
+        turn = -shared / curvature
+        curvature = own + turn * shared
+        if not (progress > 0 and 0 < curvature < math.inf):
+            raise ArithmeticError("the effects cannot be refined further in floating point")
+        step = progress / curvature
+        direction = guess + turn * F.col("direction")
+        response = F.col("reaction") + turn * F.col("response")
+        moved = {"effect": effect + step * direction, "residual": residual - step * response}
+        state = state.withColumns(moved | {"direction": direction, "response": response})
+        state = state.drop("guess", "reaction")
+    return state.select(F.col("group").alias(group), "count", (mean + effect).alias("adjusted_mean"))
 
 
-def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``response``: the matrix of the equations times the vector ``direction``."""
-    count, direction = F.col("count"), F.col("direction")
-    valued = join_keyed(cells, state.select("group", "direction"), "group")
-    absorbed = (
-        _with_nuisance_effects(cells, valued, penalty, shift=count * direction)
-        .groupBy("group")
-        .agg(F.sum(count * F.col("shift")).alias("absorbed"))
+def _in_blocks(sums: DataFrame, mean: float, penalty: float, size: int) -> DataFrame:
+    """Cells with their nuisance's penalised ``load``, and the ``block`` of their range of groups."""
+    deviation = F.col("sum") - mean * F.col("count")
+    nuisances = sums.groupBy("nuisance").agg(
+        (F.sum("count") + float(penalty)).alias("load"), F.sum(deviation).alias("deviation")
+    )
+    unexplained = deviation - F.col("count") * F.col("deviation") / F.col("load")
+    return (
+        join_keyed(sums, nuisances, "nuisance")
+        .select("group", "nuisance", "count", "load", unexplained.alias("unexplained"))
+        .repartitionByRange(max(1, math.ceil(size / CELLS_PER_BLOCK)), "group")
+        .withColumn("block", F.spark_partition_id())
     )
-    response = (count + penalty) * direction - F.col("absorbed")
-    return state.join(absorbed, "group").withColumn("response", response).drop("absorbed")
+
+
+def _with_guess(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``guess``: the change that would clear each block's residual if no other block moved."""
+
+    def solve(groups: pa.Table, own_cells: pa.Table) -> pa.Table:
+        groups = groups.sort_by("group")
+        group_of = np.searchsorted(groups["group"].to_numpy(), own_cells["group"].to_numpy())
+        _, nuisance_of = np.unique(own_cells["nuisance"].to_numpy(), return_inverse=True)
+        counts, loads = own_cells["count"].to_numpy(), own_cells["load"].to_numpy()
+        diagonal, residual = groups["count"].to_numpy() + penalty, groups["residual"].to_numpy()
+        negligible = _BLOCK_TOLERANCE * abs(residual).max()
+        guess, direction, norm = np.zeros(len(groups)), 0.0, math.inf
+        while abs(residual).max() > negligible:
+            previous_norm, norm = norm, (residual**2 / diagonal).sum()
+            direction = residual / diagonal + norm / previous_norm * direction
+            shifts = np.bincount(nuisance_of, counts * direction[group_of])[nuisance_of] / loads
+            response = diagonal * direction - np.bincount(group_of, counts * shifts, len(groups))
+            step = norm / (direction * response).sum()
+            guess, residual = guess + step * direction, residual - step * response
+        return groups.append_column("guess", pa.array(guess))
+
+    blocks = cells.select("block", "group", "nuisance", "count", "load").groupBy("block")
+    schema = state.withColumn("guess", F.lit(None).cast("double")).schema
+    return state.groupBy("block").cogroup(blocks).applyInArrow(solve, schema)
+
+
+def _with_reaction(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``reaction``: the matrix of the equations times the vector ``guess``."""
+
+    def spread(values: DataFrame, source: str, target: str, amount: Column) -> DataFrame:
+        joined = join_keyed(cells, values, source)
+        return joined.groupBy(target).agg(F.sum(F.col("count") * amount).alias("received"))
+
+    guesses = state.select("group", "guess")
+    shifts = spread(guesses, "group", "nuisance", F.col("guess") / F.col("load"))
+    absorbed = spread(shifts, "nuisance", "group", F.col("received"))
+    reaction = (F.col("count") + penalty) * F.col("guess") - F.col("received")
+    return state.join(absorbed, "group").withColumn("reaction", reaction).drop("received")
