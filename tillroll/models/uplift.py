@@ -1,115 +1,188 @@
 """How much extra spend the loyalty scheme causes.
 
 Comparing members with everyone else overstates it, because keen customers are the ones who join.
-So does comparing before with after, because people join while they are visiting anyway. Here each
-visit on which a customer joined is matched with the visits of customers who could have joined then
-but had not: in the same month and with the same kind of history (risk-set matching; Li, Propert and
-Rosenbaum, 2001). The uplift is the difference between the two groups' changes in spend.
-
-It assumes that among customers with the same history, joining is as good as chance. Members who
-enrolled without a visit have no counterpart in the sales and are not covered. Some comparison
-customers join soon after, which makes the estimate a little cautious.
+So does comparing before with after, because many join while they are visiting anyway. Here each
+member's day of joining is matched with days on which other customers could have joined but had
+not: in the same month, with or without a visit as the member, and after the same kind of history
+(risk-set matching; Li, Propert and Rosenbaum, 2001). The uplift is the difference between the two
+groups' changes in spend.
+
+It assumes that among customers with the same history, joining is as good as chance. Some
+comparison customers join soon after, which makes the estimate a little cautious.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero, total
+from tillroll.functions.measures import or_zero
 from tillroll.loyalty.sales import days_since_joining, priced_sales
+from tillroll.operators.ranking import top_per_group
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
-# A member is covered only if this many customers had a history like theirs. Without that, a card
-# that many people share would be compared with nothing but its own past.
+# A stratum with fewer comparison customers than this is merged into the next coarser one.
 MIN_COMPARISON_CUSTOMERS = 3
 
-_STRATUM = ["month", "recent_visits", "recent_spend", "earlier_visits"]
+_STRATA_FINEST_FIRST = (
+    ("ever_bought", "visited", "recent_visits", "recent_spend", "earlier_visits", "month"),
+    ("ever_bought", "visited", "recent_visits", "recent_spend", "earlier_visits"),
+    ("ever_bought", "visited", "recent_spend"),
+    ("ever_bought", "visited"),
+    (),
+)
 
 
 def membership_causal_uplift(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
     """Extra dollars per new member in the ``days`` after joining, by month and for ``all``.
 
-    ``spend_after`` is what the matched members spent on average, and ``expected_spend`` what they
-    would have spent without joining. The standard error allows for customers being compared more
-    than once.
+    Every member is measured whose ``days`` before and after joining lie within the sales, provided
+    there is any non-member to compare with. The others, and those without a date, are counted as
+    ``unmeasured_members``. ``spend_after`` is what the measured ones spent on average, and
+    ``expected_spend`` what they would have spent without joining. The standard error allows for
+    customers being compared more than once.
     """
-    chances = materialize(_chances_to_join(open_tables(spark, source), days), "chances-to-join")
-    joined, change = F.col("joined"), F.col("after") - F.col("before")
-    strata = materialize(
-        chances.groupBy(*_STRATUM)
-        .agg(
-            F.avg(F.when(~joined, change)).alias("usual_change"),
-            F.try_divide(F.count_if(joined), F.count_if(~joined)).alias("odds"),
-            F.count_distinct(F.when(~joined, F.col("customer_id"))).alias("customers"),
-        )
-        .where((F.col("odds") > 0) & (F.col("customers") >= MIN_COMPARISON_CUSTOMERS)),
-        "strata",
+    tables = open_tables(spark, source)
+    chances = _at_personal_scale(materialize(_chances_to_join(tables, days), "chances-to-join"))
+    keys = [F.xxhash64(F.lit(len(columns)), *columns) for columns in _STRATA_FINEST_FIRST]
+    stratified = chances.select("*", F.posexplode(F.array(*keys)).alias("level", "stratum"))
+    others = stratified.where(~F.col("joined"))
+    members = materialize(_matched(stratified.where("joined"), others), "matched-members")
+    members = members.withColumn("cohort", _with_all(F.col("month")))
+
+    excess = F.col("after") - F.col("before") - F.col("usual_change")
+    weights = members.groupBy("cohort", "stratum", "usual_change").agg(
+        (-F.sum(1 / F.col("occasions"))).alias("weight")
     )
-    weight = F.when(joined, 1).otherwise(-F.col("odds"))
     customers = (
-        join_keyed(chances, strata, _STRATUM)
-        .withColumn("cohort", F.explode(F.array("month", F.lit("all"))))
+        join_keyed(others, weights, "stratum")
+        .unionByName(members.withColumn("weight", F.lit(1.0)), allowMissingColumns=True)
         .groupBy("cohort", "customer_id")
         .agg(
-            F.count_if(joined).alias("joins"),
-            F.bool_or(~joined).alias("compared"),
-            total("after", joined).alias("after"),
-            F.sum(weight * (change - F.col("usual_change"))).alias("excess"),
+            F.count_if("joined").alias("joins"),
+            F.bool_or(~F.col("joined")).alias("compared"),
+            F.sum(F.when(F.col("joined"), F.col("after"))).alias("after"),
+            F.sum(F.col("weight") * excess).alias("excess"),
         )
     )
-    members, excess = F.sum("joins"), F.col("excess")
-    spend, uplift = F.sum("after") / members, F.sum(excess) / members
-    squared_errors = (
-        F.sum(excess**2) - 2 * uplift * F.sum(excess * F.col("joins")) + uplift**2 * members
-    )
-    return customers.groupBy("cohort").agg(
-        members.alias("matched_members"),
-        F.count_if("compared").alias("comparison_customers"),
-        spend.alias("spend_after"),
-        (spend - uplift).alias("expected_spend"),
-        uplift.alias("uplift"),
-        (F.sqrt(F.abs(squared_errors)) / members).alias("standard_error"),
+    month = F.coalesce(F.date_format("join_date", "yyyy-MM"), F.lit("unknown"))
+    enrolled = tables["members"].select(_with_all(month).alias("cohort")).groupBy("cohort").count()
+    measured = or_zero("measured_members")
+    return enrolled.join(_estimates(customers), "cohort", "left").select(
+        "cohort",
+        measured.alias("measured_members"),
+        (F.col("count") - measured).alias("unmeasured_members"),
+        or_zero("comparison_customers").alias("comparison_customers"),
+        "spend_after",
+        (F.col("spend_after") - F.col("uplift")).alias("expected_spend"),
+        "uplift",
+        "standard_error",
     )
 
 
 def _chances_to_join(tables: Tables, days: int) -> DataFrame:
-    """Visits by customers who came as non-members, with their dollars in the days around each.
+    """Days that customers began as non-members, with their dollars in the periods around each.
 
-    The visit itself is in neither period, and both periods must lie within the data.
+    These are the day of joining, every visit, and one day a month drawn by lot, which stands for
+    the days without a visit. The day itself is in neither period, and both lie within the data.
     """
     sales = tables["restaurant_sales"]
-    first_day = F.date_add(sales.agg(F.min("order_date")).scalar(), days)
-    last_day = F.date_sub(sales.agg(F.max("order_date")).scalar(), days)
+    first, last = sales.agg(F.min("order_date"), F.max("order_date")).first()
+    first_day, last_day = F.date_add(F.lit(first), days), F.date_sub(F.lit(last), days)
+    months = F.sequence(
+        F.trunc(F.lit(first), "month"), F.trunc(F.lit(last), "month"), F.expr("INTERVAL 1 MONTH")
+    )
+
+    def drawn_day(month: Column) -> Column:
+        lot = F.pmod(F.xxhash64("customer_id", month), F.day(F.last_day(month)))
+        return F.date_add(month, lot.cast("int"))
+
+    visits = F.coalesce("visits", F.array())
+    quiet_days = F.array_except(
+        F.array_append(F.transform(months, drawn_day), F.col("join_date")), visits["order_date"]
+    )
+    without_visit = F.transform(
+        quiet_days, lambda day: F.struct(day.alias("order_date"), F.lit(None).alias("cents"))
+    )
     history = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     before, after = history.rangeBetween(-days, -1), history.rangeBetween(1, days)
     return (
         priced_sales(tables)
         .dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", "order_date")
-        .agg(F.sum("cents").alias("cents"))
+        .agg(or_zero(F.sum("cents")).alias("cents"))
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("order_date", "cents")).alias("visits"))
+        .join(tables["members"].withColumn("enrolled", F.lit(True)), "customer_id", "full")
+        .withColumn("ever_bought", F.isnotnull("visits"))
+        .select("*", F.inline(F.concat(visits, without_visit)))
+        .drop("visits")
         .withColumns(
             {
                 "before": or_zero(F.sum("cents").over(before)) / 100,
                 "after": or_zero(F.sum("cents").over(after)) / 100,
-                "recent_visits": F.count("*").over(before),
-                "earlier_visits": _band(F.row_number().over(history) - 1),
+                "recent_visits": F.count("cents").over(before),
+                "earlier_visits": _band(F.count("cents").over(history)),
             }
         )
-        .join(tables["members"].withColumn("enrolled", F.lit(True)), "customer_id", "left")
         .where(F.isnull("enrolled") | (days_since_joining() <= 0))
         .where(F.col("order_date").between(first_day, last_day))
         .withColumns(
             {
                 "joined": days_since_joining().eqNullSafe(0),
+                "visited": F.isnotnull("cents"),
                 "month": F.date_format("order_date", "yyyy-MM"),
                 "recent_spend": _band(F.col("before")),
             }
         )
-        .select("customer_id", "joined", "before", "after", *_STRATUM)
+        .select("customer_id", "joined", "before", "after", *_STRATA_FINEST_FIRST[0])
     )
 
 
+def _at_personal_scale(chances: DataFrame) -> DataFrame:
+    """Scale down the few cards that outspend all others to the level that several customers reach.
+
+    A card that many people share then counts as one keen member, and its trend cannot dominate.
+    """
+    peaks = chances.groupBy("customer_id").agg(F.max("before").alias("peak"))
+    keenest = peaks.orderBy(F.desc("peak")).take(MIN_COMPARISON_CUSTOMERS)
+    limit = min((row.peak for row in keenest if row.peak > 0), default=0)
+    scale = F.when(F.col("before") > limit, limit / F.col("before")).otherwise(1)
+    return chances.withColumns({period: F.col(period) * scale for period in ("before", "after")})
+
+
+def _matched(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each member with the finest of their strata that has enough comparison customers."""
+    is_common = F.count_distinct("customer_id") >= MIN_COMPARISON_CUSTOMERS
+    strata = others.groupBy("stratum").agg(
+        F.avg(F.col("after") - F.col("before")).alias("usual_change"),
+        F.count("*").alias("occasions"),
+        is_common.alias("is_common"),
+    )
+    is_coarsest = F.col("level") == len(_STRATA_FINEST_FIRST) - 1
+    usable = join_keyed(members, strata, "stratum").where(F.col("is_common") | is_coarsest)
+    return top_per_group(usable, ["customer_id"], ["level"])
+
+
+def _estimates(customers: DataFrame) -> DataFrame:
+    members, excess = F.sum("joins"), F.col("excess")
+    uplift = F.sum(excess) / members
+    squared_errors = (
+        F.sum(excess**2) - 2 * uplift * F.sum(excess * F.col("joins")) + uplift**2 * members
+    )
+    return customers.groupBy("cohort").agg(
+        members.alias("measured_members"),
+        F.count_if("compared").alias("comparison_customers"),
+        (F.sum("after") / members).alias("spend_after"),
+        uplift.alias("uplift"),
+        (F.sqrt(F.abs(squared_errors)) / members).alias("standard_error"),
+    )
+
+
+def _with_all(cohort: Column) -> Column:
+    return F.explode(F.array(cohort, F.lit("all")))
+
+
 def _band(amount: Column) -> Column:
     """Bands that double in width: under 1, under 3, under 7 and so on."""
     return F.floor(F.log2(amount + 1))
