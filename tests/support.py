@@ -1,5 +1,6 @@
 """Writing small tables, and comparing Spark results with their SQL definitions."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -60,9 +61,9 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
 
 
 def connect(location: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each source table in ``location``."""
+    """An in-process DuckDB with a view of each table in ``location``."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in {path.name.removesuffix(".parquet") for path in Path(location).iterdir()}:
         files = [*Path(location).glob(f"{name}.parquet"), *Path(location).glob(f"{name}/*.parquet")]
         if files:
             connection.read_parquet(list(map(str, files))).create_view(name)
@@ -111,3 +112,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of ``work`` read from files and caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark may have forgotten a stage that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.support import frame, rows_scanned
+from tillroll.incremental.customer_totals import CUSTOMER_TOTALS, add_sales
 from tillroll.sources import store as store_module
 from tillroll.sources.store import KeyedTable, Store
 
@@ -100,3 +102,18 @@ def test_increments_meet_their_stored_totals_under_a_null_key_too(spark, tmp_pat
     more = amounts(spark, {None: 10, 2: 20, 3: 30})
     store.apply("second", lambda batch: batch.upsert(STOCK, batch.added_to_stored(STOCK, more)))
     assert stored(spark, tmp_path) == {None: 11, 1: 2, 2: 23, 3: 30}
+
+
+def test_a_small_batch_with_a_very_late_row_reads_little_of_the_store(spark, tmp_path):
+    store, menu = Store(spark, tmp_path), frame(spark, "menu", [(1, "sushi", "2")])
+    year = spark.range(300_000, numPartitions=1).selectExpr(
+        "cast(id % 50000 AS string) AS customer_id",
+        "date_add(DATE '2020-07-01', cast(id % 365 AS int)) AS order_date",
+        "1L AS product_id",
+    )
+    store.apply("year", lambda batch: add_sales(batch, year, menu))
+    sales = frame(spark, "restaurant_sales", [("0", "2020-07-01", 1), ("9999", "2021-07-01", 1)])
+    read = rows_scanned(spark, lambda: store.apply("new", lambda b: add_sales(b, sales, menu)))
+    assert 0 < read < 0.05 * 300_000
+    totals = store.read(CUSTOMER_TOTALS).where("items_bought = 7")
+    assert dict(totals.select("customer_id", "visit_count").collect()) == {"0": 6, "9999": 7}

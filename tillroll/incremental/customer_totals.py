@@ -19,6 +19,8 @@ CUSTOMER_TOTALS = KeyedTable(
     keys=("customer_id",),
     columns="customer_id string, items_bought bigint, visit_count bigint, last_visit date, "
     "total_spent decimal(18,2), total_points decimal(18,2)",
+    additive=True,
+    largest=("last_visit",),
 )
 # One day's sales can come in several batches, so the days already counted are remembered.
 _COUNTED_VISITS = KeyedTable(
@@ -50,8 +52,7 @@ def add_sales(transaction: Transaction, sales: DataFrame, menu: DataFrame) -> No
             from_hundredths(total("points")).alias("total_points"),
         )
     )
-    totals = transaction.added_to_stored(CUSTOMER_TOTALS, increments, last_visit=F.max)
-    transaction.upsert(CUSTOMER_TOTALS, totals)
+    transaction.upsert(CUSTOMER_TOTALS, increments)
 
 
 def refresh_customer_totals(

@@ -37,7 +37,7 @@ def follow(
     pace: Pace = CATCH_UP,
     backlog_order: Column | None = None,
 ) -> None:
-    """Apply every micro-batch of ``stream`` to ``store`` through ``change``.
+    """Apply every micro-batch of the stateless ``stream`` to ``store`` through ``change``.
 
     The stream's checkpoint lies in the store's folder. After a stop Spark offers the unfinished
     batch again under the same number, and the store knows whether it was committed.
@@ -47,21 +47,19 @@ def follow(
     only the step under way.
     """
 
-    def apply(batch_id: str, rows: DataFrame) -> bool:
-        return store.apply(batch_id, lambda transaction: change(transaction, rows))
+    def apply(batch_id: str, rows: DataFrame) -> None:
+        store.apply(batch_id, lambda transaction: change(transaction, rows))
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if number == 0 and backlog_order is not None:
             for step, part in enumerate(_ranges(rows, backlog_order, BACKLOG_STEPS), start=1):
                 apply(f"backlog-{step}", part)
-        elif not apply(f"batch-{number}", rows):
-            # A stateful stream saves its state only as its rows are consumed.
-            rows.write.format("noop").mode("append").save()
+        else:
+            apply(f"batch-{number}", rows)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
         .option("checkpointLocation", child(store.folder, "_checkpoint"))
         .trigger(**trigger)
         .start()

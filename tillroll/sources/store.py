@@ -14,18 +14,23 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.files import Location, SharedFile, child
 
 # A table with more parts than this has its newest ones folded together.
 MAX_PARTS = 8
+# A lookup reads at most this many ranges of the first key, so one late row adds only a narrow one.
+MAX_LOOKUP_RANGES = 64
+# Parquet skips by pages, so smaller ones let a lookup read less around what it wants.
+PAGE_ROWS = 2_000
 
 _MATCHED = "_matched"
 _REMOVED = "_removed"
@@ -35,13 +40,18 @@ _REMOVED = "_removed"
 class KeyedTable:
     """A table with one row per value of ``keys``, in which null is a value like any other.
 
-    Files are ordered by the first key. If that is a date or a number that rises over time, looking
-    up a batch's rows skips the files that hold older history.
+    Files are ordered by the first key. If that is a date or a number, looking up a batch's rows
+    skips the history before, between and after them.
+
+    In an ``additive`` table a batch's rows are increments, so it reads nothing to write them. They
+    are summed when the table is read or folded, but for the columns that keep their ``largest``.
     """
 
     name: str
     keys: tuple[str, ...]
     columns: str
+    additive: bool = False
+    largest: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -138,7 +148,8 @@ class Store:
 
     def _write(self, table: KeyedTable, rows: DataFrame) -> _Part:
         folder = child(table.name, f"{self._next_number}-{uuid.uuid4().hex[:12]}")
-        rows.sortWithinPartitions(*table.keys).write.parquet(child(self.folder, folder))
+        writer = rows.sortWithinPartitions(*table.keys).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(child(self.folder, folder))
         return _Part(folder, self._file(folder).size())
 
     def _newest_versions(
@@ -149,6 +160,8 @@ class Store:
         oldest, *later = scans if where is None else [scan.where(where) for scan in scans]
         if not later:
             return oldest
+        if table.additive:
+            return _added_up(table, reduce(DataFrame.union, later, oldest))
         changes = reduce(
             DataFrame.union, [scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(later)]
         )
@@ -182,15 +195,14 @@ class Transaction:
         if not self.store.has(table):
             return self.store.read(table)
         keys = [key for key in table.keys if key in probe.columns]
-        leading = F.col(keys[0])
-        # The bounds travel as text, which keeps zone-less timestamps out of any time zone.
-        bounds = self.cache(probe).agg(F.min(leading).cast("string"), F.max(leading).cast("string"))
-        low, high = [F.lit(bound).cast(table.schema[keys[0]].dataType) for bound in bounds.first()]
-        nearby = self.store.read(table, leading.between(low, high) | leading.isNull())
+        nearby = self.store.read(table, _covering_ranges(self.cache(probe), keys[0]))
         return _by_keys(nearby, probe, keys, "left_semi")
 
     def upsert(self, table: KeyedTable, rows: DataFrame, remove: Column | None = None) -> None:
-        """Store ``rows``, one per key. Those that meet ``remove`` delete their key instead."""
+        """Store ``rows``, one per key, or add them to an additive table.
+
+        In any other table, those that meet ``remove`` delete their key instead.
+        """
         if table in self.changes:
             raise ValueError(f"this batch has already changed {table.name}")
         columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
@@ -208,19 +220,35 @@ class Transaction:
         self.upsert(seen, marked.where("is_new"))
         return marked
 
-    def added_to_stored(
-        self, table: KeyedTable, increments: DataFrame, **combine: Callable[[str], Column]
-    ) -> DataFrame:
-        """The new totals for the keys of ``increments``, which has one row per key.
-
-        Columns are summed, unless ``combine`` names another aggregate for them.
-        """
+    def added_to_stored(self, table: KeyedTable, increments: DataFrame) -> DataFrame:
+        """The new sums for the keys of ``increments``, for a batch that needs to know them."""
         if not self.store.has(table):
             return increments
-        values = [name for name in increments.columns if name not in table.keys]
-        totals = [combine.get(name, F.sum)(name).alias(name) for name in values]
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         stored = self.lookup(table, increments).select(*increments.columns)
-        return stored.union(increments).groupBy(*table.keys).agg(*totals)
+        return stored.union(increments).groupBy(*table.keys).agg(*sums)
+
+
+def _added_up(table: KeyedTable, increments: DataFrame) -> DataFrame:
+    def total(field: StructField) -> Column:
+        combine = F.max if field.name in table.largest else F.sum
+        return combine(field.name).cast(field.dataType).alias(field.name)
+
+    values = [field for field in table.schema if field.name not in table.keys]
+    totals = increments.groupBy(*table.keys).agg(*map(total, values))
+    return totals.select(*table.schema.names, F.lit(False).alias(_REMOVED))
+
+
+def _covering_ranges(probe: DataFrame, key: str) -> Column:
+    """A test that Parquet can apply and that every value of ``key`` in ``probe`` passes."""
+    value, dtype = F.col(key), probe.schema[key].dataType
+    if not isinstance(dtype, DateType | IntegralType):
+        return F.lit(True)
+    position = (F.unix_date(value) if isinstance(dtype, DateType) else value).cast("double")
+    low, high = probe.agg(F.min(position), F.max(position)).first()
+    stretch = F.width_bucket(position, F.lit(low), F.lit(high), MAX_LOOKUP_RANGES - 1)
+    ranges = probe.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, [value.between(first, last) for _, first, last in ranges], value.isNull())
 
 
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -17,11 +17,13 @@ HOURLY_VOLUME = KeyedTable(
     "hourly_volume",
     keys=("hour_start",),
     columns="hour_start timestamp_ntz, pizzas bigint, order_count bigint",
+    additive=True,
 )
 TOPPING_USAGE = KeyedTable(
     "topping_usage",
     keys=("period_start", "topping_id"),
     columns="period_start timestamp_ntz, topping_id bigint, portions bigint",
+    additive=True,
 )
 
 _COUNTED_ORDERS = KeyedTable(
@@ -49,23 +51,28 @@ def stream_hourly_volume(
 def stream_topping_usage(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the portions of each topping ordered in the hour from every quarter hour on.
-
-    The aggregation's state is one counter per period and topping, however many orders there are.
-    """
+    """Keep the portions of each topping ordered in the hour from every quarter hour on."""
     tables = open_tables(spark, source)
     lines = typed_lines(tables.stream("customer_orders", pace.files_per_batch))
-    usage = (
-        join_keyed(portions(lines, tables), tables["pizza_toppings"], "topping_id")
-        .groupBy(F.window("order_time", "60 minutes", "15 minutes"), "topping_id")
-        .agg(F.count("*").alias("portions"))
-        .withColumn("period_start", F.col("window.start"))
-    )
+    used = join_keyed(portions(lines, tables), tables["pizza_toppings"], "topping_id")
     store = Store(spark, output_folder(spark, output, "topping-usage"))
-    follow(usage, store, lambda transaction, rows: transaction.upsert(TOPPING_USAGE, rows), pace)
+    follow(used.select("order_time", "topping_id"), store, _count_portions, pace)
     return store.read(TOPPING_USAGE)
 
 
+def _count_portions(transaction: Transaction, used: DataFrame) -> None:
+    """Portions are counted per quarter hour, and only those counts go into four periods each."""
+    increments = (
+        used.groupBy(F.window("order_time", "15 minutes"), "topping_id")
+        .count()
+        .select(F.col("window.start").alias("quarter"), "topping_id", "count")
+        .groupBy(F.window("quarter", "60 minutes", "15 minutes"), "topping_id")
+        .agg(F.sum("count").alias("portions"))
+        .withColumn("period_start", F.col("window.start"))
+    )
+    transaction.upsert(TOPPING_USAGE, increments)
+
+
 def _count_lines(transaction: Transaction, lines: DataFrame) -> None:
     orders = lines.groupBy(date_of("hour_start").alias("order_date"), "hour_start", "order_id")
     increments = (
@@ -73,4 +80,4 @@ def _count_lines(transaction: Transaction, lines: DataFrame) -> None:
         .groupBy("hour_start")
         .agg(F.sum("count").alias("pizzas"), F.count_if("is_new").alias("order_count"))
     )
-    transaction.upsert(HOURLY_VOLUME, transaction.added_to_stored(HOURLY_VOLUME, increments))
+    transaction.upsert(HOURLY_VOLUME, increments)

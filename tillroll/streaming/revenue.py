@@ -17,6 +17,7 @@ DELIVERED_REVENUE = KeyedTable(
     "delivered_revenue",
     keys=("order_date",),
     columns="order_date date, delivered_pizzas bigint, revenue bigint",
+    additive=True,
 )
 WAITING_LINES = KeyedTable(
     "waiting_lines",
@@ -76,7 +77,6 @@ def _settle_lines(transaction: Transaction, events: DataFrame) -> None:
         .groupBy("order_date")
         .agg(F.sum("pizzas").alias("delivered_pizzas"), F.sum("revenue").alias("revenue"))
     )
-    totals = transaction.added_to_stored(DELIVERED_REVENUE, increments)
-    transaction.upsert(DELIVERED_REVENUE, totals)
+    transaction.upsert(DELIVERED_REVENUE, increments)
     transaction.upsert(_DELIVERED_ORDERS, just_delivered)
     transaction.upsert(WAITING_LINES, lines.where(~settled | F.col("was_waiting")), remove=settled)

@@ -19,6 +19,7 @@ LOYALTY_POINTS = KeyedTable(
     keys=("customer_id",),
     columns="customer_id string, items_bought bigint, total_points decimal(18,2), "
     "member_points decimal(18,2)",
+    additive=True,
 )
 
 
@@ -52,4 +53,4 @@ def _add_points(transaction: Transaction, sales: DataFrame, members: DataFrame)
             from_hundredths(total("points", as_member())).alias("member_points"),
         )
     )
-    transaction.upsert(LOYALTY_POINTS, transaction.added_to_stored(LOYALTY_POINTS, increments))
+    transaction.upsert(LOYALTY_POINTS, increments)
