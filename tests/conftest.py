@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def generated_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def generated_small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def generated() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,12 @@
 """Binding and checking source tables, and where scratch data goes."""
 
-from pathlib import Path
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 
 from tests.datasets import WORKED_EXAMPLE
 from tests.support import append_file, frame, rows_of
@@ -87,13 +88,7 @@ def test_a_shared_file_is_never_overwritten(spark, tmp_path):
 
 def stand_in_session(master, checkpoint_dir=None):
     """Just enough of a session to choose a scratch folder."""
-    chosen = [None]
-    context = SimpleNamespace(
-        master=master,
-        applicationId="app",
-        getCheckpointDir=lambda: chosen[-1],
-        setCheckpointDir=chosen.append,
-    )
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
 
 
@@ -103,7 +98,22 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder():
     assert first != second and first.startswith("hdfs://shared/checkpoints/tillroll/app/job-")
 
 
-def test_only_a_local_session_falls_back_on_a_temporary_folder():
-    assert Path(scratch_folder(stand_in_session("local[2]"), "job")).parents[2].is_dir()
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(stand_in_session("yarn"), "job")
+        scratch_folder(stand_in_session(master), "job")
+
+
+def test_a_local_session_falls_back_on_its_own_working_folder(spark):
+    folder = scratch_folder(stand_in_session("local[2]"), "job")
+    assert folder.startswith(f"file:{SparkFiles.getRootDirectory()}/")
+
+
+def test_a_replaced_table_is_checked_again_although_its_folder_looks_the_same(spark, tmp_path):
+    append_file(tmp_path, "runners", [(1, None)])
+    open_tables(spark, tmp_path).require(["runners"])
+    (file,), before = (tmp_path / "runners").iterdir(), (tmp_path / "runners").stat()
+    pq.write_table(pa.table({"runner_id": [1]}), file)
+    os.utime(file.parent, ns=(before.st_atime_ns, before.st_mtime_ns))
+    with pytest.raises(SourceError, match="registration_date is missing"):
+        open_tables(spark, tmp_path).require(["runners"])

@@ -28,7 +28,7 @@ SHARED_VIEWS = (
 def sql_definition(job: Callable) -> str | None:
     """A self-contained statement of ``job`` with its default arguments, if it has one."""
     package, _, _ = job.__module__.rpartition(".")
-    statement = _read(package, job.__name__)
+    statement = _read(package, job.__name__) if package else None
     return statement and with_shared_views(statement)
 
 

@@ -10,7 +10,7 @@ from tillroll.functions.text import blank_to_null, is_blank
 from tillroll.functions.times import minutes_between
 from tillroll.orders.records import order_headers, typed_dispatches, typed_lines
 from tillroll.sources.files import Location
-from tillroll.sources.outputs import output_folder, publish
+from tillroll.sources.outputs import materialize, output_folder, publish
 from tillroll.sources.tables import Source, open_tables
 
 _PARSED_FROM = {"pickup_at": "pickup_time", "km": "distance", "minutes": "duration"}
@@ -24,10 +24,8 @@ def clean_order_lines(
     Lines with tokens that are not ids are also copied, as typed, to ``order_lines_review``.
     """
     raw = open_tables(spark, source)["customer_orders"]
-    lines = typed_lines(raw).withColumn(
-        "bad_tokens",
-        count_bad_tokens("exclusions", "exclusion_ids") + count_bad_tokens("extras", "extra_ids"),
-    )
+    bad = count_bad_tokens("exclusions", "exclusion_ids") + count_bad_tokens("extras", "extra_ids")
+    lines = materialize(typed_lines(raw).withColumn("bad_tokens", bad), "typed-lines")
     folder = output_folder(spark, output, "clean-lines")
     doubtful = lines.where(F.col("bad_tokens") > 0).select(*raw.columns, "bad_tokens")
     publish(doubtful, folder, "order_lines_review")
@@ -45,7 +43,8 @@ def clean_dispatches(
     unreadable = sum(
         (F.isnull(value) & ~is_blank(text)).cast("int") for value, text in _PARSED_FROM.items()
     )
-    dispatches = typed_dispatches(raw).withColumn("unreadable_fields", unreadable)
+    typed = typed_dispatches(raw).withColumn("unreadable_fields", unreadable)
+    dispatches = materialize(typed, "typed-dispatches")
     folder = output_folder(spark, output, "clean-dispatches")
     doubtful = dispatches.where(F.col("unreadable_fields") > 0)
     publish(doubtful.select(*raw.columns, "unreadable_fields"), folder, "dispatches_review")

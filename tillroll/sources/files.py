@@ -31,8 +31,14 @@ class SharedFile:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
-    def modified_at(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def first_data_file(self) -> tuple[str, int, int] | None:
+        """The path, length and time of this file, or of the first visible one below this folder."""
+        files = self._system.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith((".", "_")):
+                return file.getPath().toString(), file.getLen(), file.getModificationTime()
+        return None
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

@@ -1,8 +1,8 @@
 """Writing results, and intermediate tables that outlive any executor."""
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import Location, SharedFile, child
@@ -11,16 +11,16 @@ from tillroll.sources.files import Location, SharedFile, child
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location inside the shared folder that ``spark.checkpoint.dir`` names.
 
-    Where that is unset, a local session falls back on a temporary folder. A cluster does not,
-    because its machines would each see a different one.
+    Where that is unset, a local session uses the working folder that Spark keeps for it below
+    ``spark.local.dir`` and removes at its end. A cluster does not, because its machines would each
+    see a different one.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        root = context.getCheckpointDir()
+        root = f"file:{SparkFiles.getRootDirectory()}"
     return child(root, "tillroll", context.applicationId, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 

@@ -76,7 +76,7 @@ class FolderTables(Tables):
 
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark)
-        self._location = os.fspath(location)
+        self.location = os.fspath(location)
 
     def version(self, names: Iterable[str]) -> str:
         paths = [self._path(name) for name in names]
@@ -97,12 +97,12 @@ class FolderTables(Tables):
 
     def _path(self, name: str) -> str:
         """Where a table lies, once its stored schema has passed the check."""
-        for path in (child(self._location, f"{name}.parquet"), child(self._location, name)):
+        for path in (child(self.location, f"{name}.parquet"), child(self.location, name)):
             stored = SharedFile(self.spark, path)
             if stored.exists():
-                check_schema(name, _stored_schema(self.spark, path, stored.modified_at()))
+                check_schema(name, _stored_schema(self.spark, path, stored.first_data_file()))
                 return path
-        raise SourceError(f"table {name} is missing from {self._location}")
+        raise SourceError(f"table {name} is missing from {self.location}")
 
 
 class CatalogTables(Tables):
@@ -201,8 +201,8 @@ def _read_declared(reader: DataFrameReader | DataStreamReader, name: str, path:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
-    """Reading a Parquet footer takes a Spark job, so it is done once per version of a table."""
+def _stored_schema(spark: SparkSession, path: str, data_file: tuple | None) -> StructType:
+    """Reading a Parquet footer takes a Spark job, so it is done again only for another file."""
     try:
         return spark.read.parquet(path).schema
     except AnalysisException as error:
