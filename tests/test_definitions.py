@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_matches_definition, job_name, settings
 from tillroll.definitions import sql_definition
-from tillroll.operators import lists, skew
+from tillroll.operators import repeats, skew
 from tillroll.plans.jobs import ANALYSES, JOBS, LIVE_JOBS
 
 DEFINED = [job for job in JOBS.values() if sql_definition(job)]
@@ -15,7 +15,7 @@ DEFINED = [job for job in JOBS.values() if sql_definition(job)]
 
 @contextmanager
 def as_if_large(spark):
-    """Nothing is broadcast or inlined, three rows make a key hot, and the session is unusual."""
+    """Nothing is broadcast, three rows make a key hot, and the session is unusual."""
     unusual = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "3",
@@ -25,7 +25,7 @@ def as_if_large(spark):
     with settings(spark, unusual), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "PROBE_FRACTION", 1.0)
         patch.setattr(skew, "HOT_KEY_ROWS", 3)
-        patch.setattr(lists, "MAX_INLINE_NAMES", 0)
+        patch.setattr(repeats, "CHUNK_ROWS", 2)
         yield
 
 

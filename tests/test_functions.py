@@ -40,8 +40,10 @@ def test_sentinel_is_cleaned_without_trimming(spark):
 
 def test_ordered_list_is_alphabetical_and_keeps_repeats(spark):
     lists = [["BBQ", "bacon", None, "Bacon", "BBQ"], [""], [None], [], None]
-    joined = text.ordered_list(F.transform("x", lambda name: text.sortable(name)), "/")
-    assert evaluate(spark, joined, x=lists) == ["Bacon/bacon/BBQ/BBQ", "", None, None, None]
+    groups = spark.createDataFrame(pa.table({"group": range(len(lists)), "x": lists}))
+    names = groups.withColumn("x", F.explode_outer("x"))
+    joined = names.groupBy("group").agg(text.ordered_list("x", "/")).orderBy("group").collect()
+    assert [row[1] for row in joined] == ["Bacon/bacon/BBQ/BBQ", "", None, None, None]
 
 
 def test_measures_drop_their_unit_and_round_half_up(spark):

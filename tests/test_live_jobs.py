@@ -12,6 +12,7 @@ from tests.datasets import awkward_tables
 from tests.support import append_file, assert_matches_definition, job_name, rows_of
 from tillroll.incremental.customer_totals import refresh_customer_totals
 from tillroll.incremental.dispatches import merge_dispatch_updates
+from tillroll.incremental.history import dispatch_history
 from tillroll.plans.jobs import LIVE_JOBS
 from tillroll.sources import store as store_module
 from tillroll.sources.feeds import Pace
@@ -23,6 +24,7 @@ from tillroll.streaming.revenue import WAITING_LINES, stream_delivered_revenue
 from tillroll.streaming.shifts import stream_courier_shifts
 
 GROWING = {"restaurant_sales", "customer_orders", "runner_orders", "runner_order_updates"}
+STARTING_FROM_DISPATCHES = {merge_dispatch_updates, dispatch_history, stream_courier_success}
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -43,8 +45,7 @@ def stop_at_commit(monkeypatch, *, after_writing: bool) -> None:
 def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     source, output = str(tmp_path / "source"), tmp_path / "output"
-    starts_from_dispatches = job in (merge_dispatch_updates, stream_courier_success)
-    growing = GROWING - {"runner_orders"} if starts_from_dispatches else GROWING
+    growing = GROWING - {"runner_orders"} if job in STARTING_FROM_DISPATCHES else GROWING
     tables = awkward_tables(seed=11)
     for name, rows in tables.items():
         if name in growing:

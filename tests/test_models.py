@@ -8,9 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import job_name, select, settings, write_tables
+from tests.support import job_name, rows_of, select, settings, write_tables
 from tillroll import open_tables
-from tillroll.models import suggestions
 from tillroll.models.cancellation import predict_cancellation
 from tillroll.models.delivery_time import (
     PRIOR_TRIPS,
@@ -18,9 +17,11 @@ from tillroll.models.delivery_time import (
     predict_delivery_minutes,
 )
 from tillroll.models.demand import forecast_hourly_demand
+from tillroll.models.lapses import predict_lapsing_customers
 from tillroll.models.suggestions import recommend_products
 from tillroll.models.tastes import customer_segments
 from tillroll.models.uplift import membership_causal_uplift
+from tillroll.operators import effects
 from tillroll.sources.schemas import TABLES
 
 # A day in the middle of the awkward orders, and one in the middle of the awkward sales.
@@ -33,6 +34,11 @@ PREDICTIONS = {
 }
 
 
+def area_under_curve(happened, probability):
+    yes, no = happened.sum(), (~happened).sum()
+    return (probability.rank()[happened].sum() - yes * (yes + 1) / 2) / (yes * no)
+
+
 def test_delivery_minutes_beat_the_mean(spark, generated):
     trips = select(
         generated,
@@ -53,10 +59,7 @@ def test_cancellation_risk_ranks_well_and_is_calibrated(spark, generated):
     )
     result = predict_cancellation(spark, generated).toPandas()
     assert dict(zip(result.order_id, result.cancelled)) == dict(orders.values)
-    cancelled, kept = result.cancelled.sum(), (~result.cancelled).sum()
-    ranks = result.cancel_probability.rank()[result.cancelled].sum()
-    area_under_curve = (ranks - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
-    assert area_under_curve > 0.7
+    assert area_under_curve(result.cancelled, result.cancel_probability) > 0.7
     assert result.cancel_probability.mean() == pytest.approx(result.cancelled.mean(), rel=0.2)
 
 
@@ -107,6 +110,7 @@ def test_predictions_are_finite_with_next_to_no_history(spark, worked_example, j
         predict_cancellation,
         courier_adjusted_minutes,
         customer_segments,
+        predict_lapsing_customers,
         recommend_products,
         membership_causal_uplift,
     ],
@@ -127,13 +131,73 @@ def test_adjusted_minutes_equal_the_direct_ridge_solution(spark, generated_small
     design = np.hstack([couriers, pd.get_dummies(trips.customer, dtype=float)])
     penalised = design.T @ design + PRIOR_TRIPS * np.eye(design.shape[1])
     mean = trips.minutes.mean()
-    effects = np.linalg.pinv(penalised, hermitian=True) @ design.T @ (trips.minutes - mean).values
+    solved = np.linalg.pinv(penalised, hermitian=True) @ design.T @ (trips.minutes - mean).values
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = courier_adjusted_minutes(spark, generated_small).collect()
     assert {row.runner_id: row.trips for row in rows} == dict(couriers.sum())
     assert {row.runner_id: row.adjusted_minutes for row in rows} == pytest.approx(
-        dict(zip(couriers.columns, mean + effects)), rel=2e-7
+        dict(zip(couriers.columns, mean + solved)), rel=2e-7
+    )
+
+
+@pytest.mark.parametrize("cells_per_block", [1_000_000, 300], ids=["one block", "three blocks"])
+def test_effects_settle_along_a_long_chain_of_districts(spark, monkeypatch, cells_per_block):
+    """Customer i is served by couriers i and i + 1, on 2.4 million trips in all."""
+    monkeypatch.setattr(effects, "CELLS_PER_BLOCK", cells_per_block)
+    draw = random.Random(8)
+    pairs = [
+        (customer + side, customer, draw.randint(10, 49), draw.randint(1_500, 4_500))
+        for customer in range(399)
+        for side in (0, 1)
+    ]
+    couriers, customers, minutes, trips = np.array(pairs).T
+    design = np.hstack([np.eye(400)[couriers], np.eye(399)[customers]])
+    mean = np.average(minutes, weights=trips)
+    penalised = design.T * trips @ design + PRIOR_TRIPS * np.eye(799)
+    solved = np.linalg.pinv(penalised, hermitian=True) @ (design.T * trips) @ (minutes - mean)
+    rows = spark.createDataFrame(pairs, "courier long, customer long, minutes long, trips int")
+    rows = rows.withColumn("trip", F.explode(F.sequence(F.lit(1), "trips")))
+    result = effects.adjusted_means(rows, "courier", "customer", "minutes", PRIOR_TRIPS)
+    assert [row[2] for row in rows_of(result)] == pytest.approx(mean + solved[:400], rel=2e-7)
+
+
+def test_a_group_too_large_for_a_block_gets_the_same_effect(spark, monkeypatch):
+    trips = [(0, n, n * n) for n in range(9)] + [(1, 1, 30), (1, 2, 7), (2, 2, 50)]
+    rows = spark.createDataFrame(trips, "courier long, customer long, minutes long")
+
+    def adjusted():
+        result = effects.adjusted_means(rows, "courier", "customer", "minutes", 1)
+        return [row[2] for row in rows_of(result)]
+
+    in_one_block = adjusted()
+    monkeypatch.setattr(effects, "CELLS_PER_BLOCK", 8)
+    assert adjusted() == pytest.approx(in_one_block, rel=1e-6)
+
+
+def test_lapse_risk_is_accurate_and_blind_to_later_sales(spark, generated):
+    expected = select(
+        generated,
+        """SELECT customer_id, max(order_date) FILTER (order_date < '2021-05-01') AS last_visit,
+                  NOT bool_or(order_date BETWEEN '2021-05-01' AND '2021-06-29') AS lapsed
+           FROM restaurant_sales WHERE customer_id IS NOT NULL
+           GROUP BY ALL HAVING last_visit IS NOT NULL ORDER BY ALL""",
     )
+    result = predict_lapsing_customers(spark, generated).orderBy("customer_id").toPandas()
+    assert list(result.customer_id) == list(expected.customer_id)
+    assert list(result.last_visit) == list(expected.last_visit.dt.date)
+    assert list(result.lapsed) == list(expected.lapsed)
+    assert area_under_curve(result.lapsed, result.lapse_probability) >= 0.84
+    assert ((result.lapse_probability - result.lapsed) ** 2).mean() <= 0.7 * result.lapsed.var()
+
+    earlier = open_tables(spark, generated)["restaurant_sales"].where("order_date < '2021-05-01'")
+    blind = rows_of(predict_lapsing_customers(spark, {"restaurant_sales": earlier}))
+    assert [row[3] for row in blind] == pytest.approx(list(result.lapse_probability), rel=1e-9)
+
+
+@pytest.mark.parametrize("cutoff", [date(2021, 1, 5), date(2021, 3, 5), date(2022, 1, 1)])
+def test_lapse_risk_is_a_probability_with_one_sided_or_no_history(spark, worked_example, cutoff):
+    risks = predict_lapsing_customers(spark, worked_example, cutoff).toPandas().lapse_probability
+    assert len(risks) and risks.between(0, 1).all()
 
 
 def test_segments_are_a_settled_clustering_of_tastes(spark, generated):
@@ -159,12 +223,6 @@ def test_customers_who_buy_in_the_same_proportions_share_a_segment(spark, tmp_pa
     assert len(segments) == 3 and segments["few"] == segments["many"] != segments["other"]
 
 
-@pytest.fixture(params=["short menu", "long menu"])
-def either_menu_size(request, monkeypatch):
-    if request.param == "long menu":
-        monkeypatch.setattr(suggestions, "MAX_DENSE_PRODUCTS", 1)
-
-
 def checked_suggestions(spark, location, cutoff):
     """Each customer's suggestions, best-selling untried products, and later purchases."""
     statement = "SELECT customer_id, order_date, product_id FROM priced_sales"
@@ -186,7 +244,6 @@ def checked_suggestions(spark, location, cutoff):
     return suggested, untried, sales[~is_past].groupby("customer_id").product_id.agg(set)
 
 
-@pytest.mark.usefixtures("either_menu_size")
 def test_suggestions_beat_the_best_sellers(spark, generated):
     suggested, untried, later = checked_suggestions(spark, generated, date(2021, 5, 1))
 
@@ -196,31 +253,46 @@ def test_suggestions_beat_the_best_sellers(spark, generated):
     assert hits(suggested) > 1.1 * hits(untried)
 
 
-@pytest.mark.usefixtures("either_menu_size")
 def test_customers_with_few_untried_products_get_them_all(spark, awkward):
     suggested, _, _ = checked_suggestions(spark, awkward, SALES_CUTOFF)
     assert min(map(len, suggested.values())) < 5
 
 
-@pytest.mark.parametrize("extra_items", [0, 3], ids=["no effect", "thirty dollars"])
-def test_uplift_finds_a_planted_effect_although_keen_customers_join(spark, tmp_path, extra_items):
-    """Made-up customers visit at their own steady rate, and may join on any visit."""
+def test_unsold_products_change_no_suggestion(spark, generated_small):
+    tables = open_tables(spark, generated_small)
+    unsold = spark.range(10_000, 12_000).selectExpr("id", "NULL", "NULL")
+    longer = {"restaurant_sales": tables["restaurant_sales"], "menu": tables["menu"].union(unsold)}
+    assert rows_of(recommend_products(spark, longer)) == rows_of(recommend_products(spark, tables))
+
+
+@pytest.mark.parametrize(
+    ("extra_items", "misdated_by", "expected"),
+    [(0, 0, 0), (3, 0, 30), (3, -40, 0)],
+    ids=["no effect", "thirty dollars", "placebo date"],
+)
+def test_uplift_finds_a_planted_effect_although_keen_customers_join(
+    spark, tmp_path, extra_items, misdated_by, expected
+):
+    """Made-up customers visit at their own steady rate, and join on a visit or on any day."""
     draw, sales, members = random.Random(6), [], []
     days = [date(2021, 1, 1) + timedelta(day) for day in range(150)]
-    for customer in map(str, range(4_000)):
+    for customer in map(str, range(7_000)):
         rate = draw.choice([0.02, 0.05, 0.2])
         visits = [day for day in days if draw.random() < rate]
         sales += [(customer, day, 1) for day in visits]
-        joined = next((day for day in visits[:-1] if draw.random() < 0.02), None)
+        from_home = draw.choice(days[:-1]) if draw.random() < 0.1 else None
+        joined = next((day for day in visits[:-1] if draw.random() < 0.01), from_home)
         if joined:
-            members.append((customer, joined))
+            members.append((customer, joined + timedelta(misdated_by)))
             sales += [(customer, joined + timedelta(1), 1)] * extra_items
     sales += [("shared card", day, 1) for number, day in enumerate(days) for _ in range(number * 5)]
-    members += [("shared card", days[100]), ("date unknown", None)]
+    members += [("shared card", days[100]), ("never bought", days[70]), ("date unknown", None)]
     tables = {"restaurant_sales": sales, "members": members, "menu": [(1, "lunch", "10")]}
     cohorts = membership_causal_uplift(spark, write_tables(tmp_path, tables)).collect()
     overall = next(row for row in cohorts if row.cohort == "all")
-    assert sum(row.matched_members for row in cohorts) == 2 * overall.matched_members > 600
+    assert overall.measured_members == sum(joined in days[30:-30] for _, joined in members) > 600
+    assert overall.measured_members + overall.unmeasured_members == len(members)
+    assert sum(row.measured_members for row in cohorts) == 2 * overall.measured_members
     assert overall.standard_error < 2
-    assert overall.uplift == pytest.approx(10 * extra_items, abs=5)
+    assert overall.uplift == pytest.approx(expected, abs=5)
     assert overall.spend_after < 100

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_definition, job_name, rows_of, settings
+from tests.support import assert_matches_definition, job_name, rows_of, rows_scanned, settings
+from tillroll import open_tables
 from tillroll.couriers import fleet, pickups, trips
 from tillroll.ingest.warehouse import load_warehouse
 from tillroll.ingredients import labels, recipes, usage
-from tillroll.loyalty import membership, points
+from tillroll.loyalty import membership, points, products
+from tillroll.operators import skew
 from tillroll.orders import outcomes, volume
 from tillroll.plans.jobs import ANALYSES
+from tillroll.plans.reports import run_all_reports
 from tillroll.pricing import profit
 
 SORT_KEYS = {
@@ -28,6 +31,23 @@ SORT_KEYS = {
     usage.pooled_ingredient_usage: lambda row: [-row.total_count],
 }
 
+ONLY_LOOKUPS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "6000"}
+SALES, ORDERS = ("restaurant_sales", "members"), ("customer_orders", "runner_orders")
+SINGLE_SCANS = {
+    products.first_items: SALES,
+    membership.last_items_before_joining: SALES,
+    membership.spend_before_joining: SALES,
+    membership.ranked_ledger: SALES,
+    points.promotion_points: SALES,
+    outcomes.delivered_by_pizza: ORDERS,
+    outcomes.changes_as_typed: ORDERS,
+    pickups.pickup_minutes_per_pizza: ORDERS,
+    trips.distance_per_pizza: ORDERS,
+    labels.pooled_pizza_labels: ORDERS[:1],
+    labels.pooled_ingredient_lists: ORDERS[:1],
+    usage.pooled_ingredient_usage: ORDERS,
+}
+
 
 @pytest.fixture
 def plan_of(spark, awkward, capsys):
@@ -71,6 +91,22 @@ def test_ingredient_lists_need_no_shuffle(plan_of):
     assert shuffles(plan_of(labels.ingredient_lists)) == 0
 
 
+@pytest.mark.parametrize("job", SINGLE_SCANS, ids=job_name)
+def test_facts_are_read_once_when_they_shuffle(spark, generated, job):
+    tables = open_tables(spark, generated)
+    available = sum(tables[name].count() for name in SINGLE_SCANS[job])
+    with settings(spark, ONLY_LOOKUPS_BROADCAST):
+        assert rows_scanned(spark, lambda: job(spark, tables).collect()) < available + 1_000
+
+
+def test_the_reports_probe_each_table_and_key_once(spark, generated, monkeypatch):
+    probe, probed = skew._probe, []
+    monkeypatch.setattr(skew, "_probe", lambda rows, keys: probed.extend(keys) or probe(rows, keys))
+    with settings(spark, ONLY_LOOKUPS_BROADCAST):
+        run_all_reports(spark, generated)
+    assert probed == ["customer_id"]
+
+
 def test_profit_shuffles_each_order_table_once(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = plan_of(profit.delivered_profit)

@@ -3,17 +3,51 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
+from tillroll.loyalty.comparison import NamedSchemes
+from tillroll.loyalty.points import PointsScheme
 from tillroll.plans.jobs import JOBS
+from tillroll.pricing.comparison import NamedTariffs
+from tillroll.pricing.tariff import Tariff
+from tillroll.scenarios import parse_named
 from tillroll.session import build_session
 from tillroll.sources.feeds import CATCH_UP, Pace
 from tillroll.sources.outputs import publish
-from tillroll.sources.tables import SourceError
 
-_OPTION_TYPES = {int: int, str: str, str | None: str, date: date.fromisoformat, Fraction: Fraction}
+
+class _Option(NamedTuple):
+    parse: Callable[[str], object]
+    help: str = "default: %(default)s"
+    several: bool = False
+
+
+_TARIFF_EXAMPLE = "Meatlovers=13.50,Vegetarian=11,extra=0.75,km=0.45"
+_RULES_EXAMPLE = "per_dollar=8,multiplier=3,bonus_products=2+5,welcome_days=14"
+
+# How a job's parameter of each type is given.
+_OPTIONS = {
+    int: _Option(int),
+    str: _Option(str),
+    str | None: _Option(str),
+    Fraction: _Option(Fraction),
+    date: _Option(date.fromisoformat),
+    date | None: _Option(date.fromisoformat, "the last day that counts; default: none"),
+    datetime | None: _Option(datetime.fromisoformat, "e.g. '2021-03-01 12:00'"),
+    Collection[str] | None: _Option(str, "default: all", several=True),
+    Tariff: _Option(Tariff.parse, f"e.g. {_TARIFF_EXAMPLE}"),
+    PointsScheme: _Option(PointsScheme.parse, f"e.g. {_RULES_EXAMPLE}"),
+    NamedTariffs: _Option(
+        partial(parse_named, Tariff.parse), f"e.g. NAME:{_TARIFF_EXAMPLE}", several=True
+    ),
+    NamedSchemes: _Option(
+        partial(parse_named, PointsScheme.parse), f"e.g. NAME:{_RULES_EXAMPLE}", several=True
+    ),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -28,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, **{name: options[name] for name in parameters if name in options})
         if options["output"] and "output" not in parameters:
             result = publish(result, options["output"], job.__name__)
-    except SourceError as error:
+    except ValueError as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     if options["show"]:
@@ -57,12 +91,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     add("--input", dest="source", required=True, help="folder of the tables, or catalog:DATABASE")
     add("--output", required="output" in parameters, help="folder to write tables into")
     for name, parameter in parameters.items():
-        if parameter.annotation in _OPTION_TYPES:
+        if option := _OPTIONS.get(parameter.annotation):
+            many = {"nargs": "+", "action": "extend", "default": argparse.SUPPRESS}
             add(
                 f"--{name.replace('_', '-')}",
-                type=_OPTION_TYPES[parameter.annotation],
-                default=parameter.default,
-                help="default: %(default)s",
+                type=partial(_parsed, option.parse),
+                help=option.help,
+                **(many if option.several else {"default": parameter.default}),
             )
     if "pace" in parameters:
         add("--interval", help="keep running and look for new files this often, e.g. '1 minute'")
@@ -72,6 +107,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     add("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
 
+def _parsed(parse: Callable[[str], object], text: str) -> object:
+    try:
+        return parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

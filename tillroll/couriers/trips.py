@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import exact_mean, from_hundredths, ratio, to_hundredths
+from tillroll.functions.measures import from_hundredths, ratio, to_hundredths, weighted_mean
 from tillroll.functions.times import date_of
-from tillroll.orders.records import delivered_lines, deliveries
-from tillroll.sources.tables import Source, open_tables
+from tillroll.operators.ranking import percentiles
+from tillroll.orders.records import delivered_pizzas, deliveries
+from tillroll.sources.tables import Source, Tables, open_tables
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
-# An estimate lies within one part in this many of its true position.
-PERCENTILE_ACCURACY = 1_000
 
 
 def is_measured() -> Column:
@@ -20,13 +19,12 @@ def is_measured() -> Column:
 
 def distance_per_pizza(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance to each customer, with a trip weighing as much as it has pizzas."""
-    return _mean_distance(delivered_lines(open_tables(spark, source)))
+    return _mean_distance(open_tables(spark, source), weight=F.col("pizzas"))
 
 
 def distance_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance to each customer, counting each of their trips once."""
-    lines = delivered_lines(open_tables(spark, source))
-    return _mean_distance(lines.select("customer_id", "order_id", "km").distinct())
+    return _mean_distance(open_tables(spark, source), weight=F.lit(1))
 
 
 def duration_range(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,20 +61,12 @@ def courier_speed_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each courier's median, 90th and 99th percentile of minutes on the road."""
-    estimates = F.percentile_approx("minutes", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        deliveries(open_tables(spark, source))
-        .dropna(subset="runner_id")
-        .groupBy("runner_id")
-        .agg(
-            F.count("minutes").alias("trips"),
-            *[estimates[index].alias(name) for index, name in enumerate(PERCENTILES)],
-        )
-        .where(F.col("trips") > 0)
-    )
+    """Each courier's median, 90th and 99th percentile of minutes on the road."""
+    trips = deliveries(open_tables(spark, source)).dropna(subset="runner_id")
+    couriers = percentiles(trips, "runner_id", "minutes", PERCENTILES)
+    return couriers.withColumnRenamed("count", "trips")
 
 
-def _mean_distance(rows: DataFrame) -> DataFrame:
-    distance = exact_mean("km", scale=6, precision=9)
-    return rows.groupBy("customer_id").agg(distance.alias("avg_distance"))
+def _mean_distance(tables: Tables, weight: Column) -> DataFrame:
+    distance = weighted_mean(F.col("km"), weight, scale=6, precision=9).alias("avg_distance")
+    return delivered_pizzas(tables, by="customer_id").groupBy("customer_id").agg(distance)

@@ -59,6 +59,11 @@ def exact_mean(value: ColumnOrName, scale: int = 2, precision: int = 18) -> Colu
     return ratio(F.sum(value), F.count(value), scale, precision)
 
 
+def weighted_mean(value: Column, weight: Column, scale: int = 2, precision: int = 18) -> Column:
+    """Aggregate: as :func:`exact_mean`, with each value counted ``weight`` times."""
+    return ratio(F.sum(value * weight), total(weight, value.isNotNull()), scale, precision)
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``, to two decimals."""
     return ratio(as_column(part) * 100, whole, scale=2, precision=5)

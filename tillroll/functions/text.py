@@ -34,19 +34,10 @@ def sortable(text: ColumnOrName) -> Column:
     return F.struct(F.lower(text).alias("folded"), as_column(text).alias("text"))
 
 
-def ordered_list(
-    sortables: ColumnOrName, separator: str = ", ", copies: Column | None = None
-) -> Column:
-    """An array of :func:`sortable` texts as one text in alphabetical order, with its repeats.
+def ordered_list(text: ColumnOrName, separator: str = ", ") -> Column:
+    """Aggregate: the texts of a group as one, in alphabetical order and with their repeats.
 
-    Each is written ``copies`` times, if given. Nulls are skipped, and the result is null if nothing
-    else is left.
+    Nulls are skipped, and the result is null if nothing else is left.
     """
-    texts = F.sort_array(sortables)["text"]
-    if copies is not None:
-        further = (copies - 1).cast("int")
-        repeated = F.transform(
-            texts, lambda text: F.concat(text, F.repeat(F.concat(F.lit(separator), text), further))
-        )
-        texts = F.when(further == 0, texts).otherwise(repeated)
-    return F.when(F.array_max(sortables)["text"].isNotNull(), F.array_join(texts, separator))
+    texts = F.sort_array(F.collect_list(sortable(text)))["text"]
+    return F.when(F.count(text) > 0, F.array_join(texts, separator))

@@ -33,10 +33,12 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return top_per_group(updates, ["order_id"], [F.desc("updated_at"), F.desc("update_id")])
 
 
-def start_from(transaction: Transaction, dispatches: DataFrame) -> None:
+def start_from(
+    transaction: Transaction, dispatches: DataFrame, table: KeyedTable = DISPATCHES
+) -> None:
     """Store the dispatches as they were before any update."""
     unversioned = {"update_id": F.lit(None), "updated_at": F.lit(None), "is_deleted": F.lit(False)}
-    transaction.upsert(DISPATCHES, dispatches.withColumns(unversioned))
+    transaction.upsert(table, dispatches.withColumns(unversioned))
 
 
 def merge_updates(transaction: Transaction, updates: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,18 +4,15 @@ Toppings are listed alphabetically, whatever their case. Ids without a name are
 pizza without a name has a null text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.parsing import parse_ids
-from tillroll.functions.text import ordered_list, sortable
-from tillroll.ingredients.changes import requested_changes
-from tillroll.ingredients.recipes import order_exclusions, portions, typed_recipes
-from tillroll.operators.lists import with_dictionary
+from tillroll.ingredients.recipes import typed_recipes
+from tillroll.operators.lists import Glossary
+from tillroll.operators.repeats import CHUNK, COUNT, collapsed, in_chunks, repeated
 from tillroll.operators.skew import join_keyed, sorted_by
 from tillroll.orders.records import typed_lines
-from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
 # The wording of the labels.
@@ -29,36 +26,40 @@ TIMES = "x"
 def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza with its own changes: ``Name - Exclude a, b - Extra c``."""
     tables = open_tables(spark, source)
-    excluded, added = parse_ids("exclusions"), parse_ids("extras")
-    lines = _with_topping_names(_named_lines(tables), F.concat(excluded, added), tables)
     # Sorting first shuffles the short id lists instead of the finished labels.
-    return _labels(_with_wording(sorted_by(lines, "order_id"), excluded, added))
+    lines = sorted_by(_with_names(tables["customer_orders"], tables), "order_id")
+    label = _label(_toppings(tables), parse_ids("exclusions"), parse_ids("extras"))
+    return lines.select("order_id", label)
 
 
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza that shows the changes of its whole order."""
     tables = open_tables(spark, source)
-    lines = _named_lines(tables)
-    excluded, added = (
-        F.flatten(F.transform(tallies, lambda one: F.array_repeat(one["topping_id"], one["count"])))
-        for tallies in ("exclusion_tallies", "extra_tallies")
+    pizzas = (
+        _distinct_lines(tables)
+        .groupBy("order_id")
+        .agg(
+            _pooled(F.col("exclusion_ids"), F.col(COUNT)).alias("excluded"),
+            _pooled(F.col("extra_ids"), F.col(COUNT)).alias("added"),
+            F.collect_list(F.struct("pizza_name", COUNT)).alias("pizzas"),
+        )
+        .select("order_id", "excluded", "added", F.inline("pizzas"))
     )
-    orders = _with_topping_names(_order_changes(lines, tables), F.concat(excluded, added), tables)
-    worded = _with_wording(orders, excluded, added).select("order_id", "wording")
-    labelled = join_keyed(lines, materialize(worded, "order-changes"), "order_id", "left")
-    return _labels(sorted_by(labelled, "order_id"))
+    label = _label(_toppings(tables), F.col("excluded"), F.col("added"))
+    ordered = in_chunks(pizzas).orderBy("order_id", CHUNK)
+    return repeated(ordered.select("order_id", label, COUNT))
 
 
 def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that goes on each pizza, with multiple portions marked: ``Name: 2xa, b``."""
     tables = open_tables(spark, source)
-    standard = _with_ingredients(typed_recipes(tables), F.col("recipe_ids"), tables, "standard")
-    lines = join_keyed(typed_lines(_named_lines(tables)), standard, "pizza_id")
+    toppings = _toppings(tables)
+    standard = _with_ingredients(typed_recipes(tables), F.col("recipe_ids"), toppings, "standard")
+    lines = typed_lines(_with_names(tables["customer_orders"], tables))
     # Only a changed pizza needs a text of its own; the others take that of their recipe.
     is_changed = F.size("exclusion_ids") + F.size("extra_ids") > 0
-    kept = F.filter("recipe_ids", lambda topping: ~F.array_contains("exclusion_ids", topping))
-    used = F.when(is_changed, F.concat(kept, "extra_ids"))
-    described = _with_ingredients(lines, used, tables, "custom")
+    used = F.when(is_changed, F.concat(_without("recipe_ids", "exclusion_ids"), "extra_ids"))
+    described = _with_ingredients(join_keyed(lines, standard, "pizza_id"), used, toppings, "custom")
     return described.select("order_id", _description(F.coalesce("custom", "standard")))
 
 
@@ -69,108 +70,94 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     are marked ``2x``, and each entry is repeated for every pizza of that name.
     """
     tables = open_tables(spark, source)
-    known = join_keyed(_named_lines(tables), tables["pizza_recipes"], "pizza_id", "left_semi")
-    pizzas = known.groupBy("order_id", "pizza_name").count()
-    orders = pizzas.join(_order_toppings(known, tables), "order_id")
-    doubles = F.transform(
-        _names("double_ids"), lambda name: sortable(F.concat(F.lit(f"2{TIMES}"), name["text"]))
-    )
-    descriptions = (
-        _with_topping_names(orders, F.concat("double_ids", "other_ids"), tables)
-        .withColumn("entries", F.concat(_names("other_ids"), doubles))
-        .select(_description(ordered_list("entries", SEPARATOR, copies=F.col("count"))))
-        .withColumn("folded", F.lower("order_description"))
-    )
-    # A sort runs its input twice, once to sample it, and these texts are costly to make.
-    return sorted_by(materialize(descriptions, "ingredient-lists"), "folded").drop("folded")
-
+    toppings = _toppings(tables, mark=f"2{TIMES}")
 
-def _named_lines(tables: Tables) -> DataFrame:
-    return join_keyed(tables["customer_orders"], tables["pizza_names"], "pizza_id")
+    def entry(rank: Column, i: Column) -> Column:
+        def recurs(ahead: int) -> Column:
+            return F.get("ranks", i + ahead).eqNullSafe(rank)
 
+        is_double = recurs(1) & ~recurs(2)
+        return F.when(recurs(-1), None).when(is_double, toppings.marked(rank)).otherwise(rank)
 
-def _order_changes(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Per order, a count for each topping excluded and added: a short row for any order."""
-    is_extra, tally = F.col("is_extra"), F.col("tally")
-    return (
-        requested_changes(lines, tables)
-        .groupBy("order_id", "is_extra", "topping_id")
-        .count()
-        .repartition("order_id")
-        .withColumn("tally", F.struct("topping_id", F.col("count").cast("int").alias("count")))
+    # From three on, the number of portions makes no difference.
+    portions = _pooled(F.concat("recipe_ids", "extra_ids"), F.least(COUNT, F.lit(3)))
+    orders = (
+        join_keyed(_distinct_lines(tables), typed_recipes(tables), "pizza_id")
         .groupBy("order_id")
         .agg(
-            F.collect_list(F.when(~is_extra, tally)).alias("exclusion_tallies"),
-            F.collect_list(F.when(is_extra, tally)).alias("extra_tallies"),
+            portions.alias("portions"),
+            F.flatten(F.collect_list("exclusion_ids")).alias("struck"),
+            _pooled(F.array("pizza_name"), F.col(COUNT)).alias("pizzas"),
         )
+        .select("pizzas", toppings.ranks(_without("portions", "struck")).alias("ranks"))
+        .select(
+            "pizzas",
+            F.when(F.isnotnull(F.array_max("ranks")), F.array_distinct("pizzas")).alias("names"),
+            F.transform("ranks", entry).alias("entries"),
+        )
+    )
+    copies = F.size(F.filter("pizzas", lambda name: name.eqNullSafe(F.col("pizza_name"))))
+    entries = F.sort_array(F.flatten(F.array_repeat("entries", copies)))
+    texts = (
+        orders.select("*", F.posexplode_outer("names").alias("listed", "pizza_name"))
+        .dropna(subset="listed")
+        .select("pizza_name", entries.alias("entries"))
+        .select(_description(toppings.listed(F.col("entries"), SEPARATOR)))
     )
+    # Counting equal texts also spares the sort from wording them twice, once to sample them.
+    folded = F.lower("order_description")
+    ranges = in_chunks(collapsed(texts)).repartitionByRange(folded, CHUNK)
+    ordered = ranges.withColumn("folded", folded).sortWithinPartitions("folded")
+    return repeated(ordered.drop("folded"))
 
 
-def _order_toppings(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Per order, the toppings with exactly two portions and the others, one id for each name."""
-    exclusions = order_exclusions(typed_lines(lines), tables)
-    # This join partitions the lines by order, so the far more numerous portions are not shuffled.
-    pooled = join_keyed(lines, exclusions, "order_id", "left").withColumn(
-        "extra_ids", parse_ids("extras")
-    )
-    namesakes = tables["pizza_toppings"].select(
-        "topping_id", F.min("topping_id").over(Window.partitionBy("topping_name")).alias("name_id")
-    )
-    name, is_double = F.col("name_id"), F.col("count") == 2
-    return (
-        join_keyed(portions(pooled, tables, exclude_extras=True), namesakes, "topping_id")
-        .groupBy("order_id", "name_id")
-        .count()
-        .groupBy("order_id")
-        .agg(
-            F.collect_list(F.when(is_double, name)).alias("double_ids"),
-            F.collect_list(F.when(~is_double, name)).alias("other_ids"),
-        )
-    )
+def _toppings(tables: Tables, mark: str = "") -> Glossary:
+    return Glossary(tables["pizza_toppings"], "topping_id", "topping_name", mark)
+
+
+def _with_names(lines: DataFrame, tables: Tables) -> DataFrame:
+    return join_keyed(lines, tables["pizza_names"], "pizza_id")
 
 
-def _with_topping_names(rows: DataFrame, ids: Column, tables: Tables) -> DataFrame:
-    """Make :func:`_names` available for each row's ``ids``."""
-    toppings = tables["pizza_toppings"]
-    return with_dictionary(rows, ids, toppings, "topping_id", "topping_name", "topping_names")
+def _distinct_lines(tables: Tables) -> DataFrame:
+    """Each order's different lines with their counts, typed, named and in one partition."""
+    lines = tables["customer_orders"].select("order_id", "pizza_id", "exclusions", "extras")
+    return typed_lines(_with_names(collapsed(lines).repartition("order_id"), tables))
 
 
-def _names(ids: ColumnOrName) -> Column:
-    return F.transform(ids, lambda topping: F.col("topping_names")[topping])
+def _pooled(items: Column, copies: Column) -> Column:
+    """Aggregate: all the lists in one, each of them ``copies`` times."""
+    lists = F.when(F.size(items) > 0, F.flatten(F.array_repeat(items, copies.cast("int"))))
+    return F.flatten(F.collect_list(lists))
 
 
-def _with_ingredients(rows: DataFrame, ids: Column, tables: Tables, output: str) -> DataFrame:
+def _without(ids: str, unwanted: str) -> Column:
+    kept = F.filter(ids, lambda topping: ~F.array_contains(unwanted, topping))
+    return F.when(F.size(unwanted) > 0, kept).otherwise(F.col(ids))
+
+
+def _with_ingredients(rows: DataFrame, ids: Column, toppings: Glossary, output: str) -> DataFrame:
     """Add the names of ``ids`` as one text, each once and with its quantity if above 1."""
 
-    def entry(name: Column, index: Column) -> Column:
-        quantity = F.size("names") - F.size(F.array_remove("names", name))
+    def entry(rank: Column, index: Column) -> Column:
+        quantity, name = F.size("ranks") - F.size(F.array_remove("ranks", rank)), toppings.name(rank)
         return (
-            F.when(F.get("names", index - 1) == name, None)
-            .when(F.get("names", index + 1) == name, F.concat(quantity, F.lit(TIMES), name))
+            F.when(F.get("ranks", index - 1) == rank, None)
+            .when(F.get("ranks", index + 1) == rank, F.concat(quantity, F.lit(TIMES), name))
             .otherwise(name)
         )
 
-    return (
-        _with_topping_names(rows, ids, tables)
-        .withColumn("names", F.sort_array(_names(ids))["text"])
-        .select(*rows.columns, F.array_join(F.transform("names", entry), SEPARATOR).alias(output))
-    )
-
-
-def _with_wording(rows: DataFrame, excluded: Column, added: Column) -> DataFrame:
-    """Add the ``wording`` of two lists of ids, as it follows a pizza's name."""
-    wording = F.concat_ws(
-        "",
-        F.concat(F.lit(EXCLUDE_HEADING), ordered_list("excluded", SEPARATOR)),
-        F.concat(F.lit(EXTRA_HEADING), ordered_list("added", SEPARATOR)),
+    return rows.withColumn("ranks", toppings.ranks(ids)).select(
+        *rows.columns, F.array_join(F.transform("ranks", entry), SEPARATOR).alias(output)
     )
-    named = rows.withColumns({"excluded": _names(excluded), "added": _names(added)})
-    return named.withColumn("wording", wording)
 
 
-def _labels(lines: DataFrame) -> DataFrame:
-    label = F.concat("pizza_name", F.coalesce("wording", F.lit("")))
-    return lines.select("order_id", label.alias("order_item"))
+def _label(toppings: Glossary, excluded: Column, added: Column) -> Column:
+    changes = [
+        F.concat(F.lit(heading), toppings.listed(toppings.ranks(ids), SEPARATOR))
+        for heading, ids in ((EXCLUDE_HEADING, excluded), (EXTRA_HEADING, added))
+    ]
+    return F.concat("pizza_name", F.concat_ws("", *changes)).alias("order_item")
 
 
 def _description(ingredients: Column) -> Column:

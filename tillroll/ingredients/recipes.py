@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_ids
-from tillroll.operators.lists import expand_components, explode_lookup, pool_ids
+from tillroll.operators.lists import expand_components, explode_lookup
 from tillroll.operators.skew import join_keyed
 from tillroll.sources.tables import Source, Tables, open_tables
 
@@ -14,26 +14,13 @@ def typed_recipes(tables: Tables) -> DataFrame:
     return tables["pizza_recipes"].select("pizza_id", parse_ids("toppings").alias("recipe_ids"))
 
 
-def order_exclusions(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Per order, the ``exclusion_ids`` of all its typed lines together."""
-    return pool_ids(lines, "order_id", "exclusion_ids", tables["pizza_toppings"], "topping_id")
-
-
-def portions(lines: DataFrame, tables: Tables, exclude_extras: bool = False) -> DataFrame:
+def portions(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per portion of a ``topping_id`` on typed lines: recipe less exclusions plus extras.
 
-    Exclusions leave extras alone unless ``exclude_extras`` is set. The id may be unknown, and it
-    is null on the rows that stand for no portion.
+    The id may be unknown, and it is null on the rows that stand for no portion.
     """
     with_recipe = join_keyed(lines, typed_recipes(tables), "pizza_id", "left")
-    return expand_components(
-        with_recipe,
-        standard="recipe_ids",
-        removed="exclusion_ids",
-        added="extra_ids",
-        output="topping_id",
-        remove_added=exclude_extras,
-    )
+    return expand_components(with_recipe, "recipe_ids", "exclusion_ids", "extra_ids", "topping_id")
 
 
 def standard_toppings(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,13 @@
 """How many portions of each topping the kitchen uses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.fulfilment import is_picked_up
 from tillroll.functions.measures import or_zero
 from tillroll.functions.times import date_of
-from tillroll.ingredients.recipes import order_exclusions, portions
-from tillroll.operators.skew import join_keyed
-from tillroll.orders.records import only_delivered, typed_lines
+from tillroll.ingredients.recipes import portions
+from tillroll.orders.records import delivered_lines, typed_lines
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
@@ -16,16 +15,29 @@ from tillroll.sources.tables import Source, Tables, open_tables
 def pooled_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Portions per topping in picked-up orders, where an exclusion covers its whole order."""
     tables = open_tables(spark, source)
-    lines = typed_lines(tables["customer_orders"])
-    picked_up = tables["runner_orders"].where(is_picked_up()).select("order_id")
-    orders = picked_up.join(order_exclusions(lines, tables), "order_id", "left")
-    return _usage(join_keyed(lines.drop("exclusion_ids"), orders, "order_id"), tables)
+    place, excluded = F.col("place"), F.size("exclusion_ids")
+    mentions = F.posexplode(F.concat(F.array("pizza_id"), "exclusion_ids", "extra_ids"))
+    tallies = (
+        typed_lines(tables["customer_orders"])
+        .select("*", mentions.alias("place", "id"))
+        .groupBy(
+            "order_id",
+            F.when(place == 0, F.col("id")).alias("pizza_id"),
+            F.when(place.between(1, excluded), F.col("id")).alias("excluded"),
+            F.when(place > excluded, F.col("id")).alias("added"),
+        )
+        .count()
+        .join(tables["runner_orders"].where(is_picked_up()), "order_id", "left_semi")
+        .withColumn("exclusion_ids", F.collect_list("excluded").over(Window.partitionBy("order_id")))
+        .withColumn("extra_ids", F.array("added"))
+    )
+    return _usage(tallies, tables, F.sum("count"))
 
 
 def ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Portions per topping in delivered pizzas, each changed only by its own lists."""
     tables = open_tables(spark, source)
-    return _usage(typed_lines(only_delivered(tables["customer_orders"], tables)), tables)
+    return _usage(delivered_lines(tables), tables, F.count("*"))
 
 
 def daily_topping_demand(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,8 +46,8 @@ def daily_topping_demand(spark: SparkSession, source: Source) -> DataFrame:
     Days without use are listed with 0, so purchasing sees an unbroken series.
     """
     tables = open_tables(spark, source)
-    lines = only_delivered(tables["customer_orders"].dropna(subset="order_time"), tables)
-    dated = typed_lines(lines).withColumn("order_date", date_of("order_time"))
+    lines = delivered_lines(tables).dropna(subset="order_time")
+    dated = lines.withColumn("order_date", date_of("order_time"))
     used = materialize(
         portions(dated, tables).groupBy("topping_id", "order_date").count(), "daily-portions"
     )
@@ -51,11 +63,11 @@ def daily_topping_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _usage(lines: DataFrame, tables: Tables) -> DataFrame:
+def _usage(lines: DataFrame, tables: Tables, count: Column) -> DataFrame:
     return (
         portions(lines, tables)
         .groupBy("topping_id")
-        .agg(F.count("*").alias("total_count"))
+        .agg(count.alias("total_count"))
         .join(tables["pizza_toppings"], "topping_id")
         .orderBy(F.desc("total_count"), "topping_id")
         .select("topping_name", "total_count")

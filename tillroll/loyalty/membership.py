@@ -9,8 +9,8 @@ from tillroll.loyalty.sales import (
     as_member,
     before_joining,
     days_since_joining,
-    of_members,
     priced_sales,
+    priced_visits,
     with_menu,
 )
 from tillroll.operators.milestones import flag_since, nearest_to_milestone, rank_since
@@ -54,11 +54,12 @@ def purchases_before_joining(spark: SparkSession, source: Source) -> DataFrame:
     """How many items each member bought before joining, and for how much."""
     tables = open_tables(spark, source)
     return (
-        of_members(priced_sales(tables), tables)
+        priced_visits(tables)
+        .join(tables["members"], "customer_id")
         .where(before_joining())
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("total_items"),
+            F.sum("items").alias("total_items"),
             from_hundredths(F.sum("cents")).alias("total_amount"),
         )
     )
@@ -72,15 +73,17 @@ def spend_before_joining(spark: SparkSession, source: Source) -> DataFrame:
 def member_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale by customer and day, marked ``Y`` if the customer was a member then."""
     tables = open_tables(spark, source)
-    flagged = flag_since(priced_sales(tables), tables["members"], MEMBERSHIP, "is_member")
-    ledger = flagged.select(*_LEDGER_COLUMNS, _member_status(F.col("is_member")))
+    flagged = flag_since(tables["restaurant_sales"], tables["members"], MEMBERSHIP, "is_member")
+    status = _member_status(F.col("is_member"))
+    ledger = with_menu(flagged, tables["menu"]).select(*_LEDGER_COLUMNS, status)
     return sorted_by(ledger, "customer_id", "order_date")
 
 
 def ranked_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The member ledger with each member's visits since joining numbered from 1."""
     tables = open_tables(spark, source)
-    ranked = rank_since(priced_sales(tables), tables["members"], MEMBERSHIP, "ranking")
+    sales = priced_sales(tables).select("customer_id", "order_date", "product_id")
+    ranked = with_menu(rank_since(sales, tables["members"], MEMBERSHIP, "ranking"), tables["menu"])
     return ranked.select(*_LEDGER_COLUMNS, _member_status(F.isnotnull("ranking")), "ranking")
 
 
@@ -90,17 +93,12 @@ def membership_before_after(spark: SparkSession, source: Source, days: int = 30)
     Their whole history before joining is given too. Members who bought nothing show zeros.
     """
     tables = open_tables(spark, source)
-    visits = (
-        priced_sales(tables)
-        .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("items"), F.sum("cents").alias("cents"))
-    )
     prior = days_since_joining().between(-days, -1)
     after = days_since_joining().between(0, days - 1)
     return (
         tables["members"]
         .dropna(subset="join_date")
-        .join(visits, "customer_id", "left")
+        .join(priced_visits(tables), "customer_id", "left")
         .groupBy("customer_id", "join_date")
         .agg(
             total("items", before_joining()).alias("items_before"),

@@ -1,14 +1,15 @@
 """Loyalty points."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import from_hundredths, rule_value, total
-from tillroll.loyalty.sales import days_since_joining, of_members, priced_sales
+from tillroll.loyalty.sales import chosen_sales, days_since_joining, priced_sales
+from tillroll.scenarios import parse_settings
 from tillroll.sources.tables import Source, open_tables
 
 
@@ -24,6 +25,24 @@ class PointsScheme:
     bonus_products: tuple[int, ...] = (1,)
     welcome_days: int = 0
 
+    def __post_init__(self):
+        amounts = (self.per_dollar, self.multiplier, self.welcome_days)
+        if not all(isinstance(amount, int) and amount >= 0 for amount in amounts):
+            raise ValueError(f"points rules need whole numbers from 0 on: {self}")
+
+    @classmethod
+    def parse(cls, text: str) -> "PointsScheme":
+        """Read ``per_dollar=8,multiplier=3,bonus_products=2+5,welcome_days=14``, or some of it."""
+        settings = parse_settings(text)
+        if unknown := settings.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"points rules have no setting {', '.join(sorted(unknown))}")
+        listed = settings.pop("bonus_products", None)
+        scheme = cls(**{key: int(value) for key, value in settings.items()})
+        if listed is None:
+            return scheme
+        products = [] if listed == "none" else listed.split("+")
+        return replace(scheme, bonus_products=tuple(map(int, products)))
+
     def hundredths(self) -> Column:
         """The points of a priced sale, in hundredths. Welcome days need its ``join_date``."""
         bonus = self.per_dollar * self.multiplier
@@ -41,9 +60,22 @@ FLAT_PROMOTION = PointsScheme(per_dollar=1, bonus_products=(), welcome_days=8)
 PROMOTION_CUTOFF = date(2021, 1, 31)
 
 
-def customer_points(spark: SparkSession, source: Source) -> DataFrame:
+def daily_subtotals(sales: DataFrame, *schemes: PointsScheme) -> DataFrame:
+    """Priced sales summed per customer and day, apart from the schemes' bonus products.
+
+    They earn the same points, and meet ``members`` as a few rows even for a shared card.
+    """
+    bonus_products = [product for scheme in schemes for product in scheme.bonus_products]
+    product = F.when(F.col("product_id").isin(bonus_products), F.col("product_id"))
+    subtotals = sales.groupBy("customer_id", "order_date", product.alias("product_id"))
+    return subtotals.agg(F.sum("cents").alias("cents"))
+
+
+def customer_points(
+    spark: SparkSession, source: Source, scheme: PointsScheme = EVERYDAY
+) -> DataFrame:
     """Every customer's points, enrolled or not: ten per dollar, doubled for the bonus product."""
-    return _points_per_customer(priced_sales(open_tables(spark, source)), EVERYDAY)
+    return _points_per_customer(priced_sales(open_tables(spark, source)), scheme)
 
 
 def promotion_points(
@@ -59,10 +91,8 @@ def promotion_points(
     some.
     """
     tables = open_tables(spark, source)
-    sales = priced_sales(tables).where(F.col("order_date") <= cutoff)
-    if customers is not None:
-        sales = sales.where(F.col("customer_id").isin(list(customers)))
-    return _points_per_customer(of_members(sales, tables), scheme)
+    subtotals = daily_subtotals(chosen_sales(tables, cutoff, customers), scheme)
+    return _points_per_customer(subtotals.join(tables["members"], "customer_id"), scheme)
 
 
 def welcome_week_points(
@@ -81,7 +111,8 @@ def points_balance_history(
     """A statement for each member: the points of every purchase day and the running balance."""
     tables = open_tables(spark, source)
     daily = (
-        of_members(priced_sales(tables).dropna(subset="order_date"), tables)
+        daily_subtotals(priced_sales(tables).dropna(subset="order_date"), scheme)
+        .join(tables["members"], "customer_id")
         .groupBy("customer_id", "order_date")
         .agg(total(scheme.hundredths()).alias("points"))
     )

@@ -1,5 +1,8 @@
 """Sales with their prices and membership dates, as every restaurant analysis starts from them."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,18 @@ def priced_sales(tables: Tables) -> DataFrame:
     return with_menu(tables["restaurant_sales"], tables["menu"])
 
 
-def of_members(sales: DataFrame, tables: Tables) -> DataFrame:
-    """The sales of enrolled customers, before or after they joined, with their ``join_date``."""
-    return join_keyed(sales, tables["members"], "customer_id")
+def chosen_sales(tables: Tables, cutoff: date | None, customers: Collection[str] | None) -> DataFrame:
+    """The priced sales up to a last day and of some customers, or of all where either is None."""
+    sales = priced_sales(tables)
+    if cutoff is not None:
+        sales = sales.where(F.col("order_date") <= cutoff)
+    return sales if customers is None else sales.where(F.col("customer_id").isin(list(customers)))
+
+
+def priced_visits(tables: Tables) -> DataFrame:
+    """The ``items`` and ``cents`` per customer and day. Even a shared card has only a few rows."""
+    visits = priced_sales(tables).groupBy("customer_id", "order_date")
+    return visits.agg(F.count("*").alias("items"), F.sum("cents").alias("cents"))
 
 
 def before_joining() -> Column:

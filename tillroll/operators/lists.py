@@ -1,14 +1,15 @@
 """Lists of ids on a row: looking them up, and applying them to a bill of materials."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.functions.text import sortable
 from tillroll.operators.skew import join_keyed
 
-# Spark searches a map from front to back, so only a short one is worth sending with the plan.
-MAX_INLINE_NAMES = 500
+# A glossary travels with the plan. This is far beyond any menu, and still only a few megabytes.
+MAX_GLOSSARY_ROWS = 100_000
 
 
 def explode_lookup(rows: DataFrame, ids: ColumnOrName, known: DataFrame, key: str) -> DataFrame:
@@ -17,36 +18,41 @@ def explode_lookup(rows: DataFrame, ids: ColumnOrName, known: DataFrame, key: st
     return join_keyed(rows.withColumn(key, F.explode_outer(ids)), known, key)
 
 
-def with_dictionary(
-    rows: DataFrame, ids: Column, known: DataFrame, key: str, name: str, output: str
-) -> DataFrame:
-    """Add a map that covers each row's known ``ids``, from id to its :func:`sortable` name.
+class Glossary:
+    """The names in a fixed lookup table, for rows to translate their own lists of ids.
 
-    Rows can then translate their own lists, with no need for a row id to regroup by. A short
-    ``known`` table becomes one constant map; a longer one is joined to the distinct lists.
+    An id becomes the *rank* of its name, so sorting and comparing work on small integers. Names
+    are ranked without regard to case and then by code point, a null name first. Each name also
+    has a rank with ``mark`` in front of it.
     """
-    entry = F.struct(key, sortable(name).alias("name"))
-    entries = known.select(F.to_json(entry)).take(MAX_INLINE_NAMES + 1)
-    if len(entries) <= MAX_INLINE_NAMES:
-        text = F.lit(f"[{','.join(row[0] for row in entries)}]")
-        constant = F.from_json(text, known.select(F.array(entry)).schema[0].dataType)
-        return rows.withColumn(output, F.map_from_entries(constant))
-    listed = rows.withColumn("_ids", F.sort_array(F.array_distinct(ids)))
-    dictionaries = (
-        explode_lookup(listed.select("_ids").distinct(), "_ids", known, key)
-        .groupBy("_ids")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias(output))
-    )
-    return join_keyed(listed, dictionaries, "_ids", "left").drop("_ids")
 
+    def __init__(self, known: DataFrame, key: str, name: str, mark: str = ""):
+        names = dict(known.select(key, name).take(MAX_GLOSSARY_ROWS + 1))
+        if len(names) > MAX_GLOSSARY_ROWS:
+            raise ValueError(f"a table of over {MAX_GLOSSARY_ROWS} {name}s is no lookup table")
+        plain = set(names.values()) - {None}
+        texts = sorted(plain | {mark + text for text in plain}, key=lambda t: (t.lower(), t))
+        ranks = {text: rank for rank, text in enumerate([None, *texts])}
+        self._texts = _constant(list(ranks), "string")
+        self._marked = _constant([0, *(ranks.get(mark + text) for text in texts)], "int")
+        self._ranks = F.map_from_arrays(
+            _constant(list(names), "long"), _constant([ranks[n] for n in names.values()], "int")
+        )
 
-def pool_ids(rows: DataFrame, group: str, ids: str, known: DataFrame, key: str) -> DataFrame:
-    """Per ``group``, the set of ids in any of its lists. Groups without any have no row.
+    def ranks(self, ids: ColumnOrName) -> Column:
+        """The ranks of a list of ids in ascending order, after a null for each unknown id."""
+        return F.sort_array(F.transform(ids, lambda item: self._ranks[item]))
 
-    Only ids in ``known`` are kept, so that table bounds the set however large the group is.
-    """
-    items = explode_lookup(rows.select(group, ids), ids, known.select(key), key)
-    return items.groupBy(group).agg(F.collect_set(key).alias(ids))
+    def name(self, rank: Column) -> Column:
+        return self._texts[rank]
+
+    def marked(self, rank: Column) -> Column:
+        return self._marked[rank]
+
+    def listed(self, ranks: Column, separator: str) -> Column:
+        """The names of some ranks as one text without the nulls, or null if that leaves none."""
+        names = F.array_join(F.transform(ranks, lambda rank: self.name(rank)), separator)
+        return F.when(F.array_max(ranks) > 0, names)
 
 
 def expand_components(
@@ -72,3 +78,8 @@ def expand_components(
         struck = (F.col("_position") < F.size(standard_ids)) & struck
     used = F.when(struck, None).otherwise(F.col(output))
     return listed.withColumn(output, used).drop("_position", standard, removed, added)
+
+
+def _constant(items: list, dtype: str) -> Column:
+    """An array literal, built with one call to the JVM instead of one for each item."""
+    return F.from_json(F.lit(json.dumps(items)), f"array<{dtype}>")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.repeats import COUNT, collapsed, expanded
 from tillroll.operators.skew import join_keyed
 
 Direction = Literal["forward", "backward"]
@@ -44,15 +45,14 @@ def nearest_to_milestone(
 
     All events of that day are returned, or with ``tie_break`` only the first in that order.
     """
-    key, day = timeline.key, timeline.day
-    candidates = join_keyed(events, milestones, key).where(timeline.lies(direction, inclusive))
-    nearest, nearest_first = (F.min, F.asc) if direction == "forward" else (F.max, F.desc)
+    key, on_that_side = timeline.key, timeline.lies(direction, inclusive)
+    order = [F.asc(timeline.day) if direction == "forward" else F.desc(timeline.day), *tie_break]
     if tie_break:
-        chosen = top_per_group(candidates, [key], [nearest_first(day), *tie_break])
-    else:
-        days = candidates.groupBy(key).agg(nearest(day).alias(day))
-        chosen = join_keyed(events, days, [key, day], "left_semi")
-    return chosen.select(*events.columns)
+        candidates = join_keyed(events, milestones, key).where(on_that_side)
+        return top_per_group(candidates, [key], order).select(*events.columns)
+    candidates = collapsed(events).join(milestones, key).where(on_that_side)
+    nearest = top_per_group(candidates, [key], order, ties=True)
+    return expanded(nearest.select(*events.columns, COUNT))
 
 
 def flag_since(
@@ -69,15 +69,10 @@ def rank_since(
 ) -> DataFrame:
     """Number each key's event days from its milestone on: 1, 2, 3. Other events get null.
 
-    Only distinct days are sorted, so the window sees at most a calendar's worth of rows per key.
+    Equal events are sorted as one, so their repeats add nothing to a key's window.
     """
-    key, day = timeline.key, timeline.day
-    number = F.row_number().over(Window.partitionBy(key).orderBy(day)).cast("bigint")
-    numbered_days = (
-        events.select(key, day)
-        .distinct()
-        .join(milestones, key)
-        .where(timeline.lies("forward", inclusive=True))
-        .select(key, day, number.alias(output))
-    )
-    return join_keyed(events, numbered_days, [key, day], "left").select(*events.columns, output)
+    reached = timeline.lies("forward", inclusive=True)
+    days = Window.partitionBy(timeline.key).orderBy(F.desc("_reached"), timeline.day)
+    number = F.when(F.col("_reached"), F.dense_rank().over(days)).cast("bigint")
+    joined = collapsed(events).join(milestones, timeline.key, "left").withColumn("_reached", reached)
+    return expanded(joined.select(*events.columns, number.alias(output), COUNT))

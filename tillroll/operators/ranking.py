@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.measures import ratio
+from tillroll.operators.repeats import collapsed, expanded
 from tillroll.operators.skew import join_keyed
 
 _BLOCKS_PER_MAGNITUDE = 64
@@ -27,8 +28,8 @@ def top_per_group(
 
 def earliest_rows(facts: DataFrame, key: str, time: str) -> DataFrame:
     """All rows at each key's earliest time, however many tie. Null keys and times are left out."""
-    earliest = facts.groupBy(key).agg(F.min(time).alias(time))
-    return join_keyed(facts, earliest, [key, time], "left_semi")
+    distinct = collapsed(facts.dropna(subset=[key, time]))
+    return expanded(top_per_group(distinct, [key], [time], ties=True))
 
 
 def top_rows(rows: DataFrame, measure: str, keys: Sequence[str], k: int = 1) -> DataFrame:
@@ -91,15 +92,31 @@ def mean_and_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     The median is read off a histogram, so a group's size does not matter, only how many different
     values it has.
     """
-    histogram = rows.groupBy(key, value).agg(F.count("*").alias("weight"))
-    group = Window.partitionBy(key)
-    placed = histogram.withColumns(
-        {"last": F.sum("weight").over(group.orderBy(value)), "size": F.sum("weight").over(group)}
-    )
     lower = F.min(F.when(F.col("last") * 2 >= F.col("size"), F.col(value)))
     upper = F.min(F.when(F.col("last") * 2 > F.col("size"), F.col(value)))
-    return placed.groupBy(key).agg(
+    histogram = _histogram(rows, key, value)
+    return histogram.groupBy(key).agg(
         F.sum("weight").alias("count"),
         ratio(F.sum(F.col(value) * F.col("weight")), F.sum("weight")).alias("mean"),
         ratio(lower + upper, F.lit(2)).alias("median"),
     )
+
+
+def percentiles(rows: DataFrame, key: str, value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per key with any ``value``, their ``count`` and the smallest that reaches each share."""
+    reached = {name: F.col("last") >= F.col("size") * share for name, share in shares.items()}
+    histogram = _histogram(rows, key, value)
+    return histogram.groupBy(key).agg(
+        F.sum("weight").alias("count"),
+        *[F.min(F.when(reached[name], F.col(value))).alias(name) for name in shares],
+    )
+
+
+def _histogram(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each value's ``weight`` in its group of ``size`` values, and the ``last`` place it takes."""
+    # Nulls are dropped as a group, because filtering them would compute the value twice.
+    weights = rows.groupBy(key, value).agg(F.count(value).alias("weight"))
+    group = Window.partitionBy(key)
+    return weights.where(F.col("weight") > 0).withColumns(
+        {"last": F.sum("weight").over(group.orderBy(value)), "size": F.sum("weight").over(group)}
+    )

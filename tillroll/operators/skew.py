@@ -6,7 +6,9 @@ lost task is run again.
 """
 
 from collections.abc import Sequence
+from threading import Lock
 from typing import Literal
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ PROBE_FRACTION = 0.01
 
 _SALT = "_salt"
 
+_probed: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Column | None]] = WeakKeyDictionary()
+_probing = Lock()
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the estimated size is within the session's limit for broadcasting a table."""
@@ -30,9 +35,17 @@ def is_small(rows: DataFrame) -> bool:
 def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``facts``, or ``None`` if there are none.
 
-    Keys are weighed on a sample, which costs one scan of the key columns. The sample only decides
-    how rows are routed: a key that it misjudges is still joined in full.
+    Keys are weighed on a sample, which costs one scan of the key columns for as long as ``facts``
+    is in use. The sample only decides how rows are routed: a misjudged key is still joined in full.
     """
+    with _probing:
+        known = _probed.setdefault(facts, {})
+        if tuple(keys) not in known:
+            known[tuple(keys)] = _probe(facts, keys)
+        return known[tuple(keys)]
+
+
+def _probe(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     if facts.isStreaming or _input_bytes(facts) <= _broadcast_limit(facts.sparkSession):
         return None
     types = facts.schema

@@ -11,12 +11,12 @@ from tillroll.operators.ranking import top_rows
 from tillroll.operators.skew import join_keyed
 from tillroll.orders.records import (
     delivered_orders,
+    delivered_pizzas,
     deliveries,
-    only_delivered,
     order_headers,
     with_change_flags,
 )
-from tillroll.sources.tables import Source, open_tables
+from tillroll.sources.tables import Source, Tables, open_tables
 
 
 def deliveries_by_runner(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,9 +27,9 @@ def deliveries_by_runner(spark: SparkSession, source: Source) -> DataFrame:
 
 def delivered_by_pizza(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered pizzas per pizza id. Lines without an id form a row that shows 0."""
-    tables = open_tables(spark, source)
-    lines = only_delivered(tables["customer_orders"], tables)
-    return lines.groupBy("pizza_id").agg(F.count("pizza_id").alias("number_delivered"))
+    pizzas = delivered_pizzas(open_tables(spark, source), by="pizza_id")
+    identified = total("pizzas", F.isnotnull("pizza_id"))
+    return pizzas.groupBy("pizza_id").agg(identified.alias("number_delivered"))
 
 
 def largest_delivery(spark: SparkSession, source: Source, k: int = 1) -> DataFrame:
@@ -46,13 +46,13 @@ def changes_as_typed(spark: SparkSession, source: Source) -> DataFrame:
     A pizza whose exclusions were never filled in and that has no extras is in neither count.
     """
     tables = open_tables(spark, source)
-    return _count_changes(only_delivered(_with_literal_flags(tables["customer_orders"]), tables))
+    return _count_changes(_with_literal_flags(tables["customer_orders"]), tables)
 
 
 def changed_vs_unchanged(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's delivered pizzas with and without changes; every pizza is in one count."""
     tables = open_tables(spark, source)
-    return _count_changes(only_delivered(with_change_flags(tables["customer_orders"]), tables))
+    return _count_changes(with_change_flags(tables["customer_orders"]), tables)
 
 
 def both_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -154,8 +154,12 @@ def _with_literal_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_changes(lines: DataFrame) -> DataFrame:
+def _count_changes(lines: DataFrame, tables: Tables) -> DataFrame:
     changed = F.col("has_exclusions") | F.col("has_extras")
-    return lines.groupBy("customer_id").agg(
-        F.count_if(changed).alias("at_least_one_change"), F.count_if(~changed).alias("no_changes")
+    return (
+        lines.groupBy("order_id", "customer_id")
+        .agg(F.count_if(changed).alias("changed"), F.count_if(~changed).alias("plain"))
+        .join(deliveries(tables), "order_id")
+        .groupBy("customer_id")
+        .agg(F.sum("changed").alias("at_least_one_change"), F.sum("plain").alias("no_changes"))
     )

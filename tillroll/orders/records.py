@@ -46,10 +46,10 @@ def deliveries(tables: Tables) -> DataFrame:
     return delivered.select("order_id", "runner_id", "pickup_at", "km", "minutes")
 
 
-def only_delivered(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Those of ``rows`` whose ``order_id`` was delivered."""
+def delivered_lines(tables: Tables) -> DataFrame:
+    """The typed lines of the delivered orders."""
     delivered = tables["runner_orders"].where(is_delivered()).select("order_id")
-    return join_keyed(rows, delivered, "order_id", "left_semi")
+    return typed_lines(join_keyed(tables["customer_orders"], delivered, "order_id", "left_semi"))
 
 
 def order_headers(lines: DataFrame) -> DataFrame:
@@ -65,10 +65,10 @@ def order_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_lines(tables: Tables) -> DataFrame:
-    """Delivered lines with their trip, and ``pickup_minutes`` from each line's own time."""
-    lines = join_keyed(tables["customer_orders"], deliveries(tables), "order_id")
-    return lines.withColumn("pickup_minutes", minutes_between("order_time", "pickup_at"))
+def delivered_pizzas(tables: Tables, by: str) -> DataFrame:
+    """The number of ``pizzas`` per delivered order and value of the column ``by``, with the trip."""
+    counts = tables["customer_orders"].groupBy("order_id", by).agg(F.count("*").alias("pizzas"))
+    return counts.join(deliveries(tables), "order_id")
 
 
 def delivered_orders(tables: Tables) -> DataFrame:

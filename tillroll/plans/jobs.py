@@ -1,14 +1,16 @@
 """Every job that the command line can run. Each takes ``(spark, source)`` and returns rows."""
 
 from tillroll.couriers import fleet, pickups, trips
-from tillroll.incremental import customer_totals, dispatches
-from tillroll.ingest import audit, cleaning, exports, warehouse
+from tillroll.incremental import customer_totals, dispatches, history
+from tillroll.ingest import audit, cleaning, exports, periods, warehouse
 from tillroll.ingredients import changes, labels, recipes, usage
 from tillroll.loyalty import membership, points, products, spending
-from tillroll.models import cancellation, delivery_time, demand, suggestions, tastes, uplift
+from tillroll.loyalty.comparison import compare_points_rules
+from tillroll.models import cancellation, delivery_time, demand, lapses, suggestions, tastes, uplift
 from tillroll.orders import audience, outcomes, volume
 from tillroll.plans import reports
 from tillroll.pricing import pay, profit
+from tillroll.pricing.comparison import compare_tariffs
 from tillroll.streaming import corrections, kitchen, revenue, rewards, shifts
 
 # Publish a set of results and return a summary.
@@ -26,10 +28,13 @@ PREPARATION = (
     exports.import_order_exports,
     audit.audit_source_tables,
     warehouse.load_warehouse,
+    periods.build_warehouse,
     cleaning.clean_order_lines,
     cleaning.clean_dispatches,
     cleaning.order_facts,
     pay.courier_weekly_pay,
+    compare_tariffs,
+    compare_points_rules,
 )
 
 # Return an exact result.
@@ -116,6 +121,7 @@ ESTIMATES = (
     delivery_time.predict_delivery_minutes,
     cancellation.predict_cancellation,
     demand.forecast_hourly_demand,
+    lapses.predict_lapsing_customers,
     suggestions.recommend_products,
     tastes.customer_segments,
     uplift.membership_causal_uplift,
@@ -124,6 +130,7 @@ ESTIMATES = (
 # Keep a stored result current as their input grows.
 LIVE_JOBS = (
     dispatches.merge_dispatch_updates,
+    history.dispatch_history,
     customer_totals.refresh_customer_totals,
     kitchen.stream_hourly_volume,
     kitchen.stream_topping_usage,

@@ -14,11 +14,9 @@ from tillroll.functions.times import date_of
 from tillroll.operators.skew import join_keyed
 from tillroll.operators.volumes import group_by_period
 from tillroll.orders.records import typed_dispatches, typed_lines
-from tillroll.pricing.tariff import STANDARD_TARIFF, Tariff
+from tillroll.pricing.tariff import STANDARD_TARIFF, UNROUNDED_MONEY, Tariff
 from tillroll.sources.tables import Source, Tables, open_tables
 
-_UNROUNDED_MONEY = "decimal(20,4)"
-
 
 def order_takings(tables: Tables, tariff: Tariff) -> DataFrame:
     """One row per picked-up dispatch, with its distance and its order's charges.
@@ -154,4 +152,4 @@ def _profit(totals: DataFrame, tariff: Tariff) -> DataFrame:
 
 def _cost_and_profit(revenue: Column, km: Column, tariff: Tariff) -> tuple[Column, Column]:
     cost = km * tariff.rate_per_km
-    return cost.cast(_UNROUNDED_MONEY), (revenue - cost).cast(_UNROUNDED_MONEY)
+    return cost.cast(UNROUNDED_MONEY), (revenue - cost).cast(UNROUNDED_MONEY)

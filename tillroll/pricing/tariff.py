@@ -1,13 +1,18 @@
 """What customers are charged and couriers are paid."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import rule_value
+from tillroll.scenarios import parse_settings
+
+# Holds cents times hundredths of a kilometre exactly.
+UNROUNDED_MONEY = "decimal(20,4)"
 
 
 @dataclass(frozen=True)
@@ -21,11 +26,34 @@ class Tariff:
     extra_price: int | Decimal
     rate_per_km: Decimal
 
-    def price_list(self, pizza_names: DataFrame) -> DataFrame:
-        """The ``price`` of every ``pizza_id``. Names match in any case; others cost 0."""
+    def __post_init__(self):
+        for amount in (*self.pizza_prices.values(), self.extra_price, self.rate_per_km):
+            _amount(str(amount))
+
+    @classmethod
+    def parse(cls, text: str) -> "Tariff":
+        """Read ``Meatlovers=13.50,Vegetarian=11,extra=0.75,km=0.45``."""
+        prices = {key: _amount(value) for key, value in parse_settings(text).items()}
+        if not {"extra", "km"} <= prices.keys():
+            raise ValueError(f"the tariff {text!r} needs a price for both extra and km")
+        extra_price, rate_per_km = prices.pop("extra"), Decimal(prices.pop("km"))
+        return cls(prices, extra_price, rate_per_km)
+
+    def pizza_price(self) -> Column:
+        """The price of a ``pizza_name``. Names match in any case; others cost 0."""
         name = F.lower("pizza_name")
         rules = [(name == listed.lower(), price) for listed, price in self.pizza_prices.items()]
-        return pizza_names.select("pizza_id", rule_value(rules, default=0).alias("price"))
+        return rule_value(rules, default=0)
+
+    def price_list(self, pizza_names: DataFrame) -> DataFrame:
+        """The ``price`` of every ``pizza_id``."""
+        return pizza_names.select("pizza_id", self.pizza_price().alias("price"))
+
+
+def _amount(text: str) -> int | Decimal:
+    if not re.fullmatch(r"[0-9]{1,9}(\.[0-9]{1,2})?", text):
+        raise ValueError(f"{text!r} is not an amount of dollars and cents")
+    return Decimal(text) if "." in text else int(text)
 
 
 # The service's list prices and its courier rate.
