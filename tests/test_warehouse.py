@@ -43,7 +43,11 @@ def test_one_period_is_rebuilt_and_read_alone(spark, tmp_path):
 
 def test_lost_rows_fail_the_run(spark, worked_example, tmp_path, monkeypatch):
     write = periods._write_table
-    monkeypatch.setattr(periods, "_write_table", lambda rows, *a, **k: write(rows.limit(1), *a, **k))
+
+    def write_one_row(rows, *arguments, **options):
+        write(rows.limit(1), *arguments, **options)
+
+    monkeypatch.setattr(periods, "_write_table", write_one_row)
     with pytest.raises(RuntimeError, match="13 rows, but 1 were stored"):
         build_warehouse(spark, worked_example, tmp_path)
 

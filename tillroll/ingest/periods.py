@@ -25,9 +25,9 @@ def build_warehouse(
     """Store the nine base tables, sales and orders by month, and count what each period holds.
 
     An order's lines and dispatch go to the month of its earliest line. Rows without a date go to
-    ``unknown``, and the other tables to ``all``. With ``period``, such as ``2021-03``, only that one
-    is written anew. ``output`` can serve as the source of any job. Raises ``RuntimeError`` if it
-    does not hold as many rows as the source gave.
+    ``unknown``, and the other tables to ``all``. With ``period``, such as ``2021-03``, only that
+    one is written anew. ``output`` can serve as the source of any job. Raises ``RuntimeError`` if
+    it does not hold as many rows as the source gave.
     """
     if period is not None and not re.fullmatch(_PERIOD, period):
         raise ValueError(f"a period is a month like 2021-03, {UNDATED} or {UNDIVIDED}: {period!r}")
@@ -89,5 +89,5 @@ def _write_table(rows: DataFrame, folder: str, name: str, is_empty: bool) -> Non
 
 def _count_periods(rows: DataFrame, name: str) -> DataFrame:
     orders = F.count_distinct("order_id") if name in ORDER_TABLES else F.lit(None).cast("bigint")
-    counts = rows.groupBy("period").agg(F.count("*").alias("row_count"), orders.alias("order_count"))
-    return counts.select(F.lit(name).alias("table_name"), "*")
+    periods = rows.groupBy(F.lit(name).alias("table_name"), "period")
+    return periods.agg(F.count("*").alias("row_count"), orders.alias("order_count"))

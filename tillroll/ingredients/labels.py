@@ -140,7 +140,8 @@ def _with_ingredients(rows: DataFrame, ids: Column, toppings: Glossary, output:
     """Add the names of ``ids`` as one text, each once and with its quantity if above 1."""
 
     def entry(rank: Column, index: Column) -> Column:
-        quantity, name = F.size("ranks") - F.size(F.array_remove("ranks", rank)), toppings.name(rank)
+        name = toppings.name(rank)
+        quantity = F.size("ranks") - F.size(F.array_remove("ranks", rank))
         return (
             F.when(F.get("ranks", index - 1) == rank, None)
             .when(F.get("ranks", index + 1) == rank, F.concat(quantity, F.lit(TIMES), name))

@@ -17,6 +17,8 @@ def pooled_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     place, excluded = F.col("place"), F.size("exclusion_ids")
     mentions = F.posexplode(F.concat(F.array("pizza_id"), "exclusion_ids", "extra_ids"))
+    whole_order = Window.partitionBy("order_id")
+    # A tally of one pizza or one extra then stands for that many lines with nothing else on them.
     tallies = (
         typed_lines(tables["customer_orders"])
         .select("*", mentions.alias("place", "id"))
@@ -28,7 +30,7 @@ def pooled_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
         )
         .count()
         .join(tables["runner_orders"].where(is_picked_up()), "order_id", "left_semi")
-        .withColumn("exclusion_ids", F.collect_list("excluded").over(Window.partitionBy("order_id")))
+        .withColumn("exclusion_ids", F.collect_list("excluded").over(whole_order))
         .withColumn("extra_ids", F.array("added"))
     )
     return _usage(tallies, tables, F.sum("count"))

@@ -25,7 +25,9 @@ def priced_sales(tables: Tables) -> DataFrame:
     return with_menu(tables["restaurant_sales"], tables["menu"])
 
 
-def chosen_sales(tables: Tables, cutoff: date | None, customers: Collection[str] | None) -> DataFrame:
+def chosen_sales(
+    tables: Tables, cutoff: date | None, customers: Collection[str] | None
+) -> DataFrame:
     """The priced sales up to a last day and of some customers, or of all where either is None."""
     sales = priced_sales(tables)
     if cutoff is not None:

@@ -33,6 +33,7 @@ def _tastes(tables: Tables) -> DataFrame:
     position = F.row_number().over(Window.orderBy("product_id")) - 1
     products = tables["menu"].select("product_id", position.alias("position"))
     weights = F.transform(F.col("entries.count"), lambda count: count / F.col("length"))
+    taste = _sparse_vector(tables["menu"].count())
     return (
         join_keyed(tables["restaurant_sales"].dropna(subset="customer_id"), products, "product_id")
         .groupBy("customer_id", "position")
@@ -44,7 +45,7 @@ def _tastes(tables: Tables) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("position", "count"))).alias("entries"),
         )
         .withColumns({"positions": F.col("entries.position"), "weights": weights})
-        .select("customer_id", "items_bought", _sparse_vector(tables["menu"].count()).alias("taste"))
+        .select("customer_id", "items_bought", taste.alias("taste"))
     )
 
 

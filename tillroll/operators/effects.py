@@ -71,11 +71,12 @@ def adjusted_means(
         moved = {"effect": effect + step * direction, "residual": residual - step * response}
         state = state.withColumns(moved | {"direction": direction, "response": response})
         state = state.drop("guess", "reaction")
-    return state.select(F.col("group").alias(group), "count", (mean + effect).alias("adjusted_mean"))
+    adjusted = (mean + effect).alias("adjusted_mean")
+    return state.select(F.col("group").alias(group), "count", adjusted)
 
 
 def _in_blocks(sums: DataFrame, mean: float, penalty: float, size: int) -> DataFrame:
-    """Cells with their nuisance's penalised ``load``, and the ``block`` of their range of groups."""
+    """Cells with their nuisance's penalised ``load``, and the ``block`` of their group."""
     deviation = F.col("sum") - mean * F.col("count")
     nuisances = sums.groupBy("nuisance").agg(
         (F.sum("count") + float(penalty)).alias("load"), F.sum(deviation).alias("deviation")

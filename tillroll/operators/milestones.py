@@ -74,5 +74,6 @@ def rank_since(
     reached = timeline.lies("forward", inclusive=True)
     days = Window.partitionBy(timeline.key).orderBy(F.desc("_reached"), timeline.day)
     number = F.when(F.col("_reached"), F.dense_rank().over(days)).cast("bigint")
-    joined = collapsed(events).join(milestones, timeline.key, "left").withColumn("_reached", reached)
-    return expanded(joined.select(*events.columns, number.alias(output), COUNT))
+    joined = collapsed(events).join(milestones, timeline.key, "left")
+    flagged = joined.withColumn("_reached", reached)
+    return expanded(flagged.select(*events.columns, number.alias(output), COUNT))

@@ -66,7 +66,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
 
 
 def delivered_pizzas(tables: Tables, by: str) -> DataFrame:
-    """The number of ``pizzas`` per delivered order and value of the column ``by``, with the trip."""
+    """The ``pizzas`` per delivered order and value of the column ``by``, with their trip."""
     counts = tables["customer_orders"].groupBy("order_id", by).agg(F.count("*").alias("pizzas"))
     return counts.join(deliveries(tables), "order_id")
 

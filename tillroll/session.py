@@ -28,7 +28,7 @@ def build_session(
     """Start a session, or return the running one. ``settings`` override the defaults.
 
     This is a convenience: every job gives the same result on a session built elsewhere, and no
-    job changes the SQL settings of the session it is given.
+    job leaves the SQL settings of its session changed.
     """
     builder = SparkSession.builder.appName("tillroll")
     if master:
