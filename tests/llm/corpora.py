@@ -11,14 +11,14 @@ Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = (
-    "address", "row", "size", "length", "fingerprint", "spans", "keep", "good", "total", "copies",
-    "content", "offset", "rank", "_block", "_salt", "a.b",
-)
+    "address row size length fingerprint spans keep good total copies content offset rank "
+    "_block _salt a.b"
+).split()
 
 
 def prose(random_numbers: random.Random, words: int) -> str:
     """Invented words, some frequent and most rare."""
-    syllables = ["an", "ber", "ço", "den", "é", "for", "gu", "hi", "ß", "ka", "lo", "mi", "ne", "ti"]
+    syllables = "an ber ço den é for gu hi ß ka lo mi ne ti".split()
     lengths = random_numbers.choices([1, 2, 3, 4], k=words)
     return " ".join("".join(random_numbers.choices(syllables, k=length)) for length in lengths)
 

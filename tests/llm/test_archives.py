@@ -87,7 +87,8 @@ def test_empty_table(spark, tmp_path):
 
 def test_job_on_generated_pages(spark, generated):
     expected = expected_records(stored_rows(generated, "pages", "page_id", "url", "html"))
-    assert sorted(jobs.archived_pages(spark, generated).collect()) == sorted(r[:5] for r in expected)
+    found = jobs.archived_pages(spark, generated).collect()
+    assert sorted(found) == sorted(record[:5] for record in expected)
 
 
 @pytest.mark.parametrize("zip64_limit", [zipfile.ZIP64_LIMIT, 10])

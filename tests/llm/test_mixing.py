@@ -45,7 +45,8 @@ def test_named_weights_and_a_budget_that_cannot_be_spent(spark):
 
 def test_a_hot_source_gives_the_same_mix_in_any_layout(spark):
     numbers = random.Random(8)
-    rows = [(n, "w " * numbers.randrange(50), "hot" if n % 2 else f"s{n % 14}") for n in range(3000)]
+    sources = ["hot" if n % 2 else f"s{n % 14}" for n in range(3000)]
+    rows = [(n, "w " * numbers.randrange(50), source) for n, source in enumerate(sources)]
     docs = documents(spark, rows)
     plan = set(plan_mix(docs, [3, 1, 2], 1.5).collect())
     assert sum(checked_targets(plan).values()) == pytest.approx(1.5 * sum(r.size for r in plan))

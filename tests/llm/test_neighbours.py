@@ -32,7 +32,7 @@ def test_job_on_generated_embeddings(spark, generated):
 
 
 @pytest.mark.parametrize("dimensions, max_pivots, shard", [(2, 3, 2048), (3, 1024, 100)])
-def test_clusters_of_all_lengths_with_a_hot_vector(spark, monkeypatch, dimensions, max_pivots, shard):
+def test_clusters_with_a_hot_vector(spark, monkeypatch, dimensions, max_pivots, shard):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", shard)
     numbers = np.random.default_rng(6)
     centres = numbers.integers(-60, 60, (12, dimensions))
@@ -45,7 +45,8 @@ def test_clusters_of_all_lengths_with_a_hot_vector(spark, monkeypatch, dimension
 
 
 def test_odd_vectors_and_fewer_than_k(spark):
-    usable = [(-20, [1.0, -2.5]), (1, []), (2, [0.0, 0.0]), (3, [4.0]), (4, [2.0**30 + 1, 1.0, 7.0])]
+    usable = [(-20, [1.0, -2.5]), (1, []), (2, [0.0, 0.0]), (3, [4.0])]
+    usable.append((4, [2.0**30 + 1, 1.0, 7.0]))
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0])]
     raw = spark.createDataFrame(usable * 2 + unusable, "vec_id long, score array<double>")
     table = raw.select("*", quantised("score", 1).alias("vector"), raw.vec_id.alias("pivot"))

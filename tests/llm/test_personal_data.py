@@ -55,7 +55,8 @@ def base_spans(text):
 
 def test_base_spans_of_jumbled_fragments(spark):
     numbers = random.Random(7)
-    fragments = [*"a_@..--  +()07😀\n", "b@c.d", "1.2.3", "0255", "999", "4111" + "1" * 12, "+1 20255"]
+    fragments = [*"a_@..--  +()07😀\n", "b@c.d", "1.2.3", "0255", "999", "4" + "1" * 15]
+    fragments.append("+1 20255")
     texts = ["".join(numbers.choices(fragments, k=numbers.randrange(60))) for _ in range(1500)]
     texts += [text for _, text in odd_rows()] + [" é ".join(texts)]
     found = find_personal_data(documents(spark, enumerate(texts))).collect()

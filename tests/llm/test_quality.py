@@ -44,7 +44,9 @@ def test_gumbel_noise_draws_in_proportion_to_weight(spark):
     assert share == pytest.approx(0.75, abs=0.01)
 
 
-@pytest.mark.parametrize("labelled", [[], [(4, 1), (5, None), (None, 0), (99, 0)], [(7, 0), (7, 1)]])
+@pytest.mark.parametrize(
+    "labelled", [[], [(4, 1), (5, None), (None, 0), (99, 0)], [(7, 0), (7, 1)]]
+)
 def test_labels_of_one_kind_keep_every_text_with_words(spark, labelled):
     rows = odd_rows()
     result = resample_by_quality(documents(spark, rows), spark.createDataFrame(labelled, LABELS))

@@ -59,7 +59,7 @@ def overlapping_rows():
     rows = []
     for doc_id in numbers.sample(range(1000), 80):
         starts = [numbers.randrange(len(pool)) for _ in range(3)]
-        cuts = [pool[start : start + numbers.choice([38, 42, 46, 90, 330, 600])] for start in starts]
+        cuts = [pool[at : at + numbers.choice([38, 42, 46, 90, 330, 600])] for at in starts]
         rows.append((doc_id, prose(numbers, 3).join(cuts)))
     return rows + [(2000 + n, "".join(numbers.choices("ab", [30, 1], k=400))) for n in range(10)]
 
@@ -102,8 +102,8 @@ def test_suffix_ranks_are_ordered_as_the_prefixes(spark, finely_divided):
     numbers, depth = random.Random(3), 23
     blocks = [bytes(numbers.choices(b"\x00a\xff", [2, 20, 1], k=n)) for n in (900, 901, 902, 23)]
     rows = [
-        (address, text, np.packbits(np.arange(len(text)) <= len(text) - depth).tobytes(), None, None)
-        for address, text in enumerate(blocks)
+        (n, text, np.packbits(np.arange(len(text)) <= len(text) - depth).tobytes(), None, None)
+        for n, text in enumerate(blocks)
     ]
     table = store("blocks", spark.createDataFrame(rows, difference_cover.SCHEMA))
     level = difference_cover.Level(1, depth, 2700, 2700)

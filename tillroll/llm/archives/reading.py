@@ -39,10 +39,10 @@ def find_archives(spark: SparkSession, folder: Location) -> DataFrame:
 def read_archives(archives: DataFrame, where: Column | None = None) -> DataFrame:
     """Every indexed record of the files in the column ``archive``, without extracting anything.
 
-    ``where`` is a condition on ``url``; records that fail it are not even read. Returns ``archive``,
-    ``offset`` and the fields of a :class:`.Record`. A large archive is shared among many tasks. A
-    null name is skipped and a repeated one read once. Damage, a WARC member that the ZIP itself
-    compresses, and an archive without an index raise :class:`.ArchiveError`.
+    ``where`` is a condition on ``url``; records that fail it are not even read. Returns
+    ``archive``, ``offset`` and the fields of a :class:`.Record`. A large archive is shared among
+    many tasks. A null name is skipped and a repeated one read once. Damage, a WARC member that the
+    ZIP itself compresses, and an archive without an index raise :class:`.ArchiveError`.
     """
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # These rows are tiny next to the work that they stand for, so Spark must not coalesce them.
@@ -52,8 +52,8 @@ def read_archives(archives: DataFrame, where: Column | None = None) -> DataFrame
     splits = wanted.select("archive", "offset", "length").withColumn(
         "split", F.floor(F.col("offset") / SPLIT_BYTES)
     )
-    ordered = splits.repartition(tasks, "archive", "split").sortWithinPartitions("archive", "offset")
-    return map_batches(ordered, _read_ranges, _RECORDS)
+    dealt = splits.repartition(tasks, "archive", "split")
+    return map_batches(dealt.sortWithinPartitions("archive", "offset"), _read_ranges, _RECORDS)
 
 
 @contextmanager

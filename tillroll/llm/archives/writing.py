@@ -78,7 +78,8 @@ def _write_archive(folder: str, date: datetime, batches: Batches) -> Batches:
     draft = child(path, f".draft-{uuid.uuid4().hex}")
     index: list[bytes] = []
     system.create_dir(path)
-    with system.open_output_stream(draft, None, 1 << 20) as file, zipfile.ZipFile(file, "w") as zipped:
+    file = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    with file, zipfile.ZipFile(file, "w") as zipped:
         resources = [
             _add(zipped, f"archive/{_WARC_NAME}", _records(chain([first], pages), date, index)),
             _add(zipped, "indexes/index.cdxj", sorted(index)),

@@ -51,7 +51,9 @@ def read_members(file: pa.NativeFile) -> list[Member]:
         name_at = at + _DIRECTORY_ENTRY[1].size
         extra_at, at = name_at + lengths[0], name_at + sum(lengths)
         wide = iter(_zip64_values(directory[extra_at : extra_at + lengths[1]]))
-        _, packed, header = (next(wide, v) if v == _SEE_ZIP64 else v for v in (full, packed, header))
+        _, packed, header = (
+            next(wide, value) if value == _SEE_ZIP64 else value for value in (full, packed, header)
+        )
         header_size = _LOCAL_HEADER[1].size
         start = header + header_size + sum(_parse(_LOCAL_HEADER, file.read_at(header_size, header)))
         name = directory[name_at:extra_at].decode(errors="replace")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import recipe
 from tillroll.llm.archives import read_archives, write_archives
+from tillroll.llm.minhash import as_hex, with_fingerprints
 from tillroll.llm.neighbours import PivotIndex, quantised
 from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.quality import resample_by_quality
@@ -103,6 +104,12 @@ def source_mix(spark: SparkSession, folder: Location) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_fingerprints(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's MinHash fingerprint in hexadecimal."""
+    docs = with_fingerprints(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", as_hex("fingerprint").alias("fingerprint"))
+
+
 def near_duplicates(spark: SparkSession, folder: Location) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = recipe.group_near_duplicates(read_table(spark, folder, "documents"))
@@ -112,3 +119,17 @@ def near_duplicates(spark: SparkSession, folder: Location) -> DataFrame:
 def _total_length(spans: str) -> Column:
     nothing = F.lit(0).cast("long")
     return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
+
+
+JOBS = (
+    packed_pieces,
+    quality_selection,
+    nearest_vectors,
+    repeated_strings,
+    repeated_passages,
+    archived_pages,
+    personal_data_report,
+    source_mix,
+    document_fingerprints,
+    near_duplicates,
+)

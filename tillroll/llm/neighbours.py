@@ -32,7 +32,7 @@ QUERIES_PER_BLOCK = 1024
 
 _FITTING_ROUNDS = 5
 _NO_SCORE = -(2**63)
-# Distances are rounded, so a bound must be missed by this share of the lengths to rule anything out.
+# Distances are rounded, so every bound is loosened by this share of the lengths.
 _SLACK = 1e-6
 
 
@@ -116,7 +116,8 @@ class PivotIndex:
     ):
         rows = store("vectors", _usable(vectors, id_column, vector_column))
         square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-        count, size, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+        extent = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(square))
+        count, size, longest = extent.first()
         self._space = space = _Space(size or 1, math.sqrt(longest or 0))
         sample = rows.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"]
         points = space.lifted(space.matrix(sample.combine_chunks()))
@@ -165,9 +166,9 @@ class PivotIndex:
         )
         floor = F.coalesce("floor", F.lit(_NO_SCORE))
         found = search(asked.join(floors, "id", "left").withColumn("floor", floor))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     def _search(
         self, queries: DataFrame, k: int, exclude_own_id: bool, nearest_only: bool = False

@@ -19,7 +19,7 @@ CONTEXT_CHARS = 40
 CONTEXT_EFFECT = 0.3
 MIN_SCORE = 0.5
 
-_SPANS = "array<struct<start: int, place: int, end: int, kind: string, score: double, base: boolean>>"
+_SPANS = "array<struct<start int, place int, end int, kind string, score double, base boolean>>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def passes_luhn(digits: Column) -> Column:
     """The checksum of payment cards, for a string of digits."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     values = F.split(F.reverse(digits), "").cast("array<int>")
-    terms = F.transform(values, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
+    terms = F.transform(values, lambda v, i: F.when(i % 2 == 1, doubled[v]).otherwise(v))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 

@@ -22,6 +22,7 @@ def span_lists(
     bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Array:
     """Each text's spans, counted from its own beginning."""
-    spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
+    origins = bounds[rows]
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     firsts = np.searchsorted(rows, np.arange(len(bounds)))
     return pa.ListArray.from_arrays(firsts.astype(np.int32), spans)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _WRITER_OPTIONS = {
 }
 
 _folders: WeakKeyDictionary[DataFrame, SharedFile] = WeakKeyDictionary()
+_switching = Lock()
 
 
 def store(purpose: str, *steps: DataFrame) -> DataFrame:
@@ -46,9 +48,13 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Switch the setting on for a while. Only the thread that found it off switches it back."""
+    with _switching:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            with _switching:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
