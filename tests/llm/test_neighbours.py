@@ -34,6 +34,7 @@ def test_job_on_generated_embeddings(spark, generated):
 @pytest.mark.parametrize("dimensions, max_pivots, shard", [(2, 3, 2048), (3, 1024, 100)])
 def test_clusters_with_a_hot_vector(spark, monkeypatch, dimensions, max_pivots, shard):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", shard)
+    monkeypatch.setattr(neighbours, "MAX_RINGS", 30)
     numbers = np.random.default_rng(6)
     centres = numbers.integers(-60, 60, (12, dimensions))
     points = centres[numbers.integers(0, 12, 4500)] + numbers.integers(-9, 9, (4500, dimensions))

@@ -14,6 +14,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ColumnOrName
 from tillroll.llm.support.arrays import ranges, runs_of
 from tillroll.llm.support.packets import pack, records_of, unpack
+from tillroll.llm.support.prefix_sums import with_prefix_sum
 from tillroll.llm.support.scratch import discard, store
 from tillroll.llm.support.tasks import Batches, map_batches, map_groups
 
 SHARD_VECTORS = 2048
 ANNULUS_VECTORS = 256
 QUERIES_PER_BLOCK = 1024
+# The directory that routes the queries has at most this many entries, plus one per pivot.
+MAX_RINGS = 8192
 
 _FITTING_ROUNDS = 5
 _NO_SCORE = -(2**63)
@@ -88,19 +93,18 @@ class _Space:
         return np.clip(exact, _NO_SCORE + 1, 2**63 - 1).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class _Directory:
-    """Per pivot in use: where it is, the distances of its vectors, and its number of shards."""
+class _Ring(NamedTuple):
+    """Neighbouring shards of one pivot, and the distances that their vectors lie between."""
 
-    numbers: np.ndarray
-    pivots: np.ndarray
-    inner: np.ndarray
-    outer: np.ndarray
-    shards: np.ndarray
+    pivot: int
+    first_shard: int
+    last_shard: int
+    inner: float
+    outer: float
 
 
 class PivotIndex:
-    """All vectors of a table, in stored shards of one pivot each that are sorted by distance.
+    """All vectors of a table, sorted by pivot and distance and stored in shards of equal size.
 
     At most ``max_pivots`` pivots are fitted on at most ``sample_size`` vectors; they affect only
     the speed. A pivot with many vectors, even equal ones, gets as many shards as it needs.
@@ -125,22 +129,15 @@ class PivotIndex:
 
         schema = "id long, vector array<long>, pivot long, distance double"
         keyed = store("keys", map_batches(rows, partial(_key, space, pivots), schema))
-        cells = keyed.groupBy("pivot").agg(
-            F.min("distance"), F.max("distance"), F.ceil(F.count("*") / SHARD_VECTORS).alias("n")
-        )
-        numbers, *extents = (column.to_numpy() for column in cells.toArrow().columns)
-        self._directory = _Directory(numbers, pivots[numbers], *extents)
-        self._stride = stride = max(1, len(pivots))
-        shard = F.pmod(F.xxhash64("id"), "n") * stride + F.col("pivot")
-        dealt = keyed.join(F.broadcast(cells.select("pivot", "n")), "pivot")
-        shards = map_groups(
-            dealt.withColumn("shard", shard),
-            "shard",
-            partial(_sorted_shard, space),
-            "shard long, entries binary",
-        )
-        self._shards = store("shards", shards)
+        ranked = with_prefix_sum(keyed, ["pivot"], ["distance", "id"], F.lit(1), "rank")
         discard(rows, keyed)
+        per_pivot = count // SHARD_VECTORS + 1
+        shard = F.col("pivot") * per_pivot + F.floor(F.col("rank") / SHARD_VECTORS)
+        schema = "shard long, pivot long, inner double, outer double, entries binary"
+        fill = partial(_sorted_shard, space)
+        shards = map_groups(ranked.withColumn("shard", shard), "shard", fill, schema)
+        self._shards = store("shards", shards)
+        self._pivots, self._rings = pivots, _rings(self._shards, per_pivot)
 
     def top_k(
         self,
@@ -173,11 +170,10 @@ class PivotIndex:
     def _search(
         self, queries: DataFrame, k: int, exclude_own_id: bool, nearest_only: bool = False
     ) -> DataFrame:
-        route = partial(_route, self._space, self._directory, nearest_only)
-        blocks = map_batches(queries, route, "pivot long, first long, last long, probes binary")
-        visits = blocks.select("pivot", "probes", F.explode(F.sequence("first", "last")).alias("n"))
-        shard = F.col("n") * self._stride + F.col("pivot")
-        meetings = visits.select(shard.alias("shard"), "probes").join(self._shards, "shard")
+        route = partial(_route, self._space, self._pivots, self._rings, nearest_only)
+        blocks = map_batches(queries, route, "first long, last long, probes binary")
+        visits = blocks.select("probes", F.explode(F.sequence("first", "last")).alias("shard"))
+        meetings = visits.join(self._shards.select("shard", "entries"), "shard")
         scan = partial(_scan, self._space, k, exclude_own_id)
         return map_batches(meetings, scan, "query_id long, vec_id long, score long")
 
@@ -231,7 +227,9 @@ def _sorted_shard(space: _Space, shard: int, rows: pa.Table) -> pa.Table:
         distance=rows["distance"].to_numpy(),
         vector=space.matrix(rows["vector"].combine_chunks()),
     )
-    return pa.table({"shard": [shard], "entries": [pack(entries)]})
+    inner, outer = entries["distance"][[0, -1]]
+    described = {"shard": shard, "pivot": rows["pivot"][0].as_py(), "inner": inner, "outer": outer}
+    return pa.Table.from_pylist([described | {"entries": pack(entries)}])
 
 
 def _gaps(distances: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
@@ -239,32 +237,39 @@ def _gaps(distances: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.nda
     return np.maximum(np.maximum(inner - distances, distances - outer), 0)
 
 
-def _route(space: _Space, directory: _Directory, nearest_only: bool, batches: Batches) -> Batches:
-    """Blocks of queries, each with a pivot and the first and last of its shards to visit."""
-    for block in _blocks(batches) if len(directory.pivots) else ():
+def _rings(shards: DataFrame, per_pivot: int) -> list[_Ring]:
+    """The directory of an index. Shards share a ring as far as needed to keep it short."""
+    width = max(1, math.ceil(shards.count() / MAX_RINGS))
+    rings = shards.groupBy("pivot", F.floor(F.col("shard") % per_pivot / width).alias("ring"))
+    extents = rings.agg(F.min("shard"), F.max("shard"), F.min("inner"), F.max("outer"))
+    return sorted(_Ring(*row) for row in extents.drop("ring").collect())
+
+
+def _route(
+    space: _Space, pivots: np.ndarray, rings: list[_Ring], nearest_only: bool, batches: Batches
+) -> Batches:
+    """Blocks of queries, each with the first and the last of the shards that it is to visit."""
+    in_use = np.unique([ring.pivot for ring in rings])
+    for block in _blocks(batches) if rings else ():
         ids, floors = block["id"].to_numpy(), block["floor"].to_numpy()
-        vectors = space.matrix(block["vector"])
-        distances = _distances(space.lifted(vectors, as_queries=True), directory.pivots)
-        reach = space.reach(_squares(vectors), floors)[:, None]
-        if nearest_only:
-            visits = np.arange(len(directory.pivots)) == distances.argmin(axis=1, keepdims=True)
-        else:
-            # A vector is no nearer to the query's pivot than to its own, which is a second bound.
-            detours = distances - distances.min(axis=1, keepdims=True)
-            gaps = _gaps(distances, directory.inner, directory.outer)
-            visits = np.maximum(gaps, detours / 2) <= reach
-        for cell in np.flatnonzero(visits.any(axis=0)):
-            who, shards = visits[:, cell], directory.shards[cell]
-            probes = records_of(
-                space.probe,
-                id=ids[who],
-                distance=distances[who, cell],
-                vector=vectors[who],
-                floor=floors[who],
-            )
-            first, last = [probes["id"][0] % shards] * 2 if nearest_only else (0, shards - 1)
-            row = {"pivot": directory.numbers[cell], "first": first, "last": last}
-            yield pa.RecordBatch.from_pylist([row | {"probes": pack(probes)}])
+        probes = records_of(space.probe, id=ids, floor=floors, vector=space.matrix(block["vector"]))
+        distances = _distances(space.lifted(probes["vector"], as_queries=True), pivots)
+        homes = in_use[distances[:, in_use].argmin(axis=1)]
+        to_home = distances[np.arange(len(ids)), homes]
+        reach = space.reach(_squares(probes["vector"]), floors)
+        for ring, following in zip_longest(rings, rings[1:]):
+            probes["distance"] = away = distances[:, ring.pivot]
+            if nearest_only:
+                is_outermost = following is None or following.pivot != ring.pivot
+                who = (homes == ring.pivot) & (is_outermost | (away <= ring.outer))
+                homes[who] = -1
+            else:
+                # No vector is nearer to the query's pivot than to its own, which is a second bound.
+                who = np.maximum(_gaps(away, ring.inner, ring.outer), (away - to_home) / 2) <= reach
+            if who.any():
+                last = ring.first_shard if nearest_only else ring.last_shard
+                visit = {"first": ring.first_shard, "last": last, "probes": pack(probes[who])}
+                yield pa.RecordBatch.from_pylist([visit])
 
 
 def _scan(space: _Space, k: int, exclude_own_id: bool, batches: Batches) -> Batches:
