@@ -13,6 +13,7 @@ from tillroll.llm import jobs
 from tillroll.llm.repeats import (
     countmin,
     difference_cover,
+    passages,
     range_sort,
     remove_repeated_passages,
     remove_repeated_strings,
@@ -68,6 +69,7 @@ def overlapping_rows():
 def finely_divided(monkeypatch):
     monkeypatch.setattr(texts, "PART_BYTES", 4000)
     monkeypatch.setattr(countmin, "ENTRIES_PER_TILE", 500)
+    monkeypatch.setattr(passages, "WINDOWS_PER_GROUP", 200)
     monkeypatch.setattr(strings, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(range_sort, "SUFFIXES_PER_RANGE", 400)
     monkeypatch.setattr(range_sort, "MAX_PASSES", 2)
@@ -92,6 +94,14 @@ def test_odd_tables(spark, rows):
     assert found(remove_repeated_passages(documents(spark, rows))) == by_words(rows, 50)
 
 
+def test_relays_between_very_many_parts_change_nothing(spark, finely_divided, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(range_sort, "MAX_PASSES", 1)
+    rows = overlapping_rows()
+    assert found(remove_repeated_passages(documents(spark, rows), 7)) == by_words(rows, 7)
+    assert found(remove_repeated_strings(documents(spark, rows), 11)) == by_bytes(rows, 11)
+
+
 def test_a_saturated_sketch_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(countmin, "CELLS_PER_KEY", 0.01)
     rows = overlapping_rows()

@@ -7,7 +7,7 @@ import xxhash
 
 from tests.llm.corpora import documents, identified, odd_rows, stored_rows
 from tillroll.llm import jobs, simhash
-from tillroll.llm.support import components
+from tillroll.llm.support import components, packets
 
 
 def fingerprint(text):
@@ -36,6 +36,7 @@ def unsigned(groups):
 def test_chains_and_crowds_over_several_passes(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "VARIANTS_PER_TASK", 60_000)
     monkeypatch.setattr(simhash, "_TASKS_PER_PASS", 4)
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 3)
     numbers = random.Random(10)
     values = [numbers.getrandbits(64) for _ in range(30)]
     for _ in range(600):

@@ -8,7 +8,6 @@ cells have reached two. Collisions only ever raise a cell, so no repeated key is
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +29,14 @@ _CELL = np.dtype([("index", "u8"), ("count", "u1")])
 KeyReader = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
-@dataclass(frozen=True)
 class CountMin:
-    """The shape of a sketch: ``DEPTH`` rows of ``width`` cells, merged in tiles of ``tile``."""
+    """A sketch for about so many ``keys``. A wrong guess costs time, never results."""
 
-    width: int
-    tile: int
-
-    @classmethod
-    def sized_for(cls, spark: SparkSession, keys: float) -> "CountMin":
-        """A sketch for about so many keys. A wrong guess costs time, never results."""
-        width = max(1, math.ceil(keys * CELLS_PER_KEY))
+    def __init__(self, spark: SparkSession, keys: float):
         tiles = group_count(spark, keys * DEPTH, ENTRIES_PER_TILE)
-        return cls(width, math.ceil(width * DEPTH / tiles))
+        self._width = max(1, math.ceil(keys * CELLS_PER_KEY))
+        self._tile = math.ceil(self._width * DEPTH / tiles)
+        self._to_tiles = packets.Route(_CELL, tiles)
 
     def crowded_cells(self, parts: Parts, read_keys: KeyReader) -> DataFrame:
         """Packets that tell each part which of its cells count two or more in the merged sketch."""
@@ -53,11 +47,12 @@ class CountMin:
             return pa.concat_tables(rows)
 
         sketches = map_groups(parts.rows, "address", sketch, packets.SCHEMA)
-        return packets.answer(sketches, _CELL, _merge_tile)
+        to_parts = packets.Route("u8", parts.count)
+        return packets.answer(sketches, self._to_tiles, to_parts, _merge_tile)
 
     def estimated_repeated(self, hashes: np.ndarray, crowded: pa.Table) -> np.ndarray:
         """Which of a part's keys have an estimate of two or more, given its crowded cells."""
-        cells = np.append(np.sort(packets.receive(crowded, "u8")), np.uint64(self.width * DEPTH))
+        cells = np.append(np.sort(packets.receive(crowded, "u8")), np.uint64(self._width * DEPTH))
         suspects = np.arange(len(hashes))
         for row in range(DEPTH):
             own = self._cells(hashes[suspects], row)
@@ -65,7 +60,7 @@ class CountMin:
         return suspects
 
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
-        return mix(hashes, row) % np.uint64(self.width) + np.uint64(row * self.width)
+        return mix(hashes, row) % np.uint64(self._width) + np.uint64(row * self._width)
 
     def _sketch_row(self, owners: np.ndarray, hashes: np.ndarray, row: int, part: int) -> pa.Table:
         """A document adds to a cell only once, and counters stop at two."""
@@ -75,7 +70,7 @@ class CountMin:
         starts, _ = runs_of(cells)
         shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
         filled = packets.records_of(_CELL, index=cells[starts], count=1 + shared)
-        return packets.send(filled, filled["index"] // np.uint64(self.tile), part)
+        return self._to_tiles.send(filled, filled["index"] // np.uint64(self._tile), part)
 
 
 def _merge_tile(_: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

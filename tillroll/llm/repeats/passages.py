@@ -12,9 +12,12 @@ from tillroll.llm.repeats.countmin import CountMin
 from tillroll.llm.repeats.cutting import SPANS, cut_out, span_lists
 from tillroll.llm.support import packets
 from tillroll.llm.support.arrays import merge_spans, runs_of, span_hashes
-from tillroll.llm.support.tasks import map_group_pairs
+from tillroll.llm.support.packets import Route
+from tillroll.llm.support.tasks import group_count, map_group_pairs
 from tillroll.llm.support.texts import Parts, Words, encoded_texts, read_part
 
+WINDOWS_PER_GROUP = 1 << 20
+
 _BYTES_PER_WORD = 6
 _WINDOW = np.dtype([("high", "u8"), ("low", "u8"), ("doc_id", "i8"), ("position", "u4")])
 _SCHEMA = f"doc_id long, n_words long, removed {SPANS}, kept binary"
@@ -36,12 +39,14 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     parts = Parts.of(encoded_texts(docs, id_column, text_column))
-    sketch = CountMin.sized_for(docs.sparkSession, parts.total_bytes / _BYTES_PER_WORD)
+    windows = parts.total_bytes / _BYTES_PER_WORD
+    sketch = CountMin(docs.sparkSession, windows)
     crowded = sketch.crowded_cells(parts, partial(_window_keys, window_words))
 
-    nominate = partial(_nominate, window_words, sketch)
+    to_groups = Route(_WINDOW, group_count(docs.sparkSession, windows, WINDOWS_PER_GROUP))
+    nominate = partial(_nominate, window_words, sketch, to_groups)
     candidates = map_group_pairs(parts.rows, crowded, "address", nominate, packets.SCHEMA)
-    repeats = packets.answer(candidates, _WINDOW, _judge)
+    repeats = packets.answer(candidates, to_groups, Route("u4", parts.count), _judge)
     cleaned = map_group_pairs(parts.rows, repeats, "address", partial(_cut, window_words), _SCHEMA)
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
@@ -53,7 +58,7 @@ def _window_keys(size: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]
 
 
 def _nominate(
-    size: int, sketch: CountMin, address: int, part: pa.Table, crowded: pa.Table
+    size: int, sketch: CountMin, route: Route, address: int, part: pa.Table, crowded: pa.Table
 ) -> pa.Table:
     ids, texts = read_part(part)
     words = Words(texts)
@@ -65,9 +70,9 @@ def _nominate(
         _WINDOW, high=high, low=low, doc_id=ids[rows[chosen]], position=firsts[chosen]
     )
     later, positions = _judge(address, windows)
-    groups = windows["high"][~later] % np.uint64(max(1, sketch.width // sketch.tile))
+    groups = windows["high"][~later] % np.uint64(route.addresses)
     return pa.concat_tables(
-        [packets.send(windows[~later], groups, address), packets.settled(positions, address)]
+        [route.send(windows[~later], groups, address), packets.settled(positions, address)]
     )
 
 

@@ -9,10 +9,11 @@ suffix that equals a splitter is answered at home, so no frequent prefix can swe
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +56,21 @@ class Ordering(Protocol):
 
 @dataclass(frozen=True)
 class Ranking:
-    """Stored packets with the ``position`` and ``rank`` of suffixes. A rank fits ``width`` bytes."""
+    """Stored packets with each suffix's ``position`` and a ``rank`` that fits ``width`` bytes."""
 
     replies: DataFrame
     width: int
     passes: int
 
 
+class _Outgoing(NamedTuple):
+    """What a block sends to which ranges, and the replies that it could give itself."""
+
+    records: np.ndarray
+    targets: np.ndarray
+    settled: np.ndarray
+
+
 def rank_type(width: int) -> np.dtype:
     return np.dtype([("position", "u4"), ("rank", "u4" if width <= 4 else "u8")])
 
@@ -83,14 +92,13 @@ def rank_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Ranki
     width = math.ceil(((ranges.count // 2 + 1) * stride).bit_length() / 8)
     record, reply = np.dtype([("position", "u4"), *ordering.fields]), rank_type(width)
 
-    def dispatch(block: Block, _: np.ndarray, starts: np.ndarray, targets: np.ndarray) -> Batches:
+    def dispatch(block: Block, _: np.ndarray, starts: np.ndarray, targets: np.ndarray) -> _Outgoing:
         tied = targets % 2 == 1
         known = (targets[tied] // 2 + 1) * stride - 1
         at_home = packets.records_of(reply, position=starts[tied], rank=known)
-        starts, targets = starts[~tied], targets[~tied]
-        records = packets.records_of(record, position=starts, **ordering.describe(block, starts))
-        yield from packets.settled(at_home, block["address"]).to_batches()
-        yield from packets.send(records, targets, block["address"]).to_batches()
+        described = ordering.describe(block, starts[~tied])
+        records = packets.records_of(record, position=starts[~tied], **described)
+        return _Outgoing(records, targets[~tied], at_home)
 
     def respond(target: int, records: np.ndarray) -> tuple[slice, np.ndarray]:
         if len(records) >= stride:
@@ -98,7 +106,7 @@ def rank_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Ranki
         ranks = target // 2 * stride + ordering.rank(records)
         return slice(None), packets.records_of(reply, position=records["position"], rank=ranks)
 
-    return Ranking(ranges.exchange(dispatch, record, respond), width, ranges.passes)
+    return Ranking(ranges.exchange(dispatch, record, reply, respond), width, ranges.passes)
 
 
 def later_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> DataFrame:
@@ -108,21 +116,21 @@ def later_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Data
     """
     record = np.dtype([("position", "u4"), ("owner", "i8"), *ordering.fields])
 
-    def dispatch(block: Block, which: np.ndarray, starts: np.ndarray, targets: np.ndarray) -> Batches:
+    def dispatch(
+        block: Block, which: np.ndarray, starts: np.ndarray, targets: np.ndarray
+    ) -> _Outgoing:
         owners = packets.unpack(block["owners"], "i8")[which]
         later = targets % 2 == 1
         later[later] = _after_first_owner(targets[later], owners[later])
-        yield from packets.settled(starts[later].astype("u4"), block["address"]).to_batches()
-        starts, targets, owners = starts[~later], targets[~later], owners[~later]
-        described = ordering.describe(block, starts)
-        records = packets.records_of(record, position=starts, owner=owners, **described)
-        yield from packets.send(records, targets, block["address"]).to_batches()
+        described = ordering.describe(block, starts[~later]) | {"owner": owners[~later]}
+        records = packets.records_of(record, position=starts[~later], **described)
+        return _Outgoing(records, targets[~later], starts[later].astype("u4"))
 
     def respond(_: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         later = _after_first_owner(ordering.rank(records), records["owner"].copy())
         return later, records["position"][later]
 
-    return _Ranges(strings, ordering, count).exchange(dispatch, record, respond)
+    return _Ranges(strings, ordering, count).exchange(dispatch, record, "u4", respond)
 
 
 def _after_first_owner(ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -145,22 +153,31 @@ class _Ranges:
         self._strings, self._ordering = strings, ordering
 
     def exchange(
-        self, dispatch: Callable[..., Batches], record: np.dtype, respond: packets.Responder
+        self,
+        dispatch: Callable[..., _Outgoing],
+        record: DTypeLike,
+        reply: DTypeLike,
+        respond: packets.Responder,
     ) -> DataFrame:
         """Send every suffix to its range through ``dispatch``, and store the replies."""
         ordering, splitters = self._ordering, self._splitters
+        blocks = (self._strings.agg(F.max("address")).first()[0] or 0) + 1
+        out, back = packets.Route(record, self.count), packets.Route(reply, blocks)
 
         def one_pass(number: int) -> DataFrame:
             due = range(*(self.count * n // self.passes for n in (number, number + 1)))
 
-            def route(batches: Batches) -> Batches:
+            def send(batches: Batches) -> Batches:
                 for block in blocks_of(batches):
-                    starts = ordering.starts(block)
+                    starts, home = ordering.starts(block), block["address"]
                     offsets = starts * ordering.width
                     which, targets = _locate(block["symbols"], offsets, splitters.value, due)
-                    yield from dispatch(block, which, starts[which], targets)
+                    outgoing = dispatch(block, which, starts[which], targets)
+                    yield from packets.settled(outgoing.settled, home).to_batches()
+                    yield from out.send(outgoing.records, outgoing.targets, home).to_batches()
 
-            return packets.answer(map_batches(self._strings, route, packets.SCHEMA), record, respond)
+            sent = map_batches(self._strings, send, packets.SCHEMA)
+            return packets.answer(sent, out, back, respond)
 
         return store("sorted", *map(one_pass, range(self.passes)))
 

@@ -54,7 +54,7 @@ def remove_repeated_strings(
         raise ValueError("a string needs at least one byte")
     parts = Parts.of(encoded_texts(docs, id_column, text_column))
     anchoring = _Anchoring(min_bytes)
-    sketch = CountMin.sized_for(docs.sparkSession, parts.total_bytes * anchoring.density)
+    sketch = CountMin(docs.sparkSession, parts.total_bytes * anchoring.density)
     crowded = sketch.crowded_cells(parts, anchoring.keys)
     cut = partial(_cut_segments, anchoring, sketch)
     segments = store("segments", map_group_pairs(parts.rows, crowded, "address", cut, _SEGMENTS))

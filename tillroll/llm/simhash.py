@@ -12,6 +12,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,11 +110,12 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
     )
     tasks = group_count(distinct.sparkSession, distinct.count() * len(flips), VARIANTS_PER_TASK)
     passes = min(MAX_PASSES, 1 << int(math.log2(max(1, tasks / _TASKS_PER_PASS))))
-    buckets = math.ceil(tasks / passes)
+    route = packets.Route(_VARIANT, math.ceil(tasks / passes))
+    dealt = distinct.repartition(route.addresses, "fingerprint")
 
     def one_pass(number: int) -> DataFrame:
-        emit = partial(_emit_variants, flips, buckets, number, passes)
-        variants = map_batches(distinct.repartition(buckets, "fingerprint"), emit, packets.SCHEMA)
+        emit = partial(_emit_variants, flips, route, number, passes)
+        variants = route.deliver(map_batches(dealt, emit, packets.SCHEMA))
         meet = partial(_link_collisions, flips, max_distance)
         return map_groups(variants, "address", meet, components.SCHEMA)
 
@@ -128,7 +130,7 @@ def _pass_of(values: np.ndarray, passes: int) -> np.ndarray:
 
 
 def _emit_variants(
-    flips: np.ndarray, buckets: int, number: int, passes: int, batches: Batches
+    flips: np.ndarray, route: packets.Route, number: int, passes: int, batches: Batches
 ) -> Batches:
     due = [np.flatnonzero(_pass_of(flips, passes) == number ^ own) for own in range(passes)]
     at_once = math.ceil(VARIANTS_PER_TASK * passes / len(flips) / 2)
@@ -139,7 +141,8 @@ def _emit_variants(
             chosen = np.concatenate([due[own] for own in own_passes])
             values = np.repeat(fingerprints, [len(due[own]) for own in own_passes]) ^ flips[chosen]
             variants = packets.records_of(_VARIANT, value=values, flips=chosen)
-            yield from packets.send(variants, mix(values) % np.uint64(buckets), 0).to_batches()
+            buckets = mix(values) % np.uint64(route.addresses)
+            yield from route.send(variants, buckets, TaskContext.get().partitionId()).to_batches()
 
 
 def _link_collisions(flips: np.ndarray, max_distance: int, _: int, group: pa.Table) -> pa.Table:

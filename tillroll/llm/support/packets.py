@@ -1,27 +1,94 @@
-"""Shuffling billions of tiny records as a few rows.
+"""Shuffling billions of tiny records as far fewer rows.
 
 A Spark row costs far more than a record of ten bytes. So a task bundles all its records for one
 address into one compressed *packet*, Spark shuffles the packets by address, and the receiving task
 gets one NumPy array. Callers choose enough addresses to keep that array small.
 """
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.support.arrays import runs_of
-from tillroll.llm.support.tasks import map_groups
+from tillroll.llm.support.tasks import arrow_schema, map_groups
 
-SCHEMA = "address long, sender long, payload binary"
+# The last two columns hold one number per record, where the records of a packet differ in them.
+SCHEMA = "address long, sender long, payload binary, addresses binary, senders binary"
+# With more addresses than this, packets would get so small that a second shuffle costs less.
+MAX_FAN_OUT = 1 << 14
 
 # Takes an address and its records. Returns which records get a reply, and one reply for each.
 Responder = Callable[[int, np.ndarray], tuple[np.ndarray | slice, np.ndarray]]
 
 
+class Route:
+    """The way that records of one type take to a number of addresses, counted from 0.
+
+    Where there are very many, a packet first goes to a relay for a whole range of addresses, which
+    bundles the records of many senders anew. Packets thus stay large at any size of the corpus.
+    """
+
+    def __init__(self, record: DTypeLike, addresses: int):
+        self.record, self.addresses = np.dtype(record), addresses
+        hops = max(1, math.ceil(math.log(addresses, MAX_FAN_OUT)))
+        self._fan_out = math.ceil(addresses ** (1 / hops))
+        self._spans = [self._fan_out**hop for hop in reversed(range(hops))]
+
+    def send(self, records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
+        """The packets that start the records on their way."""
+        return _bundle(records, addresses, self._spans[0], sender)
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """Take sent packets through the relays, if any, until each has its final address."""
+        for span in self._spans[1:]:
+            relay = F.xxhash64("address", F.floor(F.col("sender") / self._fan_out))
+            forward = partial(self._forward, span)
+            packets = map_groups(packets.withColumn("relay", relay), "relay", forward, SCHEMA)
+        return packets
+
+    def _forward(self, span: int, _: int, group: pa.Table) -> pa.Table:
+        is_settled = pc.field("address") < 0
+        travelling = group.filter(~is_settled)
+        records, senders = _open(travelling, self.record)
+        addresses = _joined(_unpacked(travelling["addresses"], "u4"), "u4")
+        relay = pc.min(group["sender"]).as_py() // self._fan_out
+        forwarded = _bundle(records, addresses, span, relay, senders=senders)
+        return pa.concat_tables([forwarded, group.filter(is_settled).drop_columns("relay")])
+
+
+def answer(packets: DataFrame, out: Route, back: Route, respond: Responder) -> DataFrame:
+    """Bring the records of each address together, and deliver the replies to their senders."""
+
+    def step(address: int, group: pa.Table) -> pa.Table:
+        if address < 0:
+            return group
+        records, senders = _open(group, out.record)
+        answered, replies = respond(address, records)
+        return back.send(replies, senders[answered], address)
+
+    replies = back.deliver(map_groups(out.deliver(packets), "address", step, SCHEMA))
+    home = F.when(F.col("address") < 0, F.col("sender")).otherwise(F.col("address"))
+    return replies.withColumn("address", home)
+
+
+def settled(replies: np.ndarray, sender: int) -> pa.Table:
+    """A packet of replies that the sender worked out itself, which :func:`answer` hands back."""
+    return _table([~sender], sender, {"payload": [pack(replies)]})
+
+
+def receive(packets: pa.Table, dtype: DTypeLike) -> np.ndarray:
+    """All records of some delivered packets."""
+    return _joined(_unpacked(packets["payload"], dtype), dtype)
+
+
 def records_of(dtype: DTypeLike, **fields: np.ndarray) -> np.ndarray:
     """A structured array from its fields."""
     records = np.empty(len(next(iter(fields.values()))), dtype)
@@ -42,50 +109,43 @@ def unpack(payload: bytes, dtype: DTypeLike) -> np.ndarray:
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
 
 
-def send(records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
-    """One packet for each address. Records keep their order within a packet."""
+def _bundle(
+    records: np.ndarray, addresses: np.ndarray, span: int, sender: int, **columns: np.ndarray
+) -> pa.Table:
+    """One packet for each range of ``span`` addresses."""
+    columns["payload"] = records
+    if span > 1:
+        columns["addresses"], addresses = addresses.astype("u4"), addresses // span
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    records, narrow = records.take(order), narrow[order]
-    starts, lengths = runs_of(narrow)
-    payloads = [pack(records[start : start + length]) for start, length in zip(starts, lengths)]
-    return _table(narrow[starts].tolist(), sender, payloads)
-
+    starts, _ = runs_of(narrow[order])
+    packed = {
+        name: [pack(part) for part in np.split(values.take(order), starts)[1:]]
+        for name, values in columns.items()
+    }
+    return _table(narrow[order[starts]].tolist(), sender, packed)
 
-def settled(replies: np.ndarray, sender: int) -> pa.Table:
-    """A packet of replies that the sender worked out itself, which :func:`answer` hands back."""
-    return _table([-1 - sender], sender, [pack(replies)])
 
+def _open(packets: pa.Table, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """All records of some packets, and who first sent each."""
+    parts = _unpacked(packets["payload"], dtype)
+    if packets["senders"].null_count:
+        senders = np.repeat(packets["sender"].to_numpy(), [len(part) for part in parts])
+    else:
+        senders = _joined(_unpacked(packets["senders"], "i8"), "i8")
+    return _joined(parts, dtype), senders
 
-def receive(packets: pa.Table, dtype: DTypeLike) -> np.ndarray:
-    """All records of some packets."""
-    return _open(packets, dtype)[0]
-
-
-def answer(packets: DataFrame, dtype: DTypeLike, respond: Responder) -> DataFrame:
-    """Bring the records of each address together, and address the replies to their senders."""
-
-    def step(address: int, group: pa.Table) -> pa.Table:
-        if address < 0:
-            return _table(group["sender"].to_pylist(), address, group["payload"].to_pylist())
-        records, sizes = _open(group, dtype)
-        answered, replies = respond(address, records)
-        return send(replies, np.repeat(group["sender"].to_numpy(), sizes)[answered], address)
 
-    return map_groups(packets, "address", step, SCHEMA)
+def _unpacked(payloads: pa.ChunkedArray, dtype: DTypeLike) -> list[np.ndarray]:
+    return [unpack(payload.as_py(), dtype) for payload in payloads]
 
 
-def _open(packets: pa.Table, dtype: DTypeLike) -> tuple[np.ndarray, list[int]]:
-    parts = [unpack(payload.as_py(), dtype) for payload in packets["payload"]]
-    joined = np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)])
-    return joined.view(dtype), [len(part) for part in parts]
+def _joined(parts: list[np.ndarray], dtype: DTypeLike) -> np.ndarray:
+    as_bytes = [part.view(np.uint8) for part in parts]
+    return np.concatenate([np.empty(0, np.uint8), *as_bytes]).view(dtype)
 
 
-def _table(addresses: list[int], sender: int, payloads: list[bytes]) -> pa.Table:
-    return pa.table(
-        {
-            "address": pa.array(addresses, pa.int64()),
-            "sender": pa.array([sender] * len(payloads), pa.int64()),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
+def _table(addresses: list[int], sender: int, packed: dict[str, list[bytes]]) -> pa.Table:
+    count, schema = len(addresses), arrow_schema(SCHEMA)
+    columns = {"address": addresses, "sender": [sender] * count} | packed
+    return pa.table([columns.get(name, [None] * count) for name in schema.names], schema=schema)

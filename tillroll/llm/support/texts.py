@@ -84,6 +84,7 @@ class Parts:
     """
 
     rows: DataFrame
+    count: int
     total_bytes: int
 
     @classmethod
@@ -91,7 +92,8 @@ class Parts:
         row_overhead = 64
         total = texts.agg(F.sum(F.length("text") + row_overhead)).first()[0] or 0
         count = group_count(texts.sparkSession, total, PART_BYTES)
-        return cls(texts.withColumn("address", F.pmod(F.xxhash64("doc_id"), F.lit(count))), total)
+        address = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+        return cls(texts.withColumn("address", address), count, total)
 
 
 def read_part(part: pa.Table) -> tuple[np.ndarray, list[bytes]]:
