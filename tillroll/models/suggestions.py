@@ -22,7 +22,7 @@ def recommend_products(
     """Suggest ``k`` products to each customer that only others had bought before ``cutoff``.
 
     The model is item-based collaborative filtering (Deshpande and Karypis, 2004): each product
-    that a customer bought votes for the ``neighbours`` products that share most buyers with it.
+    that a customer bought votes for the ``neighbours`` products whose buyers are most alike.
     Where that leaves fewer than ``k`` untried ones, best-sellers fill the list.
     """
     sales = priced_sales(open_tables(spark, source)).where(F.col("order_date") < cutoff)
@@ -38,7 +38,10 @@ def recommend_products(
         "affinities",
     )
     is_itself = F.col("own") == F.col("product_id")
-    nearest = _best(affinities.where(~is_itself), "own", "affinity", neighbours)
+    square = F.max(F.when(is_itself, F.col("affinity")))
+    squares = square.over(Window.partitionBy("product_id")) * square.over(Window.partitionBy("own"))
+    cosines = affinities.withColumn("affinity", F.col("affinity") / F.sqrt(squares))
+    nearest = _best(cosines.where(~is_itself), "own", "affinity", neighbours)
     is_untried = ~F.array_contains("basket.product_id", F.col("product_id"))
     votes = (
         join_keyed(bought, nearest, "own")
