@@ -26,7 +26,7 @@ SUFFIXES_PER_RANGE = 1 << 19
 # The splitters are broadcast. Beyond this many ranges, the ranges grow instead.
 MAX_RANGES = 1 << 20
 # A large sort goes through its ranges in this many passes, to have less on disk at once.
-MAX_PASSES = 4
+MAX_PASSES = 3
 RANGES_PER_PASS = 32
 
 _SAMPLES_PER_RANGE = 32
@@ -112,14 +112,14 @@ def rank_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Ranki
 def later_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> DataFrame:
     """Stored packets with the positions whose prefix also occurs under a smaller owner.
 
-    Each block has packed ``owners``, one for each of its starts.
+    Each block has packed ``owners``: their ids, and then how many starts in a row each has.
     """
     record = np.dtype([("position", "u4"), ("owner", "i8"), *ordering.fields])
 
     def dispatch(
         block: Block, which: np.ndarray, starts: np.ndarray, targets: np.ndarray
     ) -> _Outgoing:
-        owners = packets.unpack(block["owners"], "i8")[which]
+        owners = np.repeat(*packets.unpack(block["owners"], "i8").reshape(2, -1))[which]
         later = targets % 2 == 1
         later[later] = _after_first_owner(targets[later], owners[later])
         described = ordering.describe(block, starts[~later]) | {"owner": owners[~later]}

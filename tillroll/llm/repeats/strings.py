@@ -1,17 +1,20 @@
 """Removing repeated strings of bytes with a distributed suffix array.
 
-Sorting suffixes costs far more than reading text, so two lossless steps come first. A *window*, a
-string of the minimum length, can only be repeated if its *anchor* is: the smallest hash among its
-shorter substrings. Stretches of such windows are cut into *segments* at points that depend on
-their content, and equal segments enter the suffix array once, under their smallest id.
+Sorting suffixes costs far more than reading text, so what cannot matter is set aside first, without
+loss. A *window*, a string of the minimum length, can only be repeated if its *anchor* is: the
+smallest hash among its shorter substrings. Stretches of such windows are cut into *segments* at
+points that depend on their content. Equal segments count once, under their smallest id, and all
+that share an anchor with a different segment go into the suffix array.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.repeats import difference_cover, range_sort
@@ -34,9 +37,11 @@ from tillroll.operators.skew import join_keyed
 
 BLOCK_BYTES = 2 << 20
 
-_ANCHORS_PER_SEGMENT = 16
+_ANCHORS_PER_SEGMENT = 5
 _STEP_BYTES = 1 << 15
-_SEGMENTS = "address long, row long, doc_id long, start long, content binary"
+_SEGMENTS = "address long, row long, doc_id long, start long, text binary"
+_FLAGGED = "owner long, text binary, overlaps boolean"
+_VERDICTS = f"digest binary, owner long, spans {SPANS}"
 _SCHEMA = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
 
 
@@ -54,20 +59,19 @@ def remove_repeated_strings(
         raise ValueError("a string needs at least one byte")
     parts = Parts.of(encoded_texts(docs, id_column, text_column))
     anchoring = _Anchoring(min_bytes)
-    sketch = CountMin(docs.sparkSession, parts.total_bytes * anchoring.density)
-    crowded = sketch.crowded_cells(parts, anchoring.keys)
-    cut = partial(_cut_segments, anchoring, sketch)
-    segments = store("segments", map_group_pairs(parts.rows, crowded, "address", cut, _SEGMENTS))
-
-    identity = {
-        "digest": F.substring(F.unhex(F.sha2("content", 256)), 1, 16),
-        "length": F.length("content").cast("long"),
-    }
-    distinct = segments.groupBy("content").agg(F.min("doc_id").alias("owner"))
-    distinct = store("distinct-segments", distinct.withColumns(identity))
-    places = store("places", segments.withColumns(identity).drop("content"))
+    cut = partial(_cut_segments, min_bytes)
+    segments = store("segments", _with_shared_runs(parts, anchoring, cut, _SEGMENTS))
+    places = store("places", segments.withColumns(_identity()).drop("text"))
+    firsts = segments.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    firsts = store("distinct-segments", firsts)
     discard(segments)
 
+    flagged = _with_shared_runs(Parts.of(firsts), anchoring, _flag_overlapping, _FLAGGED)
+    content = F.when(F.col("overlaps"), F.col("text")).alias("content")
+    distinct = flagged.withColumns(_identity()).select("digest", "length", "owner", content)
+    distinct = store("flagged-segments", distinct)
+    discard(firsts)
+
     whole = F.array(F.struct(F.lit(0), "length")).cast(SPANS)
     removals = join_keyed(places, _repeated_spans(distinct, min_bytes), "digest").select(
         "address",
@@ -78,22 +82,38 @@ def remove_repeated_strings(
     return map_group_pairs(parts.rows, removals, "address", _remove, _SCHEMA)
 
 
+def _identity() -> dict[str, Column]:
+    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
+    return {"digest": digest, "length": F.length("text").cast("long")}
+
+
 def _repeated_spans(distinct: DataFrame, size: int) -> DataFrame:
     """Per segment, the spans of the windows that a segment with a smaller owner also has."""
-    count, total = distinct.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    count, total = distinct.dropna().agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
     blocks = group_count(distinct.sparkSession, total, BLOCK_BYTES)
-    dealt = distinct.withColumn("address", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+    block = F.pmod(F.xxhash64("digest"), F.lit(blocks))
+    dealt = distinct.withColumn("address", F.when(F.isnotnull("content"), block))
     concatenate = partial(_concatenate, size)
-    strings = store("blocks", map_groups(dealt, "address", concatenate, difference_cover.SCHEMA))
-    layout = store("layout", dealt.drop("content"))
+    strings = map_groups(dealt.dropna(), "address", concatenate, difference_cover.SCHEMA)
+    strings, layout = store("blocks", strings), store("layout", dealt.drop("content"))
     discard(distinct)
 
     level = difference_cover.Level(1, size, total, total - count * (size - 1))
     later = difference_cover.sort_suffixes(strings, level, range_sort.later_prefixes)
-    schema = f"digest binary, owner long, spans {SPANS}"
-    spans = store("spans", map_group_pairs(layout, later, "address", partial(_spans, size), schema))
+    spans = map_group_pairs(layout.dropna(), later, "address", partial(_spans, size), _VERDICTS)
+    unsorted = layout.where(F.isnull("address")).select("digest", "owner")
+    verdicts = store("verdicts", spans.unionByName(unsorted, allowMissingColumns=True))
     discard(layout, later)
-    return spans
+    return verdicts
+
+
+class _Runs(NamedTuple):
+    """Runs of window starts that share an anchor, with the number of their text in its part."""
+
+    rows: np.ndarray
+    anchors: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -110,8 +130,7 @@ class _Anchoring:
     def keys(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return self.runs(texts)[:2]
 
-    def runs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The text, anchor, start and end of every run of window starts that share an anchor."""
+    def runs(self, texts: list[bytes]) -> _Runs:
         data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for first in range(0, len(data) - self.size + 1, _STEP_BYTES):
@@ -128,7 +147,8 @@ class _Anchoring:
         rows = np.searchsorted(bounds, starts, "right") - 1
         inside = starts < limits[rows]
         rows, starts, ends = rows[inside], starts[inside], ends[inside]
-        return rows, mix(anchors[np.searchsorted(changes, starts, "right") - 1]), starts, ends
+        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+        return _Runs(rows, mix(anchors), starts, ends)
 
     @property
     def _offsets(self) -> range:
@@ -153,13 +173,29 @@ class _Anchoring:
         return hashes
 
 
+def _with_shared_runs(
+    parts: Parts,
+    anchoring: _Anchoring,
+    step: Callable[[int, np.ndarray, list[bytes], _Runs], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Give ``step`` each part's address, ids and texts, and the runs that may be shared."""
+    sketch = CountMin(parts.rows.sparkSession, parts.total_bytes * anchoring.density)
+
+    def second_pass(address: int, part: pa.Table, crowded: pa.Table) -> pa.Table:
+        ids, texts = read_part(part)
+        runs = anchoring.runs(texts)
+        shared = sketch.estimated_repeated(runs.anchors, crowded)
+        return step(address, ids, texts, _Runs(*(column[shared] for column in runs)))
+
+    cells = sketch.crowded_cells(parts, anchoring.keys)
+    return map_group_pairs(parts.rows, cells, "address", second_pass, schema)
+
+
 def _cut_segments(
-    anchoring: _Anchoring, sketch: CountMin, address: int, part: pa.Table, crowded: pa.Table
+    size: int, address: int, ids: np.ndarray, texts: list[bytes], shared: _Runs
 ) -> pa.Table:
-    ids, texts = read_part(part)
-    runs = anchoring.runs(texts)
-    chosen = sketch.estimated_repeated(runs[1], crowded)
-    rows, anchors, starts, ends = (column[chosen] for column in runs)
+    rows, anchors, starts, ends = shared
     opens = anchors % np.uint64(_ANCHORS_PER_SEGMENT) == 0
     opens[1:] |= starts[1:] != ends[:-1]
     # Periodic text may have no such anchor, so long texts are also cut at fixed distances.
@@ -167,7 +203,7 @@ def _cut_segments(
     opens[runs_of(rows, (starts - text_starts) // _STEP_BYTES)[0]] = True
 
     data, rows, starts = b"".join(texts), rows[opens], starts[opens]
-    ends = ends[np.roll(opens, -1)] + anchoring.size - 1
+    ends = ends[np.roll(opens, -1)] + size - 1
     contents = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     return pa.table(
         {
@@ -175,11 +211,16 @@ def _cut_segments(
             "row": rows,
             "doc_id": ids[rows],
             "start": starts,
-            "content": pa.array(contents, pa.binary()),
+            "text": pa.array(contents, pa.binary()),
         }
     )
 
 
+def _flag_overlapping(_: int, ids: np.ndarray, texts: list[bytes], shared: _Runs) -> pa.Table:
+    overlaps = np.bincount(shared.rows, minlength=len(texts)) > 0
+    return pa.table({"owner": ids, "text": pa.array(texts, pa.binary()), "overlaps": overlaps})
+
+
 def _concatenate(size: int, address: int, segments: pa.Table) -> pa.Table:
     """One block of segments, in which every whole window is marked and has its owner."""
     segments = segments.sort_by("digest")
@@ -192,7 +233,7 @@ def _concatenate(size: int, address: int, segments: pa.Table) -> pa.Table:
             "address": address,
             "symbols": b"".join(segments["content"].to_pylist()),
             "starts": np.packbits(marked).tobytes(),
-            "owners": packets.pack(np.repeat(segments["owner"].to_numpy(), windows)),
+            "owners": packets.pack(np.stack([segments["owner"].to_numpy(), windows])),
         }
     )
 
