@@ -42,8 +42,9 @@ class CountMin:
         """Packets that tell each part which of its cells count two or more in the merged sketch."""
 
         def sketch(address: int, part: pa.Table) -> pa.Table:
-            owners, hashes = read_keys(read_part(part)[1])
-            rows = [self._sketch_row(owners, hashes, row, address) for row in range(DEPTH)]
+            ids, texts = read_part(part)
+            numbers, hashes = read_keys(texts)
+            rows = [self._sketch_row(ids[numbers], hashes, row, address) for row in range(DEPTH)]
             return pa.concat_tables(rows)
 
         sketches = map_groups(parts.rows, "address", sketch, packets.SCHEMA)

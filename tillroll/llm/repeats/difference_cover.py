@@ -17,7 +17,6 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.repeats import range_sort
 from tillroll.llm.repeats.range_sort import Block, Ordering, Ranking, marked_starts, rank_type
@@ -92,13 +91,7 @@ def _deliver(
     def step(_: int, block: pa.Table, replies: pa.Table) -> pa.Table:
         return block_row(update(block.to_pylist()[0], packets.receive(replies, reply)))
 
-    def one_pass(number: int) -> DataFrame:
-        due = F.col("address") % ranking.passes == number
-        return map_group_pairs(
-            strings.where(due), ranking.replies.where(due), "address", step, SCHEMA
-        )
-
-    updated = store("blocks", *map(one_pass, range(ranking.passes)))
+    updated = store("blocks", map_group_pairs(strings, ranking.replies, "address", step, SCHEMA))
     discard(ranking.replies)
     return updated
 

@@ -22,12 +22,12 @@ from tillroll.llm.support.arrays import sliding
 from tillroll.llm.support.scratch import discard, store
 from tillroll.llm.support.tasks import Batches, group_count, map_batches
 
-SUFFIXES_PER_RANGE = 1 << 19
+SUFFIXES_PER_RANGE = 1 << 18
 # The splitters are broadcast. Beyond this many ranges, the ranges grow instead.
 MAX_RANGES = 1 << 20
 # A large sort goes through its ranges in this many passes, to have less on disk at once.
-MAX_PASSES = 3
-RANGES_PER_PASS = 32
+MAX_PASSES = 2
+RANGES_PER_PASS = 48
 
 _SAMPLES_PER_RANGE = 32
 # With that many samples, the odds of a range this many times its expected size are below 1e-20.
@@ -60,7 +60,6 @@ class Ranking:
 
     replies: DataFrame
     width: int
-    passes: int
 
 
 class _Outgoing(NamedTuple):
@@ -106,7 +105,7 @@ def rank_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Ranki
         ranks = target // 2 * stride + ordering.rank(records)
         return slice(None), packets.records_of(reply, position=records["position"], rank=ranks)
 
-    return Ranking(ranges.exchange(dispatch, record, reply, respond), width, ranges.passes)
+    return Ranking(ranges.exchange(dispatch, record, reply, respond), width)
 
 
 def later_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> DataFrame:
@@ -148,7 +147,7 @@ class _Ranges:
         self.size = max(_SAMPLES_PER_RANGE, math.ceil(suffixes / wanted))
         splitters = _sample_splitters(strings, ordering, _SAMPLES_PER_RANGE / self.size)
         self.count = 2 * len(splitters) + 1
-        self.passes = max(1, min(MAX_PASSES, wanted // RANGES_PER_PASS))
+        self._passes = max(1, min(MAX_PASSES, wanted // RANGES_PER_PASS))
         self._splitters = spark.sparkContext.broadcast(splitters)
         self._strings, self._ordering = strings, ordering
 
@@ -165,7 +164,7 @@ class _Ranges:
         out, back = packets.Route(record, self.count), packets.Route(reply, blocks)
 
         def one_pass(number: int) -> DataFrame:
-            due = range(*(self.count * n // self.passes for n in (number, number + 1)))
+            due = range(*(self.count * n // self._passes for n in (number, number + 1)))
 
             def send(batches: Batches) -> Batches:
                 for block in blocks_of(batches):
@@ -179,7 +178,7 @@ class _Ranges:
             sent = map_batches(self._strings, send, packets.SCHEMA)
             return packets.answer(sent, out, back, respond)
 
-        return store("sorted", *map(one_pass, range(self.passes)))
+        return store("sorted", *map(one_pass, range(self._passes)))
 
 
 def _sample_splitters(strings: DataFrame, ordering: Ordering, rate: float) -> np.ndarray:

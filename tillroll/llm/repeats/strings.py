@@ -3,8 +3,8 @@
 Sorting suffixes costs far more than reading text, so what cannot matter is set aside first, without
 loss. A *window*, a string of the minimum length, can only be repeated if its *anchor* is: the
 smallest hash among its shorter substrings. Stretches of such windows are cut into *segments* at
-points that depend on their content. Equal segments count once, under their smallest id, and all
-that share an anchor with a different segment go into the suffix array.
+points that depend on their content. Equal segments count once, under their smallest id. A second
+look, with longer anchors, finds what each may share with a different one, and that is sorted.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.repeats import difference_cover, range_sort
@@ -39,8 +40,10 @@ BLOCK_BYTES = 2 << 20
 
 _ANCHORS_PER_SEGMENT = 5
 _STEP_BYTES = 1 << 15
-_SEGMENTS = "address long, row long, doc_id long, start long, text binary"
-_FLAGGED = "owner long, text binary, overlaps boolean"
+_SEGMENTS = (
+    "address long, row long, doc_id long, start long, length long, digest binary, text binary"
+)
+_TRIMMED = "digest binary, owner long, skipped long, length long, content binary"
 _VERDICTS = f"digest binary, owner long, spans {SPANS}"
 _SCHEMA = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
 
@@ -58,22 +61,20 @@ def remove_repeated_strings(
     if min_bytes < 1:
         raise ValueError("a string needs at least one byte")
     parts = Parts.of(encoded_texts(docs, id_column, text_column))
-    anchoring = _Anchoring(min_bytes)
+    anchoring = _Anchoring(min_bytes, min_bytes // 2)
     cut = partial(_cut_segments, min_bytes)
     segments = store("segments", _with_shared_runs(parts, anchoring, cut, _SEGMENTS))
-    places = store("places", segments.withColumns(_identity()).drop("text"))
     firsts = segments.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     firsts = store("distinct-segments", firsts)
-    discard(segments)
 
-    flagged = _with_shared_runs(Parts.of(firsts), anchoring, _flag_overlapping, _FLAGGED)
-    content = F.when(F.col("overlaps"), F.col("text")).alias("content")
-    distinct = flagged.withColumns(_identity()).select("digest", "length", "owner", content)
-    distinct = store("flagged-segments", distinct)
+    trim = partial(_trim_segments, min_bytes)
+    closer_look = _Anchoring(min_bytes, min_bytes * 4 // 5)
+    trimmed = _with_shared_runs(Parts.of(firsts), closer_look, trim, _TRIMMED)
+    distinct = store("trimmed-segments", trimmed)
     discard(firsts)
 
     whole = F.array(F.struct(F.lit(0), "length")).cast(SPANS)
-    removals = join_keyed(places, _repeated_spans(distinct, min_bytes), "digest").select(
+    removals = join_keyed(segments, _repeated_spans(distinct, min_bytes), "digest").select(
         "address",
         "row",
         F.col("start").alias("origin"),
@@ -82,11 +83,6 @@ def remove_repeated_strings(
     return map_group_pairs(parts.rows, removals, "address", _remove, _SCHEMA)
 
 
-def _identity() -> dict[str, Column]:
-    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    return {"digest": digest, "length": F.length("text").cast("long")}
-
-
 def _repeated_spans(distinct: DataFrame, size: int) -> DataFrame:
     """Per segment, the spans of the windows that a segment with a smaller owner also has."""
     count, total = distinct.dropna().agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
@@ -118,9 +114,10 @@ class _Runs(NamedTuple):
 
 @dataclass(frozen=True)
 class _Anchoring:
-    """Anchors of windows of ``size`` bytes: the smallest hash of a substring of about half that."""
+    """Anchors of windows of ``size`` bytes: the smallest hash of about ``gram`` bytes in each."""
 
     size: int
+    gram: int
 
     @property
     def density(self) -> float:
@@ -152,8 +149,8 @@ class _Anchoring:
 
     @property
     def _offsets(self) -> range:
-        unit = 8 if self.size >= 16 else 1
-        return range(0, max(1, self.size // 2 - unit + 1), unit)
+        unit = 8 if self.gram >= 8 else 1
+        return range(0, max(1, self.gram - unit + 1), unit)
 
     @property
     def _choices(self) -> int:
@@ -211,14 +208,37 @@ def _cut_segments(
             "row": rows,
             "doc_id": ids[rows],
             "start": starts,
+            "length": ends - starts,
+            "digest": _digests(contents),
             "text": pa.array(contents, pa.binary()),
         }
     )
 
 
-def _flag_overlapping(_: int, ids: np.ndarray, texts: list[bytes], shared: _Runs) -> pa.Table:
-    overlaps = np.bincount(shared.rows, minlength=len(texts)) > 0
-    return pa.table({"owner": ids, "text": pa.array(texts, pa.binary()), "overlaps": overlaps})
+def _trim_segments(
+    size: int, _: int, ids: np.ndarray, texts: list[bytes], shared: _Runs
+) -> pa.Table:
+    """Of each segment, the ``content`` from its first shared window to its last, if it has any."""
+    firsts, counts = runs_of(shared.rows)
+    rows, bounds = shared.rows[firsts], bounds_of([len(text) for text in texts])
+    skipped, lengths = np.zeros((2, len(texts)), np.int64)
+    skipped[rows] = shared.starts[firsts] - bounds[rows]
+    lengths[rows] = shared.ends[firsts + counts - 1] + size - 1 - shared.starts[firsts]
+    cuts = zip(texts, skipped.tolist(), lengths.tolist())
+    contents = [text[start : start + length] or None for text, start, length in cuts]
+    return pa.table(
+        {
+            "digest": _digests(texts),
+            "owner": ids,
+            "skipped": skipped,
+            "length": lengths,
+            "content": pa.array(contents, pa.binary()),
+        }
+    )
+
+
+def _digests(segments: list[bytes]) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, segments), pa.binary())
 
 
 def _concatenate(size: int, address: int, segments: pa.Table) -> pa.Table:
@@ -246,7 +266,9 @@ def _spans(size: int, _: int, segments: pa.Table, later: pa.Table) -> pa.Table:
     rows = np.repeat(np.arange(len(bounds)), np.diff(bounds, append=len(repeated)))
     starts, lengths = runs_of(rows, repeated)
     starts, lengths = starts[repeated[starts] == 1], lengths[repeated[starts] == 1]
-    spans = span_lists(bounds, rows[starts], starts, starts + lengths + size - 1)
+    rows = rows[starts]
+    starts += segments["skipped"].to_numpy()[rows]
+    spans = span_lists(bounds, rows, starts, starts + lengths + size - 1)
     return pa.table({"digest": segments["digest"], "owner": segments["owner"], "spans": spans})
 
 

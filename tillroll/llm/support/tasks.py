@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,13 @@ Batches = Iterator[pa.RecordBatch]
 
 # Work is not cut finer than this share of a full group just to keep all cores busy.
 _SMALLEST_SHARE = 1 / 16
+_LARGE_ARRAY_BYTES = 31 << 20
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the batches of each partition through ``step``."""
     _share_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: step(batches), schema)
+    return rows.mapInArrow(lambda batches: _run(step, batches), schema)
 
 
 def map_groups(
@@ -24,7 +26,8 @@ def map_groups(
 ) -> DataFrame:
     """Call ``step`` with each value of ``key`` and its rows, which must fit in memory."""
     _share_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda keys, group: step(keys[0].as_py(), group), schema)
+    groups = rows.groupBy(key)
+    return groups.applyInArrow(lambda keys, group: _run(step, keys[0].as_py(), group), schema)
 
 
 def map_group_pairs(
@@ -37,7 +40,7 @@ def map_group_pairs(
     """Call ``step`` with each value of ``key`` and its rows in both tables."""
     _share_library(left.sparkSession)
     pairs = left.groupBy(key).cogroup(right.groupBy(key))
-    return pairs.applyInArrow(lambda keys, one, other: step(keys[0].as_py(), one, other), schema)
+    return pairs.applyInArrow(lambda keys, a, b: _run(step, keys[0].as_py(), a, b), schema)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -53,6 +56,15 @@ def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     return max(1, busy, math.ceil(total / per_group))
 
 
+def _run(step: Callable, *arguments: object) -> Batches | pa.Table:
+    """Free one large array first, after which the C allocator reuses memory for smaller ones.
+
+    Otherwise it asks the system for fresh pages for every temporary array, at a fifth of the time.
+    """
+    np.empty(_LARGE_ARRAY_BYTES, np.uint8)
+    return step(*arguments)
+
+
 def _share_library(spark: SparkSession) -> None:
     """Let local Python workers import the library from where this process found it."""
     context = spark.sparkContext
