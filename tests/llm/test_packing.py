@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,11 +67,13 @@ def test_encoder_equals_the_tokenizer(name):
     text = tokenizer_file(name).read_text(encoding="utf-8")
     encode, tokenizer = text_encoder(text), Tokenizer.from_str(text)
     tricky = st.sampled_from([*"aJsTéÉßÿ×İΣ.,!)'1 \n\x1c ̌", "'ll", "<|endoftext|>"])
+    texts = st.text() | st.text(st.characters(max_codepoint=255)) | st.lists(tricky).map("".join)
 
-    @given(st.text() | st.text(st.characters(max_codepoint=255)) | st.lists(tricky).map("".join))
+    @given(st.lists(texts, max_size=3))
     @settings(max_examples=1500, deadline=None)
-    def check(sample):
-        assert encode(sample.encode()) == packed_ids(tokenizer, sample)
+    def check(samples):
+        encoded = encode(pa.array([sample.encode() for sample in samples], pa.binary()))
+        assert encoded.to_pylist() == [packed_ids(tokenizer, sample) for sample in samples]
 
     check()
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -16,7 +17,6 @@ from tillroll.llm.support.texts import chunks, encoded_texts
 from tillroll.sources.files import Location, SharedFile
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
 
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -32,7 +32,8 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Latin-1 letters and then common marks. Those settings only lower-case these and cut between them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?#$%&*)]*)")
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = f"^(?P<letters>{_LETTER}+)(?P<marks>[.,:;!?#$%&*)]*)$"
 
 
 def token_pieces(
@@ -58,18 +59,25 @@ def token_pieces(
     return map_batches(encoded_texts(docs, id_column, text_column), step, _SCHEMA)
 
 
-def text_encoder(settings: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its packed ids, for a tokenizer given as JSON."""
+def text_encoder(settings: str) -> Callable[[pa.BinaryArray], pa.BinaryArray]:
+    """A function from UTF-8 texts to their packed ids, for a tokenizer given as JSON."""
     tokenizer = Tokenizer.from_str(settings)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _encodes_word_by_word(json.loads(settings)):
-        return _WordIds(tokenizer).encode
-    return lambda text: _encode(tokenizer, text.decode(errors="replace"))
+        return _WordEncoder(tokenizer)
+    return partial(_once_each, partial(_encode, tokenizer))
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+def _once_each(encode: Callable[[bytes], bytes], texts: pa.Array) -> pa.BinaryArray:
+    distinct = texts.view(pa.binary()).dictionary_encode()
+    ids = pa.array([encode(text) for text in distinct.dictionary.to_pylist()], pa.binary())
+    return ids.take(distinct.indices)
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
@@ -81,42 +89,40 @@ def _encodes_word_by_word(settings: dict) -> bool:
     )
 
 
-class _WordIds(dict):
-    """The packed ids of words, worked out on first sight. Most words of a text are not new."""
+class _WordEncoder:
+    """Tokenizes each different word of a batch once. Most words of a text are not new."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
+        self._encode = partial(_encode, tokenizer)
         self._merge = tokenizer.model.tokenize
-        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        letters = re.findall(_LETTER, "".join(map(chr, range(256))))
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
 
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, encoded: bytes) -> bytes:
-        word = encoded.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            spelled = word if word.isascii() else word.translate(self._spelling)
-            ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
-        self[encoded] = ids
-        return ids
+    def __call__(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        distinct = words.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(distinct.dictionary, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            _once_each(self._encode_letters, pc.utf8_lower(letters.fill_null(""))),
+            _once_each(self._encode, pc.coalesce(marks, distinct.dictionary)),
+            b"",
+        )
+        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
+        return pc.binary_join(per_text, b"")
+
+    def _encode_letters(self, letters: bytes) -> bytes:
+        word = letters.decode()
+        spelled = word if word.isascii() else word.translate(self._spelling)
+        return array("I", [token.id for token in self._merge(spelled)]).tobytes()
 
 
 def _cut_pieces(settings: Broadcast, max_tokens: int, end_id: int, batches: Batches) -> Batches:
     encode, ending = text_encoder(settings.value), end_id.to_bytes(ID_BYTES, "little")
-    for chunk in chunks(batches):
+    for chunk in chunks(batch.append_column("ids", encode(batch["text"])) for batch in batches):
         pieces = []
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-            ids = encode(text) + ending
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), chunk["ids"].to_pylist()):
+            ids += ending
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                 pieces.append((doc_id, number, start, len(own) // ID_BYTES, own))
