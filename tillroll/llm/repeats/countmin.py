@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.support import packets
-from tillroll.llm.support.arrays import mix, runs_of
+from tillroll.llm.support.arrays import mix, order_of, runs_of
 from tillroll.llm.support.tasks import group_count, map_groups
 from tillroll.llm.support.texts import Parts, read_part
 
@@ -57,24 +57,30 @@ class CountMin:
         suspects = np.arange(len(hashes))
         for row in range(DEPTH):
             own = self._cells(hashes[suspects], row)
-            suspects = suspects[cells[np.searchsorted(cells, own)] == own]
-        return suspects
+            # Looked up in ascending order, neighbouring searches share what the cache holds.
+            order = order_of(own)
+            own = own[order]
+            suspects = suspects[order[cells[np.searchsorted(cells, own)] == own]]
+        return np.sort(suspects)
 
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         return mix(hashes, row) % np.uint64(self._width) + np.uint64(row * self._width)
 
     def _sketch_row(self, owners: np.ndarray, hashes: np.ndarray, row: int, part: int) -> pa.Table:
-        """A document adds to a cell only once, and counters stop at two."""
+        """A document adds to a cell only once, and counters stop at two. ``owners`` ascend."""
         cells = self._cells(hashes, row)
-        order = np.argsort(cells)
+        order = order_of(cells)
         cells, owners = cells[order], owners[order]
-        starts, _ = runs_of(cells)
-        shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+        starts, lengths = runs_of(cells)
+        shared = owners[starts] < owners[starts + lengths - 1]
         filled = packets.records_of(_CELL, index=cells[starts], count=1 + shared)
         return self._to_tiles.send(filled, filled["index"] // np.uint64(self._tile), part)
 
 
 def _merge_tile(_: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    _, cell_of = np.unique(cells["index"], return_inverse=True)
-    crowded = np.bincount(cell_of, cells["count"])[cell_of] >= 2
-    return crowded, cells["index"][crowded]
+    """A cell reaches two if one part says so, or if two parts have it."""
+    indices, crowded = cells["index"].copy(), cells["count"] >= 2
+    order = order_of(indices)
+    meetings = np.flatnonzero(np.diff(indices[order]) == 0)
+    crowded[order[meetings]] = crowded[order[meetings + 1]] = True
+    return crowded, indices[crowded]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tillroll.llm.repeats import range_sort
 from tillroll.llm.repeats.range_sort import Block, Ordering, Ranking, marked_starts, rank_type
 from tillroll.llm.support import packets
-from tillroll.llm.support.arrays import runs_of, sliding
+from tillroll.llm.support.arrays import bits_of, order_of, runs_of, sliding
 from tillroll.llm.support.scratch import discard, store
 from tillroll.llm.support.tasks import Batches, arrow_schema, map_batches, map_group_pairs
 
@@ -204,7 +204,7 @@ class _ByCover:
     def rank(self, records: np.ndarray) -> np.ndarray:
         """Count the smaller prefixes, by merging the suffixes of two residues at a time."""
         head, tail = _folded(_numbers(records["head"])), _folded(_numbers(records["tail"]))
-        if _bits(head) + _bits(records["first"]) + _bits(tail) > 64:
+        if bits_of(head) + bits_of(records["first"]) + bits_of(tail) > 64:
             head, tail = _dense(head), _dense(tail)
         residues = records["position"] % 3
         members = [np.flatnonzero(residues == residue) for residue in range(3)]
@@ -213,7 +213,7 @@ class _ByCover:
             both = np.concatenate([members[one], members[other]])
             ranks = [records[one_rank][members[one]], records[other_rank][members[other]]]
             keys = _folded([head[both], np.concatenate(ranks), tail[both]])
-            order = np.argsort(keys)
+            order = order_of(keys)
             starts, lengths = runs_of(keys[order])
             is_one = order < len(members[one])
             smaller = np.repeat(starts, lengths)
@@ -238,17 +238,16 @@ def _folded(columns: list[np.ndarray]) -> np.ndarray:
     for column in columns:
         column = column.astype(np.uint64)
         column -= column.min(initial=2**64 - 1)
-        if _bits(key) + _bits(column) > 64:
+        if bits_of(key) + bits_of(column) > 64:
             key = _dense(key)
-        if _bits(key) + _bits(column) > 64:
+        if bits_of(key) + bits_of(column) > 64:
             column = _dense(column)
-        key = key << np.uint64(_bits(column)) | column
+        key = key << np.uint64(bits_of(column)) | column
     return key
 
 
 def _dense(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1].view(np.uint64)
-
-
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
+    """For each key, the number of different smaller ones."""
+    order, dense = order_of(keys), np.zeros(len(keys), np.uint64)
+    dense[order[1:]] = np.cumsum(np.diff(keys[order]) != 0, dtype=np.uint64)
+    return dense

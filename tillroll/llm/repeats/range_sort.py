@@ -126,7 +126,7 @@ def later_prefixes(strings: DataFrame, ordering: Ordering, count: float) -> Data
         return _Outgoing(records, targets[~later], starts[later].astype("u4"))
 
     def respond(_: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        later = _after_first_owner(ordering.rank(records), records["owner"].copy())
+        later = _after_first_owner(ordering.rank(records), records["owner"].astype(np.int64))
         return later, records["position"][later]
 
     return _Ranges(strings, ordering, count).exchange(dispatch, record, "u4", respond)

@@ -135,17 +135,15 @@ class _Anchoring:
             starts, _ = runs_of(minima)
             changes.append(first + starts)
             anchors.append(minima[starts])
-        changes, anchors = np.concatenate(changes), np.concatenate(anchors)
-
-        limits = np.maximum(bounds[1:] - self.size + 1, bounds[:-1])
-        cuts = np.sort(np.concatenate([changes, bounds, limits]))
-        filled = cuts[:-1] < cuts[1:]
-        starts, ends = cuts[:-1][filled], cuts[1:][filled]
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        inside = starts < limits[rows]
-        rows, starts, ends = rows[inside], starts[inside], ends[inside]
-        anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-        return _Runs(rows, mix(anchors), starts, ends)
+        changes, anchors = np.concatenate([*changes, [len(data)]]), np.concatenate(anchors)
+
+        # The runs were found across texts. Each text takes its share of those that it overlaps.
+        origins, limits = bounds[:-1], bounds[1:] - self.size + 1
+        firsts = np.searchsorted(changes, origins, "right") - 1
+        counts = np.where(origins < limits, np.searchsorted(changes, limits) - firsts, 0)
+        rows, own = np.repeat(np.arange(len(texts)), counts), ranges(firsts, counts)
+        starts = np.maximum(changes[own], origins[rows])
+        return _Runs(rows, mix(anchors[own]), starts, np.minimum(changes[own + 1], limits[rows]))
 
     @property
     def _offsets(self) -> range:

@@ -23,6 +23,32 @@ def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(differs))
 
 
+def bits_of(values: np.ndarray) -> int:
+    """How many bits the largest of some unsigned numbers needs."""
+    return int(values.max(initial=0)).bit_length()
+
+
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort unsigned 64-bit numbers, with equal ones in their given order.
+
+    Sorting numbers is several times faster than sorting indices, so each key carries its index in
+    its low bits. Keys that leave no room for that are sorted in two steps, the low part first.
+    """
+    index_bits = len(keys).bit_length()
+
+    def by_low_part(values: np.ndarray) -> np.ndarray:
+        tagged = values << np.uint64(index_bits)
+        tagged |= np.arange(len(values), dtype=np.uint64)
+        tagged.sort()
+        tagged &= np.uint64(2**index_bits - 1)
+        return tagged.view(np.int64)
+
+    order = by_low_part(keys)
+    if bits_of(keys) + index_bits > 64:
+        order = order[by_low_part(keys[order] >> np.uint64(64 - index_bits))]
+    return order
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     bounds = bounds_of(lengths)

@@ -97,6 +97,6 @@ class Parts:
 
 
 def read_part(part: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    """The ids and texts of one part, in its fixed order."""
-    part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return part["doc_id"].to_numpy(), part["text"].to_pylist()
+    """The ids and texts of one part, in its fixed order: by id, then by text."""
+    order = pc.sort_indices(part, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    return part["doc_id"].to_numpy()[order], part["text"].to_numpy()[order].tolist()
