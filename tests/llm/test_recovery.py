@@ -1,0 +1,70 @@
+"""The jobs that shuffle give the same rows when an executor's shuffle output is lost."""
+
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
+
+import pytest
+
+import corpus_pipeline
+from tillroll.llm import jobs
+from tillroll.llm.repeats import countmin, passages
+from tillroll.llm.support import texts
+
+# More tasks than cores, so that some have read the old output when the others need it anew.
+TASKS_PER_CORE = 2
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """Forget all shuffle output in the middle of every job. Yields the stages that ran again."""
+    context, done, retried = spark.sparkContext, Event(), set()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+
+    def watch():
+        struck = set()
+        while not done.wait(0.005):
+            running = set(status.getActiveJobsIds())
+            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
+                if stage.currentAttemptId:
+                    retried.add(stage.stageId)
+                if stage.numActiveTasks and running - struck:
+                    outputs.removeOutputsOnExecutor(context._jsc.sc().env().executorId())
+                    struck |= running
+
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": str(TASKS_PER_CORE * context.defaultParallelism),
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch)
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield retried
+        finally:
+            done.set()
+            for key, value in before.items():
+                spark.conf.set(key, value)
+        watcher.result()
+
+
+@pytest.fixture(autouse=True)
+def work_for_every_task(monkeypatch):
+    monkeypatch.setattr(texts, "PART_BYTES", 8000)
+    monkeypatch.setattr(countmin, "ENTRIES_PER_TILE", 2000)
+    monkeypatch.setattr(passages, "WINDOWS_PER_GROUP", 1000)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.nearest_vectors, jobs.repeated_passages, jobs.repeated_strings, corpus_pipeline.run],
+    ids=["search", "passages", "strings", "pipeline"],
+)
+def test_lost_shuffle_output_changes_nothing(spark, generated_small, job):
+    expected = Counter(job(spark, generated_small).collect())
+    with losing_shuffles(spark) as retried:
+        assert Counter(job(spark, generated_small).collect()) == expected
+    assert retried
