@@ -116,6 +116,15 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the tasks of ``work`` read from files and caches."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of ``work`` hand on to other tasks."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -127,4 +136,4 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark may have forgotten a stage that it skipped.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [status.lastStageAttempt(stage) for stage in stages]

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.fulfilment import is_delivered
-from tillroll.functions.measures import exact_mean, or_zero, total
+from tillroll.functions.measures import or_zero, ratio, total
 from tillroll.functions.text import clean_sentinel, is_blank
 from tillroll.functions.times import date_of
 from tillroll.operators.ranking import top_rows
-from tillroll.operators.skew import join_keyed
+from tillroll.operators.repeats import COUNT
+from tillroll.operators.skew import gathered
 from tillroll.orders.records import (
     delivered_orders,
     delivered_pizzas,
@@ -69,26 +70,33 @@ def both_changes(spark: SparkSession, source: Source) -> DataFrame:
 def delivery_customer_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's deliveries, changed and plain pizzas, usual pizza and mean trip length."""
     tables = open_tables(spark, source)
-    lines = join_keyed(with_change_flags(tables["customer_orders"]), deliveries(tables), "order_id")
-    # Two grouping sets give the subtotals per trip and per pizza from a single join.
-    subtotals = lines.groupingSets(
-        [["customer_id", "order_id"], ["customer_id", "pizza_id"]],
-        "customer_id",
-        "order_id",
-        "pizza_id",
-    ).agg(
-        F.count("*").alias("pizzas"),
-        F.count_if(F.col("has_exclusions") | F.col("has_extras")).alias("changed"),
-        F.max("km").alias("km"),
+    changed = (F.col("has_exclusions") | F.col("has_extras")).alias("changed")
+    lines = with_change_flags(tables["customer_orders"]).select(
+        "order_id", "customer_id", "pizza_id", changed
+    )
+    # One line stands for each trip, so that no task has to keep a subtotal per order.
+    trip = Window.partitionBy("order_id", "customer_id").orderBy("order_id")
+    km = F.when(F.col("is_trip"), F.col("km"))
+    subtotals = (
+        gathered(lines, "order_id")
+        .withColumn("is_trip", F.row_number().over(trip) == 1)
+        .join(deliveries(tables), "order_id")
+        .groupBy("customer_id", "pizza_id")
+        .agg(
+            F.sum(COUNT).alias("pizzas"),
+            total(COUNT, F.col("changed")).alias("changed"),
+            F.count_if("is_trip").alias("trips"),
+            F.sum(km).alias("km"),
+            F.count(km).alias("measured_trips"),
+        )
     )
-    is_trip = F.isnotnull("order_id")
     preference = F.when(F.isnotnull("pizza_id"), F.struct(-F.col("pizzas"), "pizza_id"))
     return subtotals.groupBy("customer_id").agg(
-        F.count("order_id").alias("deliveries"),
-        total("changed", is_trip).alias("at_least_one_change"),
-        total(F.col("pizzas") - F.col("changed"), is_trip).alias("no_changes"),
+        total("trips").alias("deliveries"),
+        total("changed").alias("at_least_one_change"),
+        total(F.col("pizzas") - F.col("changed")).alias("no_changes"),
         F.min(preference)["pizza_id"].alias("usual_pizza_id"),
-        exact_mean(F.when(is_trip, F.col("km")), scale=6, precision=9).alias("avg_distance"),
+        ratio(F.sum("km"), F.sum("measured_trips"), scale=6, precision=9).alias("avg_distance"),
     )
 
 
