@@ -39,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, copies included. A null text is the end token alone."""
-    return recipe.pack(docs)
+    """One row per training sequence, with its token ids and the pieces that they come from.
+
+    Every row is packed, copies included. A null text is the end token alone.
+    """
+    return recipe.training_sequences(docs)
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Every stage's decisions take effect, on ordinary and on odd tables."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -7,11 +8,19 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, stored_rows
+from tests.llm.test_packing import expected_pieces
 from tillroll.llm.copies import take_copies
-from tillroll.llm.recipe import read_table
+from tillroll.llm.recipe import pack, read_table
 from tillroll.llm.support.scratch import store
 
 
+def pieces_in(sequences):
+    for row in sequences:
+        ends = [*row.offsets[1:], len(row.ids) // 4]
+        for doc_id, piece, start, end in zip(row.doc_ids, row.pieces, row.offsets, ends):
+            yield doc_id, piece, row.ids[4 * start : 4 * end]
+
+
 def test_stages_on_generated_documents(spark, generated):
     docs = read_table(spark, generated, "documents")
     columns, results = docs.dtypes, []
@@ -29,7 +38,7 @@ def test_stages_on_generated_documents(spark, generated):
     assert any("@" in row.text for row in distinct) and not any("@" in row.text for row in masked)
     assert all(row.n_chars == len(row.text) for row in masked)
     assert set(mixed) <= set(masked) and len(mixed) == pytest.approx(1.5 * len(masked), rel=0.1)
-    firsts = Counter(row.doc_id for row in packed if row.piece == 0)
+    firsts = Counter(doc_id for doc_id, piece, _ in pieces_in(packed) if piece == 0)
     assert firsts == Counter(row.doc_id for row in mixed)
     assert sorted(corpus_pipeline.run(spark, generated).collect()) == sorted(packed)
 
@@ -45,9 +54,10 @@ def test_each_stage_on_odd_rows(spark, unlabelled):
     docs = documents(spark, odd_rows(3000))
     results = [stage(spark, docs, unlabelled) for _, stage in corpus_pipeline.STAGES]
     assert all(result.columns[: len(docs.columns)] == docs.columns for result in results[:-1])
-    good, distinct, masked, mixed, packed = (
-        Counter(row.doc_id for row in result.collect()) for result in results
+    good, distinct, masked, mixed = (
+        Counter(row.doc_id for row in result.collect()) for result in results[:-1]
     )
+    packed = Counter(doc_id for doc_id, _, _ in pieces_in(results[-1].collect()))
     assert good == Counter([2, 3, 4, 5, 6, 7, 7, 8, 9, 2**62])
     # Nearly all shingles of 8 and 9 are one and the same, so they share a fingerprint.
     assert distinct == Counter([-5, 2, 3, 4, 7, 8, 2**62])
@@ -56,6 +66,20 @@ def test_each_stage_on_odd_rows(spark, unlabelled):
     assert set(packed) == set(masked) - {None} and packed[7] == 2
 
 
+def test_sequences_hold_every_token_of_every_row(spark, unlabelled):
+    rows = [*odd_rows(3000), (2, "two")]
+    docs = documents(spark, rows)
+    sequences = corpus_pipeline.pack_sequences(spark, docs, unlabelled).collect()
+    found = Counter(
+        (doc_id, piece, piece * 2048, len(ids) // 4, zlib.crc32(ids))
+        for doc_id, piece, ids in pieces_in(sequences)
+    )
+    assert found == expected_pieces(rows)
+    assert all(row.offsets[0] == 0 and len(row.ids) <= 4 * 2048 for row in sequences)
+    planned = {row.sequence_id for row in pack(docs).collect()}
+    assert sorted(row.sequence_id for row in sequences) == sorted(planned)
+
+
 def test_empty_corpus(spark, unlabelled):
     documents(spark, []).write.parquet(f"{unlabelled}/documents.parquet")
     assert corpus_pipeline.run(spark, unlabelled).collect() == []

@@ -57,8 +57,11 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``ids``, ``doc_ids`` and ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """One row per ``sequence_id`` of packed pieces, with all their ``ids`` in one value.
+
+    ``doc_ids``, ``pieces`` and ``offsets`` list each piece's document, number and place, in order.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -66,6 +69,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.piece").alias("pieces"),
             F.col("pieces.offset").alias("offsets"),
         )
     )

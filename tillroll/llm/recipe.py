@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.mixing import plan_mix
-from tillroll.llm.packing import pack_pieces, token_pieces
+from tillroll.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from tillroll.llm.simhash import near_duplicate_groups
+from tillroll.llm.support.scratch import discard, store
 from tillroll.sources.files import Location, child
 
 SEQUENCE_TOKENS = 2048
@@ -41,6 +42,24 @@ def pack(docs: DataFrame, tokenizer_folder: Location | None = None) -> DataFrame
 
     The tokenizer is read from the local ``tokenizer_folder``, by default ``$TOKENIZER_DIR``.
     """
-    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
-    pieces = token_pieces(docs, f"file:{tokenizer}", SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(docs, tokenizer_folder)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_folder: Location | None = None) -> DataFrame:
+    """The sequences that :func:`pack` lays out, each in one row with its token ids.
+
+    The ids wait in a table while the places are found, so that ranking moves only narrow rows.
+    """
+    # Copies share their document's id, so each piece needs a number of its own.
+    numbered = _pieces(docs, tokenizer_folder).withColumn("number", F.monotonically_increasing_id())
+    pieces = store("tokens", numbered)
+    places = pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS).hint("shuffle_hash")
+    placed = store("placed-tokens", pieces.select("number", "ids").join(places, "number"))
+    discard(pieces)
+    return assemble_sequences(placed)
+
+
+def _pieces(docs: DataFrame, tokenizer_folder: Location | None) -> DataFrame:
+    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
+    return token_pieces(docs, f"file:{tokenizer}", SEQUENCE_TOKENS, END_ID)
