@@ -7,7 +7,7 @@ from tillroll.functions.measures import from_hundredths, ratio, to_hundredths, w
 from tillroll.functions.times import date_of
 from tillroll.operators.ranking import percentiles
 from tillroll.orders.records import delivered_pizzas, deliveries
-from tillroll.sources.tables import Source, Tables, open_tables
+from tillroll.sources.tables import Source, open_tables
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
@@ -19,12 +19,15 @@ def is_measured() -> Column:
 
 def distance_per_pizza(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance to each customer, with a trip weighing as much as it has pizzas."""
-    return _mean_distance(open_tables(spark, source), weight=F.col("pizzas"))
+    pizzas = delivered_pizzas(open_tables(spark, source), by="customer_id")
+    return _mean_distance(pizzas, weight=F.col("pizzas"))
 
 
 def distance_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance to each customer, counting each of their trips once."""
-    return _mean_distance(open_tables(spark, source), weight=F.lit(1))
+    tables = open_tables(spark, source)
+    orders = tables["customer_orders"].select("order_id", "customer_id").distinct()
+    return _mean_distance(orders.join(deliveries(tables), "order_id"), weight=F.lit(1))
 
 
 def duration_range(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,6 +70,6 @@ def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return couriers.withColumnRenamed("count", "trips")
 
 
-def _mean_distance(tables: Tables, weight: Column) -> DataFrame:
+def _mean_distance(trips: DataFrame, weight: Column) -> DataFrame:
     distance = weighted_mean(F.col("km"), weight, scale=6, precision=9).alias("avg_distance")
-    return delivered_pizzas(tables, by="customer_id").groupBy("customer_id").agg(distance)
+    return trips.groupBy("customer_id").agg(distance)

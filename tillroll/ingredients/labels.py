@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_ids
 from tillroll.ingredients.recipes import typed_recipes
-from tillroll.operators.lists import Glossary
+from tillroll.operators.lists import Glossary, row_lookup
 from tillroll.operators.repeats import CHUNK, COUNT, collapsed, in_chunks, repeated
-from tillroll.operators.skew import join_keyed, sorted_by
+from tillroll.operators.skew import join_keyed, sorted_by, task_count
 from tillroll.orders.records import typed_lines
 from tillroll.sources.tables import Source, Tables, open_tables
 
@@ -22,32 +22,36 @@ INGREDIENTS_HEADING = ": "
 SEPARATOR = ", "
 TIMES = "x"
 
+_LISTS = ("exclusions", "extras")
+
 
 def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza with its own changes: ``Name - Exclude a, b - Extra c``."""
     tables = open_tables(spark, source)
     # Sorting first shuffles the short id lists instead of the finished labels.
     lines = sorted_by(_with_names(tables["customer_orders"], tables), "order_id")
-    label = _label(_toppings(tables), parse_ids("exclusions"), parse_ids("extras"))
-    return lines.select("order_id", label)
+    toppings = _toppings(tables)
+    changes = _changes(toppings, *[toppings.ranks(parse_ids(name)) for name in _LISTS])
+    return lines.select("order_id", _label(changes))
 
 
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza that shows the changes of its whole order."""
     tables = open_tables(spark, source)
+    # Orders are pooled in ranges, so the final sort needs no shuffle and no second pooling.
+    lines = _with_names(collapsed(_listed_lines(tables)).repartitionByRange("order_id"), tables)
+    lists = [F.repeat(F.concat(name, F.lit(",")), F.col(COUNT)).alias(name) for name in _LISTS]
+    toppings = _toppings(tables)
+    changes = _changes(toppings, *map(F.col, _LISTS))
     pizzas = (
-        _distinct_lines(tables)
-        .groupBy("order_id")
-        .agg(
-            _pooled(F.col("exclusion_ids"), F.col(COUNT)).alias("excluded"),
-            _pooled(F.col("extra_ids"), F.col(COUNT)).alias("added"),
-            F.collect_list(F.struct("pizza_name", COUNT)).alias("pizzas"),
-        )
-        .select("order_id", "excluded", "added", F.inline("pizzas"))
+        lines.groupBy("order_id")
+        .agg(F.collect_list(F.struct("pizza_name", COUNT, *lists)).alias("lines"))
+        .select("*", *[toppings.ranks(parse_ids(_pooled(name))).alias(name) for name in _LISTS])
+        .select("order_id", "lines", changes.alias("changes"))
+        .select("order_id", "changes", F.inline_outer("lines"))
+        .select("order_id", _label(F.col("changes")), COUNT)
     )
-    label = _label(_toppings(tables), F.col("excluded"), F.col("added"))
-    ordered = in_chunks(pizzas).orderBy("order_id", CHUNK)
-    return repeated(ordered.select("order_id", label, COUNT))
+    return repeated(in_chunks(pizzas).orderBy("order_id"))
 
 
 def ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,6 +75,7 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     toppings = _toppings(tables, mark=f"2{TIMES}")
+    recipes = tables["pizza_names"].join(typed_recipes(tables), "pizza_id")
 
     def entry(rank: Column, i: Column) -> Column:
         def recurs(ahead: int) -> Column:
@@ -79,18 +84,26 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
         is_double = recurs(1) & ~recurs(2)
         return F.when(recurs(-1), None).when(is_double, toppings.marked(rank)).otherwise(rank)
 
-    # From three on, the number of portions makes no difference.
-    portions = _pooled(F.concat("recipe_ids", "extra_ids"), F.least(COUNT, F.lit(3)))
-    orders = (
-        join_keyed(_distinct_lines(tables), typed_recipes(tables), "pizza_id")
+    lines = join_keyed(_listed_lines(tables), tables["pizza_names"], "pizza_id", "left_semi")
+    # Orders with the same pizzas and changes are counted, and then worded only once.
+    baskets = collapsed(
+        join_keyed(lines, tables["pizza_recipes"], "pizza_id", "left_semi")
+        .repartition(task_count(lines), "order_id")
         .groupBy("order_id")
-        .agg(
-            portions.alias("portions"),
-            F.flatten(F.collect_list("exclusion_ids")).alias("struck"),
-            _pooled(F.array("pizza_name"), F.col(COUNT)).alias("pizzas"),
+        .agg(F.collect_list(F.struct("pizza_id", *_LISTS)).alias("lines"))
+        .select(F.sort_array("lines.pizza_id").alias("pizza_ids"), *map(_pooled, _LISTS))
+    )
+    orders = (
+        typed_lines(baskets)
+        .withColumn("pizzas", F.flatten(F.transform("pizza_ids", row_lookup(recipes, "pizza_id"))))
+        .withColumn("portions", F.concat(F.flatten("pizzas.recipe_ids"), "extra_ids"))
+        .select(
+            COUNT,
+            F.col("pizzas.pizza_name").alias("pizzas"),
+            toppings.ranks(_without("portions", "exclusion_ids")).alias("ranks"),
         )
-        .select("pizzas", toppings.ranks(_without("portions", "struck")).alias("ranks"))
         .select(
+            COUNT,
             "pizzas",
             F.when(F.isnotnull(F.array_max("ranks")), F.array_distinct("pizzas")).alias("names"),
             F.transform("ranks", entry).alias("entries"),
@@ -101,12 +114,13 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     texts = (
         orders.select("*", F.posexplode_outer("names").alias("listed", "pizza_name"))
         .dropna(subset="listed")
-        .select("pizza_name", entries.alias("entries"))
-        .select(_description(toppings.listed(F.col("entries"), SEPARATOR)))
+        .select(COUNT, "pizza_name", entries.alias("entries"))
+        .select(COUNT, _description(toppings.listed(F.col("entries"), SEPARATOR)))
     )
     # Counting equal texts also spares the sort from wording them twice, once to sample them.
+    counted = texts.groupBy("order_description").agg(F.sum(COUNT).alias(COUNT))
     folded = F.lower("order_description")
-    ranges = in_chunks(collapsed(texts)).repartitionByRange(folded, CHUNK)
+    ranges = in_chunks(counted).repartitionByRange(folded, CHUNK)
     ordered = ranges.withColumn("folded", folded).sortWithinPartitions("folded")
     return repeated(ordered.drop("folded"))
 
@@ -119,16 +133,15 @@ def _with_names(lines: DataFrame, tables: Tables) -> DataFrame:
     return join_keyed(lines, tables["pizza_names"], "pizza_id")
 
 
-def _distinct_lines(tables: Tables) -> DataFrame:
-    """Each order's different lines with their counts, typed, named and in one partition."""
-    lines = tables["customer_orders"].select("order_id", "pizza_id", "exclusions", "extras")
-    return typed_lines(_with_names(collapsed(lines).repartition("order_id"), tables))
+def _listed_lines(tables: Tables) -> DataFrame:
+    """Each line's order, pizza and lists as typed, with null for a list that holds no digit."""
+    lists = [F.when(F.col(name).rlike("[0-9]"), F.col(name)).alias(name) for name in _LISTS]
+    return tables["customer_orders"].select("order_id", "pizza_id", *lists)
 
 
-def _pooled(items: Column, copies: Column) -> Column:
-    """Aggregate: all the lists in one, each of them ``copies`` times."""
-    lists = F.when(F.size(items) > 0, F.flatten(F.array_repeat(items, copies.cast("int"))))
-    return F.flatten(F.collect_list(lists))
+def _pooled(name: str) -> Column:
+    """One kind of list from all of an order's ``lines``, as one comma-separated text."""
+    return F.array_join(F.col("lines")[name], ",").alias(name)
 
 
 def _without(ids: str, unwanted: str) -> Column:
@@ -153,12 +166,17 @@ def _with_ingredients(rows: DataFrame, ids: Column, toppings: Glossary, output:
     )
 
 
-def _label(toppings: Glossary, excluded: Column, added: Column) -> Column:
+def _changes(toppings: Glossary, excluded: Column, added: Column) -> Column:
+    """The text for the ranks of the ``excluded`` and the ``added`` toppings."""
     changes = [
-        F.concat(F.lit(heading), toppings.listed(toppings.ranks(ids), SEPARATOR))
-        for heading, ids in ((EXCLUDE_HEADING, excluded), (EXTRA_HEADING, added))
+        F.concat(F.lit(heading), toppings.listed(ranks, SEPARATOR))
+        for heading, ranks in ((EXCLUDE_HEADING, excluded), (EXTRA_HEADING, added))
     ]
-    return F.concat("pizza_name", F.concat_ws("", *changes)).alias("order_item")
+    return F.concat_ws("", *changes)
+
+
+def _label(changes: Column) -> Column:
+    return F.concat("pizza_name", changes).alias("order_item")
 
 
 def _description(ingredients: Column) -> Column:

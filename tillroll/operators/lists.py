@@ -1,6 +1,7 @@
 """Lists of ids on a row: looking them up, and applying them to a bill of materials."""
 
 import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,11 @@ class Glossary:
         ranks = {text: rank for rank, text in enumerate([None, *texts])}
         self._texts = _constant(list(ranks), "string")
         self._marked = _constant([0, *(ranks.get(mark + text) for text in texts)], "int")
-        self._ranks = F.map_from_arrays(
-            _constant(list(names), "long"), _constant([ranks[n] for n in names.values()], "int")
-        )
+        self._rank_of = _lookup({item: ranks[text] for item, text in names.items()})
 
     def ranks(self, ids: ColumnOrName) -> Column:
         """The ranks of a list of ids in ascending order, after a null for each unknown id."""
-        return F.sort_array(F.transform(ids, lambda item: self._ranks[item]))
+        return F.sort_array(F.transform(ids, self._rank_of))
 
     def name(self, rank: Column) -> Column:
         return self._texts[rank]
@@ -55,6 +54,19 @@ class Glossary:
         return F.when(F.array_max(ranks) > 0, names)
 
 
+def row_lookup(known: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A function from an id to its rows in a fixed lookup table, which travels with the plan."""
+    rows = known.take(MAX_GLOSSARY_ROWS + 1)
+    if len(rows) > MAX_GLOSSARY_ROWS:
+        raise ValueError(f"a table of over {MAX_GLOSSARY_ROWS} {key}s is no lookup table")
+    matches: dict[int, list[dict]] = {}
+    for row in rows:
+        matches.setdefault(row[key], []).append(row.asDict())
+    place_of = _lookup({item: place for place, item in enumerate(matches)})
+    table = _constant(list(matches.values()), f"array<{known.schema.simpleString()}>")
+    return lambda item: table[place_of(item)]
+
+
 def expand_components(
     rows: DataFrame,
     standard: str,
@@ -80,6 +92,19 @@ def expand_components(
     return listed.withColumn(output, used).drop("_position", standard, removed, added)
 
 
+def _lookup(numbers: Mapping[int, int]) -> Callable[[Column], Column]:
+    """A function from an id to its number, or to null for an unknown id.
+
+    Spark searches a map from its start every time, so small ids are used as positions instead.
+    """
+    if not all(item is not None and 0 <= item < MAX_GLOSSARY_ROWS for item in numbers):
+        keys, values = _constant(list(numbers), "long"), _constant(list(numbers.values()), "int")
+        return lambda item: F.map_from_arrays(keys, values)[item]
+    last = max(numbers, default=0)
+    table = _constant([numbers.get(item) for item in range(last + 1)], "int")
+    return lambda item: F.when((item >= 0) & (item <= last), table[item.cast("int")])
+
+
 def _constant(items: list, dtype: str) -> Column:
     """An array literal, built with one call to the JVM instead of one for each item."""
     return F.from_json(F.lit(json.dumps(items)), f"array<{dtype}>")

@@ -1,6 +1,6 @@
 """What was delivered, to whom and with which changes, and why the rest was not."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.fulfilment import is_delivered
@@ -11,6 +11,7 @@ from tillroll.operators.ranking import top_rows
 from tillroll.operators.repeats import COUNT
 from tillroll.operators.skew import gathered
 from tillroll.orders.records import (
+    delivered_counts,
     delivered_orders,
     delivered_pizzas,
     deliveries,
@@ -46,25 +47,20 @@ def changes_as_typed(spark: SparkSession, source: Source) -> DataFrame:
 
     A pizza whose exclusions were never filled in and that has no extras is in neither count.
     """
-    tables = open_tables(spark, source)
-    return _count_changes(_with_literal_flags(tables["customer_orders"]), tables)
+    has_exclusions, has_extras = _literal_flags()
+    return _count_changes(open_tables(spark, source), has_exclusions | has_extras)
 
 
 def changed_vs_unchanged(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's delivered pizzas with and without changes; every pizza is in one count."""
-    tables = open_tables(spark, source)
-    return _count_changes(with_change_flags(tables["customer_orders"]), tables)
+    return _count_changes(open_tables(spark, source), ~is_blank("exclusions") | ~is_blank("extras"))
 
 
 def both_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered pizzas with both exclusions and extras; null if nothing was delivered."""
-    tables = open_tables(spark, source)
-    orders = (
-        _with_literal_flags(tables["customer_orders"])
-        .groupBy("order_id")
-        .agg(F.count_if(F.col("has_exclusions") & F.col("has_extras")).alias("both"))
-    )
-    return orders.join(deliveries(tables), "order_id").agg(F.sum("both").alias("has_both"))
+    has_exclusions, has_extras = _literal_flags()
+    counts = delivered_counts(open_tables(spark, source), both=has_exclusions & has_extras)
+    return counts.agg(F.sum("both").alias("has_both"))
 
 
 def delivery_customer_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,22 +148,14 @@ def daily_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_literal_flags(lines: DataFrame) -> DataFrame:
+def _literal_flags() -> tuple[Column, Column]:
     """Change flags for which even a space is a change and null exclusions are unknown."""
-    return lines.withColumns(
-        {
-            "has_exclusions": clean_sentinel("exclusions") != "",
-            "has_extras": clean_sentinel("extras", fill_null=True) != "",
-        }
-    )
+    return clean_sentinel("exclusions") != "", clean_sentinel("extras", fill_null=True) != ""
 
 
-def _count_changes(lines: DataFrame, tables: Tables) -> DataFrame:
-    changed = F.col("has_exclusions") | F.col("has_extras")
+def _count_changes(tables: Tables, changed: Column) -> DataFrame:
     return (
-        lines.groupBy("order_id", "customer_id")
-        .agg(F.count_if(changed).alias("changed"), F.count_if(~changed).alias("plain"))
-        .join(deliveries(tables), "order_id")
+        delivered_counts(tables, "customer_id", changed=changed, plain=~changed)
         .groupBy("customer_id")
         .agg(F.sum("changed").alias("at_least_one_change"), F.sum("plain").alias("no_changes"))
     )

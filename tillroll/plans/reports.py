@@ -180,7 +180,7 @@ def run_all_reports(
     Starting again with the same ``run_id`` resumes: finished results are not redone. By default
     the id follows the source files, so a stopped run resumes unless they have changed since.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).storing()
     tables.require(BASE_TABLES)
     folder = output_folder(spark, output, "all-reports")
     manifest = Manifest(spark, folder, run_id or tables.version(BASE_TABLES))
