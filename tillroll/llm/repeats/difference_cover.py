@@ -22,7 +22,7 @@ from tillroll.llm.repeats import range_sort
 from tillroll.llm.repeats.range_sort import Block, Ordering, Ranking, marked_starts, rank_type
 from tillroll.llm.support import packets
 from tillroll.llm.support.arrays import bits_of, order_of, runs_of, sliding
-from tillroll.llm.support.scratch import discard, store
+from tillroll.llm.support.scratch import discard, store_by_address
 from tillroll.llm.support.tasks import Batches, arrow_schema, map_batches, map_group_pairs
 
 SCHEMA = "address long, symbols binary, starts binary, owners binary, ranks binary"
@@ -76,7 +76,8 @@ def sort_suffixes(
 def _name_triples(strings: DataFrame, level: Level) -> tuple[DataFrame, int]:
     """The strings of the names of the sampled triples, and the width of a name."""
     if level.width == 1:
-        return store("names", map_batches(strings, _name_byte_triples, SCHEMA)), 3
+        names = map_batches(strings, _name_byte_triples, SCHEMA)
+        return store_by_address("names", names, range_sort.block_count(strings)), 3
     named = range_sort.rank_prefixes(strings, _SampledTriples(level.width), level.symbols * 2 / 3)
     reduce = partial(_from_names, level.width, named.width)
     return _deliver(strings, named, reduce), named.width
@@ -85,13 +86,14 @@ def _name_triples(strings: DataFrame, level: Level) -> tuple[DataFrame, int]:
 def _deliver(
     strings: DataFrame, ranking: Ranking, update: Callable[[Block, np.ndarray], Block]
 ) -> DataFrame:
-    """Bring each block together with the ranks of its suffixes, and store what comes of that."""
+    """Bring the ranks of its suffixes to where each block lies, and store what comes of that."""
     reply = rank_type(ranking.width)
 
     def step(_: int, block: pa.Table, replies: pa.Table) -> pa.Table:
         return block_row(update(block.to_pylist()[0], packets.receive(replies, reply)))
 
-    updated = store("blocks", map_group_pairs(strings, ranking.replies, "address", step, SCHEMA))
+    updated = map_group_pairs(strings, ranking.replies, "address", step, SCHEMA)
+    updated = store_by_address("blocks", updated, range_sort.block_count(strings))
     discard(ranking.replies)
     return updated
 

@@ -78,6 +78,10 @@ def marked_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(block["starts"], np.uint8)).view(bool))
 
 
+def block_count(strings: DataFrame) -> int:
+    return (strings.agg(F.max("address")).first()[0] or 0) + 1
+
+
 def blocks_of(batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for row in range(len(batch)):
@@ -160,7 +164,7 @@ class _Ranges:
     ) -> DataFrame:
         """Send every suffix to its range through ``dispatch``, and store the replies."""
         ordering, splitters = self._ordering, self._splitters
-        blocks = (self._strings.agg(F.max("address")).first()[0] or 0) + 1
+        blocks = block_count(self._strings)
         out, back = packets.Route(record, self.count), packets.Route(reply, blocks)
 
         def one_pass(number: int) -> DataFrame:

@@ -31,7 +31,7 @@ from tillroll.llm.support.arrays import (
     runs_of,
     sliding,
 )
-from tillroll.llm.support.scratch import discard, store
+from tillroll.llm.support.scratch import discard, store, store_by_address
 from tillroll.llm.support.tasks import group_count, map_group_pairs, map_groups
 from tillroll.llm.support.texts import Parts, encoded_texts, read_part
 from tillroll.operators.skew import join_keyed
@@ -60,7 +60,7 @@ def remove_repeated_strings(
     """
     if min_bytes < 1:
         raise ValueError("a string needs at least one byte")
-    parts = Parts.of(encoded_texts(docs, id_column, text_column))
+    parts = Parts.of(encoded_texts(docs, id_column, text_column)).stored()
     anchoring = _Anchoring(min_bytes, min_bytes // 2)
     cut = partial(_cut_segments, min_bytes)
     segments = store("segments", _with_shared_runs(parts, anchoring, cut, _SEGMENTS))
@@ -91,7 +91,8 @@ def _repeated_spans(distinct: DataFrame, size: int) -> DataFrame:
     dealt = distinct.withColumn("address", F.when(F.isnotnull("content"), block))
     concatenate = partial(_concatenate, size)
     strings = map_groups(dealt.dropna(), "address", concatenate, difference_cover.SCHEMA)
-    strings, layout = store("blocks", strings), store("layout", dealt.drop("content"))
+    strings = store_by_address("blocks", strings, blocks)
+    layout = store("layout", dealt.drop("content"))
     discard(distinct)
 
     level = difference_cover.Level(1, size, total, total - count * (size - 1))

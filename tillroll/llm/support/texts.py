@@ -1,7 +1,8 @@
 """Documents as Spark columns, and as bytes and words inside a task."""
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.llm.support.arrays import bounds_of, ranges
+from tillroll.llm.support.scratch import store_by_address
 from tillroll.llm.support.tasks import Batches, group_count
 
 # A word is a run of anything but ASCII white space, which is also where bytes.split() cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
 PART_BYTES = 8 << 20
+# A task buffers a file for each part that it cuts from its input.
+MAX_PARTS_PER_INPUT = 8
 _CHUNK_BYTES = 1 << 20
 
 
@@ -86,14 +90,37 @@ class Parts:
     rows: DataFrame
     count: int
     total_bytes: int
+    input_partitions: int
+    largest_input_bytes: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> "Parts":
         row_overhead = 64
-        total = texts.agg(F.sum(F.length("text") + row_overhead)).first()[0] or 0
+        inputs = texts.groupBy(F.spark_partition_id().alias("input")).agg(
+            F.sum(F.length("text") + row_overhead).alias("size")
+        )
+        sizes = inputs.agg(F.sum("size"), F.max("input") + 1, F.max("size")).first()
+        total, partitions, largest = (size or 0 for size in sizes)
         count = group_count(texts.sparkSession, total, PART_BYTES)
         address = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-        return cls(texts.withColumn("address", address), count, total)
+        return cls(texts.withColumn("address", address), count, total, partitions, largest)
+
+    def stored(self) -> "Parts":
+        """The corpus in a scratch table, where every pass finds its parts without a shuffle.
+
+        A stored address lasts however it was chosen, so input partitions are cut into parts where
+        they lie, and rows that share an id may end up apart. Only partitions that are too large,
+        or so uneven that parts would be less than half full, are first shuffled by id.
+        """
+        span = max(1, self.largest_input_bytes)
+        room = span * max(1, self.input_partitions)
+        if span > MAX_PARTS_PER_INPUT * PART_BYTES or room > 2 * self.total_bytes:
+            rows, count = self.rows.repartition("address"), self.count
+        else:
+            count = group_count(self.rows.sparkSession, room, PART_BYTES)
+            place = F.spark_partition_id().cast("long") * span + F.pmod(F.xxhash64("doc_id"), span)
+            rows = self.rows.withColumn("address", F.floor(place / math.ceil(room / count)))
+        return replace(self, rows=store_by_address("parts", rows, count), count=count)
 
 
 def read_part(part: pa.Table) -> tuple[np.ndarray, list[bytes]]:
