loyalty_report: shuffle the sales by customer once

Symptom: loyalty_report wrote 582 MB to the shuffle for 10 MB of input.
Evidence: Twelve of its thirteen tables each moved the sales by customer, most of them two or three times: 119 MB for the ranked ledger, 89 MB for the summary, 78 MB each for the member ledger and the last items before joining.
Fix: The report stores each different sale once with its count, in buckets by customer whose number grows with the rows, and its results group, rank and join there. Hot customers are counted before the shuffle, and large counts are still expanded across tasks. run_all_reports shares the same table. On a cluster the report now needs spark.checkpoint.dir.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 996 s, shuffle 5.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 241 MB; at 6 GB of input CPU 5425 -> 3769 s, shuffle 39.44 -> 5.28 GB, spill 0.03 -> 0.00 GB, read 7.88 -> 10.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 977 -> 537 MB; with hot keys, at 1 GB of input CPU 1073 -> 923 s, shuffle 4.71 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 241 MB.

@@ -11,6 +11,7 @@ from tillroll.loyalty.sales import (
     days_since_joining,
     priced_sales,
     priced_visits,
+    shared_sales,
     with_menu,
 )
 from tillroll.operators.milestones import flag_since, nearest_to_milestone, rank_since
@@ -27,7 +28,7 @@ def first_item_as_member(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     first = nearest_to_milestone(
-        tables["restaurant_sales"],
+        shared_sales(tables),
         tables["members"],
         MEMBERSHIP,
         direction="forward",
@@ -41,7 +42,7 @@ def last_items_before_joining(spark: SparkSession, source: Source) -> DataFrame:
     """Every menu item that each member bought on their last visit before joining."""
     tables = open_tables(spark, source)
     last = nearest_to_milestone(
-        tables["restaurant_sales"],
+        shared_sales(tables),
         tables["members"],
         MEMBERSHIP,
         direction="backward",
@@ -73,7 +74,7 @@ def spend_before_joining(spark: SparkSession, source: Source) -> DataFrame:
 def member_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale by customer and day, marked ``Y`` if the customer was a member then."""
     tables = open_tables(spark, source)
-    flagged = flag_since(tables["restaurant_sales"], tables["members"], MEMBERSHIP, "is_member")
+    flagged = flag_since(shared_sales(tables), tables["members"], MEMBERSHIP, "is_member")
     status = _member_status(F.col("is_member"))
     ledger = with_menu(flagged, tables["menu"]).select(*_LEDGER_COLUMNS, status)
     return sorted_by(ledger, "customer_id", "order_date")
@@ -82,7 +83,7 @@ def member_ledger(spark: SparkSession, source: Source) -> DataFrame:
 def ranked_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The member ledger with each member's visits since joining numbered from 1."""
     tables = open_tables(spark, source)
-    sales = priced_sales(tables).select("customer_id", "order_date", "product_id")
+    sales = priced_sales(tables, shared=True).drop("product_name", "price", "cents")
     ranked = with_menu(rank_since(sales, tables["members"], MEMBERSHIP, "ranking"), tables["menu"])
     return ranked.select(*_LEDGER_COLUMNS, _member_status(F.isnotnull("ranking")), "ranking")
 

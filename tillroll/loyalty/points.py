@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import from_hundredths, rule_value, total
-from tillroll.loyalty.sales import chosen_sales, days_since_joining, priced_sales
+from tillroll.loyalty.sales import cents_spent, chosen_sales, days_since_joining, priced_sales
+from tillroll.operators.repeats import weight
 from tillroll.scenarios import parse_settings
 from tillroll.sources.tables import Source, open_tables
 
@@ -68,14 +69,14 @@ def daily_subtotals(sales: DataFrame, *schemes: PointsScheme) -> DataFrame:
     bonus_products = [product for scheme in schemes for product in scheme.bonus_products]
     product = F.when(F.col("product_id").isin(bonus_products), F.col("product_id"))
     subtotals = sales.groupBy("customer_id", "order_date", product.alias("product_id"))
-    return subtotals.agg(F.sum("cents").alias("cents"))
+    return subtotals.agg(cents_spent(sales).alias("cents"))
 
 
 def customer_points(
     spark: SparkSession, source: Source, scheme: PointsScheme = EVERYDAY
 ) -> DataFrame:
     """Every customer's points, enrolled or not: ten per dollar, doubled for the bonus product."""
-    return _points_per_customer(priced_sales(open_tables(spark, source)), scheme)
+    return _points_per_customer(priced_sales(open_tables(spark, source), shared=True), scheme)
 
 
 def promotion_points(
@@ -126,5 +127,5 @@ def points_balance_history(
 
 
 def _points_per_customer(sales: DataFrame, scheme: PointsScheme) -> DataFrame:
-    points = from_hundredths(F.sum(scheme.hundredths()))
+    points = from_hundredths(F.sum(scheme.hundredths() * weight(sales)))
     return sales.groupBy("customer_id").agg(points.alias("total_points"))

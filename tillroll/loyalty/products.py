@@ -6,8 +6,9 @@ Where a result is by name, products that share a name count as one.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.loyalty.sales import priced_sales, with_menu
+from tillroll.loyalty.sales import priced_sales, shared_sales, with_menu
 from tillroll.operators.ranking import earliest_rows, top_by_count, top_per_group
+from tillroll.operators.repeats import weight
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, open_tables
 
@@ -15,7 +16,7 @@ from tillroll.sources.tables import Source, open_tables
 def first_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every menu item that each customer bought on their first day, repeats included."""
     tables = open_tables(spark, source)
-    first_day = earliest_rows(tables["restaurant_sales"], "customer_id", "order_date")
+    first_day = earliest_rows(shared_sales(tables), "customer_id", "order_date")
     return with_menu(first_day, tables["menu"]).select("customer_id", "order_date", "product_name")
 
 
@@ -27,11 +28,9 @@ def top_item(spark: SparkSession, source: Source, k: int = 1) -> DataFrame:
 
 def favourite_items(spark: SparkSession, source: Source) -> DataFrame:
     """The item that each customer buys most often, or all items that tie for it."""
-    counts = (
-        priced_sales(open_tables(spark, source))
-        .groupBy("customer_id", "product_name")
-        .agg(F.count("*").alias("purchase_count"))
-    )
+    sales = priced_sales(open_tables(spark, source), shared=True)
+    purchases = F.sum(weight(sales)).alias("purchase_count")
+    counts = sales.groupBy("customer_id", "product_name").agg(purchases)
     return top_per_group(counts, ["customer_id"], [F.desc("purchase_count")], ties=True)
 
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import to_hundredths
 from tillroll.operators.milestones import Timeline
-from tillroll.operators.skew import join_keyed
+from tillroll.operators.repeats import weight
+from tillroll.operators.skew import join_keyed, store_counted
 from tillroll.sources.tables import Tables
 
 MEMBERSHIP = Timeline(key="customer_id", day="order_date", milestone="join_date")
@@ -20,16 +22,35 @@ def with_menu(sales: DataFrame, menu: DataFrame, keep_unknown: bool = False) ->
     return join_keyed(sales, priced, "product_id", "left" if keep_unknown else "inner")
 
 
-def priced_sales(tables: Tables) -> DataFrame:
-    """Every sale of a product on the menu, with its name and price."""
-    return with_menu(tables["restaurant_sales"], tables["menu"])
+def all_sales(tables: Tables) -> DataFrame:
+    return tables["restaurant_sales"]
+
+
+def shared_sales(tables: Tables) -> DataFrame:
+    """The sales for work by customer, in which each row has to count with its ``weight``.
+
+    The results of a report share them as counted rows that are stored by customer.
+    """
+    stored = tables.stored(all_sales, partial(store_counted, key="customer_id"))
+    return all_sales(tables) if stored is None else stored
+
+
+def priced_sales(tables: Tables, shared: bool = False) -> DataFrame:
+    """Every sale of a product on the menu, with its name and price.
+
+    With ``shared`` these are :func:`shared_sales`, of which one row may stand for several.
+    """
+    return with_menu(shared_sales(tables) if shared else all_sales(tables), tables["menu"])
 
 
 def chosen_sales(
     tables: Tables, cutoff: date | None, customers: Collection[str] | None
 ) -> DataFrame:
-    """The priced sales up to a last day and of some customers, or of all where either is None."""
-    sales = priced_sales(tables)
+    """The priced sales up to a last day and of some customers, or of all where either is None.
+
+    Each row has to count with its ``weight``.
+    """
+    sales = priced_sales(tables, shared=True)
     if cutoff is not None:
         sales = sales.where(F.col("order_date") <= cutoff)
     return sales if customers is None else sales.where(F.col("customer_id").isin(list(customers)))
@@ -37,8 +58,14 @@ def chosen_sales(
 
 def priced_visits(tables: Tables) -> DataFrame:
     """The ``items`` and ``cents`` per customer and day. Even a shared card has only a few rows."""
-    visits = priced_sales(tables).groupBy("customer_id", "order_date")
-    return visits.agg(F.count("*").alias("items"), F.sum("cents").alias("cents"))
+    sales = priced_sales(tables, shared=True)
+    visits = sales.groupBy("customer_id", "order_date")
+    return visits.agg(F.sum(weight(sales)).alias("items"), cents_spent(sales).alias("cents"))
+
+
+def cents_spent(sales: DataFrame) -> Column:
+    """Aggregate: what priced ``sales`` cost together, whether they are single or counted rows."""
+    return F.sum(F.col("cents") * weight(sales))
 
 
 def before_joining() -> Column:

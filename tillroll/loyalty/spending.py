@@ -5,21 +5,29 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import from_hundredths, total
 from tillroll.loyalty.points import EVERYDAY
-from tillroll.loyalty.sales import before_joining, priced_sales, with_menu
+from tillroll.loyalty.sales import (
+    before_joining,
+    cents_spent,
+    priced_sales,
+    shared_sales,
+    with_menu,
+)
 from tillroll.operators.ranking import top_per_group, with_standing
+from tillroll.operators.repeats import is_counted, weight
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, open_tables
 
 
 def total_spend(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer has spent on menu products. Sales without a customer form one row."""
-    sales = priced_sales(open_tables(spark, source))
-    return sales.groupBy("customer_id").agg(from_hundredths(F.sum("cents")).alias("total_spent"))
+    sales = priced_sales(open_tables(spark, source), shared=True)
+    spent = from_hundredths(cents_spent(sales))
+    return sales.groupBy("customer_id").agg(spent.alias("total_spent"))
 
 
 def visit_days(spark: SparkSession, source: Source) -> DataFrame:
     """On how many different days each customer bought anything."""
-    sales = open_tables(spark, source)["restaurant_sales"]
+    sales = shared_sales(open_tables(spark, source))
     return sales.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_count"))
 
 
@@ -55,12 +63,13 @@ def customer_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
 def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One line per known customer: joining, visits, spend, points and favourite item."""
     tables = open_tables(spark, source)
-    identified = tables["restaurant_sales"].dropna(subset="customer_id")
+    identified = shared_sales(tables).dropna(subset="customer_id")
     sales = with_menu(identified, tables["menu"], keep_unknown=True)
+    points = F.sum(EVERYDAY.hundredths() * weight(sales))
     spent_before = F.sum(F.when(before_joining(), F.col("cents")))
     totals = (
         sales.groupBy("customer_id", "order_date")
-        .agg(F.sum("cents").alias("cents"), F.sum(EVERYDAY.hundredths()).alias("points"))
+        .agg(cents_spent(sales).alias("cents"), points.alias("points"))
         .join(tables["members"], "customer_id", "left")
         .groupBy("customer_id", "join_date")
         .agg(
@@ -70,7 +79,14 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
             from_hundredths(spent_before).alias("spent_before_joining"),
         )
     )
-    named = sales.dropna(subset="product_name").groupBy("customer_id", "product_name").count()
+    if is_counted(sales):
+        # No shuffle lies between the two halves then, so one task would need memory for both.
+        totals = materialize(totals, "customer-totals")
+    named = (
+        sales.dropna(subset="product_name")
+        .groupBy("customer_id", "product_name")
+        .agg(F.sum(weight(sales)).alias("count"))
+    )
     favourites = top_per_group(named, ["customer_id"], [F.desc("count"), "product_name"]).select(
         "customer_id", F.col("product_name").alias("favourite_item")
     )

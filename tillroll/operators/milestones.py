@@ -1,4 +1,7 @@
-"""Dated events compared with one milestone per key, such as the day a customer joined."""
+"""Dated events compared with one milestone per key, such as the day a customer joined.
+
+Events may be counted rows (see :mod:`.repeats`). They always come back as single rows.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.repeats import COUNT, collapsed, expanded
+from tillroll.operators.repeats import COUNT, collapsed, expanded, expanded_in_place, is_counted
 from tillroll.operators.skew import join_keyed
 
 Direction = Literal["forward", "backward"]
@@ -48,11 +51,11 @@ def nearest_to_milestone(
     key, on_that_side = timeline.key, timeline.lies(direction, inclusive)
     order = [F.asc(timeline.day) if direction == "forward" else F.desc(timeline.day), *tie_break]
     if tie_break:
-        candidates = join_keyed(events, milestones, key).where(on_that_side)
-        return top_per_group(candidates, [key], order).select(*events.columns)
+        candidates = _with_milestones(events, milestones, key, "inner").where(on_that_side)
+        return top_per_group(candidates, [key], order).select(*_own_columns(events))
     candidates = collapsed(events).join(milestones, key).where(on_that_side)
     nearest = top_per_group(candidates, [key], order, ties=True)
-    return expanded(nearest.select(*events.columns, COUNT))
+    return expanded(nearest.select(*_own_columns(events), COUNT))
 
 
 def flag_since(
@@ -60,8 +63,9 @@ def flag_since(
 ) -> DataFrame:
     """Add a flag that is true for events on or after their milestone and false for all others."""
     reached = F.coalesce(timeline.lies("forward", inclusive=True), F.lit(False))
-    joined = join_keyed(events, milestones, timeline.key, "left")
-    return joined.select(*events.columns, reached.alias(output))
+    joined = _with_milestones(events, milestones, timeline.key, "left")
+    flagged = joined.select(*events.columns, reached.alias(output))
+    return expanded_in_place(flagged) if is_counted(events) else flagged
 
 
 def rank_since(
@@ -76,4 +80,18 @@ def rank_since(
     number = F.when(F.col("_reached"), F.dense_rank().over(days)).cast("bigint")
     joined = collapsed(events).join(milestones, timeline.key, "left")
     flagged = joined.withColumn("_reached", reached)
-    return expanded(flagged.select(*events.columns, number.alias(output), COUNT))
+    ranked = flagged.select(*_own_columns(events), number.alias(output), COUNT)
+    return expanded_in_place(ranked) if is_counted(events) else expanded(ranked)
+
+
+def _own_columns(events: DataFrame) -> list[str]:
+    return events.drop(COUNT).columns
+
+
+def _with_milestones(
+    events: DataFrame, milestones: DataFrame, key: str, how: Literal["inner", "left"]
+) -> DataFrame:
+    """Even a hot key has few counted events, so only single ones need salt."""
+    if is_counted(events):
+        return events.join(milestones, key, how)
+    return join_keyed(events, milestones, key, how)

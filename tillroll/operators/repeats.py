@@ -1,19 +1,33 @@
 """Equal rows as one row with a count, and back again.
 
-Ranking and sorting then see a row once, however often it is repeated.
+Ranking and sorting then see a row once, however often it is repeated. Rows that have a ``COUNT``
+are called *counted*.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT = "_count"
 CHUNK = "_chunk"
 # A row is repeated at most this often in one place; larger counts are shared among tasks.
 CHUNK_ROWS = 100_000
+# Counts up to this one make no task more than so many times as large.
+SMALL_COUNT = 8
+
+
+def is_counted(rows: DataFrame) -> bool:
+    return COUNT in rows.columns
+
+
+def weight(rows: DataFrame) -> Column:
+    """How many rows each of ``rows`` stands for."""
+    return F.col(COUNT) if is_counted(rows) else F.lit(1)
 
 
 def collapsed(rows: DataFrame) -> DataFrame:
-    """Each different row once, with its ``COUNT``."""
+    """Each different row once, with its ``COUNT``. Counted rows stay as they are."""
+    if is_counted(rows):
+        return rows
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COUNT))
 
 
@@ -25,6 +39,15 @@ def expanded(rows: DataFrame) -> DataFrame:
     return repeated(chunks.repartition(tasks, *chunks.columns))
 
 
+def expanded_in_place(rows: DataFrame) -> DataFrame:
+    """As :func:`expanded`, but only rows with a large count move.
+
+    ``rows`` is read twice, so it should come from a stored table without a shuffle.
+    """
+    stays = F.col(COUNT) <= SMALL_COUNT
+    return repeated(in_chunks(rows.where(stays))).unionByName(expanded(rows.where(~stays)))
+
+
 def in_chunks(rows: DataFrame) -> DataFrame:
     """Split each large ``COUNT`` over several rows, which ``CHUNK`` tells apart."""
     firsts = F.sequence(F.lit(0), F.col(COUNT) - 1, F.lit(CHUNK_ROWS))

@@ -5,6 +5,7 @@ their values this also splits identical rows, and unlike a random number it is t
 lost task is run again.
 """
 
+import math
 from collections.abc import Sequence
 from threading import Lock
 from typing import Literal
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.repeats import COUNT, collapsed
+from tillroll.sources.outputs import Buckets, materialize
 
 # A key is hot from about this many rows on.
 HOT_KEY_ROWS = 10_000
@@ -23,6 +25,9 @@ MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 # The stored input for one task that sorts or groups it. In memory it is many times as large.
 TASK_INPUT_BYTES = 16 << 20
+# A bucket's task does several steps at once, so it gets fewer rows than one after a shuffle.
+BUCKET_ROWS = 250_000
+MAX_BUCKETS_PER_PARTITION = 4
 
 _SALT = "_salt"
 
@@ -94,7 +99,7 @@ def join_keyed(
     )
 
 
-def gathered(facts: DataFrame, key: str) -> DataFrame:
+def gathered(facts: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """Each key's rows in one partition of bounded size, with the ``COUNT`` that each stands for.
 
     Equal rows of a hot key travel as one. All other rows travel as they are.
@@ -103,7 +108,25 @@ def gathered(facts: DataFrame, key: str) -> DataFrame:
     counted = facts.withColumn(COUNT, F.lit(1).cast("long"))
     if is_hot is not None:
         counted = counted.where(~is_hot).unionByName(collapsed(facts.where(is_hot)))
-    return counted.repartition(task_count(facts), key)
+    return counted.repartition(tasks or task_count(facts), key)
+
+
+def store_counted(facts: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Store each different row once with its ``COUNT``, in buckets by ``key``.
+
+    After this one shuffle, no grouping, window or join by that key has to move the rows again.
+    """
+    buckets = Buckets(key, bucket_count(facts))
+    dealt = gathered(facts, key, buckets.many)
+    counted = dealt.groupBy(*facts.columns).agg(F.sum(COUNT).alias(COUNT))
+    return materialize(counted, purpose, buckets)
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets should share ``rows``, up to a few for each shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(task_count(rows), math.ceil(rows.count() / BUCKET_ROWS))
+    return min(wanted, MAX_BUCKETS_PER_PARTITION * partitions)
 
 
 def task_count(rows: DataFrame) -> int:

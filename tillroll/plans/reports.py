@@ -36,7 +36,8 @@ class Report:
     """The tables that a report reads, its results by published name, and its summary.
 
     ``shared`` are small intermediate tables that several results build on. They are cached during
-    a run, and Spark then uses the cache wherever it meets the same plan.
+    a run, and Spark then uses the cache wherever it meets the same plan. A report that is
+    ``storing`` lets its results share large ones too, through :meth:`.Tables.stored`.
     """
 
     name: str
@@ -44,11 +45,14 @@ class Report:
     results: Mapping[str, Analysis]
     summary: Analysis
     shared: tuple[Callable[[Tables], DataFrame], ...] = ()
+    storing: bool = False
 
     def run(self, spark: SparkSession, source: Source, output: Location | None) -> DataFrame:
         """Publish all results and the summary. A faulty table fails before any write."""
         tables = open_tables(spark, source)
         tables.require(self.tables)
+        if self.storing:
+            tables = tables.storing()
         folder = output_folder(spark, output, self.name)
         analyses = {f"{self.name}_summary": self.summary, **self.results}
 
@@ -78,6 +82,7 @@ LOYALTY = Report(
         "d12_ranked_ledger": membership.ranked_ledger,
     },
     summary=spending.customer_summary,
+    storing=True,
 )
 ORDER_METRICS = Report(
     "order_metrics_report",

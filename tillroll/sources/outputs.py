@@ -66,7 +66,7 @@ def write_buckets(rows: DataFrame, location: str, buckets: Buckets, **options: s
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, buckets: Buckets | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and continue from there.
 
     Unlike a cache, this cuts the lineage, survives the loss of executors, and tells the optimizer
@@ -74,6 +74,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(location)
+    if buckets is None:
+        rows.write.mode("errorifexists").parquet(location)
+        table = spark.read.schema(rows.schema).parquet(location)
+    else:
+        table = write_buckets(rows, location, buckets)
     SharedFile(spark, location).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(location)
+    return table

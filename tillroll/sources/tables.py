@@ -69,7 +69,11 @@ class Tables(ABC):
         tables._stored, tables._storing = {}, Lock()
         return tables
 
-    def stored(self, build: Callable[["Tables"], DataFrame]) -> DataFrame | None:
+    def stored(
+        self,
+        build: Callable[["Tables"], DataFrame],
+        write: Callable[[DataFrame, str], DataFrame] = materialize,
+    ) -> DataFrame | None:
         """The result of ``build``, written to a scratch table when it is first asked for.
 
         Without :meth:`storing` this is ``None``, since a lone analysis would gain nothing.
@@ -78,7 +82,7 @@ class Tables(ABC):
             return None
         with self._storing:
             if build not in self._stored:
-                self._stored[build] = materialize(build(self), build.__name__)
+                self._stored[build] = write(build(self), build.__name__)
             return self._stored[build]
 
     def version(self, names: Iterable[str]) -> str:
