@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, rows_shuffled, settings, write_tables
+from tests.test_report_work import NOON, kitchen
 from tillroll import open_tables
 from tillroll.loyalty import membership
 from tillroll.operators import repeats, skew
@@ -46,8 +47,37 @@ def test_loyalty_results_with_nulls_and_repeats(spark, tmp_path, monkeypatch):
         assert_same_as_alone(spark, reports.LOYALTY, source, tmp_path / "output")
 
 
-def test_loyalty_results_without_sales(spark, empty, tmp_path):
-    assert_same_as_alone(spark, reports.LOYALTY, empty, tmp_path)
+def test_the_ingredient_report_shuffles_lines_to_share_and_to_sort_them(spark, tmp_path):
+    lines = [(n // 2, 1, n % 2 + 1, "1", f"{n % 3}", NOON) for n in range(2_000)]
+    source = kitchen(tmp_path, lines)
+    assert rows_shuffled(spark, lambda: reports.ingredient_report(spark, source)) < 3 * len(lines)
+
+
+def test_ingredient_results_with_nulls_and_repeats(spark, tmp_path):
+    pizzas = [(1, None, "null"), (1, "", "2, 02"), (2, "1", "3,x"), (None, "2", "1"), (9, "3", "7")]
+    lines = [
+        (order, None, *pizza, None)
+        for first, order in enumerate([1, None, 2, 3, 4])
+        for count, pizza in enumerate(pizzas[first:], start=1)
+        for _ in range(count)
+    ]
+    pickups = [(1, NOON), (2, "pending"), (2, NOON), (3, None)]
+    tables = {
+        "customer_orders": lines,
+        "runner_orders": [(order, 1, time, None, None, None) for order, time in pickups],
+        "pizza_names": [(1, "Plain"), (1, "Simple"), (2, None)],
+        "pizza_recipes": [(1, "1, 2, 4, 4"), (2, None)],
+        "pizza_toppings": [(1, "Cheese"), (2, "basil"), (2, "Basil"), (3, None), (4, "Ham")],
+    }
+    source = write_tables(tmp_path / "source", tables)
+    assert_same_as_alone(spark, reports.INGREDIENTS, source, tmp_path / "output")
+    with settings(spark, NO_BROADCAST):
+        assert_same_as_alone(spark, reports.INGREDIENTS, source, tmp_path / "output")
+
+
+@pytest.mark.parametrize("report", [reports.LOYALTY, reports.INGREDIENTS], ids=lambda r: r.name)
+def test_results_of_empty_tables(spark, empty, tmp_path, report):
+    assert_same_as_alone(spark, report, empty, tmp_path)
 
 
 def test_the_ledger_of_shared_sales_is_sorted(spark, awkward):

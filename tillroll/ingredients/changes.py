@@ -5,13 +5,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import percent
+from tillroll.functions.measures import percent, total
 from tillroll.functions.parsing import format_ids, parse_ids
 from tillroll.functions.text import is_blank
+from tillroll.ingredients.labels import stored_lines
 from tillroll.ingredients.recipes import typed_recipes
 from tillroll.operators.itemsets import frequent_sets, frequent_values
 from tillroll.operators.lists import explode_lookup
 from tillroll.operators.ranking import top_by_count
+from tillroll.operators.repeats import weight
 from tillroll.operators.skew import join_keyed
 from tillroll.orders.records import typed_lines
 from tillroll.sources.tables import Source, Tables, open_tables
@@ -47,12 +49,13 @@ def topping_summary(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("topping_id")
         .agg(F.count("*").alias("recipe_count"))
     )
+    lines = stored_lines(tables) or tables["customer_orders"]
     in_orders = (
-        requested_changes(tables["customer_orders"], tables)
+        requested_changes(lines, tables)
         .groupBy("topping_id")
         .agg(
-            F.count_if("is_extra").alias("times_added"),
-            F.count_if(~F.col("is_extra")).alias("times_excluded"),
+            total(weight(lines), F.col("is_extra")).alias("times_added"),
+            total(weight(lines), ~F.col("is_extra")).alias("times_excluded"),
             F.count_distinct("order_id").alias("orders_changed"),
         )
     )

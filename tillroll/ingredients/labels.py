@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import parse_ids
 from tillroll.ingredients.recipes import typed_recipes
 from tillroll.operators.lists import Glossary, row_lookup
-from tillroll.operators.repeats import CHUNK, COUNT, collapsed, in_chunks, repeated
-from tillroll.operators.skew import join_keyed, sorted_by, task_count
+from tillroll.operators.repeats import CHUNK, COUNT, collapsed, in_chunks, is_counted, repeated
+from tillroll.operators.skew import bucket_count, join_keyed, sorted_by, task_count
 from tillroll.orders.records import typed_lines
+from tillroll.sources.outputs import Buckets, materialize
 from tillroll.sources.tables import Source, Tables, open_tables
 
 # The wording of the labels.
@@ -22,6 +23,9 @@ INGREDIENTS_HEADING = ": "
 SEPARATOR = ", "
 TIMES = "x"
 
+# A line turns into a row for its pizza and for each change, so a bucket takes fewer than usual.
+BUCKET_LINES = 125_000
+
 _LISTS = ("exclusions", "extras")
 
 
@@ -38,8 +42,9 @@ def pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
 def pooled_pizza_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for every pizza that shows the changes of its whole order."""
     tables = open_tables(spark, source)
+    listed = stored_lines(tables) or _listed_lines(tables)
     # Orders are pooled in ranges, so the final sort needs no shuffle and no second pooling.
-    lines = _with_names(collapsed(_listed_lines(tables)).repartitionByRange("order_id"), tables)
+    lines = _with_names(collapsed(listed).repartitionByRange("order_id"), tables)
     lists = [F.repeat(F.concat(name, F.lit(",")), F.col(COUNT)).alias(name) for name in _LISTS]
     toppings = _toppings(tables)
     changes = _changes(toppings, *map(F.col, _LISTS))
@@ -84,11 +89,11 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
         is_double = recurs(1) & ~recurs(2)
         return F.when(recurs(-1), None).when(is_double, toppings.marked(rank)).otherwise(rank)
 
-    lines = join_keyed(_listed_lines(tables), tables["pizza_names"], "pizza_id", "left_semi")
+    listed = stored_lines(tables) or _listed_lines(tables)
+    lines = join_keyed(listed, tables["pizza_names"], "pizza_id", "left_semi")
     # Orders with the same pizzas and changes are counted, and then worded only once.
     baskets = collapsed(
-        join_keyed(lines, tables["pizza_recipes"], "pizza_id", "left_semi")
-        .repartition(task_count(lines), "order_id")
+        _by_order(join_keyed(lines, tables["pizza_recipes"], "pizza_id", "left_semi"))
         .groupBy("order_id")
         .agg(F.collect_list(F.struct("pizza_id", *_LISTS)).alias("lines"))
         .select(F.sort_array("lines.pizza_id").alias("pizza_ids"), *map(_pooled, _LISTS))
@@ -125,6 +130,27 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     return repeated(ordered.drop("folded"))
 
 
+def stored_lines(tables: Tables) -> DataFrame | None:
+    """The lines that the results of a report share, as counted rows that are stored by order.
+
+    They have their order, pizza and lists. Outside a report this is ``None``.
+    """
+    return tables.stored(_listed_lines, _store_by_order)
+
+
+def _store_by_order(lines: DataFrame, purpose: str) -> DataFrame:
+    """Hot orders are not looked for, since a pooled text needs its whole order in one task."""
+    buckets = Buckets("order_id", bucket_count(lines, BUCKET_LINES))
+    return materialize(collapsed(lines.repartition(buckets.many, buckets.key)), purpose, buckets)
+
+
+def _by_order(lines: DataFrame) -> DataFrame:
+    """Single lines with each order in one partition, which stored lines are in already."""
+    if is_counted(lines):
+        return repeated(in_chunks(lines))
+    return lines.repartition(task_count(lines), "order_id")
+
+
 def _toppings(tables: Tables, mark: str = "") -> Glossary:
     return Glossary(tables["pizza_toppings"], "topping_id", "topping_name", mark)
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.fulfilment import is_picked_up
 from tillroll.functions.measures import or_zero
 from tillroll.functions.times import date_of
+from tillroll.ingredients.labels import stored_lines
 from tillroll.ingredients.recipes import portions
+from tillroll.operators.repeats import weight
 from tillroll.orders.records import delivered_lines, typed_lines
 from tillroll.sources.outputs import materialize
 from tillroll.sources.tables import Source, Tables, open_tables
@@ -15,12 +17,13 @@ from tillroll.sources.tables import Source, Tables, open_tables
 def pooled_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Portions per topping in picked-up orders, where an exclusion covers its whole order."""
     tables = open_tables(spark, source)
+    lines = stored_lines(tables) or tables["customer_orders"]
     place, excluded = F.col("place"), F.size("exclusion_ids")
     mentions = F.posexplode(F.concat(F.array("pizza_id"), "exclusion_ids", "extra_ids"))
     whole_order = Window.partitionBy("order_id")
     # A tally of one pizza or one extra then stands for that many lines with nothing else on them.
     tallies = (
-        typed_lines(tables["customer_orders"])
+        typed_lines(lines)
         .select("*", mentions.alias("place", "id"))
         .groupBy(
             "order_id",
@@ -28,7 +31,7 @@ def pooled_ingredient_usage(spark: SparkSession, source: Source) -> DataFrame:
             F.when(place.between(1, excluded), F.col("id")).alias("excluded"),
             F.when(place > excluded, F.col("id")).alias("added"),
         )
-        .count()
+        .agg(F.sum(weight(lines)).alias("count"))
         .join(tables["runner_orders"].where(is_picked_up()), "order_id", "left_semi")
         .withColumn("exclusion_ids", F.collect_list("excluded").over(whole_order))
         .withColumn("extra_ids", F.array("added"))

@@ -127,6 +127,7 @@ INGREDIENTS = Report(
         "i6_ingredient_usage": usage.pooled_ingredient_usage,
     },
     summary=changes.topping_summary,
+    storing=True,
 )
 PRICING = Report(
     "pricing_report",
