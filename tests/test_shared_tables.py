@@ -86,6 +86,14 @@ def test_the_ledger_of_shared_sales_is_sorted(spark, awkward):
     assert len(keys) > 1 and keys == sorted(keys)
 
 
+def test_the_ledger_of_a_shared_card_is_sorted_in_many_tasks(spark, tmp_path):
+    sales = [("CARD", f"2021-01-{day:02}", 1) for day in range(1, 29)] * 500
+    source = write_tables(tmp_path, {"restaurant_sales": sales, "menu": [(1, "sushi", "10.00")]})
+    ledger = membership.member_ledger(spark, open_tables(spark, source).storing())
+    sizes = [size for _, size in ledger.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(sales) and max(sizes) < len(sales) * 0.6
+
+
 def test_a_much_repeated_row_is_not_expanded_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CHUNK_ROWS", 100)
     counted = spark.createDataFrame([(1, 20_000), (2, 3)], ["key", repeats.COUNT])

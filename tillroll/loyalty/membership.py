loyalty_report: size the ledger's sort by rows

Symptom: With a large share of the sales on one card, a single task of loyalty_report sorted most of that card's member ledger.
Evidence: On a skewed copy the event log showed the copies of counted sales compressing so well that Spark merged the card's sort partitions into one task, the largest of the report.
Fix: When the ledger is built from counted sales, its sort gets a number of partitions that follows the number of sales.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 996 s, shuffle 5.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 241 MB; at 6 GB of input CPU 5425 -> 3769 s, shuffle 39.44 -> 5.28 GB, spill 0.03 -> 0.00 GB, read 7.88 -> 10.07 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 977 -> 537 MB; with hot keys, at 1 GB of input CPU 1073 -> 923 s, shuffle 4.71 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 241 MB.

@@ -15,7 +15,8 @@ from tillroll.loyalty.sales import (
     with_menu,
 )
 from tillroll.operators.milestones import flag_since, nearest_to_milestone, rank_since
-from tillroll.operators.skew import sorted_by
+from tillroll.operators.repeats import is_counted
+from tillroll.operators.skew import bucket_count, sorted_by
 from tillroll.sources.tables import Source, open_tables
 
 _LEDGER_COLUMNS = ("customer_id", "order_date", "product_name", "price")
@@ -74,10 +75,13 @@ def spend_before_joining(spark: SparkSession, source: Source) -> DataFrame:
 def member_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale by customer and day, marked ``Y`` if the customer was a member then."""
     tables = open_tables(spark, source)
-    flagged = flag_since(shared_sales(tables), tables["members"], MEMBERSHIP, "is_member")
+    sales = shared_sales(tables)
+    flagged = flag_since(sales, tables["members"], MEMBERSHIP, "is_member")
     status = _member_status(F.col("is_member"))
     ledger = with_menu(flagged, tables["menu"]).select(*_LEDGER_COLUMNS, status)
-    return sorted_by(ledger, "customer_id", "order_date")
+    # The copies of a counted sale compress so well that Spark would sort millions in one task.
+    tasks = bucket_count(tables["restaurant_sales"]) if is_counted(sales) else None
+    return sorted_by(ledger, "customer_id", "order_date", tasks=tasks)
 
 
 def ranked_ledger(spark: SparkSession, source: Source) -> DataFrame:

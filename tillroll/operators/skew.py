@@ -139,9 +139,15 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort all rows, letting a long run of equal values span several partitions."""
-    return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*columns, _SALT).drop(_SALT)
+def sorted_by(rows: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """Sort all rows, letting a long run of equal values span several partitions.
+
+    Unless ``tasks`` says how many, Spark sizes the partitions by their compressed bytes.
+    """
+    salted, order = rows.withColumn(_SALT, F.spark_partition_id()), [*columns, _SALT]
+    if tasks is None:
+        return salted.orderBy(*order).drop(_SALT)
+    return salted.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop(_SALT)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
