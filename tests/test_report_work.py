@@ -63,3 +63,16 @@ def test_pooled_texts_with_repeats_and_ids_of_any_size(spark, tmp_path, first_id
     source = kitchen(tmp_path, lines, first_id)
     for job in (labels.pooled_pizza_labels, labels.pooled_ingredient_lists):
         assert_matches_definition(job(spark, source), job, source)
+
+
+def test_ingredient_texts_are_shuffled_only_to_be_sorted(spark, awkward, capsys):
+    labels.pooled_ingredient_lists(spark, awkward).explain()
+    exchanges = re.findall(r"Exchange (\w+).*order_description", capsys.readouterr().out)
+    assert exchanges == ["rangepartitioning"]
+
+
+def test_the_ingredient_list_of_a_huge_order(spark, tmp_path):
+    pizzas = 40_000
+    source = kitchen(tmp_path, [(1, 1, 1, None, None, NOON)] * pizzas)
+    (row,) = labels.pooled_ingredient_lists(spark, source).collect()
+    assert row.order_description == "Plain: " + ", ".join(["basil"] * pizzas + ["Cheese"] * pizzas)

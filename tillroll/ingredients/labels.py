@@ -111,19 +111,21 @@ def pooled_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
             COUNT,
             "pizzas",
             F.when(F.isnotnull(F.array_max("ranks")), F.array_distinct("pizzas")).alias("names"),
-            F.transform("ranks", entry).alias("entries"),
+            F.array_compact(F.transform("ranks", entry)).alias("entries"),
         )
     )
     copies = F.size(F.filter("pizzas", lambda name: name.eqNullSafe(F.col("pizza_name"))))
-    entries = F.sort_array(F.flatten(F.array_repeat("entries", copies)))
-    texts = (
+    # A pizza without a name has the same null text whatever its entries.
+    worded = F.when(F.isnotnull("pizza_name"), F.col("entries"))
+    # Equal lists are counted by their ranks, which are far shorter than their texts.
+    lists = (
         orders.select("*", F.posexplode_outer("names").alias("listed", "pizza_name"))
         .dropna(subset="listed")
-        .select(COUNT, "pizza_name", entries.alias("entries"))
-        .select(COUNT, _description(toppings.listed(F.col("entries"), SEPARATOR)))
+        .groupBy("pizza_name", copies.alias("copies"), worded.alias("entries"))
+        .agg(F.sum(COUNT).alias(COUNT))
+        .withColumn("entries", F.sort_array(F.flatten(F.array_repeat("entries", "copies"))))
     )
-    # Counting equal texts also spares the sort from wording them twice, once to sample them.
-    counted = texts.groupBy("order_description").agg(F.sum(COUNT).alias(COUNT))
+    counted = lists.select(_description(toppings.listed(F.col("entries"), SEPARATOR)), COUNT)
     folded = F.lower("order_description")
     ranges = in_chunks(counted).repartitionByRange(folded, CHUNK)
     ordered = ranges.withColumn("folded", folded).sortWithinPartitions("folded")
